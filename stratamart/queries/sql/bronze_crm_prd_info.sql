@@ -1,0 +1,4 @@
+SELECT f[1]::BIGINT AS prd_id, f[2] AS prd_key, f[3] AS prd_nm, f[4]::INTEGER AS prd_cost, f[5] AS prd_line,
+       f[6]::TIMESTAMP AS prd_start_dt, f[7]::TIMESTAMP AS prd_end_dt
+FROM feed_good_lines
+WHERE feed = 'crm_prd_info'

@@ -1,0 +1 @@
+SELECT * EXCLUDE (file_id) FROM csv_typed_ingest

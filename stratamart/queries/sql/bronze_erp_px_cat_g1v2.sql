@@ -1,0 +1,3 @@
+SELECT f[1] AS id, f[2] AS cat, f[3] AS subcat, f[4] AS maintenance
+FROM feed_good_lines
+WHERE feed = 'erp_px_cat_g1v2'

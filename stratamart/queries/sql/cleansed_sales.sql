@@ -1,0 +1,5 @@
+-- Every order line of the extract (null batch) and the deliveries, cleansed.
+SELECT * EXCLUDE (order_date, ship_date, due_date, expected, amount, price)
+         REPLACE (order_date AS sls_order_dt, ship_date AS sls_ship_dt, due_date AS sls_due_dt,
+                  amount AS sls_sales, price AS sls_price)
+FROM sales_before_and_after

@@ -1,0 +1 @@
+SELECT prd_key, replace(prd_key[:5], '-', '_') AS result, count(*) AS row_count FROM crm_prd_info GROUP BY ALL

@@ -1,0 +1 @@
+SELECT prd_key, prd_key[7:] AS result, count(*) AS row_count FROM crm_prd_info GROUP BY ALL

@@ -1,0 +1,6 @@
+SELECT * REPLACE (lead(prd_start_dt::DATE) OVER versions - 1 AS prd_end_dt)
+FROM crm_prd_info AS p
+WINDOW versions AS (
+    PARTITION BY upper(rtrim(prd_key, ' '))
+    ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST, prd_key NULLS FIRST, prd_nm NULLS FIRST,
+             prd_cost NULLS FIRST, prd_line NULLS FIRST, p.prd_end_dt NULLS FIRST)

@@ -1,0 +1,14 @@
+-- The names and types of each feed's fields.
+SELECT feed, string_split(names, ' ') AS names, string_split(types, ' ') AS types
+FROM (VALUES
+    ('crm_cust_info', 'cst_id cst_key cst_firstname cst_lastname cst_marital_status cst_gndr cst_create_date',
+     'bigint text text text text text date'),
+    ('crm_prd_info', 'prd_id prd_key prd_nm prd_cost prd_line prd_start_dt prd_end_dt',
+     'bigint text text int text timestamp timestamp'),
+    ('crm_sales_details',
+     'sls_ord_num sls_prd_key sls_cust_id sls_order_dt sls_ship_dt sls_due_dt sls_sales sls_quantity sls_price',
+     'text text bigint int int int int int int'),
+    ('erp_cust_az12', 'cid bdate gen', 'text date text'),
+    ('erp_loc_a101', 'cid country', 'text text'),
+    ('erp_px_cat_g1v2', 'id cat subcat maintenance', 'text text text text')
+) AS layouts (feed, names, types)

@@ -1,0 +1 @@
+SELECT * FROM crm_sales_details

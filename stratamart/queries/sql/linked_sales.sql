@@ -1,0 +1,7 @@
+-- The fact rows of the extract (null batch) and of the deliveries.
+SELECT sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date,
+       sls_ship_dt AS shipping_date, sls_due_dt AS due_date, sls_price AS price, sls_quantity AS quantity,
+       sls_sales AS sales_amount, batch_no
+FROM cleansed_sales
+LEFT JOIN gold_dim_products ON upper(rtrim(sls_prd_key, ' ')) = upper(rtrim(product_number, ' '))
+LEFT JOIN gold_dim_customers ON sls_cust_id = customer_id

@@ -1,0 +1 @@
+SELECT cst_key FROM silver_crm_cust_info WHERE regexp_matches(cst_key, '^ +[^ ]')

@@ -1,0 +1 @@
+SELECT prd_nm FROM silver_crm_prd_info WHERE regexp_matches(prd_nm, '^ +[^ ]')

@@ -1,0 +1,3 @@
+SELECT * EXCLUDE (dwh_create_date)
+FROM silver_crm_sales_details
+WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt

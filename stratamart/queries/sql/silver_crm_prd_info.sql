@@ -1,0 +1,6 @@
+SELECT prd_id, replace(prd_key[:5], '-', '_') AS prd_cat_id, prd_key[7:] AS prd_key, prd_nm,
+       coalesce(prd_cost, 0) AS prd_cost,
+       coalesce(MAP {'M': 'Mountain', 'R': 'Road', 'S': 'Other Sales', 'T': 'Touring'}[upper(trim(prd_line, ' '))],
+                'N/A') AS prd_line,
+       prd_start_dt::DATE AS prd_start_dt, prd_end_dt, TIMESTAMP '2025-01-01' AS dwh_create_date
+FROM derive_validity_end

@@ -1,0 +1 @@
+SELECT cid, translate(cid, '-', '') AS result, count(*) AS row_count FROM erp_loc_a101 GROUP BY ALL

@@ -1,0 +1 @@
+SELECT cst_id, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname FROM crm_cust_info

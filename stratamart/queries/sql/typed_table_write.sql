@@ -1,0 +1 @@
+SELECT * FROM crm_prd_info

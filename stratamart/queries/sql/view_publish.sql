@@ -1,0 +1 @@
+SELECT * FROM gold_fact_sales

@@ -1,0 +1,5 @@
+-- The fact with all columns of both dimensions.
+SELECT *
+FROM gold_fact_sales
+LEFT JOIN gold_dim_customers USING (customer_key)
+LEFT JOIN gold_dim_products USING (product_key)
