@@ -5,17 +5,21 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MONTH_LENGTHS = "31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31"
+
 
 def date_from_int(column: str) -> Column:
     """Read an integer as yyyyMMdd; null unless it has eight digits and names a real day.
 
-    Arithmetic is several times faster than parsing text. The day is counted on from the first of the month, so an
-    impossible one runs into the next month and is recognised by that.
+    Plain arithmetic is about ten times faster than parsing text. The month is clamped so that the date can be built
+    from any number, in whatever order the optimiser evaluates it and the test.
     """
-    year, month, day = f"int(`{column}` div 10000)", f"int(`{column}` div 100 % 100)", f"int(`{column}` % 100)"
-    counted = f"date_add(make_date({year}, least(greatest({month}, 1), 12), 1), {day} - 1)"
-    is_real = f"`{column}` BETWEEN 10000101 AND 99991231 AND {month} BETWEEN 1 AND 12 AND day({counted}) = {day}"
-    return F.expr(f"CASE WHEN {is_real} THEN {counted} END")
+    year, month, day = f"int(`{column}` div 10000)", f"int(`{column}` div 100) % 100", f"`{column}` % 100"
+    leap_day = f"int({year} % if({year} % 100 = 0, 400, 4) = 0)"
+    last_day = f"if({month} = 2, 28 + {leap_day}, get(array(0, {_MONTH_LENGTHS}), {month}))"
+    is_real = f"`{column}` BETWEEN 10000000 AND 99999999 AND {day} > 0 AND {day} <= {last_day}"
+    first_of_month = f"make_date({year}, least(greatest({month}, 1), 12), 1)"
+    return F.expr(f"CASE WHEN {is_real} THEN date_add({first_of_month}, {day} - 1) END")
 
 
 def is_impossible_date(column: str) -> Column:

@@ -8,43 +8,50 @@ from stratamart.operators.joins import lookup_join
 from stratamart.operators.ordering import number_rows
 from stratamart.operators.versions import changed_values, first_per_key
 from stratamart.plans.cleansing import clean_customers
-from stratamart.sources.batch_table import BatchTable, hash_buckets, pending_batches
+from stratamart.sources.batch_table import BatchTable, hash_buckets, of_batches, pending_batches
 from stratamart.sources.warehouse import GOLD, SILVER, Warehouse
 
 
-def merge_customers(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame) -> BatchTable:
+def merge_customers(
+    warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame, buckets: int | None = None
+) -> BatchTable:
     """Upsert the batches that are not applied yet into the customer table, which starts from ``raw``.
 
-    The newest row of a customer in a batch replaces the stored one, unless its creation date is earlier.
+    The newest row of a customer in a batch replaces the stored one, unless its creation date is earlier. Only the
+    buckets of ids that a batch names are read and written.
     """
-    table = warehouse.batch_table(SILVER, "merged_customers", hash_buckets(warehouse.spark, "cst_id"))
+    table = warehouse.batch_table(SILVER, "merged_customers", hash_buckets("cst_id", raw, buckets))
     if not table.exists:
         table.replace(clean_customers(raw).selectExpr("*", "int(NULL) AS source_batch"))
     newest_first = [F.desc_nulls_last("cst_create_date"), F.desc_nulls_last("source_batch")]
-    for batch_no, batch in pending_batches(table, deliveries):
+    for batch_no in pending_batches(table, deliveries):
+        batch = of_batches(deliveries, batch_no).where("cst_id IS NOT NULL")
         incoming = clean_customers(batch.selectExpr(*CUSTOMERS.columns, "batch_no AS source_batch"))
-        buckets = table.partitions_of(batch.where("cst_id IS NOT NULL"))
-        merged = first_per_key(table.read(buckets).unionByName(incoming), ["cst_id"], newest_first)
-        table.replace(merged, batch_no, buckets)
+        touched = table.partitions_of(batch)
+        merged = first_per_key(table.read(touched).unionByName(incoming), ["cst_id"], newest_first)
+        table.replace(merged, batch_no, touched)
     return table
 
 
 def assign_stable_keys(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame) -> BatchTable:
     """Give every customer id a dense surrogate key that never changes, so that stored facts stay valid.
 
-    The ids of ``raw`` are numbered first; the new ids of each batch get the next numbers. Keys are only ever appended.
+    The ids of ``raw`` are numbered first; the new ids of each batch get the next numbers. Keys are only ever appended,
+    and the stored ones are searched once, however many batches are waiting.
     """
     table = warehouse.batch_table(GOLD, "customer_keys")
-
-    def add(ids: DataFrame, batch_no: int | None, first: int) -> None:
-        keys = number_rows(ids, ["customer_id"], "customer_key", first).select("customer_id", "customer_key")
-        table.append(keys.withColumn("first_batch", F.lit(batch_no).cast("int")), batch_no)
-
     if not table.exists:
-        add(_customer_ids(raw), None, first=1)
-    for batch_no, batch in pending_batches(table, deliveries):
+        ids = raw.where("cst_id IS NOT NULL").selectExpr("cst_id AS customer_id").distinct()
+        keys = number_rows(ids, ["customer_id"], "customer_key")
+        table.append(keys.selectExpr("customer_id", "customer_key", "int(NULL) AS first_batch"))
+    if pending := pending_batches(table, deliveries):
         known = table.read()
-        add(_customer_ids(batch).join(known, "customer_id", "anti"), batch_no, first=known.count() + 1)
+        delivered = of_batches(deliveries, *pending).where("cst_id IS NOT NULL")
+        ids = delivered.groupBy(F.expr("cst_id AS customer_id")).agg(F.expr("min(batch_no) AS first_batch"))
+        new_ids = ids.join(known, "customer_id", "anti")
+        keys = number_rows(new_ids, ["first_batch", "customer_id"], "customer_key", first=known.count() + 1)
+        for batch_no in pending:
+            table.append(keys.where(f"first_batch = {batch_no}").select(*known.columns), batch_no)
     return table
 
 
@@ -56,7 +63,3 @@ def refresh_diff(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = deliveries.select(*CUSTOMERS.columns)
     affected = lookup_join(raw, delivered.select("cst_id").distinct(), "cst_id", "semi")
     return changed_values(clean_customers(affected), clean_customers(affected.unionByName(delivered)), "cst_id")
-
-
-def _customer_ids(rows: DataFrame) -> DataFrame:
-    return rows.where("cst_id IS NOT NULL").selectExpr("cst_id AS customer_id").distinct()

@@ -4,52 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import PRODUCTS
-from stratamart.functions.text import match_key
 from stratamart.operators.joins import Lookup
 from stratamart.plans.cleansing import clean_products
-from stratamart.session import side_by_side
-from stratamart.sources.batch_table import BatchTable, hash_buckets, pending_batches
+from stratamart.sources.batch_table import hash_buckets, of_batches, pending_batches
 from stratamart.sources.warehouse import QUARANTINE, SILVER, Warehouse
 
 UNIDENTIFIED_VERSIONS = "product_updates_without_id"
 
 
-def merge_products(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+def merge_products(
+    warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """Apply the batches that are not applied yet to the history that starts from ``raw``, and read it back.
 
     A batch's rows for a version id replace all stored rows with that id; rows without an id are set aside. Validity
-    is rebuilt only for the products that gain or lose a version. The table keeps each version's raw row beside the
-    silver columns, because the order of versions depends on values that cleansing discards.
+    is rebuilt only in the buckets of the products that gain or lose a version. The table keeps each version's raw row
+    beside the silver columns, because the order of versions depends on values that cleansing discards.
     """
-    table = warehouse.batch_table(SILVER, "merged_products", hash_buckets(warehouse.spark, "product"))
-    aside = warehouse.batch_table(QUARANTINE, UNIDENTIFIED_VERSIONS)
+    table = warehouse.batch_table(SILVER, "merged_products", hash_buckets("upper(rtrim(raw.prd_key))", raw, buckets))
     if not table.exists:
-        table.replace(_stored_form(raw))
-    for batch_no, batch in pending_batches(table, deliveries):
-        _merge_batch(table, aside, batch_no, batch)
+        table.replace(clean_products(_with_raw(raw)))
+    pending = pending_batches(table, deliveries)
+    if pending:
+        aside = warehouse.batch_table(QUARANTINE, UNIDENTIFIED_VERSIONS, partition_by="batch_no")
+        aside.replace(of_batches(deliveries, *pending).where("prd_id IS NULL"), partitions=list(map(str, pending)))
+    for batch_no in pending:
+        incoming = of_batches(deliveries, batch_no).where("prd_id IS NOT NULL").select(*PRODUCTS.columns)
+        ids = Lookup(incoming.select("prd_id"), "prd_id")
+        replaced = ids.join(table.read(), "semi")
+        touched = table.partitions_of(replaced.select("raw").union(_with_raw(incoming).select("raw")))
+        versions = ids.join(table.read(touched), "anti").select("raw.*").unionByName(incoming.distinct())
+        table.replace(clean_products(_with_raw(versions)), batch_no, touched)
     return table.read().select(*PRODUCTS.cleansed_columns)
 
 
-def _merge_batch(table: BatchTable, aside: BatchTable, batch_no: int, batch: DataFrame) -> None:
-    incoming = batch.where("prd_id IS NOT NULL").select(*PRODUCTS.columns)
-    ids, _ = side_by_side(
-        table.spark,
-        lambda: Lookup(incoming.select("prd_id").distinct(), "prd_id"),
-        lambda: aside.append(batch.where("prd_id IS NULL"), batch_no),
-    )
-    losing = ids.join(table.read(), "semi").select("product")
-    touched = Lookup(losing.union(_with_product(incoming).select("product")).distinct(), "product")
-    buckets = table.partitions_of(touched.table)
-    stored = table.read(buckets)
-    surviving = ids.join(touched.join(stored, "semi"), "anti").select("raw.*")
-    rebuilt = _stored_form(surviving.unionByName(incoming.distinct()))
-    table.replace(rebuilt.unionByName(touched.join(stored, "anti")), batch_no, buckets)
-
-
-def _stored_form(raw: DataFrame) -> DataFrame:
-    return clean_products(_with_product(raw).withColumn("raw", F.struct(*PRODUCTS.columns)))
-
-
-def _with_product(raw: DataFrame) -> DataFrame:
-    """Add what the versions of one product share. It is never null, since versions without a key belong together."""
-    return raw.withColumn("product", F.concat_ws(":", F.lit("key"), match_key("prd_key")))
+def _with_raw(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("raw", F.struct(*PRODUCTS.columns))

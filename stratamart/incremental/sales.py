@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from stratamart.feeds import SALES
 from stratamart.functions.amounts import total
 from stratamart.functions.dates import month_of
-from stratamart.operators.joins import Lookup
+from stratamart.operators.joins import labelled_union, lookup_join
 from stratamart.plans.cleansing import clean_sales
-from stratamart.sources.batch_table import BatchTable, in_partitions, pending_batches
+from stratamart.sources.batch_table import BatchTable, of_batches, partition_label, pending_batches
 from stratamart.sources.warehouse import GOLD, SILVER, Warehouse
 
+_BY_MONTH = "trunc(sls_order_dt, 'month')"
+
 
 def merge_sales(
     warehouse: Warehouse,
@@ -25,19 +27,38 @@ def merge_sales(
     A batch holds all lines of each order that it names, and replaces the stored lines of those orders, in whichever
     months they lie. Lines without an order number are only ever added. Other months are not written again.
     """
-    table = warehouse.batch_table(SILVER, "merged_sales", partition_by="trunc(sls_order_dt, 'month')")
+    table = warehouse.batch_table(SILVER, "merged_sales", _BY_MONTH)
     if not table.exists:
         table.replace(clean_sales(raw).selectExpr("*", "int(NULL) AS source_batch"))
-    for batch_no, batch in pending_batches(table, deliveries):
-        incoming = clean_sales(batch.selectExpr(*SALES.columns, "batch_no AS source_batch"))
-        orders = Lookup(incoming.select("sls_ord_num").distinct(), "sls_ord_num")
-        replaced = orders.join(table.read().select("sls_ord_num", "sls_order_dt"), "semi")
-        months = table.partitions_of(replaced.unionByName(incoming.select(*replaced.columns)))
-        table.replace(incoming.unionByName(orders.join(table.read(months), "anti")), batch_no, months)
+    pending = pending_batches(table, deliveries)
+    delivered = clean_sales(of_batches(deliveries, *pending).selectExpr(*SALES.columns, "batch_no AS source_batch"))
+    touched = _touched_months(table.read(), delivered) if pending else {}
+    for batch_no in pending:
+        incoming = delivered.where(f"source_batch = {batch_no}")
+        kept = lookup_join(table.read(touched[batch_no]), incoming.select("sls_ord_num"), "sls_ord_num", "anti")
+        table.replace(incoming.unionByName(kept), batch_no, touched[batch_no])
         after_batch(table)
     return table
 
 
+def _touched_months(stored: DataFrame, delivered: DataFrame) -> dict[int, list[str]]:
+    """For each waiting batch, the months that it adds lines to or takes lines from, found in one pass over the table.
+
+    A line, stored or delivered, is taken out by the next batch that names its order.
+    """
+    naming = delivered.groupBy("sls_ord_num").agg(F.expr("collect_set(source_batch) AS named_by"))
+    lines = labelled_union("origin", {"stored": stored, "delivered": delivered})
+    lines = lines.select("sls_ord_num", "origin", "source_batch", partition_label(_BY_MONTH).alias("month"))
+    added_by = "if(origin = 'delivered', source_batch, NULL)"
+    taken_by = "array_min(filter(named_by, later -> origin = 'stored' OR later > source_batch))"
+    changes = (
+        lookup_join(lines, naming, "sls_ord_num")
+        .where("origin = 'delivered' OR named_by IS NOT NULL")
+        .selectExpr(f"explode(array_compact(array({added_by}, {taken_by}))) AS batch_no", "month")
+    )
+    return dict(changes.groupBy("batch_no").agg(F.collect_set("month")).collect())
+
+
 def keep_monthly_totals(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame) -> BatchTable:
     """Merge the deliveries like :func:`merge_sales`, and store the totals of every month as of each batch.
 
@@ -53,7 +74,7 @@ def keep_monthly_totals(warehouse: Warehouse, raw: DataFrame, deliveries: DataFr
                 changed = lines.changed_by(batch_no)
                 before = totals.read([str(totals.applied_batches[-1])]).drop("batch_no")
                 months = _monthly_totals(lines.read(changed, after_batch=batch_no))
-                months = months.unionByName(before.where(~in_partitions("order_month", changed)))
+                months = months.unionByName(before.where(~partition_label("order_month").isin(changed)))
             else:
                 months = _monthly_totals(lines.read(after_batch=batch_no))
             totals.append(months.selectExpr(f"int({batch_no}) AS batch_no", "*"), batch_no)

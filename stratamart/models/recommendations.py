@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.models.holdout import Holdout
-from stratamart.operators.baskets import Baskets
-from stratamart.operators.joins import Lookup, lookup_join
+from stratamart.operators.baskets import Baskets, both_ways
+from stratamart.operators.joins import lookup_join
 from stratamart.operators.ordering import number_rows
 from stratamart.session import side_by_side
 from stratamart.sources.scratch import materialize, observed
@@ -56,10 +56,9 @@ def recommend_products(warehouse: Warehouse, lines: DataFrame, holdout: Holdout,
 
 def nearest_products(baskets: Baskets, count: int) -> DataFrame:
     """For each product the ``count`` others most often ordered with it, and the smoothed share of its orders."""
-    both_ways = "stack(2, item, partner, partner, item) AS (item, neighbour)"
-    pairs = baskets.pair_counts(at_least=2).selectExpr(both_ways, "baskets AS together")
+    pairs = both_ways(baskets.pair_counts(at_least=2)).toDF("item", "neighbour", "together")
     closeness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("together"), "neighbour"))
-    nearest = Lookup(baskets.item_counts(), "item").join(pairs.withColumn("nth", closeness).where(f"nth <= {count}"))
+    nearest = lookup_join(pairs.withColumn("nth", closeness).where(f"nth <= {count}"), baskets.item_counts(), "item")
     # Multiples of a power of two add up exactly, so the order of summing cannot change a ranking.
     affinity = f"floor(together * 65536 / (baskets + {PRIOR_ORDERS})) / 65536 AS affinity"
     return nearest.selectExpr("item AS product_number", "neighbour", affinity)

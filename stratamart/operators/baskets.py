@@ -17,6 +17,11 @@ BLOCK_SIZE = 512
 _SPARED_FOR_NEIGHBOURS = 16
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as it is, and with ``item`` and ``partner`` exchanged."""
+    return pairs.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "baskets")
+
+
 class Baskets:
     """The distinct items of each basket, stored once. Rows that lack the basket or the item are ignored.
 
@@ -27,9 +32,9 @@ class Baskets:
         lines = rows.select(basket, item).toDF("basket", "item").where("basket IS NOT NULL AND item IS NOT NULL")
         sizes, measured = observed(lines.groupBy("basket").count(), baskets=F.count("*"))
         large = sizes.where(f"count > {block_size}").selectExpr("basket", f"int(ceil(count / {block_size})) AS needed")
-        cuts = Lookup(large, "basket")
+        cuts = Lookup(large, "basket", store=True)
         self.count: int = measured.get["baskets"]
-        self.has_large = not cuts.is_empty
+        self.has_large = bool(cuts.measured_bytes)
         self.blocks = materialize(
             cuts.join(lines)
             .selectExpr("basket", "item", "coalesce(needed, 1) AS block_count")
@@ -45,21 +50,38 @@ class Baskets:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         return self.entries().groupBy("item").agg(F.expr("count(*) AS baskets"))
 
+    def short_pairs(self) -> DataFrame:
+        """Each ``item`` and greater ``partner`` with the number of uncut ``baskets`` that they share."""
+        members = self.blocks.where("block_count = 1").selectExpr("items", "posexplode(items) AS (place, item)")
+        pairs = members.selectExpr("item", "explode(slice(items, place + 2, size(items))) AS partner")
+        return pairs.groupBy("item", "partner").agg(F.expr("count(*) AS baskets"))
+
+    def short_links(self) -> DataFrame:
+        """The :meth:`short_pairs` in both directions."""
+        return both_ways(self.short_pairs())
+
     def pair_counts(self, at_least: int) -> DataFrame:
         """Each ``item`` and greater ``partner`` that share ``at_least`` baskets, with the number of ``baskets``.
 
         An item spares one basket fewer than that, so every such pair is found in a basket that is not spared.
         """
-        pairs = self._partners(self._spared(at_least - 1), only_greater=True)
-        return pairs.selectExpr("item", "partner", "listed + looked_up AS baskets").where(f"baskets >= {at_least}")
+        pairs = self.short_pairs()
+        if self.has_large:
+            pairs = self._with_cut_baskets(pairs, self._spared(at_least - 1), "item < partner")
+            pairs = pairs.selectExpr("item", "partner", "listed + looked_up AS baskets")
+        return pairs.where(f"baskets >= {at_least}")
 
-    def neighbour_counts(self) -> DataFrame:
-        """Each ``item`` that shares a basket with others, with the number of those ``neighbours``."""
+    def neighbour_counts(self, short_links: DataFrame) -> DataFrame:
+        """Each ``item`` that shares a basket with others, with the number of those ``neighbours``.
+
+        They are the members of its spared baskets and the partners outside those. The caller supplies the
+        :meth:`short_links`, which it may have stored.
+        """
+        if not self.has_large:
+            return short_links.groupBy("item").agg(F.expr("count(*) AS neighbours"))
         spared = self._spared(_SPARED_FOR_NEIGHBOURS)
-        if spared is None:
-            ends = self._partners(None, only_greater=True).selectExpr("explode(array(item, partner)) AS item")
-            return ends.groupBy("item").agg(F.expr("count(*) AS neighbours"))
-        outside = self._partners(spared, only_greater=False).where("looked_up = 0").selectExpr("item", "1L AS found")
+        partners = self._with_cut_baskets(short_links, spared, "item != partner")
+        outside = partners.where("looked_up = 0").selectExpr("item", "1L AS found")
         signatures = spared.groupBy("item").agg(F.expr("sort_array(collect_list(basket)) AS signature"))
         members = signatures.select("signature").distinct().withColumn("basket", F.explode("signature"))
         reach = lookup_join(self.entries("block_count > 1"), members, "basket", "inner").groupBy("signature")
@@ -75,12 +97,12 @@ class Baskets:
         """
         pairs = materialize(self.pair_counts(at_least))
         found = pairs.selectExpr("array(item, partner) AS items", "baskets")
-        counts = Lookup(self.item_counts().where(f"baskets >= {at_least}"), "item")
+        counts = Lookup(self.item_counts().where(f"baskets >= {at_least}"), "item", store=True)
         swapped = counts.join(pairs.drop("baskets")).selectExpr("partner AS item", "item AS other", "baskets AS others")
         steps = counts.join(swapped).selectExpr(
             "if(baskets < others, item, other) AS last", "if(baskets < others, other, item) AS item"
         )
-        extensions = Lookup(steps, "last")
+        extensions = Lookup(steps, "last", store=True)
         entries = counts.join(self.entries().drop("block_count"), "semi")
 
         def grown(occurrences: DataFrame) -> DataFrame:
@@ -91,35 +113,26 @@ class Baskets:
         for size in range(3, max_size + 1):
             occurrences = grown(occurrences) if size == max_size else materialize(grown(occurrences))
             counted = occurrences.groupBy("items").agg(F.expr("count(*) AS baskets"))
-            frequent = Lookup(counted.where(f"baskets >= {at_least}"), "items")
-            if frequent.is_empty:
+            frequent = Lookup(counted.where(f"baskets >= {at_least}"), "items", store=True)
+            if not frequent.measured_bytes:
                 break
             found = found.unionByName(frequent.table)
             occurrences = frequent.join(occurrences, "semi")
         return found
 
-    def _spared(self, per_item: int) -> DataFrame | None:
-        """The entries of each item in its largest cut baskets; ``None`` if no basket is cut."""
-        if not self.has_large:
-            return None
+    def _spared(self, per_item: int) -> DataFrame:
+        """The entries of each item in its largest cut baskets."""
         place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("block_count"), "basket"))
         ranked = self.entries("block_count > 1").withColumn("place", place)
         return materialize(ranked.where(f"place <= {per_item}").select("basket", "item"))
 
-    def _partners(self, spared: DataFrame | None, only_greater: bool) -> DataFrame:
+    def _with_cut_baskets(self, short_pairs: DataFrame, spared: DataFrame, wanted: str) -> DataFrame:
         """Pairs that share a basket which ``item`` does not spare: in how many of those, and of its spared ones."""
-        partners = "slice(items, place + 2, size(items))" if only_greater else "items"
-        short = self.blocks.where("block_count = 1").selectExpr("items", "posexplode(items) AS (place, item)")
-        offers = short.selectExpr("item", f"{partners} AS items")
-        if spared is not None:
-            offers = offers.unionByName(self._offers_of_cut_baskets(spared))
-        pairs = offers.selectExpr("item", "explode(items) AS partner")
-        pairs = pairs.where("item < partner" if only_greater else "item != partner")
-        listed = pairs.groupBy("item", "partner").agg(F.expr("count(*) AS listed"))
-        if spared is None:
-            return listed.selectExpr("*", "0L AS looked_up")
+        offered = self._offers_of_cut_baskets(spared).selectExpr("item", "explode(items) AS partner", "1L AS baskets")
+        pairs = short_pairs.unionByName(offered.where(wanted)).groupBy("item", "partner")
+        listed = materialize(pairs.agg(F.expr("sum(baskets) AS listed")))
         members = self.entries("block_count > 1").withColumnRenamed("item", "partner").hint("merge")
-        asked = lookup_join(materialize(listed), spared, "item").join(members, ["basket", "partner"], "left")
+        asked = lookup_join(listed, spared, "item").join(members, ["basket", "partner"], "left")
         return asked.groupBy("item", "partner", "listed").agg(F.expr("count(block_count) AS looked_up"))
 
     def _offers_of_cut_baskets(self, spared: DataFrame) -> DataFrame:

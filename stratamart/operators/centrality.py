@@ -1,12 +1,13 @@
 """Weighted PageRank of items, where two items are linked once for every basket that they share.
 
-The links are never listed. An item hands the same amount to each other member of each of its baskets, so what it
-receives from a basket is the basket's sum less its own amount: one pass over the entries per iteration.
+The links of a large basket are never listed. An item hands the same amount to each other member, so what it receives
+from such a basket is the basket's sum less its own amount.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.operators.baskets import Baskets
@@ -16,57 +17,59 @@ from stratamart.sources.scratch import checkpoint, observed
 _MAX_ITERATIONS = 500
 
 
-def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Each ``item`` that has a neighbour, with a ``score`` within the relative ``tolerance`` of the exact one."""
-    entries = baskets.entries("block_count > 1 OR size(items) > 1")
-    short = entries.where("block_count = 1").drop("block_count")
-    short = short.repartition("basket").sortWithinPartitions("basket").persist()
-    cut = entries.where("block_count > 1").drop("block_count") if baskets.has_large else None
+def basket_centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Each ``item`` that has ``neighbours``, with their number and a ``score`` within the relative ``tolerance``."""
+    # Links that are kept by their receiving end are summed in every iteration without a shuffle.
+    links = baskets.short_links().repartition("item").persist()
+    cut = baskets.entries("block_count > 1").drop("block_count") if baskets.has_large else None
     try:
-        ones = [part if part is None else part.withColumn("amount", F.lit(1.0)) for part in (short, cut)]
-        weights = _from_others(*ones).groupBy("item").agg(F.expr("sum(from_others) AS weight")).where("weight > 0")
-        weights, totals = observed(weights, items=F.count("*"), weight=F.sum("weight"))
-        weights = checkpoint(weights)
-        item_count, all_weight = totals.get["items"], totals.get["weight"]
-        if not item_count:
-            return weights.selectExpr("item", "weight AS score")
-
-        base = (1 - damping) / item_count
-        floor = damping / all_weight
-        first_guess = f"{base}D + {floor}D * weight"
-        state = Lookup(weights.selectExpr("*", f"{first_guess} AS score", f"{first_guess} AS previous"), "item")
-        for stride in _chebyshev_strides(damping):
-            offers = [part if part is None else _with_amount(state.join(part)) for part in (short, cut)]
-            passed = _from_others(*offers).groupBy("item", "weight", "score", "previous")
-            passed, seen = observed(
-                passed.agg(F.expr(f"{base}D + {damping}D * sum(from_others) AS received")),
-                residual=F.expr(f"max(abs(received - score) / ({base}D + {(1 - damping) * floor}D * weight))"),
-                floor=F.expr("min(score / weight)"),
-            )
-            following = f"previous + {stride}D * (received - previous) AS score"
-            state = Lookup(passed.selectExpr("item", "weight", following, "score AS previous", "received"), "item")
-            # The weights are a stationary vector, so a residual of r * (base + (1 - damping) * floor * weight) bounds
-            # each error by r * (exact score + floor * weight), and the measured floor bounds that by the score.
-            residual, seen_floor = seen.get["residual"], seen.get["floor"]
-            if seen_floor > 0 and residual * (1 + (1 + tolerance) * floor / seen_floor) <= tolerance:
-                return state.table.selectExpr("item", "received AS score")
-            floor = max(seen_floor, 0.0)
-        raise ArithmeticError(f"The scores did not reach a tolerance of {tolerance}")
+        neighbours = Lookup(baskets.neighbour_counts(links), "item", store=True)
+        return neighbours.join(_scores(links, cut, damping, tolerance)).select("item", "neighbours", "score")
     finally:
-        short.unpersist()
+        links.unpersist()
 
 
-def _with_amount(entries: DataFrame) -> DataFrame:
-    return entries.selectExpr("basket", "item", "weight", "score", "previous", "score / weight AS amount")
+def _scores(links: DataFrame, cut: DataFrame | None, damping: float, tolerance: float) -> DataFrame:
+    weights = _inflow(links, cut, lambda rows: rows.withColumn("amount", F.lit(1.0))).toDF("partner", "weight")
+    weights, totals = observed(weights.where("weight > 0"), items=F.count("*"), weight=F.sum("weight"))
+    weights = checkpoint(weights)
+    if not totals.get["items"]:
+        return weights.toDF("item", "score")
 
+    base, floor = (1 - damping) / totals.get["items"], damping / totals.get["weight"]
+    guess = f"{base}D + {floor}D * weight"
+    state = Lookup(weights.selectExpr("*", f"{guess} AS score", f"{guess} AS previous"), "partner", store=True)
+    for stride in _chebyshev_strides(damping):
+        inflow = _inflow(links, cut, partial(_with_amount, state)).withColumnRenamed("item", "partner")
+        passed, seen = observed(
+            state.join(inflow, keys_like=weights).selectExpr("*", f"{base}D + {damping}D * inflow AS received"),
+            residual=F.expr(f"max(abs(received - score) / ({base}D + {(1 - damping) * floor}D * weight))"),
+            floor=F.expr("min(score / weight)"),
+        )
+        following = f"previous + {stride}D * (received - previous) AS score"
+        scores = passed.selectExpr("partner", "weight", following, "score AS previous", "received")
+        state = Lookup(scores, "partner", store=True)
+        # The weights are a stationary vector, so a residual of r * (base + (1 - damping) * floor * weight) bounds each
+        # error by r * (exact score + floor * weight), and the measured floor bounds that in turn by the score.
+        residual, seen_floor = seen.get["residual"], seen.get["floor"]
+        if seen_floor > 0 and residual * (1 + (1 + tolerance) * floor / seen_floor) <= tolerance:
+            return state.table.selectExpr("partner AS item", "received AS score")
+        floor = max(seen_floor, 0.0)
+    raise ArithmeticError(f"The scores did not reach a tolerance of {tolerance}")
 
-def _from_others(short: DataFrame, cut: DataFrame | None) -> DataFrame:
-    """Add to each entry the summed ``amount`` of the other entries of its basket. Only short baskets get a window."""
-    summed = short.withColumn("in_basket", F.sum("amount").over(Window.partitionBy("basket")))
+
+def _with_amount(state: Lookup, rows: DataFrame) -> DataFrame:
+    return state.join(rows).selectExpr(*rows.columns, "score / weight AS amount")
+
+
+def _inflow(links: DataFrame, cut: DataFrame | None, with_amount: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What each ``item`` gets when every ``partner`` sends its ``amount`` once per basket that the two share."""
+    flows = with_amount(links).selectExpr("item", "amount * baskets AS flow")
     if cut is not None:
-        sums = cut.groupBy("basket").agg(F.expr("sum(amount) AS in_basket"))
-        summed = summed.unionByName(lookup_join(cut, sums, "basket"))
-    return summed.selectExpr("*", "in_basket - amount AS from_others")
+        members = with_amount(cut.withColumnRenamed("item", "partner"))
+        sums = members.groupBy("basket").agg(F.expr("sum(amount) AS in_basket"))
+        flows = flows.union(lookup_join(members, sums, "basket").selectExpr("partner", "in_basket - amount"))
+    return flows.groupBy("item").agg(F.expr("sum(flow) AS inflow"))
 
 
 def _chebyshev_strides(damping: float) -> Iterator[float]:

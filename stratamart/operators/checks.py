@@ -1,12 +1,12 @@
 """Building blocks of data-quality checks. All count rows per value before anything is compared or joined."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.text import match_key
-from stratamart.operators.joins import labelled_union
+from stratamart.operators.joins import labelled_union, lookup_join
 from stratamart.sources.scratch import small_table
 
 KeyColumn = tuple[DataFrame, str]
@@ -19,8 +19,13 @@ def duplicate_keys(rows: DataFrame, key: str, flag_null: bool = False) -> DataFr
 
 
 def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The complete keys that several rows hold: how many rows (``line_count``), and how many different ones."""
-    copies = rows.dropna(subset=list(keys)).groupBy(*rows.columns).count()
+    """The complete keys that several rows hold: how many rows (``line_count``), and how many different ones.
+
+    Most keys occur once. Counting their hashes first leaves only the others to be shuffled as whole rows.
+    """
+    hashed = rows.dropna(subset=list(keys)).withColumn("_hash", F.xxhash64(*keys))
+    suspects = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    copies = lookup_join(hashed, suspects, "_hash", "semi").groupBy(*rows.columns).count()
     counted = copies.groupBy(*keys).agg(F.expr("sum(count) AS line_count"), F.expr("count(*) AS variant_count"))
     return counted.where("line_count > 1")
 
@@ -51,31 +56,38 @@ def key_counts(**sides: KeyColumn) -> DataFrame:
     return labelled_union("side", keys).where("key IS NOT NULL").groupBy("key").agg(*counts)
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows, nulls, distinct values and the commonest value of every column, and text lengths.
 
-    The table is read once. Integers keep a slot of their own, which spares writing each of them out as text.
+    Each table is read once, and all share one shuffle.
     """
-    cells = ", ".join(
-        f"{place}, bigint(`{name}`), NULL" if sql_type in ("int", "bigint") else f"{place}, NULL, string(`{name}`)"
-        for place, (name, sql_type) in enumerate(rows.dtypes)
-    )
-    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (place, number, text)")
-    counts = stacked.selectExpr("place", "bigint(number)", "string(text)").groupBy("place", "number", "text").count()
-    # A count of zero for each column keeps it in the profile of an empty table.
-    zeros = [(place, None, None, 0) for place in range(len(rows.columns))]
-    counts = counts.union(small_table(rows.sparkSession, zeros, counts.schema))
-    names = ", ".join(f"'{name}'" for name in rows.columns)
-    is_text = f"get(array({', '.join(str(sql_type == 'string') for _, sql_type in rows.dtypes)}), place)"
-    return (
-        counts.selectExpr("*", "number IS NULL AND text IS NULL AS is_null", f"{is_text} AS is_text")
-        .groupBy(F.expr(f"get(array({names}), place) AS column_name"))
+    columns = [(table, name, sql_type) for table, rows in tables.items() for name, sql_type in rows.dtypes]
+    spark = next(iter(tables.values())).sparkSession
+    # A cell of no weight for each column keeps it in the profile of an empty table.
+    blanks = [(place, None, None, 0) for place in range(len(columns))]
+    cells = small_table(spark, blanks, "place int, number bigint, text string, weight int")
+    for table, rows in tables.items():
+        slots = [f"{place}, {_slots(name, kind)}, 1" for place, (of, name, kind) in enumerate(columns) if of == table]
+        cells = cells.union(rows.selectExpr(f"stack({len(slots)}, {', '.join(slots)})"))
+    figures = (
+        cells.groupBy("place", "number", "text")
+        .agg(F.expr("sum(weight) AS count"), F.expr("number IS NULL AND text IS NULL AS is_null"))
+        .groupBy("place")
         .agg(
             F.expr("sum(count) AS row_count"),
             F.expr("sum(if(is_null, count, 0)) AS null_count"),
             F.expr("count_if(NOT is_null) AS distinct_count"),
             F.expr("max(if(is_null, 0, count)) AS top_count"),
-            F.expr("min(length(text)) FILTER (WHERE is_text) AS min_length"),
-            F.expr("max(length(text)) FILTER (WHERE is_text) AS max_length"),
+            F.expr("min(length(text)) FILTER (WHERE number IS NULL) AS min_length"),
+            F.expr("max(length(text)) FILTER (WHERE number IS NULL) AS max_length"),
         )
     )
+    names = ", ".join(f"struct('{table}' AS table_name, '{name}' AS column_name)" for table, name, _ in columns)
+    return figures.withColumn("place", F.expr(f"array({names})[place]")).select("place.*", *figures.columns[1:])
+
+
+def _slots(column: str, sql_type: str) -> str:
+    """A value as a number and a text. Integers are not written out, and only real text has a null number."""
+    if sql_type in ("int", "bigint"):
+        return f"bigint(`{column}`), string(NULL)"
+    return f"bigint(if({sql_type == 'string'} OR `{column}` IS NULL, NULL, 0)), string(`{column}`)"

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.sources.scratch import checkpoint, observed
+from stratamart.sources.scratch import checkpoint, estimated_bytes, observed
 
 BROADCAST_BYTES = "spark.stratamart.join.broadcastBytes"
 ROWS_PER_SALT = "spark.stratamart.join.rowsPerSalt"
@@ -21,21 +21,27 @@ _SAMPLED_ROWS_PER_SALT = 200
 class Lookup:
     """A table that is prepared once for being joined on ``key``, the name of a column of both sides.
 
-    The table is checkpointed and measured in one pass. If it is small enough it is broadcast, and the other side is
-    not shuffled at all; otherwise the join is a :func:`salted_join`. Null keys match nothing.
+    A table whose files are so small that Spark broadcasts it unasked needs no preparing. Any other is checkpointed
+    and measured in one pass. If it then proves small enough it is broadcast, and the other side is not shuffled at
+    all; otherwise the join is a :func:`salted_join`. Null keys match nothing.
+
+    ``store`` checkpoints even a tiny table, for one that is costly to compute and is used more than once.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, key: str, store: bool = False):
         self.key = key
-        keyed, measured = observed(table.where(F.isnotnull(key)), size=F.sum(_row_bytes(table)))
-        self.table = checkpoint(keyed)
-        size = measured.get["size"] or 0
-        self.is_empty = size == 0
-        self.is_small = size <= _setting(table, BROADCAST_BYTES)
+        self.table = table.where(F.isnotnull(key))
+        self.measured_bytes: int | None = None
+        if store or estimated_bytes(self.table) > _auto_broadcast_bytes(table):
+            keyed, measured = observed(self.table, size=F.sum(_row_bytes(table)))
+            self.table = checkpoint(keyed)
+            self.measured_bytes = measured.get["size"] or 0
 
     def join(self, rows: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join ``rows``, on the left, with the table. ``keys_like`` is passed on to :func:`salted_join`."""
-        if self.is_small:
+        if self.measured_bytes is None:
+            return rows.join(self.table, self.key, how)
+        if self.measured_bytes <= _setting(rows, BROADCAST_BYTES):
             return rows.join(F.broadcast(self.table), self.key, how)
         return salted_join(rows, self.table, self.key, how, keys_like)
 
@@ -109,5 +115,9 @@ def _row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join([f"{8 * (len(table.columns) + 1)}L", *texts]))
 
 
+def _auto_broadcast_bytes(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

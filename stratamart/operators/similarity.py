@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.operators.joins import lookup_join
+from stratamart.sources.scratch import checkpoint
+
 
 def one_edit_apart(texts: DataFrame, group: str, text: str) -> DataFrame:
     """The pairs ``text_a`` < ``text_b`` of a group that differ by one inserted, deleted or replaced character.
@@ -11,13 +14,23 @@ def one_edit_apart(texts: DataFrame, group: str, text: str) -> DataFrame:
     ``texts`` has no row twice, hence a variant is shared by at most one text per position and character, however
     large the group is.
     """
-    variant = f"xxhash64(`{group}`, concat(left(`{text}`, kept), substr(`{text}`, kept + 2)))"
-    variants = texts.selectExpr(
-        f"`{group}`",
-        f"`{text}`",
-        f"explode_outer(array_distinct(transform(sequence(0, length(`{text}`)), kept -> {variant})))",
+    variant = "xxhash64(block, concat(left(text, kept), substr(text, kept + 2)))"
+    variants = _sharing_a_half(texts.select(group, text).toDF("block", "text")).selectExpr(
+        "*", f"explode_outer(array_distinct(transform(sequence(0, length(text)), kept -> {variant})))"
     )
     one, other = variants.toDF(group, "text_a", "variant"), variants.toDF(group, "text_b", "variant")
     # The optimiser would size the variants by the far fewer texts, and might broadcast them.
     met = one.join(other.hint("merge"), ["variant", group]).where("text_a < text_b")
     return met.where(F.levenshtein("text_a", "text_b", 1) == 1).select(group, "text_a", "text_b").distinct()
+
+
+def _sharing_a_half(texts: DataFrame) -> DataFrame:
+    """The texts that can have a partner at all: one edit leaves one half of the shorter text standing in both."""
+    halves = ", ".join(
+        f"xxhash64(block, {shorter}, '{side}', {side}(text, ({shorter} + {extra}) div 2))"
+        for shorter in ("length(text)", "length(text) - 1")
+        for side, extra in (("left", 0), ("right", 1))
+    )
+    halved = texts.selectExpr("*", f"explode(array({halves})) AS half")
+    shared = halved.groupBy("half").count().where("count > 1").select("half")
+    return checkpoint(lookup_join(halved, shared, "half", "semi").drop("half").distinct())

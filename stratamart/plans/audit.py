@@ -3,15 +3,15 @@
 import logging
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stratamart.feeds import FEEDS, Feed, ddl
+from stratamart.session import background
 from stratamart.sources.scratch import small_table
 from stratamart.sources.warehouse import AUDIT, Warehouse
 
@@ -55,75 +55,87 @@ def load_history(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     return history if load_id is None else history.where(F.col("load_id") == load_id)
 
 
-def run_steps(warehouse: Warehouse, layer: str, load_id: str, load: Callable[[Feed], Mapping[str, int]]) -> None:
-    """Call ``load`` for each feed and record the counts that it returns.
-
-    The first error is recorded, marks the later steps as skipped and is raised again. Another attempt with the same
-    ``load_id`` keeps the tables that the audit shows as loaded by it.
-    """
-    attempt = _next_attempt(warehouse, layer, load_id)
-    began = time.monotonic()
-    unwritten: list[dict[str, Any]] = []
-    failure: Exception | None = None
-    for step_no, feed in enumerate(FEEDS, start=1):
-        step = {"step_no": step_no, "table_name": feed.name}
+class LoadAttempt:
+    """One try at loading a layer. It keeps the tables that the audit shows as loaded under the same ``load_id``."""
+
+    def __init__(self, warehouse: Warehouse, layer: str, load_id: str | None = None):
+        self._warehouse = warehouse
+        self._layer = layer
+        self._load_id = load_id or new_load_id()
+        tables = self._audited_tables()
+        self._number = 1 + max((table.attempts or 0 for table in tables), default=0)
+        self._kept_rows = {
+            table.table_name: table.rows_loaded
+            for table in tables
+            if table.load_id == self._load_id and table.outcome == LOADED
+        }
+
+    @property
+    def unfinished(self) -> list[Feed]:
+        """The feeds that are still to be loaded."""
+        return [feed for feed in FEEDS if feed.name not in self._kept_rows]
+
+    def run(self, load: Callable[[Feed], Mapping[str, int]]) -> None:
+        """Call ``load`` for each unfinished feed in order, and record the counts that it returns.
+
+        The first error is recorded, marks the later steps as skipped and is raised again. A step's record is written
+        while the next step runs; should it be lost, the step is merely done again.
+        """
+        began = time.monotonic()
+        failure: Exception | None = None
+        unrecorded: list[dict[str, Any]] = []
+        writes = []
+        with background(self._warehouse.spark, threads=1) as start:
+            for step_no, feed in enumerate(FEEDS, start=1):
+                if failure:
+                    step = {"outcome": SKIPPED}
+                elif feed.name in self._kept_rows:
+                    step = {"outcome": KEPT, "rows_loaded": self._kept_rows[feed.name]}
+                else:
+                    writes.append(start(self._record, unrecorded))
+                    unrecorded = []
+                    step, failure = _timed(load, feed)
+                log.info("%s.%s: %s", self._layer, feed.name, step)
+                unrecorded.append({"step_no": step_no, "table_name": feed.name, **step})
+            whole = {"outcome": FAILED, "error": str(failure)} if failure else {"outcome": LOADED}
+            writes.append(start(self._record, [*unrecorded, {**whole, "seconds": time.monotonic() - began}]))
         if failure:
-            step.update(outcome=SKIPPED)
-        elif feed.name in attempt.finished:
-            step.update(outcome=KEPT, rows_loaded=attempt.finished[feed.name])
-        else:
-            attempt.record(unwritten)
-            unwritten = []
-            step_began = time.monotonic()
-            try:
-                step.update(load(feed), outcome=LOADED)
-            except Exception as error:
-                failure = error
-                step.update(outcome=FAILED, error=str(error))
-            step.update(seconds=time.monotonic() - step_began)
-        log.info("%s.%s: %s", layer, feed.name, step["outcome"])
-        unwritten.append(step)
-    whole = {"outcome": FAILED, "error": str(failure)} if failure else {"outcome": LOADED}
-    attempt.record([*unwritten, {**whole, "seconds": time.monotonic() - began}])
-    if failure:
-        raise failure
-
-
-@dataclass(frozen=True)
-class _Attempt:
-    """One try at a load. ``finished`` has the row counts of the tables that earlier tries have loaded."""
-
-    warehouse: Warehouse
-    layer: str
-    load_id: str
-    number: int
-    finished: Mapping[str, int]
-
-    def record(self, steps: list[dict[str, Any]]) -> None:
+            raise failure
+        for write in writes:
+            write.result()
+
+    def _record(self, steps: list[dict[str, Any]]) -> None:
         if not steps:
             return
         now = datetime.now(UTC).replace(tzinfo=None)
-        shared = {"load_id": self.load_id, "layer": self.layer, "attempt_no": self.number, "recorded_at": now}
+        shared = {"load_id": self._load_id, "layer": self._layer, "attempt_no": self._number, "recorded_at": now}
         rows = [[(shared | step).get(name) for name in LOAD_STEP_COLUMNS] for step in steps]
-        table = small_table(self.warehouse.spark, rows, ddl(LOAD_STEP_COLUMNS))
-        self.warehouse.append(AUDIT, LOAD_STEPS, table.coalesce(1))
-
-
-def _next_attempt(warehouse: Warehouse, layer: str, load_id: str) -> _Attempt:
-    history = load_history(warehouse)
-    if not history.inputFiles():
-        return _Attempt(warehouse, layer, load_id, 1, {})
-    # A table counts as finished only if nothing, such as another load, has written to it since.
-    written_at = F.when(F.col("outcome").isin(LOADED, FAILED), F.col("recorded_at"))
-    tables = (
-        history.where(F.col("layer") == layer)
-        .groupBy("table_name")
-        .agg(
-            F.max(F.when(F.col("load_id") == load_id, F.col("attempt_no"))).alias("attempts"),
-            F.max_by(F.struct("load_id", "outcome", "rows_loaded"), written_at).alias("last_write"),
+        table = small_table(self._warehouse.spark, rows, ddl(LOAD_STEP_COLUMNS))
+        self._warehouse.append(AUDIT, LOAD_STEPS, table.coalesce(1))
+
+    def _audited_tables(self) -> list[Row]:
+        """For each table of the layer: the attempts of this load so far, and the last write to it by any load."""
+        history = load_history(self._warehouse)
+        if not history.inputFiles():
+            return []
+        written_at = F.when(F.col("outcome").isin(LOADED, FAILED), F.col("recorded_at"))
+        return (
+            history.where(F.col("layer") == self._layer)
+            .groupBy("table_name")
+            .agg(
+                F.max(F.when(F.col("load_id") == self._load_id, F.col("attempt_no"))).alias("attempts"),
+                F.max_by(F.struct("load_id", "outcome", "rows_loaded"), written_at).alias("last_write"),
+            )
+            .select("table_name", "attempts", "last_write.*")
+            .collect()
         )
-        .select("table_name", "attempts", "last_write.*")
-        .collect()
-    )
-    finished = {row.table_name: row.rows_loaded for row in tables if (row.load_id, row.outcome) == (load_id, LOADED)}
-    return _Attempt(warehouse, layer, load_id, 1 + max((row.attempts or 0 for row in tables), default=0), finished)
+
+
+def _timed(load: Callable[[Feed], Mapping[str, int]], feed: Feed) -> tuple[dict[str, Any], Exception | None]:
+    """The audit values of one step, and its error if it failed."""
+    began = time.monotonic()
+    try:
+        values, failure = {**load(feed), "outcome": LOADED}, None
+    except Exception as error:
+        values, failure = {"outcome": FAILED, "error": str(error)}, error
+    return {**values, "seconds": time.monotonic() - began}, failure

@@ -1,11 +1,13 @@
 """Loads the CSV feeds into typed bronze tables, without cleaning them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import FEEDS, Feed
-from stratamart.plans.audit import DataRefused, new_load_id, run_steps
-from stratamart.session import side_by_side
+from stratamart.plans.audit import DataRefused, LoadAttempt
+from stratamart.session import background, side_by_side
 from stratamart.sources.csv_feeds import Landing, rejected_lines, typed_rows
 from stratamart.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 
@@ -38,28 +40,40 @@ def quarantine_feed(warehouse: Warehouse, landing: Landing, feed: Feed, max_bad_
     return rejected
 
 
-def load_feed(
-    warehouse: Warehouse, landing: Landing, feed: Feed, max_bad_lines: int | None = MAX_BAD_LINES
-) -> dict[str, int]:
-    """Replace one bronze table with the good lines of its files, and return the counts for the audit.
-
-    The files are screened first, so a refused delivery leaves the previous rows in place. ``None`` sets no limit.
-    """
-    warehouse.declare(BRONZE, feed.name, feed.columns)
-    rejected, file_count = side_by_side(
+def load_feed(warehouse: Warehouse, landing: Landing, feed: Feed) -> DataFrame:
+    """Replace one bronze table and its quarantine table, however many lines are bad, and read the former back."""
+    side_by_side(
         warehouse.spark,
-        lambda: quarantine_feed(warehouse, landing, feed, max_bad_lines),
-        lambda: landing.file_count(feed),
+        partial(quarantine_feed, warehouse, landing, feed),
+        partial(_replace_table, warehouse, landing, feed),
     )
-    loaded = warehouse.replace(BRONZE, feed.name, typed_rows(landing.lines(feed), feed.columns))["rows_loaded"]
-    return {"file_count": file_count, "rows_read": loaded + rejected, "rows_loaded": loaded, "rows_rejected": rejected}
+    return warehouse.read(BRONZE, feed.name)
 
 
 def load_bronze(
     warehouse: Warehouse, landing: Landing, max_bad_lines: int | None = MAX_BAD_LINES, load_id: str | None = None
 ) -> None:
-    """Refresh all six bronze tables under audit, stopping at the first failure. A known ``load_id`` resumes."""
+    """Refresh all six bronze tables under audit, stopping at the first failure. A known ``load_id`` resumes.
+
+    A table is replaced only after its files have been screened, so a refused delivery leaves the previous rows in
+    place. All feeds are screened at once, which also shows every faulty file after one attempt.
+    """
+
+    def screen(feed: Feed) -> tuple[int, int]:
+        return landing.file_count(feed), quarantine_feed(warehouse, landing, feed, max_bad_lines)
+
+    def step(feed: Feed) -> dict[str, int]:
+        files, bad = screenings[feed].result()
+        good = _replace_table(warehouse, landing, feed)
+        return {"file_count": files, "rows_read": good + bad, "rows_loaded": good, "rows_rejected": bad}
+
     declare_bronze(warehouse)
-    run_steps(
-        warehouse, BRONZE, load_id or new_load_id(), lambda feed: load_feed(warehouse, landing, feed, max_bad_lines)
-    )
+    attempt = LoadAttempt(warehouse, BRONZE, load_id)
+    with background(warehouse.spark, len(FEEDS)) as start:
+        screenings = {feed: start(screen, feed) for feed in attempt.unfinished}
+        attempt.run(step)
+
+
+def _replace_table(warehouse: Warehouse, landing: Landing, feed: Feed) -> int:
+    warehouse.declare(BRONZE, feed.name, feed.columns)
+    return warehouse.replace(BRONZE, feed.name, typed_rows(landing.lines(feed), feed.columns))["rows_loaded"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratamart.feeds import FEEDS, SALES, SALES_DATES, Feed
 from stratamart.functions.dates import is_impossible_date
-from stratamart.plans.audit import DataRefused, new_load_id, run_steps
+from stratamart.plans.audit import DataRefused, LoadAttempt
 from stratamart.plans.cleansing import clean, stamped
 from stratamart.session import side_by_side
 from stratamart.sources.warehouse import SILVER, Warehouse
@@ -56,4 +56,4 @@ def load_silver(
         return {**written, "rows_read": read}
 
     declare_silver(warehouse)
-    run_steps(warehouse, SILVER, load_id or new_load_id(), step)
+    LoadAttempt(warehouse, SILVER, load_id).run(step)

@@ -49,7 +49,7 @@ def unmapped_codes(layers: Layers) -> DataFrame:
 
 def feed_profile(layers: Layers) -> DataFrame:
     """The :func:`column_profile` of all six raw feeds."""
-    return labelled_union("table_name", {feed.name: column_profile(layers.bronze(feed)) for feed in FEEDS})
+    return column_profile({feed.name: layers.bronze(feed) for feed in FEEDS})
 
 
 def header_drift(line_archive: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each product is in what is bought together."""
-    return cross_selling.copurchase_rank(cross_selling.order_baskets(open_layers(spark, folder)))
+    return cross_selling.copurchase_rank(open_layers(spark, folder))
 
 
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:

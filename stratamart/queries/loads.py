@@ -19,7 +19,7 @@ from stratamart.sources.csv_feeds import Landing, typed_rows
 from stratamart.sources.extracts import Extracts
 from stratamart.sources.line_archive import archived_file_id, restore_files
 from stratamart.sources.scratch import checkpoint, small_table
-from stratamart.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER, Warehouse
+from stratamart.sources.warehouse import GOLD, QUARANTINE, SILVER, Warehouse
 
 # The bad lines per file that the first attempt of a restarted load puts up with.
 CAUTIOUS_BAD_LINES = 5
@@ -173,9 +173,7 @@ def _landing(spark: SparkSession, folder: str, wanted: Sequence[Feed] = FEEDS) -
 
 
 def _bronze_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    warehouse = open_warehouse(spark)
-    bronze.load_feed(warehouse, _landing(spark, folder, [feed]), feed, max_bad_lines=None)
-    return warehouse.read(BRONZE, feed.name)
+    return bronze.load_feed(open_warehouse(spark), _landing(spark, folder, [feed]), feed)
 
 
 def _silver_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

@@ -4,13 +4,14 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratamart.operators.baskets import Baskets
-from stratamart.operators.centrality import basket_pagerank
-from stratamart.operators.joins import Lookup
+from stratamart.operators.centrality import basket_centrality
+from stratamart.operators.joins import Lookup, lookup_join
 from stratamart.plans.layers import Layers
 from stratamart.reports.lines import order_lines
-from stratamart.session import side_by_side
+from stratamart.sources.scratch import materialize
 
 
 def order_baskets(layers: Layers) -> Baskets:
@@ -46,11 +47,10 @@ def frequent_bundles(
     )
 
 
-def copurchase_rank(baskets: Baskets) -> DataFrame:
+def copurchase_rank(layers: Layers) -> DataFrame:
     """Each product that is bought with others: with how many, and its PageRank in the graph of shared baskets."""
-    neighbours, scores = side_by_side(
-        baskets.blocks.sparkSession,
-        lambda: Lookup(baskets.neighbour_counts(), "item"),
-        lambda: basket_pagerank(baskets),
-    )
-    return neighbours.join(scores).selectExpr("item AS product_number", "neighbours AS neighbour_count", "score")
+    lines = order_lines(layers, "product_number")
+    # The graph is passed over many times, and integers are much cheaper to look up than text.
+    ids = materialize(lines.select("product_number").distinct().withColumn("item", F.monotonically_increasing_id()))
+    ranked = basket_centrality(Baskets(lookup_join(lines, ids, "product_number"), "order_number", "item"))
+    return ranked.join(ids, "item").selectExpr("product_number", "neighbours AS neighbour_count", "score")

@@ -24,6 +24,7 @@ def duplicate_candidates(layers: Layers) -> DataFrame:
     people = Lookup(
         born.selectExpr("struct(bdate, lower(concat(cst_firstname, ' ', cst_lastname)) AS name) AS person", "cst_id"),
         "person",
+        store=True,
     )
 
     spellings = people.table.groupBy("person.bdate", "person.name").count()

@@ -69,13 +69,14 @@ def monthly_trend(layers: Layers) -> DataFrame:
 def cube(layers: Layers) -> DataFrame:
     """Lines, units, sales and exact distinct customers for all subsets of year, country, category and product line.
 
-    ``rollup_mask`` has a bit for each attribute that is summed over, 8 for the year down to 1 for the line. A customer
-    has one country, so customer counts add up over countries; that halves the subsets that need a distinct count.
+    ``rollup_mask`` has a bit for each attribute that is summed over, 8 for the year down to 1 for the line. A distinct
+    count inside the cube would shuffle every row sixteen times. Instead, one row of each customer is marked for each
+    combination that they occur in; the marks add up like any sum, so only the finest totals are cubed.
     """
-    fact = layers.star.fact_with(["customer_key", "country"], ["category", "product_line"])
     attributes = ["order_year", "country", "category", "product_line"]
     per_customer = (
-        fact.withColumns({"order_year": F.year("order_date"), "category": loose_key("category")})
+        layers.star.fact_with(["customer_key", "country"], ["category", "product_line"])
+        .withColumns({"order_year": F.year("order_date"), "category": loose_key("category")})
         .groupBy("customer_key", *attributes)
         .agg(
             F.expr("count(*) AS line_count"),
@@ -83,20 +84,29 @@ def cube(layers: Layers) -> DataFrame:
             total("sales_amount").alias("total_sales"),
         )
     )
+    # Every subset of the three attributes that vary within a customer begins one of these sort orders.
+    orders = (["order_year", "category", "product_line"], ["category", "product_line"], ["product_line", "order_year"])
+    marks = {}
+    for order in orders:
+        over = f"OVER (PARTITION BY customer_key ORDER BY {', '.join(order)})"
+        for length in range(len(order) + 1):
+            mask = sum(8 >> place for place, name in enumerate(attributes) if name not in order[:length])
+            changes = [f"row_number() {over} = 1", *(f"NOT lag({name}) {over} <=> {name}" for name in order[:length])]
+            marks[mask] = f"int(customer_key IS NOT NULL AND ({' OR '.join(changes)})) AS mark_{mask}"
+
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("line_count", "total_quantity", "total_sales")]
-    with_country = [
-        [*year, "country", *category, *line]
-        for year in (["order_year"], [])
-        for category in (["category"], [])
-        for line in (["product_line"], [])
-    ]
-    per_country = per_customer.groupingSets(with_country, *attributes).agg(
-        F.expr("int(grouping_id()) AS mask"), *sums, F.expr("count(DISTINCT customer_key) AS customer_count")
+    finest = (
+        per_customer.selectExpr("*", *marks.values())
+        .groupBy(*attributes)
+        .agg(*sums, *(F.expr(f"sum(mark_{mask}) AS mark_{mask}") for mask in marks))
     )
-    both = per_country.withColumnRenamed("country", "own_country").selectExpr(
-        "*", "stack(2, mask, own_country, mask + 4, NULL) AS (rollup_mask, country)"
+    own_marks = " ".join(f"WHEN {mask} THEN sum(mark_{mask})" for mask in marks)
+    cubed = finest.cube(*attributes).agg(
+        *sums,
+        F.expr(f"CASE grouping_id() | 4 {own_marks} END AS customer_count"),
+        F.expr("int(grouping_id()) AS rollup_mask"),
     )
-    return both.groupBy("rollup_mask", *attributes).agg(*sums, F.expr("sum(customer_count) AS customer_count"))
+    return cubed.select("rollup_mask", *cubed.columns[:-1])
 
 
 def by_demographics(layers: Layers) -> DataFrame:

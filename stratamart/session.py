@@ -1,7 +1,8 @@
-"""The Spark session that the command line uses, and a helper for running independent jobs side by side."""
+"""The Spark session that the command line uses, and helpers for running independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,8 +26,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def background(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts a call in another thread, within the caller's job group; wait for all on leaving."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark jobs together and return their results in order. They keep the caller's job group."""
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+    """Submit independent Spark jobs together and return their results in order."""
+    with background(spark, len(jobs)) as start:
+        running = [start(job) for job in jobs]
+    return [job.result() for job in running]

@@ -6,7 +6,7 @@ folders that now make up the table. Until that entry exists, readers and reruns
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from stratamart.feeds import ddl
 from stratamart.sources import files
-from stratamart.sources.scratch import small_table
+from stratamart.sources.scratch import estimated_bytes, small_table
 
 NULL_PARTITION = "none"
+BUCKET_BYTES = 128 << 20
+CORES_PER_BUCKET = 8
+MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -31,17 +34,21 @@ class _Entry:
     changed: list[str] = field(default_factory=list)
 
 
-def hash_buckets(spark: SparkSession, key: str) -> str:
-    """A partitioning by key with one bucket per core of the cluster that creates the table."""
-    return f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})"
+def hash_buckets(key: str, rows: DataFrame, count: int | None = None) -> str | None:
+    """A partitioning by the hash of ``key``, so that a small batch rewrites only some of a large table.
 
-
-def in_partitions(value: str, partitions: Collection[str]) -> Column:
-    """Whether the SQL expression ``value`` names one of the partitions."""
-    return _label(value).isin(list(partitions))
+    Without a ``count``, a table that starts from ``rows`` gets buckets of about ``BUCKET_BYTES``. The size of a stream
+    is unknown, so there the size of the cluster stands in for it. A single bucket means no partitioning.
+    """
+    if count is None and rows.isStreaming:
+        count = rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_BUCKET
+    elif count is None:
+        count = estimated_bytes(rows) // BUCKET_BYTES
+    return f"pmod(xxhash64({key}), {min(count, MAX_BUCKETS)})" if count > 1 else None
 
 
-def _label(value: str | None) -> Column:
+def partition_label(value: str | None) -> Column:
+    """The name of the partition for which the SQL expression ``value`` stands."""
     return F.expr(f"coalesce(string({value or 'NULL'}), '{NULL_PARTITION}')")
 
 
@@ -79,7 +86,9 @@ class BatchTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
-        return [row[0] for row in rows.select(_label(self.partition_by)).distinct().collect()]
+        if self.partition_by is None:
+            return [NULL_PARTITION]
+        return [row[0] for row in rows.select(partition_label(self.partition_by)).distinct().collect()]
 
     def changed_by(self, batch_no: int) -> list[str]:
         """The partitions that an applied batch wrote or emptied."""
@@ -131,7 +140,7 @@ class BatchTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{len(self._current.batches):08d}-{uuid4().hex}"
-        placed = rows.withColumn("part", _label(self.partition_by))
+        placed = rows.withColumn("part", partition_label(self.partition_by))
         if self.partition_by:
             # Rebalancing gives a partition few files, yet splits a large one over as many tasks as it needs.
             placed = placed.hint("rebalance", "part")
@@ -159,11 +168,15 @@ class BatchTable:
         return _Entry(**json.loads(files.read_text(self.spark, f"{self.path}/ledger/{index:08d}.json")))
 
 
-def pending_batches(table: BatchTable, deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The batches of ``deliveries`` that the table lacks, oldest first, each with its number."""
+def pending_batches(table: BatchTable, deliveries: DataFrame) -> list[int]:
+    """The numbers of the batches of ``deliveries`` that the table lacks, oldest first."""
     applied = table.applied_batches
     pending = sorted({row.batch_no for row in deliveries.select("batch_no").distinct().collect()} - set(applied))
     if pending and applied and pending[0] < max(applied):
         raise ValueError(f"Batch {pending[0]} arrived after batch {max(applied)} was applied to {table.path}")
-    for batch_no in pending:
-        yield batch_no, deliveries.where(f"batch_no = {batch_no}")
+    return pending
+
+
+def of_batches(deliveries: DataFrame, *batch_numbers: int) -> DataFrame:
+    """The rows of some batches."""
+    return deliveries.where(F.col("batch_no").isin(*batch_numbers))

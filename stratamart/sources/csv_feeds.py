@@ -5,8 +5,9 @@ are ordinary characters; an empty field is null. Spark's own conversions are mor
 date followed by anything), so whole lines are read and then typed by the rules here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from stratamart.sources import files
 from stratamart.sources.scratch import small_table
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
-_DAY_OF_ANY_YEAR = "[12][0-9]{3}-(0[1-9]|1[0-2])-(0[1-9]|1[0-9]|2[0-8])"
+_TIME = "(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_DAY_OF_ANY_YEAR = "[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,13 @@ class Landing:
     """The folder that the source systems deliver to.
 
     A feed is one file, such as ``source_crm/cust_info.csv``, or any number of files below the folder
-    ``source_crm/cust_info/``. The files in ``piece=<n>`` folders count together as the file that was cut into them.
-    With ``streaming``, the feed's folder is watched for new files.
+    ``source_crm/cust_info/``; ``stem`` can give other names. The files in ``piece=<n>`` folders count together as the
+    file that was cut into them. With ``streaming``, the feed's folder is watched for new files.
     """
 
     spark: SparkSession
     folder: str
+    stem: Callable[[Feed], str] = attrgetter("file_stem")
     streaming: bool = False
     files_per_trigger: int = 10_000
 
@@ -76,7 +78,7 @@ class Landing:
         return listed.selectExpr(_source_file("path")).distinct().count()
 
     def _paths(self, feed: Feed) -> list[str]:
-        stem = f"{self.folder}/{feed.file_stem}"
+        stem = f"{self.folder}/{self.stem(feed)}"
         return [path for path in (f"{stem}.csv", stem) if files.exists(self.spark, path)]
 
     def _reader(self, file_format: str) -> DataFrameReader | DataStreamReader:
@@ -86,7 +88,7 @@ class Landing:
 
     def _load(self, feed: Feed, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.streaming:
-            source = f"{self.folder}/{feed.file_stem}"
+            source = f"{self.folder}/{self.stem(feed)}"
             files.create_folder(self.spark, source)
         elif not (source := self._paths(feed)):
             return small_table(self.spark, [], "source_file string, line_text string")
@@ -116,17 +118,22 @@ def _source_file(path: str) -> str:
 
 def _fault(columns: Columns) -> str:
     """SQL for the first fault of ``line_text``, or null. One pattern clears most lines without splitting them."""
-    clean_line = ",".join(f"({_FORMATS[sql_type].surely_valid})?" for sql_type in columns.values())
-    fields = "split(line_text, ',')"
-    cases = [
-        f"WHEN {_fits('line_text', clean_line)} THEN NULL",
-        f"WHEN size({fields}) != {len(columns)} THEN struct('field_count' AS reason, string(NULL) AS column_name)",
-    ]
-    for place, (name, sql_type) in enumerate(columns.items()):
-        value, form = f"get({fields}, {place})", _FORMATS[sql_type]
-        is_valid = f"{value} = '' OR {_fits(value, form.shape)} AND try_cast({value} AS {sql_type}) IS NOT NULL"
-        cases.append(f"WHEN NOT ({is_valid}) THEN struct('{form.reason}' AS reason, '{name}' AS column_name)")
-    return f"CASE {' '.join(cases)} END"
+    clean_line = ",".join(f"(?:{_FORMATS[sql_type].surely_valid})?" for sql_type in columns.values())
+    layout = ", ".join(f"struct('{name}' AS name, '{sql_type}' AS type)" for name, sql_type in columns.items())
+    reasons = " ".join(
+        f"""WHEN place.type = '{sql_type}'
+                 AND NOT ({_fits("field", form.shape)} AND try_cast(field AS {sql_type}) IS NOT NULL)
+            THEN '{form.reason}'"""
+        for sql_type, form in _FORMATS.items()
+        if sql_type in columns.values()
+    )
+    verdict = f"struct(CASE WHEN field = '' THEN NULL {reasons} END AS reason, place.name AS column_name)"
+    verdicts = f"zip_with(split(line_text, ','), array({layout}), (field, place) -> {verdict})"
+    return f"""
+        CASE WHEN {_fits("line_text", clean_line)} THEN NULL
+             WHEN size(split(line_text, ',')) != {len(columns)}
+             THEN struct('field_count' AS reason, string(NULL) AS column_name)
+             ELSE get(filter({verdicts}, verdict -> verdict.reason IS NOT NULL), 0) END"""
 
 
 def _fits(text: str, pattern: str) -> str:

@@ -1,13 +1,11 @@
 """Deliveries that were archived as one row per CSV line, restored to files so that they can be loaded again."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import FEEDS, Feed
-from stratamart.session import side_by_side
 from stratamart.sources.csv_feeds import Landing
 from stratamart.sources.scratch import new_folder
 
@@ -20,21 +18,22 @@ def restore_files(archive: DataFrame, feeds: Sequence[Feed] = FEEDS, lines_per_p
     A long file is cut into pieces, so that no task writes it alone. A piece that does not start with the file's own
     header gets the feed's column names as one, since a loader would otherwise take a data line for it.
     """
-    spark = archive.sparkSession
-    folder = new_folder(spark, "landing")
-    side_by_side(spark, *(partial(_restore_feed, archive, feed, folder, lines_per_piece) for feed in feeds))
-    return Landing(spark, folder)
-
-
-def _restore_feed(archive: DataFrame, feed: Feed, folder: str, lines_per_piece: int) -> None:
-    names = ",".join(feed.columns)
-    place = "row_number() OVER (PARTITION BY file_id, piece ORDER BY line_no != 1, line_no)"
+    headers = ", ".join(f"'{feed.name}', '{','.join(feed.columns)}'" for feed in feeds)
+    names = f"map({headers})[feed]"
+    place = "row_number() OVER (PARTITION BY feed, file_id, piece ORDER BY line_no != 1, line_no)"
     text = rf"""
-        CASE WHEN line_no = 1 AND line_text NOT RLIKE r'[^\x00-\x20\x{{FEFF}}]' THEN '{names}'
-             WHEN line_no != 1 AND {place} = 1 THEN concat('{names}\n', line_text)
+        CASE WHEN line_no = 1 AND line_text NOT RLIKE r'[^\x00-\x20\x{{FEFF}}]' THEN {names}
+             WHEN line_no != 1 AND {place} = 1 THEN concat({names}, '\n', line_text)
              ELSE line_text END AS value"""
-    lines = archive.where(f"feed = '{feed.name}'").selectExpr("*", f"line_no div {lines_per_piece} AS piece")
-    lines.selectExpr("file_id", "piece", text).write.partitionBy("file_id", "piece").text(f"{folder}/{feed.file_stem}")
+    folder = new_folder(archive.sparkSession, "landing")
+    (
+        archive.where(F.col("feed").isin([feed.name for feed in feeds]))
+        .selectExpr("*", f"line_no div {lines_per_piece} AS piece")
+        .selectExpr("feed", "file_id", "piece", text)
+        .write.partitionBy("feed", "file_id", "piece")
+        .text(folder)
+    )
+    return Landing(archive.sparkSession, folder, stem=lambda feed: f"feed={feed.name}")
 
 
 def archived_file_id(source_file: str = "source_file") -> Column:

@@ -59,6 +59,11 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
     return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a DataFrame's size, which it derives from the sizes of the files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few Python rows as a literal relation, which needs no Python workers to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -32,6 +32,7 @@ class Warehouse:
         self.root = files.absolute(spark, root or new_folder(spark, "warehouse"))
         self._prefix = f"mart_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}_" if prefix is None else prefix
         self._layers: set[str] = set()
+        self._columns: dict[str, list[str]] = {}
 
     def name(self, layer: str, table: str) -> str:
         """The name of a table or view in SQL."""
@@ -43,11 +44,13 @@ class Warehouse:
 
     def declare(self, layer: str, table: str, columns: Columns) -> None:
         """Create the layer and the typed table, unless they are there. Stored rows stay."""
-        self._create_layer(layer)
-        path = self.path(layer, table)
-        files.create_folder(self.spark, path)
-        definition = f"{self.name(layer, table)} ({ddl(columns)}) USING parquet"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :path", {"path": path})
+        name, path = self.name(layer, table), self.path(layer, table)
+        if name not in self._columns:
+            self._create_layer(layer)
+            files.create_folder(self.spark, path)
+            create = f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet LOCATION :path"
+            self.spark.sql(create, {"path": path})
+            self._columns[name] = self.spark.table(name).columns
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The rows of a declared table or a published view."""
@@ -58,17 +61,19 @@ class Warehouse:
 
         Returns ``rows_loaded`` and any further aggregates over the written rows, taken during the write.
         """
-        rows, measured = observed(rows.select(*self.read(layer, table).columns), rows_loaded=F.count("*"), **measures)
-        rows.write.insertInto(self.name(layer, table), overwrite=True)
+        rows, measured = observed(rows, rows_loaded=F.count("*"), **measures)
+        self._insert(layer, table, rows, overwrite=True)
         return measured.get
 
     def store(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table that takes its columns from ``rows``, and read it back."""
-        return self._insert(layer, table, rows, overwrite=True)
+        self._insert(layer, table, rows, overwrite=True)
+        return self.read(layer, table)
 
     def append(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that takes its columns from ``rows``, and read it back."""
-        return self._insert(layer, table, rows, overwrite=False)
+        self._insert(layer, table, rows, overwrite=False)
+        return self.read(layer, table)
 
     def publish_view(self, layer: str, view: str, query: str) -> None:
         """Create or replace a named view."""
@@ -79,10 +84,10 @@ class Warehouse:
         """Open a table that is kept up batch by batch instead of being replaced."""
         return BatchTable(self.spark, self.path(layer, table), partition_by)
 
-    def _insert(self, layer: str, table: str, rows: DataFrame, overwrite: bool) -> DataFrame:
+    def _insert(self, layer: str, table: str, rows: DataFrame, overwrite: bool) -> None:
         self.declare(layer, table, dict(rows.dtypes))
-        rows.select(*self.read(layer, table).columns).write.insertInto(self.name(layer, table), overwrite)
-        return self.read(layer, table)
+        name = self.name(layer, table)
+        rows.select(*self._columns[name]).write.insertInto(name, overwrite)
 
     def _create_layer(self, layer: str) -> None:
         if layer in self._layers:

@@ -16,7 +16,9 @@ from stratamart.streaming.runner import StreamJob, keep_current
 MATCH_HOURS = 168
 
 
-def keep_latest(warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None) -> StreamJob:
+def keep_latest(
+    warehouse: Warehouse, deliveries: DataFrame, buckets: int | None = None, interval: str | None = None
+) -> StreamJob:
     """Keep one cleansed row per customer id: the newest by creation date, then by arrival, with its ``rows_seen``.
 
     The table also holds the winner's raw row, because ties are decided on raw values. Which row wins therefore does
@@ -30,11 +32,11 @@ def keep_latest(warehouse: Warehouse, deliveries: DataFrame, interval: str | Non
         return newest.join(seen, "cst_id").withColumns({"raw": F.struct(*columns), **customer_rules()})
 
     def upsert(stored: BatchTable, arrived: DataFrame, number: int) -> None:
-        buckets = stored.partitions_of(arrived)
-        stored.replace(winners(stored.read(buckets).select("raw.*", "rows_seen").union(arrived)), number, buckets)
+        touched = stored.partitions_of(arrived)
+        stored.replace(winners(stored.read(touched).select("raw.*", "rows_seen").union(arrived)), number, touched)
 
     stream = drop_null_keys(deliveries, "cst_id").selectExpr(*columns, "1L AS rows_seen")
-    table = warehouse.batch_table(SILVER, "latest_customers", hash_buckets(warehouse.spark, "cst_id"))
+    table = warehouse.batch_table(SILVER, "latest_customers", hash_buckets("cst_id", stream, buckets))
     table.declare(like=winners(stream))
     job = keep_current(stream, table, upsert, interval)
     return StreamJob(job.queries, lambda: table.read().drop("raw"))
@@ -46,6 +48,7 @@ def match_orders(
     customer_deliveries: DataFrame,
     known_customers: DataFrame,
     hours: int = MATCH_HOURS,
+    buckets: int | None = None,
     interval: str | None = None,
 ) -> StreamJob:
     """Store each order of an unknown customer with the first arrival of that customer within ``hours`` either way.
@@ -59,17 +62,17 @@ def match_orders(
     )
     records = customer_deliveries.selectExpr("cst_id AS customer_id", "received_at AS customer_received_at")
     stream = drop_null_keys(orders.unionByName(records, allowMissingColumns=True), "customer_id")
-    table = warehouse.batch_table(SILVER, "awaiting_orders", hash_buckets(warehouse.spark, "customer_id"))
+    table = warehouse.batch_table(SILVER, "awaiting_orders", hash_buckets("customer_id", stream, buckets))
     table.declare(like=stream)
     arrivals = warehouse.batch_table(SILVER, "customer_arrivals", table.partition_by)
 
     def rematch(stored: BatchTable, events: DataFrame, number: int) -> None:
         events = checkpoint(known.join(events, "anti").distinct())
-        buckets = stored.partitions_of(events)
+        touched = stored.partitions_of(events)
         arrivals.append(events.where("order_number IS NULL").select(*records.columns), number)
-        waiting = stored.read(buckets).unionByName(events.where("order_number IS NOT NULL"))
-        matched = _with_first_arrival(waiting.select(*orders.columns).distinct(), arrivals.read(buckets), hours)
-        stored.replace(matched, number, buckets)
+        waiting = stored.read(touched).unionByName(events.where("order_number IS NOT NULL"))
+        matched = _with_first_arrival(waiting.select(*orders.columns).distinct(), arrivals.read(touched), hours)
+        stored.replace(matched, number, touched)
 
     return keep_current(stream, table, rematch, interval)
 
