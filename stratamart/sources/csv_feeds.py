@@ -60,10 +60,10 @@ class Landing:
     def lines(self, feed: Feed) -> DataFrame:
         """The ``source_file`` and ``line_text`` of each line that is neither blank nor a file's header.
 
-        Spark's CSV reader drops the header of every file, also of one that is split over many tasks. A separator that
-        cannot occur within a line makes it hand the line over whole.
+        Spark's CSV reader drops the header of every file, also of one that is split over many tasks. A separator and
+        a quote that cannot occur within a line make it hand the line over whole.
         """
-        return self._load(feed, self._reader("csv").options(header=True, sep="\n\n", quote=""))
+        return self._load(feed, self._reader("csv").options(header=True, sep="\n\n", quote="\n"))
 
     def blank_lines(self, feed: Feed) -> DataFrame:
         """The lines of nothing but white space. They are bad lines, but the CSV reader passes over them."""
