@@ -39,7 +39,7 @@ def forecast_demand(warehouse: Warehouse, star: StarSchema, holdout: Holdout) ->
     )
     totals = dict(monthly.where("evidence > 0").groupBy("months_ago").sum("evidence").collect())
     all_weight = sum(units * MONTHLY_DECAY**ago for ago, units in sorted(totals.items())) or 1.0
-    weight = f"sum(evidence * pow({MONTHLY_DECAY}D, months_ago))"
+    weight = f"sum(evidence * pow({MONTHLY_DECAY}D, abs(months_ago)))"
     months = (
         f"""struct(DATE '{shift_month(holdout.start, ahead)}' AS forecast_month,
                    sum(if(months_ago = {-ahead}, units, 0)) AS actual_quantity,

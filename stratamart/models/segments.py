@@ -67,12 +67,8 @@ def segment_customers(warehouse: Warehouse, figures: DataFrame, segments: int =
     figures = checkpoint(figures)
     seen = measured.get
     means, scales = ([seen[f"{kind}_{place}"] for place in range(len(FIGURES))] for kind in ("mean", "scale"))
-    centres = [[0.0] * len(FIGURES)]
-    if seen["customers"]:
-        cells = _weighted_cells(figures, _standardised(means, scales), seen["customers"] >= _GRID_FROM_CUSTOMERS)
-        fits = side_by_side(warehouse.spark, *(partial(_fit, cells, segments, seed) for seed in range(restarts)))
-        _, centres = min(fits)
-    model = SegmentModel(means, scales, centres)
+    cells = _weighted_cells(figures, _standardised(means, scales), seen["customers"] >= _GRID_FROM_CUSTOMERS)
+    model = SegmentModel(means, scales, _best_centres(cells, segments, restarts))
     model.save(warehouse)
     return model.assign(figures)
 
@@ -87,6 +83,14 @@ def _weighted_cells(figures: DataFrame, point: list[str], use_grid: bool) -> Dat
     return checkpoint(cells.agg(middle.alias("features"), F.expr("count(*) AS weight")).select("features", "weight"))
 
 
+def _best_centres(cells: DataFrame, segments: int, restarts: int) -> list[list[float]]:
+    some = cells.head(segments + 1)
+    if len(some) <= segments:
+        return sorted(cell.features.toArray().tolist() for cell in some) or [[0.0] * len(FIGURES)]
+    _, centres = min(side_by_side(cells.sparkSession, *(partial(_fit, cells, segments, n) for n in range(restarts))))
+    return centres
+
+
 def _fit(cells: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
-    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.01).fit(cells)
+    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.01, solver="row").fit(cells)
     return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratamart.operators.baskets import Baskets
 from stratamart.operators.joins import Lookup, lookup_join
-from stratamart.sources.scratch import checkpoint, observed
+from stratamart.sources.scratch import materialize, observed
 
 _MAX_ITERATIONS = 500
 
@@ -32,23 +32,23 @@ def basket_centrality(baskets: Baskets, damping: float = 0.85, tolerance: float
 def _scores(links: DataFrame, cut: DataFrame | None, damping: float, tolerance: float) -> DataFrame:
     weights = _inflow(links, cut, lambda rows: rows.withColumn("amount", F.lit(1.0))).toDF("partner", "weight")
     weights, totals = observed(weights.where("weight > 0"), items=F.count("*"), weight=F.sum("weight"))
-    weights = checkpoint(weights)
+    weights = materialize(weights)
     if not totals.get["items"]:
         return weights.toDF("item", "score")
 
     base, floor = (1 - damping) / totals.get["items"], damping / totals.get["weight"]
     guess = f"{base}D + {floor}D * weight"
-    state = Lookup(weights.selectExpr("*", f"{guess} AS score", f"{guess} AS previous"), "partner", store=True)
+    state = Lookup(weights.selectExpr("*", f"{guess} AS score", f"{guess} AS previous"), "partner")
     for stride in _chebyshev_strides(damping):
         inflow = _inflow(links, cut, partial(_with_amount, state)).withColumnRenamed("item", "partner")
         passed, seen = observed(
-            state.join(inflow, keys_like=weights).selectExpr("*", f"{base}D + {damping}D * inflow AS received"),
+            state.join(inflow, keys_like=weights).withColumn("received", F.expr(f"{base}D + {damping}D * inflow")),
             residual=F.expr(f"max(abs(received - score) / ({base}D + {(1 - damping) * floor}D * weight))"),
             floor=F.expr("min(score / weight)"),
         )
         following = f"previous + {stride}D * (received - previous) AS score"
         scores = passed.selectExpr("partner", "weight", following, "score AS previous", "received")
-        state = Lookup(scores, "partner", store=True)
+        state = Lookup(materialize(scores), "partner")
         # The weights are a stationary vector, so a residual of r * (base + (1 - damping) * floor * weight) bounds each
         # error by r * (exact score + floor * weight), and the measured floor bounds that in turn by the score.
         residual, seen_floor = seen.get["residual"], seen.get["floor"]

@@ -48,7 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows reliably. Quicker than :func:`materialize` for narrow rows that are read whole."""
+    """Checkpoint rows reliably. Quicker than :func:`materialize` for narrow rows that are read whole.
+
+    Not for loops: a checkpoint keeps the optimiser's size estimate, which joins multiply from one pass to the next.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -2,6 +2,7 @@
 
 import hashlib
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ class Warehouse:
             return
         schema, path = f"{self._prefix}{layer}", f"{self.root}/{layer}"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :path", {"path": path})
-        found = self.spark.catalog.getDatabase(schema).locationUri
+        found = unquote(self.spark.catalog.getDatabase(schema).locationUri)
         if files.absolute(self.spark, found) != path:
             raise ValueError(f"The schema {schema} belongs to {found}, not to {path}; choose another prefix")
         self._layers.add(layer)

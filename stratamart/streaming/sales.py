@@ -106,5 +106,6 @@ def alert_on_faults(
 
 
 def _publish_totals(days: DataFrame, table: BatchTable, interval: str | None) -> StreamJob:
+    """Replace the table after every micro-batch, even a repeated one: Spark saves its state only if it is computed."""
     table.declare(like=days)
-    return keep_current(days, table, BatchTable.replace, interval, output_mode="complete")
+    return keep_current(days, table, lambda stored, totals, _: stored.replace(totals), interval, output_mode="complete")
