@@ -8,16 +8,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratamart.feeds import FEEDS
+from stratamart.operators.joins import labelled_union
 from stratamart.plans.audit import DataRefused, load_history, new_load_id
 from stratamart.plans.bronze import MAX_BAD_LINES, declare_bronze
 from stratamart.plans.layers import Layers
 from stratamart.plans.refresh import full_refresh
 from stratamart.plans.views import publish_views
+from stratamart.quality.bronze import header_drift
 from stratamart.quality.suites import run_all_checks
 from stratamart.queries.catalog import all_queries
 from stratamart.queries.context import RUN_TIME_SETTING, WAREHOUSE_SETTING
 from stratamart.session import build_session
 from stratamart.sources.csv_feeds import Landing
+from stratamart.sources.scratch import checkpoint
 from stratamart.sources.warehouse import Warehouse
 
 OK, REFUSED, CHECKS_FAILED = 0, 1, 3
@@ -54,6 +58,14 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     return OK if results.where("NOT passed").isEmpty() else CHECKS_FAILED
 
 
+def _headers(spark: SparkSession, options: argparse.Namespace) -> int:
+    landing = Landing(spark, options.landing)
+    headers = labelled_union("feed", {feed.name: landing.headers(feed) for feed in FEEDS})
+    drifted = checkpoint(header_drift(headers).where("verdict != 'match'"))
+    _deliver(drifted, options)
+    return OK if drifted.isEmpty() else CHECKS_FAILED
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse, options.prefix)
     declare_bronze(warehouse)
@@ -108,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     check = commands.add_parser("check", parents=[stored], help=f"run all checks; exit {CHECKS_FAILED} if one fails")
     check.set_defaults(action=_check)
 
+    headers = commands.add_parser("headers", parents=[session, result], help="list CSV files with unexpected headers")
+    headers.add_argument("landing", help="folder with source_crm/ and source_erp/")
+    headers.set_defaults(action=_headers)
+
     sql = commands.add_parser("sql", parents=[stored, result], help="query the tables and gold views")
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)

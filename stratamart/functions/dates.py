@@ -5,21 +5,20 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH_LENGTHS = "31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31"
+_LONGEST_MONTHS = "31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31"
 
 
 def date_from_int(column: str) -> Column:
     """Read an integer as yyyyMMdd; null unless it has eight digits and names a real day.
 
-    Plain arithmetic is about ten times faster than parsing text. The month is clamped so that the date can be built
-    from any number, in whatever order the optimiser evaluates it and the test.
+    Arithmetic is about ten times faster than parsing text, so only 29 February is left to the parser. The expression
+    is kept short: filters repeat it, and the JVM does not compile a generated method that grows too long.
     """
-    year, month, day = f"int(`{column}` div 10000)", f"int(`{column}` div 100) % 100", f"`{column}` % 100"
-    leap_day = f"int({year} % if({year} % 100 = 0, 400, 4) = 0)"
-    last_day = f"if({month} = 2, 28 + {leap_day}, get(array(0, {_MONTH_LENGTHS}), {month}))"
-    is_real = f"`{column}` BETWEEN 10000000 AND 99999999 AND {day} > 0 AND {day} <= {last_day}"
-    first_of_month = f"make_date({year}, least(greatest({month}, 1), 12), 1)"
-    return F.expr(f"CASE WHEN {is_real} THEN date_add({first_of_month}, {day} - 1) END")
+    number = f"`{column}`"
+    year, month, day = f"int({number} / 10000)", f"int({number} / 100) % 100", f"{number} % 100"
+    is_in_month = f"({number} - 1) % 100 < get(array(0, {_LONGEST_MONTHS}), {month})"
+    read = f"if({number} % 10000 = 229, try_to_date(string({number}), 'yyyyMMdd'), make_date({year}, {month}, {day}))"
+    return F.expr(f"CASE WHEN {number} BETWEEN 10000000 AND 99999999 AND {is_in_month} THEN {read} END")
 
 
 def is_impossible_date(column: str) -> Column:

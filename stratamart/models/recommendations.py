@@ -38,8 +38,8 @@ def recommend_products(warehouse: Warehouse, lines: DataFrame, holdout: Holdout,
 
     # From here on a product is its place in the charts. Owning one votes for its neighbours and rules itself out.
     places = charts.selectExpr("product_number AS neighbour", "place")
-    votes = lookup_join(neighbours, places, "neighbour").selectExpr("product_number", "place", "affinity", "false AS owns")
-    votes = votes.union(charts.selectExpr("product_number", "place", "0D", "true"))
+    votes = lookup_join(neighbours, places, "neighbour").selectExpr("product_number", "place", "affinity", "false")
+    votes = charts.selectExpr("product_number", "place", "0D AS affinity", "true AS owns").union(votes)
     offers = lookup_join(owned, votes, "product_number", "inner").drop("product_number")
     candidates = (
         offers.union(_leading_places(owned, picks).selectExpr("customer_id", "place", "0D", "false"))

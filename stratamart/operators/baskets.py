@@ -89,37 +89,6 @@ class Baskets:
         found = outside.unionByName(inside.drop("signature")).groupBy("item")
         return found.agg(F.expr("sum(found) AS neighbours")).where("neighbours > 0")
 
-    def frequent_sets(self, at_least: int, max_size: int) -> DataFrame:
-        """The sorted ``items`` of each set of two to ``max_size`` that ``at_least`` so many ``baskets`` contain.
-
-        A set grows from its rarest item toward commoner ones, and only by a frequent partner of its last item. Few
-        items have many such partners, so a basket is asked for few items and its subsets are never listed.
-        """
-        pairs = materialize(self.pair_counts(at_least))
-        found = pairs.selectExpr("array(item, partner) AS items", "baskets")
-        counts = Lookup(self.item_counts().where(f"baskets >= {at_least}"), "item", store=True)
-        swapped = counts.join(pairs.drop("baskets")).selectExpr("partner AS item", "item AS other", "baskets AS others")
-        steps = counts.join(swapped).selectExpr(
-            "if(baskets < others, item, other) AS last", "if(baskets < others, other, item) AS item"
-        )
-        extensions = Lookup(steps, "last", store=True)
-        entries = counts.join(self.entries().drop("block_count"), "semi")
-
-        def grown(occurrences: DataFrame) -> DataFrame:
-            held = extensions.join(occurrences, "inner").join(entries.hint("merge"), ["basket", "item"], "semi")
-            return held.selectExpr("basket", "sort_array(array_append(items, item)) AS items", "item AS last")
-
-        occurrences = grown(entries.selectExpr("basket", "array(item) AS items", "item AS last"))
-        for size in range(3, max_size + 1):
-            occurrences = grown(occurrences) if size == max_size else materialize(grown(occurrences))
-            counted = occurrences.groupBy("items").agg(F.expr("count(*) AS baskets"))
-            frequent = Lookup(counted.where(f"baskets >= {at_least}"), "items", store=True)
-            if not frequent.measured_bytes:
-                break
-            found = found.unionByName(frequent.table)
-            occurrences = frequent.join(occurrences, "semi")
-        return found
-
     def _spared(self, per_item: int) -> DataFrame:
         """The entries of each item in its largest cut baskets."""
         place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("block_count"), "basket"))

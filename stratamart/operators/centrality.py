@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from stratamart.operators.baskets import Baskets
 from stratamart.operators.joins import Lookup, lookup_join
-from stratamart.sources.scratch import materialize, observed
+from stratamart.sources.scratch import estimated_bytes, materialize, observed
 
 _MAX_ITERATIONS = 500
+_BLOCK_BYTES_PER_TASK = 16 << 20
 
 
 def basket_centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``item`` that has ``neighbours``, with their number and a ``score`` within the relative ``tolerance``."""
+    cores = baskets.blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, estimated_bytes(baskets.blocks) // _BLOCK_BYTES_PER_TASK)
     # Links that are kept by their receiving end are summed in every iteration without a shuffle.
-    links = baskets.short_links().repartition("item").persist()
+    links = baskets.short_links().repartition(tasks, "item").persist()
     cut = baskets.entries("block_count > 1").drop("block_count") if baskets.has_large else None
     try:
         neighbours = Lookup(baskets.neighbour_counts(links), "item", store=True)

@@ -32,7 +32,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only the edge to its lowest neighbour, and hang its other lower neighbours on that one."""
     joined = lookup_join(edges, _lowest_neighbours(edges), "high")
-    rehung = joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved")
+    rehung = joined.selectExpr(
+        "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
+    )
     return rehung.groupBy("high", "low").agg(F.expr("max(moved) AS moved"))
 
 

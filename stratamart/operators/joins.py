@@ -99,8 +99,10 @@ def _hot_keys(rows: DataFrame, key: str, salts: str) -> DataFrame:
 
 
 def _salted(rows: DataFrame, key: str, hot: DataFrame, side: str, other_side: str) -> DataFrame:
-    # The input partition separates identical rows and, unlike a random number, is the same when a task runs again.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    # A row must get the same salt when its task runs again, which rules out random numbers and floating-point sums.
+    # The input partition separates identical rows.
+    stable = [name for name, sql_type in rows.dtypes if sql_type not in ("float", "double")]
+    spread = F.xxhash64(F.spark_partition_id(), *stable)
     return (
         rows.join(F.broadcast(hot), F.expr(f"`{key}` <=> _hot_key"), "left")
         .withColumn(f"{side}_salt", F.pmod(spread, F.expr(f"coalesce({side}_salts, 1)")).cast("int"))

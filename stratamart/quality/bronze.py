@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES, SALES_DATES
-from stratamart.functions.text import NOT_AVAILABLE, without_carriage_return
+from stratamart.functions.text import NOT_AVAILABLE
 from stratamart.operators.checks import column_profile
 from stratamart.operators.joins import labelled_union
 from stratamart.plans import cleansing
@@ -52,26 +52,16 @@ def feed_profile(layers: Layers) -> DataFrame:
     return column_profile({feed.name: layers.bronze(feed) for feed in FEEDS})
 
 
-def header_drift(line_archive: DataFrame) -> DataFrame:
-    """Compare the header of each archived file with the columns that its fields will be bound to.
+def header_drift(headers: DataFrame) -> DataFrame:
+    """Compare the ``header`` of each file with the columns of its ``feed``; the other columns identify the file.
 
     Loads bind by position and ignore the header, so a swapped or renamed column would go unnoticed. The ``verdict`` is
     match, reordered, different or missing; names compare ignoring case, outer spaces and a byte order mark.
     """
     expected = ", ".join(f"'{feed.name}', split('{','.join(feed.columns).upper()}', ',')" for feed in FEEDS)
     names = r"transform(split(regexp_replace(header, r'\A\x{FEFF}', ''), ','), name -> upper(trim(name)))"
-    headers = (
-        line_archive.where(F.col("feed").isin([feed.name for feed in FEEDS]))
-        .selectExpr("feed", "file_id", "if(line_no = 1, line_text, NULL) AS header")
-        .distinct()
-        .groupBy("feed", "file_id")
-        .agg(F.expr("get(collect_list(header), 0) AS header"))
-        .withColumn("header", without_carriage_return("header"))
-        .selectExpr("feed", "file_id", f"{names} AS found", f"map({expected})[feed] AS expected")
-    )
-    return headers.selectExpr(
-        "feed",
-        "file_id",
+    return headers.selectExpr("*", f"{names} AS found", f"map({expected})[feed] AS expected").selectExpr(
+        *(name for name in headers.columns if name != "header"),
         "array_size(found) AS field_count",
         """CASE WHEN found IS NULL THEN 'missing'
                 WHEN found = expected THEN 'match'

@@ -24,6 +24,22 @@ def repeated_lines(layers: Layers) -> DataFrame:
     return repeated_rows(lines.withColumnsRenamed(keys), list(keys.values()))
 
 
+def order_conflicts(layers: Layers) -> DataFrame:
+    """The orders whose silver lines name different customers or order dates, with the least and greatest of each.
+
+    Reports that count orders per customer or per month count such an order more than once. Nulls conflict with nothing.
+    """
+    lines = layers.silver(SALES).where("sls_ord_num IS NOT NULL")
+    orders = lines.groupBy(F.expr("sls_ord_num AS order_number")).agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("min(sls_cust_id) AS least_customer_id"),
+        F.expr("max(sls_cust_id) AS greatest_customer_id"),
+        F.expr("min(sls_order_dt) AS first_order_date"),
+        F.expr("max(sls_order_dt) AS last_order_date"),
+    )
+    return orders.where("least_customer_id < greatest_customer_id OR first_order_date < last_order_date")
+
+
 def repairs(layers: Layers) -> DataFrame:
     """One row per raw line and value that cleansing changed: a mended amount or price, or a date that became null."""
     # A date that could be read counts as its own integer, so that every column is compared in the same way.

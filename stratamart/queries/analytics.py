@@ -82,12 +82,12 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift."""
-    return cross_selling.pair_affinity(cross_selling.order_baskets(open_layers(spark, folder)))
+    return cross_selling.pair_affinity(open_layers(spark, folder))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Bundles of two to four products that often share an order."""
-    return cross_selling.frequent_bundles(cross_selling.order_baskets(open_layers(spark, folder)))
+    return cross_selling.frequent_bundles(open_layers(spark, folder))
 
 
 def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:

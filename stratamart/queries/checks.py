@@ -9,6 +9,7 @@ from stratamart.operators.ordering import number_rows
 from stratamart.quality import bronze, links, sales, silver, suites
 from stratamart.queries.context import open_layers, open_warehouse
 from stratamart.sources.extracts import Extracts
+from stratamart.sources.line_archive import archived_headers
 from stratamart.sources.warehouse import AUDIT
 
 
@@ -32,7 +33,7 @@ def qa_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def qa_feed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the header of each archived file names the columns that its fields are bound to."""
-    return bronze.header_drift(Extracts(spark, folder).line_archive())
+    return bronze.header_drift(archived_headers(Extracts(spark, folder).line_archive()))
 
 
 def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +147,11 @@ def qa_repeated_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sales.repeated_lines(open_layers(spark, folder))
 
 
+def qa_order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose lines disagree about the customer or the order date."""
+    return sales.order_conflicts(open_layers(spark, folder))
+
+
 def sales_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return every date, amount and price that cleansing changed in an order line."""
     return open_warehouse(spark).store(AUDIT, "sales_repairs", sales.repairs(open_layers(spark, folder)))
@@ -183,6 +189,11 @@ def qa_source_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return links.key_coverage(open_layers(spark, folder))
 
 
+def qa_gender_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose gender the CRM and the ERP state differently."""
+    return links.gender_conflicts(open_layers(spark, folder))
+
+
 def qa_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and amounts per month in bronze, silver and gold."""
     return links.layer_reconciliation(open_layers(spark, folder))

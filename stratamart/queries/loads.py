@@ -183,8 +183,8 @@ def _silver_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 
 def _load_silver_tables(warehouse: Warehouse, raw: dict[Feed, DataFrame]) -> None:
-    now = run_time(warehouse.spark)
-    side_by_side(warehouse.spark, *(partial(silver.load_table, warehouse, feed, rows, now) for feed, rows in raw.items()))
+    load = partial(silver.load_table, warehouse, run_time=run_time(warehouse.spark))
+    side_by_side(warehouse.spark, *(partial(load, feed, rows) for feed, rows in raw.items()))
 
 
 def _published(spark: SparkSession, folder: str) -> Warehouse:

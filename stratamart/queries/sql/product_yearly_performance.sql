@@ -4,7 +4,8 @@ SELECT *, avg(total_sales) OVER product AS avg_yearly_sales,
        CASE WHEN lag(order_year) OVER years = order_year - 1 THEN total_sales - lag(total_sales) OVER years END
            AS year_change
 FROM (
-    SELECT product_number, year(order_date)::INTEGER AS order_year, coalesce(sum(sales_amount), 0)::BIGINT AS total_sales
+    SELECT product_number, year(order_date)::INTEGER AS order_year,
+           coalesce(sum(sales_amount), 0)::BIGINT AS total_sales
     FROM named_lines
     WHERE product_number IS NOT NULL AND order_date IS NOT NULL
     GROUP BY ALL)

@@ -194,7 +194,7 @@ def audit_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_table_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the typed bronze product table, fill it from the Parquet extract instead of CSV files, and read it back."""
+    """Create the typed bronze product table, fill it from the Parquet extract instead of CSV, and read it back."""
     return _extract_to_bronze(spark, folder, PRODUCTS)
 
 

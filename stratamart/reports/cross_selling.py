@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 
 from stratamart.operators.baskets import Baskets
 from stratamart.operators.centrality import basket_centrality
+from stratamart.operators.itemsets import frequent_sets
 from stratamart.operators.joins import Lookup, lookup_join
 from stratamart.plans.layers import Layers
 from stratamart.reports.lines import order_lines
 from stratamart.sources.scratch import materialize
 
 
-def order_baskets(layers: Layers) -> Baskets:
-    """The baskets of all orders."""
-    return Baskets(order_lines(layers), basket="order_number", item="product_number")
-
-
-def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
+def pair_affinity(layers: Layers, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share ``min_orders`` baskets, with their confidence in both directions and lift."""
-    counts = Lookup(baskets.item_counts(), "item")
+    baskets = Baskets(order_lines(layers), "order_number", "product_number")
+    counts = Lookup(baskets.item_counts().where(f"baskets >= {min_orders}"), "item")
     pairs = counts.join(baskets.pair_counts(min_orders).withColumnRenamed("baskets", "pair_orders"))
     pairs = counts.join(pairs.selectExpr("item AS product_a", "baskets AS with_a", "partner AS item", "pair_orders"))
     return pairs.selectExpr(
@@ -35,15 +32,18 @@ def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
 
 
 def frequent_bundles(
-    baskets: Baskets, min_orders: int = 10, min_support: Fraction = Fraction(1, 5000), max_size: int = 4
+    layers: Layers, min_orders: int = 10, min_support: Fraction = Fraction(1, 5000), max_size: int = 4
 ) -> DataFrame:
     """The sets of two to ``max_size`` products that reach both ``min_orders`` baskets and ``min_support`` of all."""
-    bundles = baskets.frequent_sets(max(min_orders, math.ceil(baskets.count * min_support)), max_size)
+    lines = order_lines(layers, "order_number", "product_number")
+    lines = lines.selectExpr("order_number AS basket", "product_number AS item")
+    orders = lines.select("basket").distinct().count()
+    bundles = frequent_sets(lines, max(min_orders, math.ceil(orders * min_support)), max_size)
     return bundles.selectExpr(
         *(f"get(items, {place}) AS product_{place + 1}" for place in range(max_size)),
         "size(items) AS set_size",
         "baskets AS order_count",
-        f"try_divide(baskets, {baskets.count}D) AS support",
+        f"try_divide(baskets, {orders}D) AS support",
     )
 
 

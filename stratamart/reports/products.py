@@ -1,4 +1,4 @@
-"""Product performance. Lines are summed per product and day or year first, so a best seller is no larger than others."""
+"""Product performance. Lines are summed per product and period first, so a best seller is no larger than others."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -154,8 +154,9 @@ def backlog(layers: Layers) -> DataFrame:
 
     A line adds to the backlog when it is ordered and leaves it when it ships, so no line is repeated per open day.
     """
-    lines = order_lines(layers, "order_date").where("shipping_date IS NULL OR shipping_date >= order_date")
-    events = lines.selectExpr("sales_amount", "stack(2, order_date, 1, shipping_date, -1) AS (backlog_date, change)")
+    lines = order_lines(layers).selectExpr("*", "order_date <= coalesce(shipping_date, order_date) AS counts")
+    changes = "stack(2, if(counts, order_date, NULL), 1, if(counts, shipping_date, NULL), -1) AS (backlog_date, change)"
+    events = lines.selectExpr("sales_amount", changes)
     days = (
         events.where("backlog_date IS NOT NULL")
         .groupBy("backlog_date")

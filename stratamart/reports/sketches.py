@@ -18,7 +18,8 @@ HOT_KEY_COUNTERS = 3000
 def daily_buyer_sketches(layers: Layers) -> DataFrame:
     """Per order day, the number of lines with a customer id and a HyperLogLog sketch of those ids."""
     days = order_lines(layers, "customer_id", "order_date").groupBy("order_date")
-    return days.agg(F.expr("count(*) AS line_count"), F.hll_sketch_agg("customer_id", BUYER_SKETCH_BITS).alias("buyers"))
+    sketch = F.hll_sketch_agg("customer_id", BUYER_SKETCH_BITS)
+    return days.agg(F.expr("count(*) AS line_count"), sketch.alias("buyers"))
 
 
 def distinct_buyers(daily_sketches: DataFrame) -> DataFrame:
@@ -46,8 +47,9 @@ def order_value_quantiles(layers: Layers, percent_points: tuple[int, ...] = (25,
     )
     estimates = F.percentile_approx("value", [point / 100 for point in percent_points], QUANTILE_ACCURACY)
     months = orders.groupBy("order_month").agg(F.expr("count(*) AS order_count"), estimates.alias("estimates"))
-    points = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "estimates")).alias("percent_point", "approx_value")
-    return months.select("*", points).select("order_month", "percent_point", "order_count", "approx_value")
+    by_point = F.map_from_arrays(F.lit(list(percent_points)), "estimates")
+    points = months.select("*", F.explode(by_point).alias("percent_point", "approx_value"))
+    return points.select("order_month", "percent_point", "order_count", "approx_value")
 
 
 def hot_keys(layers: Layers, share: float = 0.01) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Splitting a skewed join is worth one more shuffle when a single key holds much of a table.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which is far slower than running such a stage operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -69,6 +69,12 @@ class Landing:
         """The lines of nothing but white space. They are bad lines, but the CSV reader passes over them."""
         return self._load(feed, self._reader("text")).where(F.rlike("line_text", F.lit(r"\A[\x00-\x20]+\z")))
 
+    def headers(self, feed: Feed) -> DataFrame:
+        """Each ``source_file`` that is not empty, with its first line as the ``header``."""
+        lines = self._load(feed, self._reader("text"), only="_metadata.file_block_start = 0")
+        placed = lines.withColumn("place", F.monotonically_increasing_id())
+        return placed.groupBy("source_file").agg(F.expr("min_by(line_text, place) AS header"))
+
     def file_count(self, feed: Feed) -> int:
         """The number of delivered files, counted from their listing."""
         paths = self._paths(feed)
@@ -86,14 +92,14 @@ class Landing:
         options = {"lineSep": "\n", "recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_trigger}
         return reader.format(file_format).schema("value string").options(**options)
 
-    def _load(self, feed: Feed, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, feed: Feed, reader: DataFrameReader | DataStreamReader, only: str = "true") -> DataFrame:
         if self.streaming:
             source = f"{self.folder}/{self.stem(feed)}"
             files.create_folder(self.spark, source)
         elif not (source := self._paths(feed)):
             return small_table(self.spark, [], "source_file string, line_text string")
         line_text = without_carriage_return("value").alias("line_text")
-        return reader.load(source).select(F.expr(_source_file("_metadata.file_path")), line_text)
+        return reader.load(source).where(only).select(F.expr(_source_file("_metadata.file_path")), line_text)
 
 
 def typed_rows(lines: DataFrame, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:

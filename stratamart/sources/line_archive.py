@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import FEEDS, Feed
+from stratamart.functions.text import without_carriage_return
 from stratamart.sources.csv_feeds import Landing
 from stratamart.sources.scratch import new_folder
 
@@ -36,6 +37,14 @@ def restore_files(archive: DataFrame, feeds: Sequence[Feed] = FEEDS, lines_per_p
     return Landing(archive.sparkSession, folder, stem=lambda feed: f"feed={feed.name}")
 
 
+def archived_headers(archive: DataFrame) -> DataFrame:
+    """The ``feed``, ``file_id`` and ``header`` of each archived file of the six feeds; null if it has no first line."""
+    lines = archive.where(F.col("feed").isin([feed.name for feed in FEEDS]))
+    first_lines = lines.selectExpr("feed", "file_id", "if(line_no = 1, line_text, NULL) AS header").distinct()
+    headers = first_lines.groupBy("feed", "file_id").agg(F.expr("max(header) AS header"))
+    return headers.withColumn("header", without_carriage_return("header"))
+
+
 def archived_file_id(source_file: str = "source_file") -> Column:
     """The archive's id of a restored file."""
     return F.expr(f"bigint(substring_index(`{source_file}`, '/file_id=', -1)) AS file_id")

@@ -39,7 +39,7 @@ def keep_latest(
     table = warehouse.batch_table(SILVER, "latest_customers", hash_buckets("cst_id", stream, buckets))
     table.declare(like=winners(stream))
     job = keep_current(stream, table, upsert, interval)
-    return StreamJob(job.queries, lambda: table.read().drop("raw"))
+    return StreamJob(job.query, lambda: table.read().drop("raw"))
 
 
 def match_orders(

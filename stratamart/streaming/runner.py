@@ -1,53 +1,74 @@
 """Starts the streaming queries of the warehouse and waits for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stratamart.sources.batch_table import BatchTable
 
 Apply = Callable[[BatchTable, DataFrame, int], None]
 
+_TOTALS_STATE_STORES = 4
+_SETTINGS_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Running queries, and a way to ``read`` the table that they keep current."""
+    """A running query, and a way to ``read`` the table that it keeps current.
+
+    The query's progress lies beside the table, so starting the job again on the same warehouse resumes it.
+    """
 
-    queries: list[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait until the queries have taken in all that had arrived at their start, and read the table."""
+        """Wait until the query has taken in all that had arrived at its start, and read the table."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
-            self.stop()
+            self.query.stop()
         return self.read()
 
-    def stop(self) -> None:
-        """Stop the queries. Starting the job again on the same warehouse resumes them."""
-        for query in self.queries:
-            query.stop()
-
 
-def start(writer: DataStreamWriter, table_path: str, interval: str | None) -> StreamingQuery:
-    """Start a query that keeps its progress beside its table.
+def keep_current(stream: DataFrame, table: BatchTable, apply: Apply, interval: str | None) -> StreamJob:
+    """Hand each micro-batch to ``apply``, which writes it to the declared table under the micro-batch's number.
 
-    With an ``interval`` such as ``"1 minute"`` it runs until it is stopped; without, it ends once it has caught up.
+    Spark repeats the last micro-batch after a stop. The table then finds its number in the ledger and ignores it.
+    With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped; without, until it has caught up.
     """
-    writer = writer.option("checkpointLocation", f"{table_path}/_progress")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    writer = stream.writeStream.foreachBatch(lambda rows, number: apply(table, rows, number))
+    return _start(writer, table, interval)
 
 
-def keep_current(
-    stream: DataFrame, table: BatchTable, apply: Apply, interval: str | None, output_mode: str = "append"
-) -> StreamJob:
-    """Hand each micro-batch to ``apply``, which writes it to the declared table under the micro-batch's number.
+def keep_totals(totals: DataFrame, table: BatchTable, interval: str | None) -> StreamJob:
+    """Replace a table with a streaming aggregate of few rows after every micro-batch.
 
-    Spark repeats the last micro-batch after a stop. The table then finds its number in the ledger and ignores it.
+    A repeated micro-batch is written again, which changes nothing, because Spark saves state only by computing it.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, number: apply(table, rows, number))
-    return StreamJob([start(writer, table.path, interval)], table.read)
+    table.declare(like=totals)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
+    # A query fixes its number of state stores when it first starts, and each store writes a file per micro-batch.
+    with _temporary_setting(totals.sparkSession, "spark.sql.shuffle.partitions", _TOTALS_STATE_STORES):
+        return _start(writer, table, interval)
+
+
+def _start(writer: DataStreamWriter, table: BatchTable, interval: str | None) -> StreamJob:
+    writer = writer.option("checkpointLocation", f"{table.path}/_progress")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return StreamJob(writer.start(), table.read)
+
+
+@contextmanager
+def _temporary_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

@@ -18,7 +18,7 @@ from stratamart.sources.batch_table import BatchTable
 from stratamart.sources.csv_feeds import Landing, rejected_lines, typed_rows
 from stratamart.sources.scratch import small_table
 from stratamart.sources.warehouse import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, Warehouse
-from stratamart.streaming.runner import StreamJob, keep_current
+from stratamart.streaming.runner import StreamJob, keep_current, keep_totals
 
 STREAMED_SALES = "streamed_sales"
 
@@ -46,7 +46,9 @@ def ingest_files(warehouse: Warehouse, landing: Landing, interval: str | None =
     return keep_current(stream, silver, load, interval)
 
 
-def append_facts(warehouse: Warehouse, deliveries: DataFrame, star: StarSchema, interval: str | None = None) -> StreamJob:
+def append_facts(
+    warehouse: Warehouse, deliveries: DataFrame, star: StarSchema, interval: str | None = None
+) -> StreamJob:
     """Cleanse arriving lines and append them to a stored fact, with the keys of dimensions that stay fixed."""
     link = star.linker(["customer_key"], ["product_key"])
 
@@ -82,13 +84,13 @@ def total_by_day(warehouse: Warehouse, raw_lines: DataFrame, interval: str | Non
         total("sls_quantity").alias("total_quantity"),
         total("sls_sales").alias("total_sales"),
     )
-    return _publish_totals(days, warehouse.batch_table(GOLD, "daily_sales"), interval)
+    return keep_totals(days, warehouse.batch_table(GOLD, "daily_sales"), interval)
 
 
 def alert_on_faults(
     warehouse: Warehouse, deliveries: DataFrame, max_failed_percent: int = 10, interval: str | None = None
 ) -> StreamJob:
-    """Count faulty amounts and dates per day of arrival, with an ``alert`` for each day on which too many lines fail."""
+    """Count faulty amounts and dates per day of arrival, with an ``alert`` for each day on which too many fail."""
     faults = {"bad_amount": has_bad_amount(), "bad_date": F.isnull("sls_order_dt") | is_ordered_late()}
     days = (
         clean_sales(deliveries)
@@ -102,10 +104,4 @@ def alert_on_faults(
         )
         .selectExpr("*", f"failed_lines * 100 > line_count * {max_failed_percent} AS alert")
     )
-    return _publish_totals(days, warehouse.batch_table(AUDIT, "sales_alerts"), interval)
-
-
-def _publish_totals(days: DataFrame, table: BatchTable, interval: str | None) -> StreamJob:
-    """Replace the table after every micro-batch, even a repeated one: Spark saves its state only if it is computed."""
-    table.declare(like=days)
-    return keep_current(days, table, lambda stored, totals, _: stored.replace(totals), interval, output_mode="complete")
+    return keep_totals(days, warehouse.batch_table(AUDIT, "sales_alerts"), interval)

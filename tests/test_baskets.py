@@ -9,6 +9,7 @@ import pytest
 
 from stratamart.operators.baskets import Baskets
 from stratamart.operators.centrality import basket_centrality
+from stratamart.operators.itemsets import frequent_sets
 from stratamart.queries import plain_sql
 from stratamart.queries.analytics import product_copurchase_rank
 from stratamart.sources.scratch import small_table
@@ -47,7 +48,8 @@ def assert_exact_rank(found, lines):
     weights = np.zeros((len(items), len(items)))
     for (one, other), shared in pairs.items():
         weights[place[one], place[other]] = weights[place[other], place[one]] = shared
-    exact = np.linalg.solve(np.eye(len(items)) - 0.85 * weights / weights.sum(0), np.full(len(items), 0.15 / len(items)))
+    equations = np.eye(len(items)) - 0.85 * weights / weights.sum(0)
+    exact = np.linalg.solve(equations, np.full(len(items), 0.15 / len(items)))
     assert [row[:2] for row in found] == list(zip(items, (weights > 0).sum(0), strict=True))
     np.testing.assert_allclose([row[2] for row in found], exact, rtol=1e-3)
 
@@ -68,10 +70,12 @@ def test_pair_counts(baskets, at_least):
     assert rows(baskets.pair_counts(at_least)) == rows(expected)
 
 
-def test_frequent_sets(baskets):
+@pytest.mark.parametrize("block_size", [4, 512], ids=["cut", "whole"])
+def test_frequent_sets(spark, block_size):
+    lines = small_table(spark, LINES, "basket string, item int")
     expected = [(list(items), n) for size in (2, 3, 4) for items, n in subset_counts(LINES, size).items() if n >= 3]
     assert {len(items) for items, _ in expected} == {2, 3, 4}
-    assert rows(baskets.frequent_sets(at_least=3, max_size=4)) == rows(expected)
+    assert rows(frequent_sets(lines, at_least=3, max_size=4, block_size=block_size)) == rows(expected)
 
 
 def test_centrality(baskets):

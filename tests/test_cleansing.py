@@ -24,7 +24,8 @@ SINGLE_VALUES = [
     (DEMOGRAPHICS, "bdate", {date(2025, 1, 2): None, date(2025, 1, 1): date(2025, 1, 1), None: None}),
     (DEMOGRAPHICS, "gen", {" male ": "Male", "F ": "Female", "FEMALE": "Female", "": "N/A", None: "N/A"}),
     (LOCATIONS, "cid", {"K-00-1": "K001", "K–1": "K–1", None: None}),
-    (LOCATIONS, "country", {"us": "USA", " United States": "USA", "DE": "Germany", "United Kingdom": "UK", "UK": "N/A"}),
+    (LOCATIONS, "country", {"us": "USA", " United States": "USA", "DE": "Germany", " ": "N/A", None: "N/A"}),
+    (LOCATIONS, "country", {"United Kingdom": "UK", "UK": "N/A", "france": "France", "FR": "N/A"}),
 ]
 
 # Raw amount, quantity and price; the repaired amount and price; whether the line is still wrong.

@@ -129,6 +129,8 @@ def test_the_command_line_refreshes_checks_and_reports(spark, tmp_path, capsys):
         return status, "".join(capsys.readouterr())
 
     root, landing = tmp_path / "mart", deliver(spark, tmp_path, FILES).folder
+    status, printed = command("headers", landing)
+    assert status == cli.CHECKS_FAILED and "monday.csv" in printed and "source_erp" not in printed
     status, printed = command("refresh", root, landing, "--max-bad-lines", 0, "--load-id", "night")
     assert status == cli.REFUSED and "--load-id night" in printed
     assert command("refresh", root, landing, "--load-id", "night")[0] == cli.OK

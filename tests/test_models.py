@@ -97,7 +97,8 @@ def test_repeat_purchases_are_predicted_better_than_by_a_constant_or_by_recency(
 def test_repeat_purchase_probabilities_ignore_later_lines(spark, warehouse, folders, since):
     lines = order_lines(open_layers(spark, str(folders["awkward"]))).where(f"order_date >= DATE '{since}'")
     found = rows(repeat_purchase.predict_repeat_purchases(warehouse, lines, HOLDOUT))
-    blind = repeat_purchase.predict_repeat_purchases(warehouse, lines.where(F.col("order_date") < HOLDOUT.start), HOLDOUT)
+    history = lines.where(F.col("order_date") < HOLDOUT.start)
+    blind = repeat_purchase.predict_repeat_purchases(warehouse, history, HOLDOUT)
     outcomes = f"""
         SELECT customer_id, max(order_date) FILTER (order_date < '2024-07-01') AS last_order_date,
                bool_or(order_date BETWEEN '2024-07-01' AND '2024-12-31')
@@ -173,8 +174,8 @@ def test_a_suggested_line_ignores_the_rows_own_label_and_the_spelling_of_names(s
     def suggested(own_line, spell):
         records = [(1, "P1", spell("Lonely Kayak"), own_line), (2, "P1", spell("Lonely Kayak"), own_line)]
         records += [(3, None, None, "N/A"), *((n, f"P{n}", spell("Swift Kayak"), "Road") for n in range(4, 12))]
-        products = small_table(spark, records, "product_key int, product_number string, product_name string, line string")
-        products = products.selectExpr("*", "line AS product_line", "string(NULL) AS category_id", "-1 AS cost")
+        schema = "product_key int, product_number string, product_name string, product_line string"
+        products = small_table(spark, records, schema).selectExpr("*", "string(NULL) AS category_id", "-1 AS cost")
         return [row[3] for row in rows(product_lines.suggest_lines(warehouse, products))]
 
     plain = suggested("Touring", str)

@@ -142,5 +142,6 @@ def test_texts_one_edit_apart_equal_a_comparison_of_all_pairs(spark):
             for skip, other_skip in ((1, 1), (0, 1), (1, 0))
         )
 
-    expected = [(g, a, b) for (g, a), (h, b) in itertools.product(texts, texts) if g == h and a < b and is_one_edit(a, b)]
+    pairs = itertools.combinations(sorted(texts), 2)
+    expected = [(group, a, b) for (group, a), (other_group, b) in pairs if group == other_group and is_one_edit(a, b)]
     assert rows(one_edit_apart(small_table(spark, texts, "born int, name string"), "born", "name")) == rows(expected)

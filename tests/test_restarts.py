@@ -99,7 +99,8 @@ def test_a_merge_survives_a_crash_and_takes_later_batches(spark, tmp_path, crash
 def test_a_stream_survives_a_crash_and_a_repeated_micro_batch(spark, tmp_path, crash_at, name):
     def run():
         arriving = Extracts(spark, str(tmp_path), streaming=True, bytes_per_trigger=1)
-        return STREAMS[name](Warehouse(spark, str(tmp_path / "mart")), arriving, Extracts(spark, str(tmp_path))).finish()
+        mart = Warehouse(spark, str(tmp_path / "mart"))
+        return STREAMS[name](mart, arriving, Extracts(spark, str(tmp_path))).finish()
 
     tables = awkward_tables(seed=3)
     streamed = {table: tables.pop(table) for table in (SALES.name, *DELIVERY_TABLES.values())}
@@ -130,7 +131,8 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, crash_at):
     # The lines, bad ones included, are made up for the test.
     def land_and_run(order):
         folder.joinpath(f"{order}.csv").write_text("header\n" + f"{order},P,1,20240105,0,,,2,5\r\n" * 2 + "bad\n \n")
-        return sales_streams.ingest_files(Warehouse(spark, root), Landing(spark, str(tmp_path), streaming=True)).finish()
+        landing = Landing(spark, str(tmp_path), streaming=True)
+        return sales_streams.ingest_files(Warehouse(spark, root), landing).finish()
 
     root, folder = str(tmp_path / "mart"), tmp_path / SALES.file_stem
     folder.mkdir(parents=True)
@@ -153,10 +155,10 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
         for count in (1, 2):
             lines = small_table(spark, [line], raw_table(spark, SALES).schema)
             lines.write.mode("append").parquet(str(tmp_path / f"{SALES.name}.parquet"))
-            job.queries[0].processAllAvailable()
+            job.query.processAllAvailable()
             assert rows(job.read()) == [(date(2024, 1, 5), count, 2 * count, 10 * count)]
     finally:
-        job.stop()
+        job.query.stop()
 
 
 def test_a_sales_batch_rewrites_only_the_months_that_it_touches(spark, warehouse):
