@@ -46,5 +46,6 @@ def has_leading_space(text: Column | str) -> Column:
 
 
 def without_carriage_return(column: str) -> Column:
-    """A line without the one carriage return that a CRLF line end leaves behind."""
-    return F.expr(f"if(endswith(`{column}`, '\\r'), left(`{column}`, length(`{column}`) - 1), `{column}`)")
+    """A line without the one carriage return of a CRLF line end. Cutting bytes spares counting characters."""
+    shortened = f"string(substring(binary(`{column}`), 1, octet_length(`{column}`) - 1))"
+    return F.expr(f"if(endswith(`{column}`, '\\r'), {shortened}, `{column}`)")

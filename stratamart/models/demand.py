@@ -5,6 +5,7 @@ all categories together, and the expected total is shared out by each category's
 """
 
 from collections.abc import Mapping
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ MODEL_TABLE = "demand_forecast"
 HISTORY_MONTHS = 36
 # How much less a month counts toward a category's share for each month that it lies further back.
 MONTHLY_DECAY = 0.96
+# A month is learned from as at most this many of the category's usual months.
+FREAK_MONTH = 4
 # The least and the greatest growth from one year to the next that is carried forward.
 GROWTH_RANGE = (0.75, 1.33)
 
@@ -29,14 +32,7 @@ def forecast_demand(warehouse: Warehouse, star: StarSchema, holdout: Holdout) ->
 
     The forecasts are stored with their summed absolute error, and that of repeating last year's monthly mean.
     """
-    months_ago = f"int(months_between(DATE '{holdout.start}', trunc(order_date, 'month'))) AS months_ago"
-    monthly = checkpoint(
-        star.fact_with(product=["category_id"])
-        .where("order_date IS NOT NULL AND category_id IS NOT NULL")
-        .groupBy(match_key("category_id").alias("category_id"), F.expr(months_ago))
-        .agg(F.expr("zeroifnull(sum(quantity)) AS units"))
-        .selectExpr("*", f"if(months_ago BETWEEN 1 AND {HISTORY_MONTHS}, greatest(units, 0), 0) AS evidence")
-    )
+    monthly = checkpoint(_monthly_units(star, holdout))
     totals = dict(monthly.where("evidence > 0").groupBy("months_ago").sum("evidence").collect())
     all_weight = sum(units * MONTHLY_DECAY**ago for ago, units in sorted(totals.items())) or 1.0
     weight = f"sum(evidence * pow({MONTHLY_DECAY}D, abs(months_ago)))"
@@ -61,17 +57,34 @@ def forecast_demand(warehouse: Warehouse, star: StarSchema, holdout: Holdout) ->
     return stored
 
 
+def _monthly_units(star: StarSchema, holdout: Holdout) -> DataFrame:
+    """The ``units`` of each category by ``months_ago``, and the part of them that is ``evidence`` to learn from."""
+    months_ago = f"int(months_between(DATE '{holdout.start}', trunc(order_date, 'month'))) AS months_ago"
+    usual = "median(recent) OVER (PARTITION BY category_id)"
+    return (
+        star.fact_with(product=["category_id"])
+        .where("order_date IS NOT NULL AND category_id IS NOT NULL")
+        .groupBy(match_key("category_id").alias("category_id"), F.expr(months_ago))
+        .agg(F.expr("zeroifnull(sum(quantity)) AS units"))
+        .selectExpr("*", f"CASE WHEN months_ago BETWEEN 1 AND {HISTORY_MONTHS} AND units > 0 THEN units END AS recent")
+        .selectExpr("*", f"least(zeroifnull(recent), {FREAK_MONTH} * {usual}) AS evidence")
+    )
+
+
 def expected_totals(totals: Mapping[int, float], months: int) -> list[float]:
     """The units of all categories in each coming month, from their units by number of months ago.
 
-    Last year's total grows as it did over the year before, and is spread over the seasons of all complete years. With
-    less than a year of history, the monthly mean is repeated.
+    Every complete year is scaled to the level of the last one, and the same month of these years is carried forward
+    with the last growth. Medians keep one freak month from passing for a season or a trend. With less than a year of
+    history, the monthly mean is repeated.
     """
     known_months = max(totals, default=0)
     years = [[totals.get(12 * (year + 1) - month, 0) for month in range(12)] for year in range(known_months // 12)]
-    units = [sum(year) for year in years]
-    if not any(units):
+    if not years:
         return [sum(totals.values()) / max(known_months, 1)] * months
-    growth = units[0] / units[1] if len(units) > 1 and units[1] else 1.0
-    next_year = units[0] * min(max(growth, GROWTH_RANGE[0]), GROWTH_RANGE[1])
-    return [next_year * sum(year[ahead % 12] for year in years) / sum(units) for ahead in range(months)]
+    scales = [median([last / then for last, then in zip(years[0], year, strict=True) if then] or [1]) for year in years]
+    growth = min(max(scales[1], GROWTH_RANGE[0]), GROWTH_RANGE[1]) if len(years) > 1 else 1
+    return [
+        growth * median(year[ahead % 12] * scale for year, scale in zip(years, scales, strict=True))
+        for ahead in range(months)
+    ]

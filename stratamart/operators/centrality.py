@@ -45,7 +45,7 @@ def _scores(links: DataFrame, cut: DataFrame | None, damping: float, tolerance:
     for stride in _chebyshev_strides(damping):
         inflow = _inflow(links, cut, partial(_with_amount, state)).withColumnRenamed("item", "partner")
         passed, seen = observed(
-            state.join(inflow, keys_like=weights).withColumn("received", F.expr(f"{base}D + {damping}D * inflow")),
+            state.join(inflow, "inner", weights).withColumn("received", F.expr(f"{base}D + {damping}D * inflow")),
             residual=F.expr(f"max(abs(received - score) / ({base}D + {(1 - damping) * floor}D * weight))"),
             floor=F.expr("min(score / weight)"),
         )

@@ -37,13 +37,16 @@ class Lookup:
             self.table = checkpoint(keyed)
             self.measured_bytes = measured.get["size"] or 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether joining leaves the other side where it is."""
+        return self.measured_bytes is None or self.measured_bytes <= _setting(self.table, BROADCAST_BYTES)
+
     def join(self, rows: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join ``rows``, on the left, with the table. ``keys_like`` is passed on to :func:`salted_join`."""
-        if self.measured_bytes is None:
-            return rows.join(self.table, self.key, how)
-        if self.measured_bytes <= _setting(rows, BROADCAST_BYTES):
-            return rows.join(F.broadcast(self.table), self.key, how)
-        return salted_join(rows, self.table, self.key, how, keys_like)
+        if not self.is_broadcast:
+            return salted_join(rows, self.table, self.key, how, keys_like)
+        return rows.join(self.table if self.measured_bytes is None else F.broadcast(self.table), self.key, how)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

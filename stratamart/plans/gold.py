@@ -70,7 +70,15 @@ def select_list(columns: Mapping[str, str]) -> list[str]:
 
 def text_lookup(table: DataFrame, key: str, columns: Sequence[str]) -> Lookup:
     """Prepare some columns of a table for being looked up by a text key, ignoring case and trailing spaces."""
-    return Lookup(table.select(match_key(key).alias("_match"), *columns), "_match")
+    return _left_lookup(table.select(match_key(key).alias("_match"), *columns), "_match")
+
+
+def _left_lookup(table: DataFrame, key: str) -> Lookup:
+    """A left join that adds no column can only multiply rows, so it needs only the few keys that are repeated."""
+    if table.columns == [key]:
+        repeated = table.groupBy(key).count().where("count > 1")
+        table = repeated.selectExpr(key, "explode(sequence(1, count))").select(key)
+    return Lookup(table, key)
 
 
 def enrich(rows: DataFrame, key: str, *lookups: Lookup) -> DataFrame:
@@ -135,7 +143,7 @@ class StarSchema:
     def customer_lookup(self, columns: Sequence[str]) -> Lookup:
         """Columns of the customer dimension, to be joined on the customer id of order lines."""
         customers = self.customers if "customer_key" in columns else self._customer_rows()
-        return Lookup(customers.selectExpr("customer_id AS sls_cust_id", *columns), "sls_cust_id")
+        return _left_lookup(customers.selectExpr("customer_id AS sls_cust_id", *columns), "sls_cust_id")
 
     def product_lookup(self, columns: Sequence[str]) -> Lookup:
         """Columns of the product dimension, to be added by product number with :func:`enrich`."""

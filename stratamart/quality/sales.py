@@ -11,6 +11,7 @@ from stratamart.plans.cleansing import sales_rules
 from stratamart.plans.layers import Layers
 from stratamart.quality.silver import has_bad_amount, is_ordered_late
 from stratamart.session import side_by_side
+from stratamart.sources.scratch import materialize
 from stratamart.sources.warehouse import QUARANTINE, SILVER, Warehouse
 
 ACCEPTED_SALES = "accepted_sales"
@@ -54,7 +55,18 @@ def repairs(layers: Layers) -> DataFrame:
     return changes.where("NOT raw_value <=> new_value")
 
 
-def with_faults(layers: Layers) -> DataFrame:
+def quarantine_sales(warehouse: Warehouse, layers: Layers) -> tuple[DataFrame, DataFrame]:
+    """Replace the tables of accepted and of faulty order lines, which together hold all of them, and read both back."""
+    lines = _with_reasons(layers)
+    accepted, faulty = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.store(SILVER, ACCEPTED_SALES, lines.where("reasons = ''").drop("reasons")),
+        lambda: warehouse.store(QUARANTINE, FAULTY_SALES, lines.where("reasons != ''")),
+    )
+    return accepted, faulty
+
+
+def _with_reasons(layers: Layers) -> DataFrame:
     """Every silver order line with the comma-separated ``reasons`` for which it is unfit; empty for a sound one."""
     lines = layers.silver(SALES).withColumn("product", match_key("sls_prd_key"))
     ids = layers.bronze(CUSTOMERS).selectExpr("cst_id AS sls_cust_id", "true AS is_customer")
@@ -71,15 +83,6 @@ def with_faults(layers: Layers) -> DataFrame:
     }
     reasons = F.concat_ws(",", *(F.when(is_faulty, reason) for reason, is_faulty in faults.items()))
     linked = customers.join(products.join(lines), keys_like=lines)
-    return linked.select(*SALES.cleansed_columns, reasons.alias("reasons"))
-
-
-def quarantine_sales(warehouse: Warehouse, layers: Layers) -> tuple[DataFrame, DataFrame]:
-    """Replace the tables of accepted and of faulty order lines, which together hold all of them, and read both back."""
-    lines = with_faults(layers)
-    accepted, faulty = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.store(SILVER, ACCEPTED_SALES, lines.where("reasons = ''").drop("reasons")),
-        lambda: warehouse.store(QUARANTINE, FAULTY_SALES, lines.where("reasons != ''")),
-    )
-    return accepted, faulty
+    judged = linked.select(*SALES.cleansed_columns, reasons.alias("reasons"))
+    # Both tables read these rows. Repeating a scan is cheaper than storing them, but repeating a shuffle is not.
+    return judged if customers.is_broadcast and products.is_broadcast else materialize(judged)

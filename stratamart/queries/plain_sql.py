@@ -1,8 +1,9 @@
 """The queries in plain DuckDB SQL: a second, independent statement of what they return.
 
-Each file in ``sql/`` is one SELECT, named for what it computes. It reads the extract tables, and other files by their
-names as if they were tables. ``${name}`` inserts another file's whole statement instead, which then reads whatever
-the surrounding SELECT has put in the place of the extract tables.
+``sql/`` has a folder for each query module and one for shared parts. Each file is one SELECT, named for what it
+computes. It reads the extract tables, and other files by their names as if they were tables. ``${name}`` inserts
+another file's whole statement instead, which then reads whatever the surrounding SELECT has put in the place of the
+extract tables.
 """
 
 import re
@@ -12,8 +13,8 @@ from importlib import resources
 
 @cache
 def _selects() -> dict[str, str]:
-    folder = resources.files(__package__) / "sql"
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in folder.iterdir()}
+    found = (file for folder in (resources.files(__package__) / "sql").iterdir() for file in folder.iterdir())
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 
 def is_stated(name: str) -> bool:

@@ -11,8 +11,10 @@ from stratamart.reports.lines import order_lines
 BUYER_SKETCH_BITS = 14
 # A quantile's position is off by at most one in this many orders.
 QUANTILE_ACCURACY = 2000
-# With this many counters, a key's count is off by less than 0.1% of all rows.
-HOT_KEY_COUNTERS = 3000
+# Counters for each key that can be hot. With this many, a count is off by less than a tenth of the threshold.
+HOT_KEY_PRECISION = 30
+# The sketches of the input partitions are merged in this many groups first, so that no task merges them all.
+_SKETCH_GROUPS = 1024
 
 
 def daily_buyer_sketches(layers: Layers) -> DataFrame:
@@ -53,17 +55,23 @@ def order_value_quantiles(layers: Layers, percent_points: tuple[int, ...] = (25,
 
 
 def hot_keys(layers: Layers, share: float = 0.01) -> DataFrame:
-    """The customers and products with about ``share`` of all order lines or more, from one pass without grouping.
+    """The customers and products with about ``share`` of all order lines or more, without shuffling any key.
 
     The frequent-items sketch has a guaranteed error, so reporting from three quarters of ``share`` on misses no key
     that reaches it and admits none below half of it.
     """
-    counters = max(HOT_KEY_COUNTERS, int(30 / share))
-    top = f"{int(2 / share)}, {counters}"
-    found = order_lines(layers).selectExpr(
-        "count(*) AS total_rows",
-        f"CAST(approx_top_k(customer_id, {top}) AS array<struct<item: string, count: bigint>>) AS sls_cust_id",
-        f"CAST(approx_top_k(product_number, {top}) AS array<struct<item: string, count: bigint>>) AS sls_prd_key",
+    counters, reported = int(HOT_KEY_PRECISION / share), int(2 / share)
+    columns = {"sls_cust_id": "customer_id", "sls_prd_key": "product_number"}
+    groups = order_lines(layers).withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("group")
+    sketches = groups.agg(
+        F.expr("count(*) AS lines"),
+        *(F.expr(f"approx_top_k_accumulate({source}, {counters}) AS {name}") for name, source in columns.items()),
+    )
+    as_text = "array<struct<item: string, count: bigint>>"
+    leaders = f"CAST(approx_top_k_estimate(approx_top_k_combine({{0}}, {counters}), {reported}) AS {as_text}) AS {{0}}"
+    # Spark cannot combine no sketches. Grouping by a constant gives no row in that case.
+    found = sketches.groupBy(F.lit(True)).agg(
+        F.expr("sum(lines) AS total_rows"), *(F.expr(leaders.format(name)) for name in columns)
     )
     keys = found.unpivot("total_rows", ["sls_cust_id", "sls_prd_key"], "column_name", "keys").selectExpr(
         "column_name", "inline(keys) AS (key_value, approx_rows)", "total_rows"

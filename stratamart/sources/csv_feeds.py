@@ -25,20 +25,20 @@ _DAY_OF_ANY_YEAR = "[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
 
 @dataclass(frozen=True)
 class _FieldFormat:
-    """``shape`` fits every valid value and ``surely_valid`` only valid ones; ``reason`` names a failure."""
+    """``shape`` fits every valid value, ``surely_valid`` only valid or empty ones; ``reason`` names a failure."""
 
     shape: str
     surely_valid: str
     reason: str
 
 
-_TEXT = f"[^,]{{1,{MAX_TEXT_LENGTH}}}"
+_TEXT = f"[^,]{{0,{MAX_TEXT_LENGTH}}}+"
 _FORMATS = {
     "string": _FieldFormat(_TEXT, _TEXT, "too_long"),
-    "int": _FieldFormat("-?[0-9]+", "-?[0-9]{1,9}", "bad_integer"),
-    "bigint": _FieldFormat("-?[0-9]+", "-?[0-9]{1,18}", "bad_integer"),
-    "date": _FieldFormat(_DAY, _DAY_OF_ANY_YEAR, "bad_date"),
-    "timestamp_ntz": _FieldFormat(_DAY + _TIME, _DAY_OF_ANY_YEAR + _TIME, "bad_date"),
+    "int": _FieldFormat("-?[0-9]+", "(?:[0-9]{0,9}+|-[0-9]{1,9}+)", "bad_integer"),
+    "bigint": _FieldFormat("-?[0-9]+", "(?:[0-9]{0,18}+|-[0-9]{1,18}+)", "bad_integer"),
+    "date": _FieldFormat(_DAY, f"(?:{_DAY_OF_ANY_YEAR})?", "bad_date"),
+    "timestamp_ntz": _FieldFormat(_DAY + _TIME, f"(?:{_DAY_OF_ANY_YEAR}{_TIME})?", "bad_date"),
 }
 
 
@@ -67,7 +67,8 @@ class Landing:
 
     def blank_lines(self, feed: Feed) -> DataFrame:
         """The lines of nothing but white space. They are bad lines, but the CSV reader passes over them."""
-        return self._load(feed, self._reader("text")).where(F.rlike("line_text", F.lit(r"\A[\x00-\x20]+\z")))
+        starting_blank = self._load(feed, self._reader("text"), only="value < '!'")
+        return starting_blank.where(_fits("line_text", r"[\x00-\x20]+"))
 
     def headers(self, feed: Feed) -> DataFrame:
         """Each ``source_file`` that is not empty, with its first line as the ``header``."""
@@ -88,9 +89,10 @@ class Landing:
         return [path for path in (f"{stem}.csv", stem) if files.exists(self.spark, path)]
 
     def _reader(self, file_format: str) -> DataFrameReader | DataStreamReader:
-        reader = self.spark.readStream if self.streaming else self.spark.read
-        options = {"lineSep": "\n", "recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_trigger}
-        return reader.format(file_format).schema("value string").options(**options)
+        reader = self.spark.read
+        if self.streaming:
+            reader = files.stream_reader(self.spark).option("maxFilesPerTrigger", self.files_per_trigger)
+        return reader.format(file_format).schema("value string").options(lineSep="\n", recursiveFileLookup=True)
 
     def _load(self, feed: Feed, reader: DataFrameReader | DataStreamReader, only: str = "true") -> DataFrame:
         if self.streaming:
@@ -124,7 +126,7 @@ def _source_file(path: str) -> str:
 
 def _fault(columns: Columns) -> str:
     """SQL for the first fault of ``line_text``, or null. One pattern clears most lines without splitting them."""
-    clean_line = ",".join(f"(?:{_FORMATS[sql_type].surely_valid})?" for sql_type in columns.values())
+    clean_line = ",".join(_FORMATS[sql_type].surely_valid for sql_type in columns.values())
     layout = ", ".join(f"struct('{name}' AS name, '{sql_type}' AS type)" for name, sql_type in columns.items())
     reasons = " ".join(
         f"""WHEN place.type = '{sql_type}'

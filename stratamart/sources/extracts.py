@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stratamart.feeds import CUSTOMERS, PRODUCTS, SALES, Columns, Feed, ddl
+from stratamart.sources import files
 
 DELIVERY_TABLES = {CUSTOMERS: "crm_cust_updates", PRODUCTS: "crm_prd_updates", SALES: "crm_sales_updates"}
 DELIVERY_COLUMNS = {"batch_no": "int", "received_at": "timestamp_ntz"}
@@ -40,5 +41,5 @@ class Extracts:
         if not self.streaming:
             return self.spark.read.schema(ddl(columns)).parquet(f"{folder}/{table}.parquet")
         # A file stream wants a folder or a pattern. The braces make a pattern that fits a single file as well.
-        reader = self.spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", self.bytes_per_trigger)
-        return reader.parquet(f"{folder}/{{{table}.parquet}}")
+        reader = files.stream_reader(self.spark).option("maxBytesPerTrigger", self.bytes_per_trigger)
+        return reader.schema(ddl(columns)).parquet(f"{folder}/{{{table}.parquet}}")

@@ -4,6 +4,7 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -60,3 +61,8 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"{folder}/{name} was written by another job")
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one that was copied in with a week-old timestamp."""
+    return spark.readStream.option("maxFileAge", "36500d")

@@ -89,6 +89,8 @@ class Warehouse:
         self.declare(layer, table, dict(rows.dtypes))
         name = self.name(layer, table)
         rows.select(*self._columns[name]).write.insertInto(name, overwrite)
+        # The rows may belong to another session, as in a stream, whose write this one would not notice.
+        self.spark.catalog.refreshTable(name)
 
     def _create_layer(self, layer: str) -> None:
         if layer in self._layers:

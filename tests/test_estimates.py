@@ -12,19 +12,29 @@ from tests.support import ask_duckdb, rows, write_extracts
 
 
 @pytest.fixture(scope="module", params=["shared", "awkward"])
-def folder(request, data_dir, tmp_path_factory):
-    if request.param == "shared":
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def folder(tables, data_dir, tmp_path_factory):
+    if tables == "shared":
         return data_dir / "sf0.1"
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture
+def session(tables, spark, strained):
+    return spark if tables == "shared" else strained
+
+
 def lines(folder, *columns):
     complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
     sql = f"SELECT {', '.join(columns)} FROM ({plain_sql.statement('named_lines')}) WHERE {complete}"
     return list(zip(*ask_duckdb(folder, sql).to_pydict().values(), strict=True))
 
 
-def test_distinct_buyers_are_within_five_percent(spark, folder):
+def test_distinct_buyers_are_within_five_percent(session, folder):
     visits = lines(folder, "order_date", "customer_id")
     first_day = min(visits)[0]
     buyers = defaultdict(list)
@@ -32,30 +42,30 @@ def test_distinct_buyers_are_within_five_percent(spark, folder):
         starts = {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1), "all": first_day}
         for period in starts.items():
             buyers[period].append(customer)
-    found = rows(analytics.approx_distinct_buyers(spark, str(folder)))
+    found = rows(analytics.approx_distinct_buyers(session, str(folder)))
     assert [row[:3] for row in found] == rows((*period, len(ids)) for period, ids in buyers.items())
     for grain, start, _, estimate in found:
         assert estimate == pytest.approx(len(set(buyers[grain, start])), rel=0.05, abs=2)
 
 
-def test_order_value_quantiles_are_within_half_a_percent_of_their_positions(spark, folder):
+def test_order_value_quantiles_are_within_half_a_percent_of_their_positions(session, folder):
     orders, months = defaultdict(list), defaultdict(list)
     for order, *line in lines(folder, "order_number", "order_date", "sales_amount"):
         orders[order].append(line)
     for order in orders.values():
         bisect.insort(months[min(order)[0].replace(day=1)], sum(amount for _, amount in order))
-    found = rows(analytics.approx_order_value_quantiles(spark, str(folder)))
+    found = rows(analytics.approx_order_value_quantiles(session, str(folder)))
     assert [row[:3] for row in found] == rows((m, p, len(months[m])) for m in months for p in (25, 50, 75, 90, 99))
     for month, point, count, estimate in found:
         position, slack = math.ceil(point * count / 100), math.ceil(count / 200)
         assert estimate in months[month][max(position - slack - 1, 0) : position + slack]
 
 
-def test_hot_keys_include_all_above_one_percent_and_none_below_half(spark, folder):
+def test_hot_keys_include_all_above_one_percent_and_none_below_half(session, folder):
     size = ask_duckdb(folder, "SELECT count(*) FROM crm_sales_details")[0][0].as_py()
     counts = Counter(("sls_cust_id", str(key)) for (key,) in lines(folder, "customer_id"))
     counts += Counter(("sls_prd_key", key) for (key,) in lines(folder, "product_number"))
-    found = rows(analytics.approx_hot_keys(spark, str(folder)))
+    found = rows(analytics.approx_hot_keys(session, str(folder)))
     assert {row[:2] for row in found} >= {key for key, count in counts.items() if count >= size / 100} != set()
     for column, key, estimate, total_rows in found:
         assert total_rows == size
@@ -63,8 +73,8 @@ def test_hot_keys_include_all_above_one_percent_and_none_below_half(spark, folde
         assert abs(estimate - counts[column, key]) <= size / 400
 
 
-def test_sorted_sales_are_the_silver_lines_by_falling_quantity(spark, folder):
-    found = checks.sort_sales_by_quantity(spark, str(folder)).toArrow().sort_by("sort_position")
+def test_sorted_sales_are_the_silver_lines_by_falling_quantity(session, folder):
+    found = checks.sort_sales_by_quantity(session, str(folder)).toArrow().sort_by("sort_position")
     silver = ask_duckdb(folder, plain_sql.statement("silver_crm_sales_details")).drop_columns("dwh_create_date")
     every_column = [(name, "ascending") for name in silver.column_names]
     assert found["sort_position"].to_pylist() == list(range(1, silver.num_rows + 1))

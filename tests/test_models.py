@@ -31,6 +31,11 @@ def folders(data_dir, tmp_path_factory):
     return {"awkward": awkward, "sf0.01": data_dir / "sf0.01", "sf0.1": data_dir / "sf0.1"}
 
 
+@pytest.fixture
+def layers_of(spark, strained, folders):
+    return lambda tables: open_layers(strained if tables == "awkward" else spark, str(folders[tables]))
+
+
 def ask(folder, sql, **statements):
     return rows(ask_duckdb(folder, sql.format(**{key: plain_sql.statement(name) for key, name in statements.items()})))
 
@@ -55,8 +60,8 @@ def best_known_cost(points):
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sf0.1"])
-def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, warehouse, folders, tables):
-    figures = buying_figures(open_layers(spark, str(folders[tables])))
+def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(layers_of, warehouse, folders, tables):
+    figures = buying_figures(layers_of(tables))
     found = rows(segment_customers(warehouse, figures))
     assert [row[:4] for row in found] == ask(folders[tables], "{figures}", figures="buying_figures")
     assert rows(SegmentModel.load(warehouse).assign(figures)) == found
@@ -81,8 +86,8 @@ def area_under_roc(scores, outcomes):
     return (scores.rank()[outcomes].sum() - buyers * (buyers + 1) / 2) / (buyers * (len(outcomes) - buyers))
 
 
-def test_repeat_purchases_are_predicted_better_than_by_a_constant_or_by_recency(spark, warehouse, folders):
-    lines = order_lines(open_layers(spark, str(folders["sf0.01"])))
+def test_repeat_purchases_are_predicted_better_than_by_a_constant_or_by_recency(layers_of, warehouse, folders):
+    lines = order_lines(layers_of("sf0.01"))
     found = repeat_purchase.predict_repeat_purchases(warehouse, lines, HOLDOUT).toPandas()
     error = ((found.probability - found.bought_again) ** 2).mean()
     area = area_under_roc(found.probability, found.bought_again)
@@ -94,8 +99,8 @@ def test_repeat_purchases_are_predicted_better_than_by_a_constant_or_by_recency(
 
 
 @pytest.mark.parametrize("since", ["1000-01-01", "2024-01-01"], ids=["long history", "too short to learn"])
-def test_repeat_purchase_probabilities_ignore_later_lines(spark, warehouse, folders, since):
-    lines = order_lines(open_layers(spark, str(folders["awkward"]))).where(f"order_date >= DATE '{since}'")
+def test_repeat_purchase_probabilities_ignore_later_lines(layers_of, warehouse, folders, since):
+    lines = order_lines(layers_of("awkward")).where(f"order_date >= DATE '{since}'")
     found = rows(repeat_purchase.predict_repeat_purchases(warehouse, lines, HOLDOUT))
     history = lines.where(F.col("order_date") < HOLDOUT.start)
     blind = repeat_purchase.predict_repeat_purchases(warehouse, history, HOLDOUT)
@@ -110,8 +115,8 @@ def test_repeat_purchase_probabilities_ignore_later_lines(spark, warehouse, fold
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sf0.1"])
-def test_demand_is_forecast_for_every_category_and_beats_last_years_mean(spark, warehouse, folders, tables):
-    found = rows(demand.forecast_demand(warehouse, open_layers(spark, str(folders[tables])).star, HOLDOUT))
+def test_demand_is_forecast_for_every_category_and_beats_last_years_mean(layers_of, warehouse, folders, tables):
+    found = rows(demand.forecast_demand(warehouse, layers_of(tables).star, HOLDOUT))
     sold = """
         SELECT upper(rtrim(category_id, ' ')), month::DATE,
                coalesce(sum(quantity) FILTER (date_trunc('month', order_date) = month), 0)::BIGINT,
@@ -136,7 +141,7 @@ def test_expected_totals_carry_seasons_and_growth_forward():
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sf0.01"])
-def test_recommendations_are_new_to_the_customer_and_beat_the_charts(spark, warehouse, folders, tables):
+def test_recommendations_are_new_to_the_customer_and_beat_the_charts(layers_of, warehouse, folders, tables):
     purchases = """
         SELECT DISTINCT customer_id, product_number, order_date < '2024-07-01' FROM ({lines})
         WHERE customer_id IS NOT NULL AND product_number IS NOT NULL AND order_date IS NOT NULL"""
@@ -146,7 +151,7 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_charts(spark, ware
     buyers = Counter(product for products in owned.values() for product in products)
     charts = sorted(buyers, key=lambda product: (-buyers[product], product))
 
-    lines = order_lines(open_layers(spark, str(folders[tables])))
+    lines = order_lines(layers_of(tables))
     for customer, rank, product in rows(recommend_products(warehouse, lines, HOLDOUT)):
         picks[customer].append(product)
         assert rank == len(picks[customer])
@@ -160,8 +165,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_charts(spark, ware
     assert tables == "awkward" or hits > 1.3 * chart_hits
 
 
-def test_product_lines_are_suggested_far_better_than_by_the_commonest(spark, warehouse, folders):
-    products = open_layers(spark, str(folders["sf0.01"])).star.products
+def test_product_lines_are_suggested_far_better_than_by_the_commonest(layers_of, warehouse):
+    products = layers_of("sf0.01").star.products
     found = rows(product_lines.suggest_lines(warehouse, products))
     labelled = [row for row in found if row[2] != "N/A"]
     accuracy = np.mean([row[2] == row[3] for row in labelled])
