@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratamart.feeds import FEEDS
 from stratamart.operators.joins import labelled_union
-from stratamart.plans.audit import DataRefused, load_history, new_load_id
-from stratamart.plans.bronze import MAX_BAD_LINES, declare_bronze
+from stratamart.plans.audit import DataRefused, new_load_id
+from stratamart.plans.bronze import MAX_BAD_LINES
 from stratamart.plans.layers import Layers
 from stratamart.plans.refresh import full_refresh
 from stratamart.plans.views import publish_views
@@ -68,8 +68,7 @@ def _headers(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse, options.prefix)
-    declare_bronze(warehouse)
-    load_history(warehouse)
+    warehouse.declare_stored()
     publish_views(warehouse)
     return _deliver(spark.sql(options.statement), options)
 

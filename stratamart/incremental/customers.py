@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import CUSTOMERS
-from stratamart.operators.joins import lookup_join
+from stratamart.operators.joins import Lookup, lookup_join
 from stratamart.operators.ordering import number_rows
 from stratamart.operators.versions import changed_values, first_per_key
 from stratamart.plans.cleansing import clean_customers
@@ -28,8 +28,9 @@ def merge_customers(
         batch = of_batches(deliveries, batch_no).where("cst_id IS NOT NULL")
         incoming = clean_customers(batch.selectExpr(*CUSTOMERS.columns, "batch_no AS source_batch"))
         touched = table.partitions_of(batch)
-        merged = first_per_key(table.read(touched).unionByName(incoming), ["cst_id"], newest_first)
-        table.replace(merged, batch_no, touched)
+        named, others = Lookup(batch.select("cst_id"), "cst_id").split(table.read(touched))
+        winners = first_per_key(named.unionByName(incoming), ["cst_id"], newest_first)
+        table.replace(winners.unionByName(others), batch_no, touched)
     return table
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import PRODUCTS
+from stratamart.functions.text import match_key
 from stratamart.operators.joins import Lookup
 from stratamart.plans.cleansing import clean_products
-from stratamart.sources.batch_table import hash_buckets, of_batches, pending_batches
+from stratamart.sources.batch_table import BatchTable, hash_buckets, of_batches, pending_batches
 from stratamart.sources.warehouse import QUARANTINE, SILVER, Warehouse
 
 UNIDENTIFIED_VERSIONS = "product_updates_without_id"
@@ -18,10 +19,10 @@ def merge_products(
     """Apply the batches that are not applied yet to the history that starts from ``raw``, and read it back.
 
     A batch's rows for a version id replace all stored rows with that id; rows without an id are set aside. Validity
-    is rebuilt only in the buckets of the products that gain or lose a version. The table keeps each version's raw row
-    beside the silver columns, because the order of versions depends on values that cleansing discards.
+    is rebuilt only for the products that gain or lose a version. The table keeps each version's raw row beside the
+    silver columns, because the order of versions depends on values that cleansing discards.
     """
-    table = warehouse.batch_table(SILVER, "merged_products", hash_buckets("upper(rtrim(raw.prd_key))", raw, buckets))
+    table = warehouse.batch_table(SILVER, "merged_products", hash_buckets("product", raw, buckets))
     if not table.exists:
         table.replace(clean_products(_with_raw(raw)))
     pending = pending_batches(table, deliveries)
@@ -29,14 +30,22 @@ def merge_products(
         aside = warehouse.batch_table(QUARANTINE, UNIDENTIFIED_VERSIONS, partition_by="batch_no")
         aside.replace(of_batches(deliveries, *pending).where("prd_id IS NULL"), partitions=list(map(str, pending)))
     for batch_no in pending:
-        incoming = of_batches(deliveries, batch_no).where("prd_id IS NOT NULL").select(*PRODUCTS.columns)
-        ids = Lookup(incoming.select("prd_id"), "prd_id")
-        replaced = ids.join(table.read(), "semi")
-        touched = table.partitions_of(replaced.select("raw").union(_with_raw(incoming).select("raw")))
-        versions = ids.join(table.read(touched), "anti").select("raw.*").unionByName(incoming.distinct())
-        table.replace(clean_products(_with_raw(versions)), batch_no, touched)
+        _merge_batch(table, of_batches(deliveries, batch_no).where("prd_id IS NOT NULL"), batch_no)
     return table.read().select(*PRODUCTS.cleansed_columns)
 
 
+def _merge_batch(table: BatchTable, batch: DataFrame, batch_no: int) -> None:
+    incoming = batch.select(*PRODUCTS.columns)
+    ids = Lookup(incoming.select("prd_id"), "prd_id")
+    changing = ids.join(table.read(), "semi").select("product").union(_with_raw(incoming).select("product"))
+    products = Lookup(changing, "product", store=True)
+    touched = table.partitions_of(products.table)
+    affected, others = products.split(table.read(touched))
+    versions = ids.join(affected, "anti").select("raw.*").unionByName(incoming.distinct())
+    table.replace(clean_products(_with_raw(versions)).unionByName(others), batch_no, touched)
+
+
 def _with_raw(versions: DataFrame) -> DataFrame:
-    return versions.withColumn("raw", F.struct(*PRODUCTS.columns))
+    """Add the ``raw`` row and its ``product``, which is never null because versions without a key belong together."""
+    product = F.concat_ws(":", F.lit("key"), match_key("prd_key"))
+    return versions.withColumns({"raw": F.struct(*PRODUCTS.columns), "product": product})

@@ -48,6 +48,10 @@ class Lookup:
             return salted_join(rows, self.table, self.key, how, keys_like)
         return rows.join(self.table if self.measured_bytes is None else F.broadcast(self.table), self.key, how)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is in the table, and all others."""
+        return self.join(rows, "semi").select(*rows.columns), self.join(rows, "anti").select(*rows.columns)
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join with a :class:`Lookup` that is needed only once."""

@@ -62,6 +62,9 @@ FACT_COLUMNS = {
     "sales_amount": "sls_sales",
 }
 
+# Stand-ins for the surrogate keys where rows need only be told apart. They are unique too, but cost no sort.
+ROW_IDS = ("customer_row", "product_row")
+
 
 def select_list(columns: Mapping[str, str]) -> list[str]:
     """Column definitions as the items of a SQL select list."""
@@ -70,15 +73,15 @@ def select_list(columns: Mapping[str, str]) -> list[str]:
 
 def text_lookup(table: DataFrame, key: str, columns: Sequence[str]) -> Lookup:
     """Prepare some columns of a table for being looked up by a text key, ignoring case and trailing spaces."""
-    return _left_lookup(table.select(match_key(key).alias("_match"), *columns), "_match")
+    return _left_lookup(table.withColumn("_match", match_key(key)), "_match", columns)
 
 
-def _left_lookup(table: DataFrame, key: str) -> Lookup:
-    """A left join that adds no column can only multiply rows, so it needs only the few keys that are repeated."""
-    if table.columns == [key]:
-        repeated = table.groupBy(key).count().where("count > 1")
-        table = repeated.selectExpr(key, "explode(sequence(1, count))").select(key)
-    return Lookup(table, key)
+def _left_lookup(table: DataFrame, key: str, columns: Sequence[str]) -> Lookup:
+    if not columns:
+        # A left join that adds no column can only multiply rows, so it needs only the few keys that are repeated.
+        table = table.groupBy(key).count().where("count > 1").selectExpr(key, "explode(sequence(1, count))")
+    row_ids = {name: F.monotonically_increasing_id() for name in columns if name in ROW_IDS}
+    return Lookup(table.withColumns(row_ids).select(key, *columns), key, store=bool(row_ids))
 
 
 def enrich(rows: DataFrame, key: str, *lookups: Lookup) -> DataFrame:
@@ -120,7 +123,7 @@ class StarSchema:
         return self.fact_with(["customer_key"], ["product_key"]).select(*FACT_COLUMNS)
 
     def fact_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
-        """The rows of the fact with the named columns of the two dimensions, keys included only if they are named.
+        """The rows of the fact with the named columns, keys or ``ROW_IDS`` of the two dimensions.
 
         This spares a report from joining the dimensions a second time, and from numbering one whose key it ignores.
         """
@@ -143,7 +146,7 @@ class StarSchema:
     def customer_lookup(self, columns: Sequence[str]) -> Lookup:
         """Columns of the customer dimension, to be joined on the customer id of order lines."""
         customers = self.customers if "customer_key" in columns else self._customer_rows()
-        return _left_lookup(customers.selectExpr("customer_id AS sls_cust_id", *columns), "sls_cust_id")
+        return _left_lookup(customers.selectExpr("*", "customer_id AS sls_cust_id"), "sls_cust_id", columns)
 
     def product_lookup(self, columns: Sequence[str]) -> Lookup:
         """Columns of the product dimension, to be added by product number with :func:`enrich`."""

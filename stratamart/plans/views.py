@@ -1,4 +1,6 @@
-"""Publishes the star schema as catalog views, which store no rows and always show the current silver tables."""
+"""Publishes the star schema: as views that always show the current silver tables, or as a stored snapshot."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -7,6 +9,7 @@ from stratamart.operators.joins import labelled_union
 from stratamart.operators.ordering import numbered_sql
 from stratamart.plans import gold
 from stratamart.plans.silver import declare_silver
+from stratamart.session import side_by_side
 from stratamart.sources.warehouse import GOLD, SILVER, Warehouse
 
 DIM_CUSTOMERS = "dim_customers"
@@ -42,6 +45,16 @@ def publish_views(warehouse: Warehouse) -> None:
         warehouse.publish_view(GOLD, view, query)
 
 
+def store_snapshot(warehouse: Warehouse, star: gold.StarSchema) -> DataFrame:
+    """Replace the tables ``<view>_snapshot`` with the rows of one star schema, and read the fact back.
+
+    A view numbers its dimensions anew for every query. Dashboards on a large warehouse should read these instead.
+    """
+    tables = {FACT_SALES: star.fact, DIM_CUSTOMERS: star.customers, DIM_PRODUCTS: star.products}
+    writes = (partial(warehouse.store, GOLD, f"{view}_snapshot", rows) for view, rows in tables.items())
+    return side_by_side(warehouse.spark, *writes)[0]
+
+
 def view_counts(warehouse: Warehouse) -> DataFrame:
     """For each published view, its rows and how many of them found no partner in one of its joins."""
     unmatched = {

@@ -1,8 +1,9 @@
-"""The star schema, computed from silver without storing either."""
+"""The tables of the star schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratamart.queries.context import open_layers
+from stratamart.plans.views import store_snapshot
+from stratamart.queries.context import open_layers, open_warehouse
 
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +19,8 @@ def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact, with the surrogate keys of both dimensions."""
     return open_layers(spark, folder).star.fact
+
+
+def gold_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact and both dimensions as tables whose keys agree, and read the fact back."""
+    return store_snapshot(open_warehouse(spark), open_layers(spark, folder).star)

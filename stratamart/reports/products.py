@@ -21,11 +21,11 @@ ABC_PERCENTAGES = {"A": 80, "B": 95, "C": 100}
 def lifetime_performance(layers: Layers) -> DataFrame:
     """Orders, buyers, units, sales, profit and selling period of every current product, sold or not."""
     sold = (
-        layers.star.fact_with(["customer_key"], ["product_key", "cost"])
+        layers.star.fact_with(["customer_row"], ["product_key", "cost"])
         .groupBy("product_key")
         .agg(
             F.expr("count(DISTINCT order_number) AS order_count"),
-            F.expr("count(DISTINCT customer_key) AS customer_count"),
+            F.expr("count(DISTINCT customer_row) AS customer_count"),
             F.expr("sum(quantity) AS total_quantity"),
             F.expr("sum(sales_amount) AS total_sales"),
             F.expr(GROSS_PROFIT),

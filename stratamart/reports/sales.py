@@ -18,22 +18,22 @@ GROSS_PROFIT = "zeroifnull(sum(sales_amount - bigint(quantity) * cost)) AS gross
 
 def key_metrics(layers: Layers) -> DataFrame:
     """Per order year: distinct orders, customers and products, first-time customers, sales and gross profit."""
-    fact = layers.star.fact_with(["customer_key"], ["product_key", "cost"]).where("order_date IS NOT NULL")
-    sets = [["order_year", "customer_key"], ["order_year", "product_key"]]
+    fact = layers.star.fact_with(["customer_row"], ["product_row", "cost"]).where("order_date IS NOT NULL")
+    sets = [["order_year", "customer_row"], ["order_year", "product_row"]]
     members = (
         fact.withColumn("order_year", F.year("order_date"))
-        .groupingSets(sets, "order_year", "customer_key", "product_key")
+        .groupingSets(sets, "order_year", "customer_row", "product_row")
         .agg(
-            F.expr("grouping(customer_key) = 1 AS by_product"),
+            F.expr("grouping(customer_row) = 1 AS by_product"),
             F.expr("sum(sales_amount) AS sales"),
             F.expr(GROSS_PROFIT),
         )
-        .withColumn("first_year", F.min("order_year").over(Window.partitionBy("customer_key", "product_key")))
+        .withColumn("first_year", F.min("order_year").over(Window.partitionBy("customer_row", "product_row")))
     )
     years = members.groupBy("order_year").agg(
-        F.expr("count(customer_key) AS customer_count"),
-        F.expr("count(product_key) AS product_count"),
-        F.expr("count(customer_key) FILTER (WHERE order_year = first_year) AS new_customers"),
+        F.expr("count(customer_row) AS customer_count"),
+        F.expr("count(product_row) AS product_count"),
+        F.expr("count(customer_row) FILTER (WHERE order_year = first_year) AS new_customers"),
         F.expr("zeroifnull(sum(sales) FILTER (WHERE by_product)) AS total_sales"),
         F.expr("sum(gross_profit) FILTER (WHERE by_product) AS gross_profit"),
     )
@@ -75,9 +75,9 @@ def cube(layers: Layers) -> DataFrame:
     """
     attributes = ["order_year", "country", "category", "product_line"]
     per_customer = (
-        layers.star.fact_with(["customer_key", "country"], ["category", "product_line"])
+        layers.star.fact_with(["customer_row", "country"], ["category", "product_line"])
         .withColumns({"order_year": F.year("order_date"), "category": loose_key("category")})
-        .groupBy("customer_key", *attributes)
+        .groupBy("customer_row", *attributes)
         .agg(
             F.expr("count(*) AS line_count"),
             total("quantity").alias("total_quantity"),
@@ -88,11 +88,11 @@ def cube(layers: Layers) -> DataFrame:
     orders = (["order_year", "category", "product_line"], ["category", "product_line"], ["product_line", "order_year"])
     marks = {}
     for order in orders:
-        over = f"OVER (PARTITION BY customer_key ORDER BY {', '.join(order)})"
+        over = f"OVER (PARTITION BY customer_row ORDER BY {', '.join(order)})"
         for length in range(len(order) + 1):
             mask = sum(8 >> place for place, name in enumerate(attributes) if name not in order[:length])
             changes = [f"row_number() {over} = 1", *(f"NOT lag({name}) {over} <=> {name}" for name in order[:length])]
-            marks[mask] = f"int(customer_key IS NOT NULL AND ({' OR '.join(changes)})) AS mark_{mask}"
+            marks[mask] = f"int(customer_row IS NOT NULL AND ({' OR '.join(changes)})) AS mark_{mask}"
 
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("line_count", "total_quantity", "total_sales")]
     finest = (
@@ -111,13 +111,13 @@ def cube(layers: Layers) -> DataFrame:
 
 def by_demographics(layers: Layers) -> DataFrame:
     """Customers, lines and sales by country, gender, marital status and the buyer's decade of age at the purchase."""
-    fact = layers.star.fact_with(["customer_key", "country", "gender", "marital_status", "birth_date"])
+    fact = layers.star.fact_with(["customer_row", "country", "gender", "marital_status", "birth_date"])
     groups = (
-        fact.where("customer_key IS NOT NULL")
+        fact.where("customer_row IS NOT NULL")
         .withColumn("age", completed_years("birth_date", "order_date"))
         .groupBy("country", "gender", "marital_status", F.expr("age - age % 10 AS age_decade"))
         .agg(
-            F.expr("count(DISTINCT customer_key) AS customer_count"),
+            F.expr("count(DISTINCT customer_row) AS customer_count"),
             F.expr("count(*) AS line_count"),
             total("sales_amount").alias("total_sales"),
         )

@@ -53,6 +53,13 @@ class Warehouse:
             self.spark.sql(create, {"path": path})
             self._columns[name] = self.spark.table(name).columns
 
+    def declare_stored(self) -> None:
+        """Declare every table that an earlier session has replaced or appended to, with the columns of its files."""
+        for layer in files.names_in(self.spark, self.root):
+            for table in files.names_in(self.spark, f"{self.root}/{layer}"):
+                if files.exists(self.spark, f"{self.path(layer, table)}/_SUCCESS"):
+                    self.declare(layer, table, dict(self.spark.read.parquet(self.path(layer, table)).dtypes))
+
     def read(self, layer: str, table: str) -> DataFrame:
         """The rows of a declared table or a published view."""
         return self.spark.table(self.name(layer, table))

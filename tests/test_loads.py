@@ -137,6 +137,8 @@ def test_the_command_line_refreshes_checks_and_reports(spark, tmp_path, capsys):
     status, printed = command("check", root)
     assert status == cli.CHECKS_FAILED and "fact_orphans" in printed
     assert "Germany" in command("sql", root, "SELECT country FROM gold.dim_customers")[1]
+    rejected = "SELECT line_text FROM later_quarantine.crm_sales_details"
+    assert "short,line" in command("sql", root, rejected, "--prefix", "later_")[1]
     assert command("run", "gold_fact_sales", root, "--output", tmp_path / "fact")[0] == cli.OK
     assert rows(spark.read.parquet(str(tmp_path / "fact"))) == FACT
     assert cli.main(["list"]) == cli.OK and "sales_cube" in capsys.readouterr().out

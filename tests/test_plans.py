@@ -6,7 +6,8 @@ import pytest
 
 from stratamart.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from stratamart.quality import bronze, silver
-from stratamart.queries.context import open_layers
+from stratamart.queries.context import WAREHOUSE_SETTING, open_layers
+from stratamart.queries.loads import view_publish
 from stratamart.reports import customers, products, sales
 
 # The JVM never compiles a method beyond this many bytes, and then runs it ten times slower.
@@ -80,3 +81,17 @@ def test_a_global_running_sum_sends_only_one_row_per_slice_to_a_single_task(laye
     gathered = re.findall(r"SinglePartition.*\n.*", plan(products.abc_classes(layers)))
     assert len(gathered) == 1
     assert re.search(r"HashAggregate\(keys=\[_slice#\d+]", gathered[0])
+
+
+def test_the_fact_view_lets_spark_split_the_walk_in_account(spark, data_dir, tmp_path, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 500)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.2")
+    session.conf.set(WAREHOUSE_SETTING, str(tmp_path))
+    fact = view_publish(session, str(data_dir / "sf0.001"))
+    fact.collect()
+    assert re.search(r"Join\(skew=true\) \[sls_cust_id", plan(fact))
