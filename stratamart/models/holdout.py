@@ -11,7 +11,7 @@ from stratamart.sources.warehouse import MODELS, Warehouse
 
 @dataclass(frozen=True)
 class Holdout:
-    """A model learns from the orders before ``start`` and is judged on the ``months`` from then on."""
+    """A model learns from the orders before ``start`` and is tested on the ``months`` from then on."""
 
     start: date
     months: int = 6

@@ -22,8 +22,8 @@ def basket_centrality(baskets: Baskets, damping: float = 0.85, tolerance: float
     """Each ``item`` that has ``neighbours``, with their number and a ``score`` within the relative ``tolerance``."""
     cores = baskets.blocks.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, estimated_bytes(baskets.blocks) // _BLOCK_BYTES_PER_TASK)
-    # Links that are kept by their receiving end are summed in every iteration without a shuffle.
-    links = baskets.short_links().repartition(tasks, "item").persist()
+    # Kept in ranges of their receiving end, the links are summed before the shuffle, and those of a hub still spread.
+    links = baskets.short_links().repartitionByRange(tasks, "item", "partner").persist()
     cut = baskets.entries("block_count > 1").drop("block_count") if baskets.has_large else None
     try:
         neighbours = Lookup(baskets.neighbour_counts(links), "item", store=True)

@@ -1,46 +1,46 @@
 """Ways to combine tables. The joins stay parallel when one key holds a large share of either side."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.session import side_by_side
 from stratamart.sources.scratch import checkpoint, estimated_bytes, observed
 
-BROADCAST_BYTES = "spark.stratamart.join.broadcastBytes"
-ROWS_PER_SALT = "spark.stratamart.join.rowsPerSalt"
-_DEFAULTS = {BROADCAST_BYTES: 128 << 20, ROWS_PER_SALT: 250_000}
+# A key with fewer rows than this is never salted, however small the rest of its table is.
+MIN_ROWS_PER_SALT = "spark.stratamart.join.minRowsPerSalt"
+_DEFAULT_MIN_ROWS_PER_SALT = 10_000
+_MIN_SAMPLED_PER_SALT = 50
+_SALTS_PER_TASK = 4
 
-# Beyond this many hot keys, each further one holds under a ten-thousandth of its table and needs no salt.
-_MAX_HOT_KEYS = 10_000
-_MAX_SALTS = 8192
-_SAMPLED_ROWS_PER_SALT = 200
+# Spark holds its broadcast threshold against compressed files. Rows in memory may take this many times as much.
+MEMORY_PER_FILE_BYTE = 12
 
 
 class Lookup:
     """A table that is prepared once for being joined on ``key``, the name of a column of both sides.
 
-    A table whose files are so small that Spark broadcasts it unasked needs no preparing. Any other is checkpointed
-    and measured in one pass. If it then proves small enough it is broadcast, and the other side is not shuffled at
-    all; otherwise the join is a :func:`salted_join`. Null keys match nothing.
+    A table whose files are within ``spark.sql.autoBroadcastJoinThreshold`` needs no preparing, as Spark broadcasts it
+    unasked. Any other is checkpointed and measured in one pass, because estimates of joined or grouped rows are far
+    too high. If it then proves to be within the threshold it is broadcast; otherwise, or if broadcasts are turned
+    off, the join is a :func:`salted_join`. Null keys match nothing.
 
     ``store`` checkpoints even a tiny table, for one that is costly to compute and is used more than once.
     """
 
     def __init__(self, table: DataFrame, key: str, store: bool = False):
+        threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
         self.key = key
         self.table = table.where(F.isnotnull(key))
         self.measured_bytes: int | None = None
-        if store or estimated_bytes(self.table) > _auto_broadcast_bytes(table):
+        self.is_broadcast = True
+        if store or estimated_bytes(self.table) > threshold:
             keyed, measured = observed(self.table, size=F.sum(_row_bytes(table)))
             self.table = checkpoint(keyed)
             self.measured_bytes = measured.get["size"] or 0
-
-    @property
-    def is_broadcast(self) -> bool:
-        """Whether joining leaves the other side where it is."""
-        return self.measured_bytes is None or self.measured_bytes <= _setting(self.table, BROADCAST_BYTES)
+            self.is_broadcast = self.measured_bytes <= max(threshold, 0) * MEMORY_PER_FILE_BYTE
 
     def join(self, rows: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join ``rows``, on the left, with the table. ``keys_like`` is passed on to :func:`salted_join`."""
@@ -61,7 +61,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "left", keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """An ``inner``, ``left``, ``semi`` or ``anti`` join that spreads each hot key over many tasks.
+    """An ``inner``, ``left``, ``semi`` or ``anti`` shuffle join that spreads each hot key over many tasks.
 
     The rows of a key that is hot on one side are dealt out to salts, and its rows on the other side are repeated for
     every salt, so each pair still meets exactly once. Hot keys are found in a sample, which affects only the balance
@@ -72,20 +72,22 @@ def salted_join(
     right = right.where(F.isnotnull(key))
     if how in ("semi", "anti"):
         right = right.select(key).distinct()
-    left_hot = _hot_keys(left if keys_like is None else keys_like, key, "_left_salts")
-    both = left_hot.unionByName(_hot_keys(right, key, "_right_salts"), allowMissingColumns=True)
-    hot = checkpoint(both.groupBy("_hot_key").agg(*(F.max(n).alias(n) for n in ("_left_salts", "_right_salts"))))
-    if hot.isEmpty():
-        return left.join(right, key, how)
-
-    salted_right = _salted(right, key, hot, "_right", "_left").drop("_left_salts", "_right_salts")
-    joined = _salted(left, key, hot, "_left", "_right").join(
-        salted_right.withColumn("_matched", F.lit(True)), [key, "_left_salt", "_right_salt"], how
+    hot_on_left, hot_on_right = side_by_side(
+        left.sparkSession, partial(_hot_keys, keys_like or left, key), partial(_hot_keys, right, key)
     )
-    if how == "left":
+
+    salts = []
+    if hot_on_left is not None:
+        left, right = _dealt(left, key, hot_on_left, "_left"), _repeated(right, key, hot_on_left, "_left")
+        salts.append("_left")
+    if hot_on_right is not None:
+        left, right = _repeated(left, key, hot_on_right, "_right"), _dealt(right, key, hot_on_right, "_right")
+        salts.append("_right")
+    joined = left.join(right.withColumn("_matched", F.lit(True)).hint("merge"), [key, *salts], how)
+    if how == "left" and hot_on_right is not None:
         # A key that is hot on the right has partners, even if one of its salts was dealt none.
-        joined = joined.where("_matched OR _right_salts IS NULL")
-    return joined.drop("_left_salt", "_right_salt", "_left_salts", "_right_salts", "_matched")
+        joined = joined.where("_matched OR _right = 0")
+    return joined.drop("_matched", *salts)
 
 
 def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
@@ -96,37 +98,45 @@ def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _hot_keys(rows: DataFrame, key: str, salts: str) -> DataFrame:
-    rows_per_salt = _setting(rows, ROWS_PER_SALT)
-    sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
-    sample = rows.selectExpr(f"`{key}` AS _hot_key").sample(sampled_per_salt / rows_per_salt, seed=1)
-    hottest = sample.groupBy("_hot_key").count().where(f"count > {sampled_per_salt}").orderBy(F.desc("count"))
-    needed = f"int(least(ceil(count / {sampled_per_salt}), {_MAX_SALTS}))"
-    return hottest.limit(_MAX_HOT_KEYS).selectExpr("_hot_key", f"{needed} AS {salts}")
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys that fill more than one salt, with the number that they fill; ``None`` if there are none.
 
-
-def _salted(rows: DataFrame, key: str, hot: DataFrame, side: str, other_side: str) -> DataFrame:
+    All rows together fill only a few salts per shuffle task, which bounds the size of the result.
+    """
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(MIN_ROWS_PER_SALT, str(_DEFAULT_MIN_ROWS_PER_SALT)))
+    all_salts = _SALTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _MIN_SAMPLED_PER_SALT / min_rows)
+    counts = rows.selectExpr(f"`{key}` AS _hot_key").sample(fraction, seed=1).groupBy("_hot_key").count()
+    counts, sampled = observed(counts, all=F.expr("zeroifnull(sum(count))"), most=F.expr("zeroifnull(max(count))"))
+    counts = checkpoint(counts)
+    per_salt = max(min_rows * fraction, sampled.get["all"] / all_salts)
+    if sampled.get["most"] <= per_salt:
+        return None
+    return counts.where(f"count > {per_salt}D").selectExpr("_hot_key", f"ceil(count / {per_salt}D) AS _salts")
+
+
+def _dealt(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    """Give each row of a hot key one of its salts, which count from 1, and every other row the salt 0."""
     # A row must get the same salt when its task runs again, which rules out random numbers and floating-point sums.
     # The input partition separates identical rows.
     stable = [name for name, sql_type in rows.dtypes if sql_type not in ("float", "double")]
-    spread = F.xxhash64(F.spark_partition_id(), *stable)
-    return (
-        rows.join(F.broadcast(hot), F.expr(f"`{key}` <=> _hot_key"), "left")
-        .withColumn(f"{side}_salt", F.pmod(spread, F.expr(f"coalesce({side}_salts, 1)")).cast("int"))
-        .withColumn(f"{other_side}_salt", F.expr(f"explode(sequence(0, coalesce({other_side}_salts, 1) - 1))"))
-        .drop("_hot_key")
-    )
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), "_salts") + 1
+    return _with_salt_count(rows, key, hot).select(*rows.columns, F.coalesce(dealt, F.lit(0)).alias(salt))
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """What a flat row takes in memory: a word for each field and for the null flags, and its text."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, sql_type in table.dtypes if sql_type == "string"]
-    return F.expr(" + ".join([f"{8 * (len(table.columns) + 1)}L", *texts]))
+def _repeated(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    """Repeat each row of a hot key for all of its salts, and give every other row the salt 0."""
+    every_salt = F.expr("explode(coalesce(sequence(1, _salts), array(0)))")
+    return _with_salt_count(rows, key, hot).select(*rows.columns, every_salt.alias(salt))
 
 
-def _auto_broadcast_bytes(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _with_salt_count(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(hot), F.expr(f"`{key}` <=> _hot_key"), "left")
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes in memory: a word for each field and for the null flags, and its longer values as text."""
+    long = [name for name, sql_type in table.dtypes if sql_type.startswith(("string", "array", "struct"))]
+    lengths = (f"coalesce(octet_length(string(`{name}`)), 0)" for name in long)
+    return F.expr(" + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths]))

@@ -83,6 +83,6 @@ def _with_reasons(layers: Layers) -> DataFrame:
     }
     reasons = F.concat_ws(",", *(F.when(is_faulty, reason) for reason, is_faulty in faults.items()))
     linked = customers.join(products.join(lines), keys_like=lines)
-    judged = linked.select(*SALES.cleansed_columns, reasons.alias("reasons"))
+    flagged = linked.select(*SALES.cleansed_columns, reasons.alias("reasons"))
     # Both tables read these rows. Repeating a scan is cheaper than storing them, but repeating a shuffle is not.
-    return judged if customers.is_broadcast and products.is_broadcast else materialize(judged)
+    return flagged if customers.is_broadcast and products.is_broadcast else materialize(flagged)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stratamart.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
+from stratamart.operators.joins import MIN_ROWS_PER_SALT
 from stratamart.session import build_session
 from stratamart.sources.warehouse import Warehouse
 
@@ -34,8 +34,7 @@ def strained(spark) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 3)
-    session.conf.set(BROADCAST_BYTES, 0)
-    session.conf.set(ROWS_PER_SALT, 20)
+    session.conf.set(MIN_ROWS_PER_SALT, 3)
     return session
 
 

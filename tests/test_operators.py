@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stratamart.operators.components import smallest_connected
-from stratamart.operators.joins import BROADCAST_BYTES, Lookup, salted_join
+from stratamart.operators.joins import MEMORY_PER_FILE_BYTE, Lookup, salted_join
 from stratamart.operators.ordering import (
     number_rows,
     numbered_sql,
@@ -61,13 +61,12 @@ def test_a_salted_join_refuses_types_that_it_would_get_wrong(spark):
         salted_join(spark.range(1), spark.range(1), "id", "full")
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(12_400, True), (12_399, False)])
-def test_a_lookup_is_broadcast_only_up_to_its_measured_limit(spark, limit, is_broadcast):
+@pytest.mark.parametrize(("threshold", "is_broadcast"), [(1000, True), (999, False), (-1, False)])
+def test_a_lookup_is_broadcast_only_up_to_its_measured_limit(spark, threshold, is_broadcast):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set(BROADCAST_BYTES, limit)
-    lookup = Lookup(session.range(100).selectExpr("id", "repeat('x', 100) AS text"), "id")
-    assert lookup.measured_bytes == 12_400
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lookup = Lookup(session.range(100).selectExpr("id", "repeat('x', 96) AS text"), "id")
+    assert lookup.measured_bytes == 1000 * MEMORY_PER_FILE_BYTE
     assert ("BroadcastHashJoin" in lookup.join(session.range(9))._jdf.queryExecution().toString()) == is_broadcast
 
 
