@@ -14,6 +14,7 @@ from stratamart.plans.audit import DataRefused, new_load_id
 from stratamart.plans.bronze import MAX_BAD_LINES
 from stratamart.plans.layers import Layers
 from stratamart.plans.refresh import full_refresh
+from stratamart.plans.silver import has_silver
 from stratamart.plans.views import publish_views
 from stratamart.quality.bronze import header_drift
 from stratamart.quality.suites import run_all_checks
@@ -36,7 +37,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return OK
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.action(spark or build_session(options.master), options)
+    try:
+        return options.action(spark or build_session(options.master), options)
+    except (DataRefused, FileNotFoundError) as refusal:
+        print(refusal, file=sys.stderr)
+        return REFUSED
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -44,15 +49,15 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     load_id = options.load_id or new_load_id()
     try:
         done = full_refresh(warehouse, landing, options.run_time, options.max_bad_lines, options.strict_dates, load_id)
-    except DataRefused as refusal:
-        print(f"{refusal}\nMend the delivery and resume with --load-id {load_id}", file=sys.stderr)
-        return REFUSED
+    except Exception:
+        print(f"The refresh stopped. Pass --load-id {load_id} to keep the tables that it finished.", file=sys.stderr)
+        raise
     _show_checks(done.check_results)
     return OK
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, options.warehouse, options.prefix)
+    warehouse = _loaded_warehouse(spark, options)
     results = run_all_checks(warehouse, Layers.from_warehouse(warehouse, options.run_time))
     _show_checks(results)
     return OK if results.where("NOT passed").isEmpty() else CHECKS_FAILED
@@ -67,7 +72,7 @@ def _headers(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, options.warehouse, options.prefix)
+    warehouse = _loaded_warehouse(spark, options)
     warehouse.declare_stored()
     publish_views(warehouse)
     return _deliver(spark.sql(options.statement), options)
@@ -80,6 +85,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(all_queries()[options.query](spark, options.folder), options)
 
 
+def _loaded_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    if not has_silver(spark, options.warehouse):
+        raise FileNotFoundError(f"{options.warehouse} holds no warehouse")
+    return Warehouse(spark, options.warehouse, options.prefix)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)

@@ -56,10 +56,6 @@ class Baskets:
         pairs = members.selectExpr("item", "explode(slice(items, place + 2, size(items))) AS partner")
         return pairs.groupBy("item", "partner").agg(F.expr("count(*) AS baskets"))
 
-    def short_links(self) -> DataFrame:
-        """The :meth:`short_pairs` in both directions."""
-        return both_ways(self.short_pairs())
-
     def pair_counts(self, at_least: int) -> DataFrame:
         """Each ``item`` and greater ``partner`` that share ``at_least`` baskets, with the number of ``baskets``.
 
@@ -74,8 +70,8 @@ class Baskets:
     def neighbour_counts(self, short_links: DataFrame) -> DataFrame:
         """Each ``item`` that shares a basket with others, with the number of those ``neighbours``.
 
-        They are the members of its spared baskets and the partners outside those. The caller supplies the
-        :meth:`short_links`, which it may have stored.
+        They are the members of its spared baskets and the partners outside those. ``short_links`` are the
+        :meth:`short_pairs` :func:`both_ways`, which the caller may have stored.
         """
         if not self.has_large:
             return short_links.groupBy("item").agg(F.expr("count(*) AS neighbours"))

@@ -5,76 +5,79 @@ from such a basket is the basket's sum less its own amount.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.operators.baskets import Baskets
-from stratamart.operators.joins import Lookup, lookup_join
-from stratamart.sources.scratch import estimated_bytes, materialize, observed
+from stratamart.operators.baskets import Baskets, both_ways
+from stratamart.operators.joins import prepared_for_joins
+from stratamart.sources.scratch import materialize, observed
 
 _MAX_ITERATIONS = 500
-_BLOCK_BYTES_PER_TASK = 16 << 20
+
+# Takes the ``amount`` that each ``item`` sends along each of its links, and gives the ``inflow`` of each.
+Propagate = Callable[[DataFrame], DataFrame]
 
 
 def basket_centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``item`` that has ``neighbours``, with their number and a ``score`` within the relative ``tolerance``."""
-    cores = baskets.blocks.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, estimated_bytes(baskets.blocks) // _BLOCK_BYTES_PER_TASK)
-    # Kept in ranges of their receiving end, the links are summed before the shuffle, and those of a hub still spread.
-    links = baskets.short_links().repartitionByRange(tasks, "item", "partner").persist()
-    cut = baskets.entries("block_count > 1").drop("block_count") if baskets.has_large else None
-    try:
-        neighbours = Lookup(baskets.neighbour_counts(links), "item", store=True)
-        return neighbours.join(_scores(links, cut, damping, tolerance)).select("item", "neighbours", "score")
-    finally:
-        links.unpersist()
-
-
-def _scores(links: DataFrame, cut: DataFrame | None, damping: float, tolerance: float) -> DataFrame:
-    weights = _inflow(links, cut, lambda rows: rows.withColumn("amount", F.lit(1.0))).toDF("partner", "weight")
-    weights, totals = observed(weights.where("weight > 0"), items=F.count("*"), weight=F.sum("weight"))
+    links = both_ways(materialize(baskets.short_pairs()))
+    items = materialize(baskets.neighbour_counts(links))
+    if items.isEmpty():
+        return items.selectExpr("*", "0D AS score")
+    with _propagation(baskets, links) as propagate:
+        weights = propagate(items.selectExpr("item", "1D AS amount")).toDF("item", "weight")
+        return items.join(_scores(weights, propagate, damping, tolerance), "item")
+
+
+@contextmanager
+def _propagation(baskets: Baskets, links: DataFrame) -> Iterator[Propagate]:
+    with ExitStack() as cached:
+        along_links = cached.enter_context(prepared_for_joins(links, "item"))
+        if baskets.has_large:
+            entries = baskets.entries("block_count > 1").drop("block_count")
+            into_baskets = cached.enter_context(prepared_for_joins(entries, "item"))
+            out_of_baskets = cached.enter_context(prepared_for_joins(entries, "basket"))
+
+        def propagate(amounts: DataFrame) -> DataFrame:
+            flows = along_links(amounts).selectExpr("partner AS item", "amount * baskets AS flow")
+            if baskets.has_large:
+                given = into_baskets(amounts)
+                taken = out_of_baskets(given.groupBy("basket").agg(F.expr("sum(amount) AS in_basket")))
+                flows = flows.union(taken.select("item", "in_basket")).union(given.selectExpr("item", "-amount"))
+            return flows.groupBy("item").agg(F.expr("sum(flow) AS inflow"))
+
+        yield propagate
+
+
+def _scores(weights: DataFrame, propagate: Propagate, damping: float, tolerance: float) -> DataFrame:
+    """Iterate until the residual proves every score to be within the tolerance.
+
+    The weights are a stationary vector. So if no residual exceeds r * (base + (1 - damping) * floor * weight), no error
+    exceeds r * (exact score + floor * weight); ``floor`` is the least score per weight, which bounds the last term.
+    """
+    weights, totals = observed(weights, items=F.count("*"), weight=F.sum("weight"))
     weights = materialize(weights)
-    if not totals.get["items"]:
-        return weights.toDF("item", "score")
-
     base, floor = (1 - damping) / totals.get["items"], damping / totals.get["weight"]
-    guess = f"{base}D + {floor}D * weight"
-    state = Lookup(weights.selectExpr("*", f"{guess} AS score", f"{guess} AS previous"), "partner")
+    guess = F.expr(f"{base}D + {floor}D * weight")
+    state = weights.withColumns({"score": guess, "previous": guess})
     for stride in _chebyshev_strides(damping):
-        inflow = _inflow(links, cut, partial(_with_amount, state)).withColumnRenamed("item", "partner")
-        passed, seen = observed(
-            state.join(inflow, "inner", weights).withColumn("received", F.expr(f"{base}D + {damping}D * inflow")),
+        inflow = propagate(state.selectExpr("item", "score / weight AS amount"))
+        stepped, seen = observed(
+            inflow.join(state, "item").withColumn("received", F.expr(f"{base}D + {damping}D * inflow")),
             residual=F.expr(f"max(abs(received - score) / ({base}D + {(1 - damping) * floor}D * weight))"),
             floor=F.expr("min(score / weight)"),
         )
         following = f"previous + {stride}D * (received - previous) AS score"
-        scores = passed.selectExpr("partner", "weight", following, "score AS previous", "received")
-        state = Lookup(materialize(scores), "partner")
-        # The weights are a stationary vector, so a residual of r * (base + (1 - damping) * floor * weight) bounds each
-        # error by r * (exact score + floor * weight), and the measured floor bounds that in turn by the score.
+        state = materialize(stepped.selectExpr("item", "weight", following, "score AS previous", "received"))
         residual, seen_floor = seen.get["residual"], seen.get["floor"]
         if seen_floor > 0 and residual * (1 + (1 + tolerance) * floor / seen_floor) <= tolerance:
-            return state.table.selectExpr("partner AS item", "received AS score")
+            return state.selectExpr("item", "received AS score")
         floor = max(seen_floor, 0.0)
     raise ArithmeticError(f"The scores did not reach a tolerance of {tolerance}")
 
 
-def _with_amount(state: Lookup, rows: DataFrame) -> DataFrame:
-    return state.join(rows).selectExpr(*rows.columns, "score / weight AS amount")
-
-
-def _inflow(links: DataFrame, cut: DataFrame | None, with_amount: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What each ``item`` gets when every ``partner`` sends its ``amount`` once per basket that the two share."""
-    flows = with_amount(links).selectExpr("item", "amount * baskets AS flow")
-    if cut is not None:
-        members = with_amount(cut.withColumnRenamed("item", "partner"))
-        sums = members.groupBy("basket").agg(F.expr("sum(amount) AS in_basket"))
-        flows = flows.union(lookup_join(members, sums, "basket").selectExpr("partner", "in_basket - amount"))
-    return flows.groupBy("item").agg(F.expr("sum(flow) AS inflow"))
-
-
 def _chebyshev_strides(damping: float) -> Iterator[float]:
     """Step lengths of Chebyshev's semi-iteration (Golub and Varga, 1961), which needs a third of the plain passes."""
     yield 1.0

@@ -1,22 +1,19 @@
 """Ways to combine tables. The joins stay parallel when one key holds a large share of either side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.operators.salting import dealt, hot_keys, repeated
 from stratamart.session import side_by_side
 from stratamart.sources.scratch import checkpoint, estimated_bytes, observed
 
-# A key with fewer rows than this is never salted, however small the rest of its table is.
-MIN_ROWS_PER_SALT = "spark.stratamart.join.minRowsPerSalt"
-_DEFAULT_MIN_ROWS_PER_SALT = 10_000
-_MIN_SAMPLED_PER_SALT = 50
-_SALTS_PER_TASK = 4
-
 # Spark holds its broadcast threshold against compressed files. Rows in memory may take this many times as much.
 MEMORY_PER_FILE_BYTE = 12
+_FILE_BYTES_PER_TASK = 16 << 20
 
 
 class Lookup:
@@ -73,15 +70,15 @@ def salted_join(
     if how in ("semi", "anti"):
         right = right.select(key).distinct()
     hot_on_left, hot_on_right = side_by_side(
-        left.sparkSession, partial(_hot_keys, keys_like or left, key), partial(_hot_keys, right, key)
+        left.sparkSession, partial(hot_keys, keys_like or left, key), partial(hot_keys, right, key)
     )
 
     salts = []
     if hot_on_left is not None:
-        left, right = _dealt(left, key, hot_on_left, "_left"), _repeated(right, key, hot_on_left, "_left")
+        left, right = dealt(left, key, hot_on_left, "_left"), repeated(right, key, hot_on_left, "_left")
         salts.append("_left")
     if hot_on_right is not None:
-        left, right = _repeated(left, key, hot_on_right, "_right"), _dealt(right, key, hot_on_right, "_right")
+        left, right = repeated(left, key, hot_on_right, "_right"), dealt(right, key, hot_on_right, "_right")
         salts.append("_right")
     joined = left.join(right.withColumn("_matched", F.lit(True)).hint("merge"), [key, *salts], how)
     if how == "left" and hot_on_right is not None:
@@ -90,6 +87,25 @@ def salted_join(
     return joined.drop("_matched", *salts)
 
 
+@contextmanager
+def prepared_for_joins(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Salt, partition and cache stored rows once, and yield a function that inner-joins them with a table.
+
+    This is for loops: whatever its size, only the table moves in each join, never the rows.
+    """
+    hot = hot_keys(rows, key)
+    keys = [key] if hot is None else [key, "_salt"]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _FILE_BYTES_PER_TASK)
+    salted = rows if hot is None else dealt(rows, key, hot, "_salt")
+    cached = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # The optimiser learns how a cached table is partitioned only once it is filled.
+        cached.count()
+        yield lambda table: cached.join(table if hot is None else repeated(table, key, hot, "_salt"), keys)
+    finally:
+        cached.unpersist()
+
+
 def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of several DataFrames with the same columns, behind a column ``label`` that names their part."""
     return reduce(
@@ -98,43 +114,6 @@ def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys that fill more than one salt, with the number that they fill; ``None`` if there are none.
-
-    All rows together fill only a few salts per shuffle task, which bounds the size of the result.
-    """
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_ROWS_PER_SALT, str(_DEFAULT_MIN_ROWS_PER_SALT)))
-    all_salts = _SALTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _MIN_SAMPLED_PER_SALT / min_rows)
-    counts = rows.selectExpr(f"`{key}` AS _hot_key").sample(fraction, seed=1).groupBy("_hot_key").count()
-    counts, sampled = observed(counts, all=F.expr("zeroifnull(sum(count))"), most=F.expr("zeroifnull(max(count))"))
-    counts = checkpoint(counts)
-    per_salt = max(min_rows * fraction, sampled.get["all"] / all_salts)
-    if sampled.get["most"] <= per_salt:
-        return None
-    return counts.where(f"count > {per_salt}D").selectExpr("_hot_key", f"ceil(count / {per_salt}D) AS _salts")
-
-
-def _dealt(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
-    """Give each row of a hot key one of its salts, which count from 1, and every other row the salt 0."""
-    # A row must get the same salt when its task runs again, which rules out random numbers and floating-point sums.
-    # The input partition separates identical rows.
-    stable = [name for name, sql_type in rows.dtypes if sql_type not in ("float", "double")]
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), "_salts") + 1
-    return _with_salt_count(rows, key, hot).select(*rows.columns, F.coalesce(dealt, F.lit(0)).alias(salt))
-
-
-def _repeated(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
-    """Repeat each row of a hot key for all of its salts, and give every other row the salt 0."""
-    every_salt = F.expr("explode(coalesce(sequence(1, _salts), array(0)))")
-    return _with_salt_count(rows, key, hot).select(*rows.columns, every_salt.alias(salt))
-
-
-def _with_salt_count(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(hot), F.expr(f"`{key}` <=> _hot_key"), "left")
-
-
 def _row_bytes(table: DataFrame) -> Column:
     """About what a row takes in memory: a word for each field and for the null flags, and its longer values as text."""
     long = [name for name, sql_type in table.dtypes if sql_type.startswith(("string", "array", "struct"))]

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stratamart.operators.salting import row_hash
 from stratamart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -108,6 +109,6 @@ def calendar_so_far(day: str) -> WindowSpec:
 
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     """Rows with their ``_slice``. Its bounds are sampled, so the result must be stored before it is read twice."""
-    # The input partition lets a long run of equal rows span slices, and is the same when a task runs again.
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return spread.drop("_origin").withColumn("_slice", F.spark_partition_id())
+    # The hash lets a long run of rows that tie in the order span several slices.
+    spread = rows.withColumn("_hash", row_hash(rows)).repartitionByRange(*order, "_hash")
+    return spread.drop("_hash").withColumn("_slice", F.spark_partition_id())

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.operators.ordering import Order
+from stratamart.operators.salting import row_hash
 
 _SALTS = 1024
 
@@ -32,7 +33,7 @@ def with_validity_end(rows: DataFrame, entity: Column, start: str, ties: Sequenc
     only the rest, at most one per day and salt, then meet in the entity's window.
     """
     order = [start, *ties]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *order), F.lit(_SALTS))
+    salt = F.pmod(row_hash(rows.select(*order)), F.lit(_SALTS))
     same_day = Window.partitionBy("_entity", "_day", "_salt").orderBy(*order)
     unsettled = Window.partitionBy("_entity", "_settled_in").orderBy(*order)
     next_day = F.when(F.isnull("_settled_in"), F.lead("_day").over(unsettled)).otherwise(F.col("_day"))

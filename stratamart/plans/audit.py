@@ -95,7 +95,7 @@ class LoadAttempt:
                     writes.append(start(self._record, unrecorded))
                     unrecorded = []
                     step, failure = _timed(load, feed)
-                log.info("%s.%s: %s", self._layer, feed.name, step)
+                log.info("%s.%s %s, rows: %s", self._layer, feed.name, step["outcome"], step.get("rows_loaded", "-"))
                 unrecorded.append({"step_no": step_no, "table_name": feed.name, **step})
             whole = {"outcome": FAILED, "error": str(failure)} if failure else {"outcome": LOADED}
             writes.append(start(self._record, [*unrecorded, {**whole, "seconds": time.monotonic() - began}]))

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.feeds import FEEDS, SALES, SALES_DATES, Feed
@@ -11,6 +11,7 @@ from stratamart.functions.dates import is_impossible_date
 from stratamart.plans.audit import DataRefused, LoadAttempt
 from stratamart.plans.cleansing import clean, stamped
 from stratamart.session import side_by_side
+from stratamart.sources import files
 from stratamart.sources.warehouse import SILVER, Warehouse
 
 
@@ -20,6 +21,11 @@ def declare_silver(warehouse: Warehouse) -> None:
         warehouse.declare(SILVER, feed.name, feed.silver_columns)
 
 
+def has_silver(spark: SparkSession, root: str) -> bool:
+    """Whether a folder is the root of a warehouse with all six silver tables."""
+    return {feed.name for feed in FEEDS} <= set(files.names_in(spark, f"{root}/{SILVER}"))
+
+
 def refuse_impossible_dates(raw_sales: DataFrame) -> None:
     """Raise if an order line has a date like 20230231, which has the right length but names no day."""
     impossible = F.coalesce(*(F.when(is_impossible_date(column), F.col(column)) for column in SALES_DATES))

@@ -4,11 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from stratamart.feeds import SALES
 from stratamart.plans.layers import Layers
-from stratamart.sources import files
+from stratamart.plans.silver import has_silver
 from stratamart.sources.extracts import Extracts
-from stratamart.sources.warehouse import SILVER, Warehouse
+from stratamart.sources.warehouse import Warehouse
 
 RUN_TIME_SETTING = "spark.stratamart.runTime"
 WAREHOUSE_SETTING = "spark.stratamart.warehouse"
@@ -29,6 +28,6 @@ def open_warehouse(spark: SparkSession) -> Warehouse:
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:
     """The layers of a loaded warehouse, or those that follow from a folder of raw extracts."""
-    if files.exists(spark, f"{folder}/{SILVER}/{SALES.name}"):
+    if has_silver(spark, folder):
         return Layers.from_warehouse(Warehouse(spark, folder), run_time(spark))
     return Layers.from_raw(Extracts(spark, folder).feed, run_time(spark))

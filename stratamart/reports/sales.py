@@ -15,6 +15,9 @@ from stratamart.reports.lines import order_lines
 
 GROSS_PROFIT = "zeroifnull(sum(sales_amount - bigint(quantity) * cost)) AS gross_profit"
 
+# The cube's attributes, with what each adds to the rollup mask when it is summed over.
+CUBE_BITS = {"order_year": 8, "country": 4, "category": 2, "product_line": 1}
+
 
 def key_metrics(layers: Layers) -> DataFrame:
     """Per order year: distinct orders, customers and products, first-time customers, sales and gross profit."""
@@ -69,46 +72,52 @@ def monthly_trend(layers: Layers) -> DataFrame:
 def cube(layers: Layers) -> DataFrame:
     """Lines, units, sales and exact distinct customers for all subsets of year, country, category and product line.
 
-    ``rollup_mask`` has a bit for each attribute that is summed over, 8 for the year down to 1 for the line. A distinct
-    count inside the cube would shuffle every row sixteen times. Instead, one row of each customer is marked for each
-    combination that they occur in; the marks add up like any sum, so only the finest totals are cubed.
+    A distinct count inside the cube would shuffle every row sixteen times. Instead, one row of each customer is marked
+    for each combination that they occur in; the marks add up like any sum, so only the finest totals are cubed.
     """
-    attributes = ["order_year", "country", "category", "product_line"]
     per_customer = (
         layers.star.fact_with(["customer_row", "country"], ["category", "product_line"])
         .withColumns({"order_year": F.year("order_date"), "category": loose_key("category")})
-        .groupBy("customer_row", *attributes)
+        .groupBy("customer_row", *CUBE_BITS)
         .agg(
             F.expr("count(*) AS line_count"),
             total("quantity").alias("total_quantity"),
             total("sales_amount").alias("total_sales"),
         )
     )
-    # Every subset of the three attributes that vary within a customer begins one of these sort orders.
-    orders = (["order_year", "category", "product_line"], ["category", "product_line"], ["product_line", "order_year"])
-    marks = {}
-    for order in orders:
-        over = f"OVER (PARTITION BY customer_row ORDER BY {', '.join(order)})"
-        for length in range(len(order) + 1):
-            mask = sum(8 >> place for place, name in enumerate(attributes) if name not in order[:length])
-            changes = [f"row_number() {over} = 1", *(f"NOT lag({name}) {over} <=> {name}" for name in order[:length])]
-            marks[mask] = f"int(customer_row IS NOT NULL AND ({' OR '.join(changes)})) AS mark_{mask}"
-
+    marks = _first_row_marks()
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("line_count", "total_quantity", "total_sales")]
     finest = (
-        per_customer.selectExpr("*", *marks.values())
-        .groupBy(*attributes)
-        .agg(*sums, *(F.expr(f"sum(mark_{mask}) AS mark_{mask}") for mask in marks))
+        per_customer.selectExpr("*", *(f"{is_first} AS mark_{mask}" for mask, is_first in marks.items()))
+        .groupBy(*CUBE_BITS)
+        .agg(*sums, *(F.expr(f"count(customer_row) FILTER (WHERE mark_{mask}) AS marked_{mask}") for mask in marks))
     )
-    own_marks = " ".join(f"WHEN {mask} THEN sum(mark_{mask})" for mask in marks)
-    cubed = finest.cube(*attributes).agg(
+    own_marks = " ".join(f"WHEN {mask} THEN sum(marked_{mask})" for mask in marks)
+    cubed = finest.cube(*CUBE_BITS).agg(
         *sums,
-        F.expr(f"CASE grouping_id() | 4 {own_marks} END AS customer_count"),
+        F.expr(f"CASE grouping_id() | {CUBE_BITS['country']} {own_marks} END AS customer_count"),
         F.expr("int(grouping_id()) AS rollup_mask"),
     )
     return cubed.select("rollup_mask", *cubed.columns[:-1])
 
 
+def _first_row_marks() -> dict[int, str]:
+    """By rollup mask, SQL that holds for one row of each customer and combination of the attributes that are kept.
+
+    A customer has one country, so only masks that sum over it are needed. Every subset of the other three attributes
+    begins one of three sort orders.
+    """
+    orders = (["order_year", "category", "product_line"], ["category", "product_line"], ["product_line", "order_year"])
+    marks = {}
+    for order in orders:
+        over = f"OVER (PARTITION BY customer_row ORDER BY {', '.join(order)})"
+        for kept in (order[:length] for length in range(len(order) + 1)):
+            mask = sum(bit for name, bit in CUBE_BITS.items() if name not in kept)
+            changes = (f"NOT lag({name}) {over} <=> {name}" for name in kept)
+            marks[mask] = " OR ".join([f"row_number() {over} = 1", *changes])
+    return marks
+
+
 def by_demographics(layers: Layers) -> DataFrame:
     """Customers, lines and sales by country, gender, marital status and the buyer's decade of age at the purchase."""
     fact = layers.star.fact_with(["customer_row", "country", "gender", "marital_status", "birth_date"])

@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, for questions whose exact answers would shuffle every key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.dates import month_of
@@ -67,12 +67,13 @@ def hot_keys(layers: Layers, share: float = 0.01) -> DataFrame:
         F.expr("count(*) AS lines"),
         *(F.expr(f"approx_top_k_accumulate({source}, {counters}) AS {name}") for name, source in columns.items()),
     )
-    as_text = "array<struct<item: string, count: bigint>>"
-    leaders = f"CAST(approx_top_k_estimate(approx_top_k_combine({{0}}, {counters}), {reported}) AS {as_text}) AS {{0}}"
+
+    def leaders(name: str) -> Column:
+        estimate = F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {reported})")
+        return estimate.cast("array<struct<item: string, count: bigint>>").alias(name)
+
     # Spark cannot combine no sketches. Grouping by a constant gives no row in that case.
-    found = sketches.groupBy(F.lit(True)).agg(
-        F.expr("sum(lines) AS total_rows"), *(F.expr(leaders.format(name)) for name in columns)
-    )
+    found = sketches.groupBy(F.lit(True)).agg(F.expr("sum(lines) AS total_rows"), *map(leaders, columns))
     keys = found.unpivot("total_rows", ["sls_cust_id", "sls_prd_key"], "column_name", "keys").selectExpr(
         "column_name", "inline(keys) AS (key_value, approx_rows)", "total_rows"
     )

@@ -49,11 +49,14 @@ class Landing:
     A feed is one file, such as ``source_crm/cust_info.csv``, or any number of files below the folder
     ``source_crm/cust_info/``; ``stem`` can give other names. The files in ``piece=<n>`` folders count together as the
     file that was cut into them. With ``streaming``, the feed's folder is watched for new files.
+
+    A feed that is not there at all is an error, since loading it would empty its table, unless ``may_lack_feeds``.
     """
 
     spark: SparkSession
     folder: str
     stem: Callable[[Feed], str] = attrgetter("file_stem")
+    may_lack_feeds: bool = False
     streaming: bool = False
     files_per_trigger: int = 10_000
 
@@ -86,7 +89,10 @@ class Landing:
 
     def _paths(self, feed: Feed) -> list[str]:
         stem = f"{self.folder}/{self.stem(feed)}"
-        return [path for path in (f"{stem}.csv", stem) if files.exists(self.spark, path)]
+        paths = [path for path in (f"{stem}.csv", stem) if files.exists(self.spark, path)]
+        if not paths and not self.may_lack_feeds:
+            raise FileNotFoundError(f"There is neither a file {stem}.csv nor a folder {stem}")
+        return paths
 
     def _reader(self, file_format: str) -> DataFrameReader | DataStreamReader:
         reader = self.spark.read

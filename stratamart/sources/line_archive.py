@@ -34,7 +34,7 @@ def restore_files(archive: DataFrame, feeds: Sequence[Feed] = FEEDS, lines_per_p
         .write.partitionBy("feed", "file_id", "piece")
         .text(folder)
     )
-    return Landing(archive.sparkSession, folder, stem=lambda feed: f"feed={feed.name}")
+    return Landing(archive.sparkSession, folder, stem=lambda feed: f"feed={feed.name}", may_lack_feeds=True)
 
 
 def archived_headers(archive: DataFrame) -> DataFrame:

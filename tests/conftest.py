@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stratamart.operators.joins import MIN_ROWS_PER_SALT
+from stratamart.operators.salting import MIN_ROWS_PER_SALT
 from stratamart.session import build_session
 from stratamart.sources.warehouse import Warehouse
 

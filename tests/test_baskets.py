@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from stratamart.operators.baskets import Baskets
+from stratamart.operators.baskets import Baskets, both_ways
 from stratamart.operators.centrality import basket_centrality
 from stratamart.operators.itemsets import frequent_sets
 from stratamart.queries import plain_sql
@@ -54,9 +54,10 @@ def assert_exact_rank(found, lines):
     np.testing.assert_allclose([row[2] for row in found], exact, rtol=1e-3)
 
 
-@pytest.fixture(scope="module", params=[4, 512], ids=["cut", "whole"])
-def baskets(request, spark):
-    return Baskets(small_table(spark, LINES, "basket string, item int"), "basket", "item", block_size=request.param)
+@pytest.fixture(scope="module", params=["cut", "whole"])
+def baskets(request, spark, strained):
+    session, block_size = (strained, 4) if request.param == "cut" else (spark, 512)
+    return Baskets(small_table(session, LINES, "basket string, item int"), "basket", "item", block_size)
 
 
 def test_baskets_and_items_are_counted_once(baskets):
@@ -88,7 +89,7 @@ def test_a_basket_with_every_item_does_not_list_its_billions_of_pairs(spark):
     twice_each = spark.range(40).selectExpr("id div 2 AS basket", "id % 20 AS item")
     baskets = Baskets(giant.union(twice_each), "basket", "item")
     assert rows(baskets.pair_counts(3)) == [(item, item + 1, 3) for item in range(0, 20, 2)]
-    neighbours = baskets.neighbour_counts(baskets.short_links())
+    neighbours = baskets.neighbour_counts(both_ways(baskets.short_pairs()))
     assert rows(neighbours.groupBy("neighbours").count()) == [(items - 1, items)]
 
 

@@ -85,10 +85,13 @@ def test_a_stopped_refresh_publishes_nothing_and_resumes_from_its_audit(spark, w
     assert reopened.read(BRONZE, PRODUCTS.name).inputFiles() == finished_files
 
 
-def test_a_refused_delivery_leaves_the_previous_rows(spark, warehouse, tmp_path):
+def test_a_refused_or_missing_delivery_leaves_the_previous_rows(spark, warehouse, tmp_path):
     load_bronze(warehouse, deliver(spark, tmp_path, FILES))
     with pytest.raises(DataRefused):
         load_bronze(warehouse, deliver(spark, tmp_path, ELEVEN_BAD_LINES))
+    with pytest.raises(FileNotFoundError, match="cust_info"):
+        load_bronze(warehouse, Landing(spark, str(tmp_path / "mistyped")))
+    assert warehouse.read(BRONZE, CUSTOMERS.name).count() == 1
     assert warehouse.read(BRONZE, SALES.name).count() == 2
     assert warehouse.read(QUARANTINE, SALES.name).count() == 12
 
@@ -129,6 +132,7 @@ def test_the_command_line_refreshes_checks_and_reports(spark, tmp_path, capsys):
         return status, "".join(capsys.readouterr())
 
     root, landing = tmp_path / "mart", deliver(spark, tmp_path, FILES).folder
+    assert command("check", root)[0] == cli.REFUSED
     status, printed = command("headers", landing)
     assert status == cli.CHECKS_FAILED and "monday.csv" in printed and "source_erp" not in printed
     status, printed = command("refresh", root, landing, "--max-bad-lines", 0, "--load-id", "night")

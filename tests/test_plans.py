@@ -95,3 +95,9 @@ def test_the_fact_view_lets_spark_split_the_walk_in_account(spark, data_dir, tmp
     fact = view_publish(session, str(data_dir / "sf0.001"))
     fact.collect()
     assert re.search(r"Join\(skew=true\) \[sls_cust_id", plan(fact))
+
+
+def test_a_salted_fact_still_reads_only_the_columns_that_are_used(strained, data_dir, plan):
+    text = plan(open_layers(strained, str(data_dir / "sf0.001")).star.fact.select("quantity"), "formatted")
+    assert "_left" in text
+    assert "ReadSchema: struct<sls_prd_key:string,sls_cust_id:bigint,sls_quantity:int>" in text
