@@ -69,6 +69,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table, rows in tables.items():
         slots = [f"{place}, {_slots(name, kind)}, 1" for place, (of, name, kind) in enumerate(columns) if of == table]
         cells = cells.union(rows.selectExpr(f"stack({len(slots)}, {', '.join(slots)})"))
+    is_text = f"array({', '.join(str(kind == 'string') for _, _, kind in columns)})[place]"
     figures = (
         cells.groupBy("place", "number", "text")
         .agg(F.expr("sum(weight) AS count"), F.expr("number IS NULL AND text IS NULL AS is_null"))
@@ -78,8 +79,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("sum(if(is_null, count, 0)) AS null_count"),
             F.expr("count_if(NOT is_null) AS distinct_count"),
             F.expr("max(if(is_null, 0, count)) AS top_count"),
-            F.expr("min(length(text)) FILTER (WHERE number IS NULL) AS min_length"),
-            F.expr("max(length(text)) FILTER (WHERE number IS NULL) AS max_length"),
+            F.expr(f"min(length(text)) FILTER (WHERE {is_text}) AS min_length"),
+            F.expr(f"max(length(text)) FILTER (WHERE {is_text}) AS max_length"),
         )
     )
     names = ", ".join(f"struct('{table}' AS table_name, '{name}' AS column_name)" for table, name, _ in columns)
@@ -87,7 +88,5 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _slots(column: str, sql_type: str) -> str:
-    """A value as a number and a text. Integers are not written out, and only real text has a null number."""
-    if sql_type in ("int", "bigint"):
-        return f"bigint(`{column}`), string(NULL)"
-    return f"bigint(if({sql_type == 'string'} OR `{column}` IS NULL, NULL, 0)), string(`{column}`)"
+    """A value as either a number or a text, which spares writing out every integer."""
+    return f"bigint(`{column}`), string(NULL)" if sql_type in ("int", "bigint") else f"bigint(NULL), string(`{column}`)"

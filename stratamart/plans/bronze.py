@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from stratamart.feeds import FEEDS, Feed
 from stratamart.plans.audit import DataRefused, LoadAttempt
 from stratamart.session import background, side_by_side
-from stratamart.sources.csv_feeds import Landing, rejected_lines, typed_rows
+from stratamart.sources.csv_feeds import Landing
 from stratamart.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 
 # The bad lines that one file may have before its feed is refused.
 MAX_BAD_LINES = 10
 
-REJECTED_COLUMNS = {"source_file": "string", "line_text": "string", "reason": "string", "column_name": "string"}
-
 
 def declare_bronze(warehouse: Warehouse) -> None:
     """Create the bronze layer and its six typed tables, unless they are there."""
@@ -23,31 +21,15 @@ def declare_bronze(warehouse: Warehouse) -> None:
         warehouse.declare(BRONZE, feed.name, feed.columns)
 
 
-def bad_lines(landing: Landing, feed: Feed) -> DataFrame:
-    """The lines of a feed's files that cannot be loaded, each with its file and the reason."""
-    return rejected_lines(landing.lines(feed).unionByName(landing.blank_lines(feed)), feed.columns)
-
-
-def quarantine_feed(warehouse: Warehouse, landing: Landing, feed: Feed, max_bad_lines: int | None = None) -> int:
-    """Replace the feed's quarantine table with its bad lines and count them; refuse a file that has too many."""
-    warehouse.declare(QUARANTINE, feed.name, REJECTED_COLUMNS)
-    rejected = warehouse.replace(QUARANTINE, feed.name, bad_lines(landing, feed))["rows_loaded"]
-    if max_bad_lines is not None and rejected > max_bad_lines:
-        per_file = warehouse.read(QUARANTINE, feed.name).groupBy("source_file").count()
-        worst_file, count = per_file.orderBy(F.desc("count"), "source_file").first()
-        if count > max_bad_lines:
-            raise DataRefused(f"{worst_file} has {count} bad lines; at most {max_bad_lines} are allowed")
-    return rejected
-
-
 def load_feed(warehouse: Warehouse, landing: Landing, feed: Feed) -> DataFrame:
     """Replace one bronze table and its quarantine table, however many lines are bad, and read the former back."""
-    side_by_side(
+    delivery = landing.delivery(feed)
+    loaded, _ = side_by_side(
         warehouse.spark,
-        partial(quarantine_feed, warehouse, landing, feed),
-        partial(_replace_table, warehouse, landing, feed),
+        partial(warehouse.store, BRONZE, feed.name, delivery.rows),
+        partial(warehouse.store, QUARANTINE, feed.name, delivery.bad_lines),
     )
-    return warehouse.read(BRONZE, feed.name)
+    return loaded
 
 
 def load_bronze(
@@ -59,12 +41,13 @@ def load_bronze(
     place. All feeds are screened at once, which also shows every faulty file after one attempt.
     """
 
-    def screen(feed: Feed) -> tuple[int, int]:
-        return landing.file_count(feed), quarantine_feed(warehouse, landing, feed, max_bad_lines)
+    def screen(feed: Feed) -> tuple[DataFrame, int, int]:
+        delivery = landing.delivery(feed)
+        return delivery.rows, landing.file_count(feed), _quarantine(warehouse, feed, delivery.bad_lines, max_bad_lines)
 
     def step(feed: Feed) -> dict[str, int]:
-        files, bad = screenings[feed].result()
-        good = _replace_table(warehouse, landing, feed)
+        rows, files, bad = screenings[feed].result()
+        good = warehouse.replace(BRONZE, feed.name, rows)["rows_loaded"]
         return {"file_count": files, "rows_read": good + bad, "rows_loaded": good, "rows_rejected": bad}
 
     declare_bronze(warehouse)
@@ -74,6 +57,12 @@ def load_bronze(
         attempt.run(step)
 
 
-def _replace_table(warehouse: Warehouse, landing: Landing, feed: Feed) -> int:
-    warehouse.declare(BRONZE, feed.name, feed.columns)
-    return warehouse.replace(BRONZE, feed.name, typed_rows(landing.lines(feed), feed.columns))["rows_loaded"]
+def _quarantine(warehouse: Warehouse, feed: Feed, bad_lines: DataFrame, max_bad_lines: int | None) -> int:
+    """Replace the feed's quarantine table with its bad lines and count them; refuse a file that has too many."""
+    rejected = warehouse.replace(QUARANTINE, feed.name, bad_lines)["rows_loaded"]
+    if max_bad_lines is not None and rejected > max_bad_lines:
+        per_file = warehouse.read(QUARANTINE, feed.name).groupBy("source_file").count()
+        worst_file, count = per_file.orderBy(F.desc("count"), "source_file").first()
+        if count > max_bad_lines:
+            raise DataRefused(f"{worst_file} has {count} bad lines; at most {max_bad_lines} are allowed")
+    return rejected

@@ -103,7 +103,7 @@ def csv_typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the lines of all feeds that cannot be loaded, and return them with their files and reasons."""
     landing = _landing(spark, folder)
-    rejected = labelled_union("feed", {feed.name: bronze.bad_lines(landing, feed) for feed in FEEDS})
+    rejected = labelled_union("feed", {feed.name: landing.delivery(feed).bad_lines for feed in FEEDS})
     stored = open_warehouse(spark).store(QUARANTINE, "rejected_lines", rejected.hint("rebalance"))
     return stored.select("feed", archived_file_id(), "line_text", "reason", "column_name")
 

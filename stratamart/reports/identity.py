@@ -32,6 +32,8 @@ def duplicate_candidates(layers: Layers) -> DataFrame:
     matches = equal.unionByName(one_edit_apart(spellings, "bdate", "name").selectExpr("*", "1 AS name_distance"))
     first = people.join(matches.selectExpr("*", "struct(bdate, text_a AS name) AS person"), "inner")
     first = first.selectExpr("bdate", "name_distance", "cst_id AS one_id", "struct(bdate, text_b AS name) AS person")
+    # Many customers with one name and birth date make many pairs, which no single task should have to write out.
+    first = first.repartition(first.sparkSession.sparkContext.defaultParallelism, "one_id")
     return (
         people.join(first, "inner")
         .where("name_distance = 1 OR one_id < cst_id")

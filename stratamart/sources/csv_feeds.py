@@ -42,6 +42,14 @@ _FORMATS = {
 }
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The typed ``rows`` and the ``bad_lines`` of one and the same set of files, even if more arrive meanwhile."""
+
+    rows: DataFrame
+    bad_lines: DataFrame
+
+
 @dataclass(frozen=True)
 class Landing:
     """The folder that the source systems deliver to.
@@ -60,6 +68,12 @@ class Landing:
     streaming: bool = False
     files_per_trigger: int = 10_000
 
+    def delivery(self, feed: Feed) -> Delivery:
+        """What the files of a feed hold at present."""
+        lines = self.lines(feed)
+        bad_lines = rejected_lines(lines.unionByName(self.blank_lines(feed)), feed.columns)
+        return Delivery(typed_rows(lines, feed.columns), bad_lines)
+
     def lines(self, feed: Feed) -> DataFrame:
         """The ``source_file`` and ``line_text`` of each line that is neither blank nor a file's header.
 

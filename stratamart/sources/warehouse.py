@@ -65,8 +65,9 @@ class Warehouse:
         return self.spark.table(self.name(layer, table))
 
     def replace(self, layer: str, table: str, rows: DataFrame, **measures: Column) -> dict[str, Any]:
-        """Replace all rows of a declared table, matching columns by name and converting them to its types.
+        """Replace all rows of a table, matching columns by name and converting them to its declared types.
 
+        A table that is not declared yet takes its columns from ``rows``.
         Returns ``rows_loaded`` and any further aggregates over the written rows, taken during the write.
         """
         rows, measured = observed(rows, rows_loaded=F.count("*"), **measures)
@@ -74,12 +75,12 @@ class Warehouse:
         return measured.get
 
     def store(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table that takes its columns from ``rows``, and read it back."""
+        """Like :meth:`replace`, but read the table back."""
         self._insert(layer, table, rows, overwrite=True)
         return self.read(layer, table)
 
     def append(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that takes its columns from ``rows``, and read it back."""
+        """Like :meth:`store`, but keep the rows that are there."""
         self._insert(layer, table, rows, overwrite=False)
         return self.read(layer, table)
 

@@ -7,9 +7,8 @@ that the calendar bounds, or no state besides the table that they write.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.feeds import SALES, ddl
+from stratamart.feeds import SALES
 from stratamart.functions.amounts import total
-from stratamart.plans.bronze import REJECTED_COLUMNS
 from stratamart.plans.cleansing import clean_sales
 from stratamart.plans.gold import FACT_COLUMNS, StarSchema
 from stratamart.quality.silver import has_bad_amount, is_ordered_late
@@ -32,7 +31,7 @@ def ingest_files(warehouse: Warehouse, landing: Landing, interval: str | None =
     stream = landing.lines(SALES).unionByName(landing.blank_lines(SALES))
     typed = typed_rows(stream, SALES.columns, keep=["source_file"])
     bronze.declare(like=typed)
-    rejected.declare(like=small_table(warehouse.spark, [], ddl(REJECTED_COLUMNS)))
+    rejected.declare(like=rejected_lines(stream, SALES.columns))
     silver.declare(like=clean_sales(typed))
 
     def load(table: BatchTable, lines: DataFrame, number: int) -> None:

@@ -5,6 +5,7 @@ from datetime import date
 from stratamart.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, ddl
 from stratamart.plans.layers import Layers
 from stratamart.quality.links import fact_orphans, join_fanout
+from stratamart.quality.sales import quarantine_sales
 from stratamart.quality.suites import SILVER_CHECKS, silver_suite, star_checks
 from stratamart.sources.scratch import small_table
 from tests.support import RUN_TIME, raw_layers, raw_table, rows
@@ -54,3 +55,17 @@ def test_repeated_lookup_keys_multiply_the_fact_and_are_reported(spark):
     )
     assert rows(layers.star.fact.select("customer_key", "product_key")) == [(1, 1), (1, 2), (2, 1), (2, 2)]
     assert rows(join_fanout(layers)) == [("demographics", "K1", 2, 1, 1), ("product", "X1", 2, 1, 1)]
+
+
+def test_accepted_and_quarantined_lines_together_are_the_silver_lines_also_after_a_rerun(spark, warehouse):
+    sound = {"sls_ord_num": "O", "sls_prd_key": "x1 ", "sls_cust_id": 1, "sls_order_dt": 20240105}
+    sound |= {"sls_quantity": 1, "sls_price": 5}
+    masters = {CUSTOMERS: [{"cst_id": 1}] * 2, PRODUCTS: [{"prd_key": "AA-BB-X1"}] * 2}
+    layers = raw_layers(spark, masters | {SALES: [sound, sound, sound | {"sls_ship_dt": 20240104}, {}]})
+    for _ in range(2):
+        accepted, faulty = quarantine_sales(warehouse, layers)
+    assert rows(accepted.union(faulty.drop("reasons"))) == rows(layers.silver(SALES))
+    assert rows(faulty.select("reasons")) == [
+        ("date_order",),
+        ("missing_order,bad_amount,unknown_customer,unknown_product",),
+    ]

@@ -12,15 +12,18 @@ from stratamart import cli
 from stratamart.feeds import CUSTOMERS, FEEDS, LOCATIONS, PRODUCTS, SALES, ddl
 from stratamart.plans import views
 from stratamart.plans.audit import DataRefused, LoadAttempt, load_history
-from stratamart.plans.bronze import bad_lines, load_bronze
+from stratamart.plans.bronze import load_bronze
+from stratamart.plans.layers import Layers
 from stratamart.plans.refresh import full_refresh
+from stratamart.plans.silver import load_silver
 from stratamart.quality.suites import CHECK_RESULTS
 from stratamart.sources.csv_feeds import Landing, typed_rows
-from stratamart.sources.extracts import LINE_ARCHIVE_COLUMNS
+from stratamart.sources.extracts import LINE_ARCHIVE_COLUMNS, Extracts
 from stratamart.sources.line_archive import restore_files
 from stratamart.sources.scratch import small_table
 from stratamart.sources.warehouse import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, Warehouse
-from tests.support import RUN_TIME, rows
+from tests.awkward import awkward_tables
+from tests.support import RUN_TIME, rows, write_extracts
 
 FILES = {
     "source_crm/cust_info.csv": "header\r\n7,CN7, Ana ,Berg,S,,2020-01-01\r\n",
@@ -123,7 +126,7 @@ def test_an_archived_file_counts_as_one_when_it_is_restored_in_pieces(spark):
     landing = restore_files(small_table(spark, lines, ddl(LINE_ARCHIVE_COLUMNS)), lines_per_piece=7)
     assert landing.file_count(LOCATIONS) == 1
     assert typed_rows(landing.lines(LOCATIONS), LOCATIONS.columns).count() == 44
-    assert [count for _, count in rows(bad_lines(landing, LOCATIONS).groupBy("source_file").count())] == [5]
+    assert [count for _, count in rows(landing.delivery(LOCATIONS).bad_lines.groupBy("source_file").count())] == [5]
 
 
 def test_the_command_line_refreshes_checks_and_reports(spark, tmp_path, capsys):
@@ -146,3 +149,11 @@ def test_the_command_line_refreshes_checks_and_reports(spark, tmp_path, capsys):
     assert command("run", "gold_fact_sales", root, "--output", tmp_path / "fact")[0] == cli.OK
     assert rows(spark.read.parquet(str(tmp_path / "fact"))) == FACT
     assert cli.main(["list"]) == cli.OK and "sales_cube" in capsys.readouterr().out
+
+
+def test_views_and_snapshot_tables_hold_the_same_dimensions(spark, warehouse, tmp_path):
+    load_silver(warehouse, Extracts(spark, str(write_extracts(tmp_path, awkward_tables()))).feed, RUN_TIME)
+    views.publish_views(warehouse)
+    views.store_snapshot(warehouse, Layers.from_warehouse(warehouse, RUN_TIME).star)
+    for view in (views.DIM_CUSTOMERS, views.DIM_PRODUCTS):
+        assert rows(warehouse.read(GOLD, view)) == rows(warehouse.read(GOLD, f"{view}_snapshot")) != []
