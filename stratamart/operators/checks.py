@@ -35,9 +35,10 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Values that differ only in case and trailing spaces are one, and are shown in their smallest spelling.
     """
-    groups = rows.groupBy(*(match_key(name) for name in columns))
+    # A minimum of texts makes Spark sort its input, so it is taken over the few spellings rather than over the rows.
+    groups = rows.groupBy(*columns).count().groupBy(*(match_key(name) for name in columns))
     spellings = (F.min(name).alias(name) for name in columns)
-    return groups.agg(*spellings, F.expr("count(*) AS row_count")).select(*columns, "row_count")
+    return groups.agg(*spellings, F.expr("sum(count) AS row_count")).select(*columns, "row_count")
 
 
 def value_domain(rows: DataFrame, column: str, allowed: Collection[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Finds hot keys and spreads their rows over salts."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,12 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *stable)
 
 
+@lru_cache(maxsize=8)
 def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The keys that fill more than one salt, with the number that they fill; ``None`` if there are none.
 
-    All rows together fill only a few salts per shuffle task, which bounds the size of the result.
+    All rows together fill only a few salts per shuffle task, which bounds the size of the result. A DataFrame that
+    takes part in several joins is sampled only once.
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_ROWS_PER_SALT, str(_DEFAULT_MIN_ROWS_PER_SALT)))
