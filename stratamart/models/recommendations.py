@@ -1,4 +1,4 @@
-"""Product recommendations from a nearest-neighbour model over products, backed by popularity."""
+"""Product recommendations from association rules between products, backed by popularity."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from stratamart.sources.scratch import materialize, observed
 from stratamart.sources.warehouse import MODELS, Warehouse
 
 MODEL_TABLE = "recommendations"
+# Two products make a rule if they share this many orders, and this share of the first one's orders.
+MIN_ORDERS = 2
+MIN_AFFINITY = 0.06
 # Imagined further orders of every product, so that a pair seen twice says less than one seen a hundred times.
 PRIOR_ORDERS = 10
 # What a product's share of all purchases counts for, beside its ties to the customer's own products.
@@ -22,23 +25,23 @@ _PLACES_PER_ROW = 1024
 def recommend_products(warehouse: Warehouse, lines: DataFrame, holdout: Holdout, picks: int = 10) -> DataFrame:
     """Store and return for each customer with history the best ``picks`` products that they have not bought in it.
 
-    A product scores by its popularity, and by how often it is ordered with each of the customer's products that has it
-    among its nearest neighbours. Of all other products only the most popular can win, and a customer who owns n has
-    enough of them among the first n + ``picks``; so the result is exact without scoring every product for everyone.
+    A product scores by its popularity, and by every rule that leads to it from one of the customer's products. Of the
+    products without such a rule only the most popular can win, and a customer who owns n has enough of them among the
+    first n + ``picks``; so the ranking is exact without scoring every product for everyone.
     """
     history = lines.where(f"order_date < DATE '{holdout.start}'").dropna(subset=["customer_id", "product_number"])
     owned, measured = observed(history.select("customer_id", "product_number").distinct(), purchases=F.count("*"))
     owned = materialize(owned)
     buyers = owned.groupBy("product_number").agg(F.expr("count(*) AS buyers"))
-    charts, neighbours = side_by_side(
+    charts, rules = side_by_side(
         warehouse.spark,
         lambda: number_rows(buyers, [F.desc("buyers"), "product_number"], "place"),
-        lambda: materialize(nearest_products(Baskets(history, "order_number", "product_number"), picks)),
+        lambda: materialize(association_rules(Baskets(history, "order_number", "product_number"))),
     )
 
-    # From here on a product is its place in the charts. Owning one votes for its neighbours and rules itself out.
-    places = charts.selectExpr("product_number AS neighbour", "place")
-    votes = lookup_join(neighbours, places, "neighbour").selectExpr("product_number", "place", "affinity", "false")
+    # From here on a product is its place in the charts. Owning one votes for its partners and excludes itself.
+    places = charts.selectExpr("product_number AS partner", "place")
+    votes = lookup_join(rules, places, "partner").selectExpr("product_number", "place", "affinity", "false")
     votes = charts.selectExpr("product_number", "place", "0D AS affinity", "true AS owns").union(votes)
     offers = lookup_join(owned, votes, "product_number", "inner").drop("product_number")
     candidates = (
@@ -54,14 +57,13 @@ def recommend_products(warehouse: Warehouse, lines: DataFrame, holdout: Holdout,
     return warehouse.store(MODELS, MODEL_TABLE, picked.select("customer_id", "pick_rank", "product_number"))
 
 
-def nearest_products(baskets: Baskets, count: int) -> DataFrame:
-    """For each product the ``count`` others most often ordered with it, and the smoothed share of its orders."""
-    pairs = both_ways(baskets.pair_counts(at_least=2)).toDF("item", "neighbour", "together")
-    closeness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("together"), "neighbour"))
-    nearest = lookup_join(pairs.withColumn("nth", closeness).where(f"nth <= {count}"), baskets.item_counts(), "item")
+def association_rules(baskets: Baskets) -> DataFrame:
+    """Each product with every ``partner`` that is in enough of its orders, and that smoothed share as ``affinity``."""
+    pairs = both_ways(baskets.pair_counts(MIN_ORDERS)).withColumnRenamed("baskets", "together")
     # Multiples of a power of two add up exactly, so the order of summing cannot change a ranking.
     affinity = f"floor(together * 65536 / (baskets + {PRIOR_ORDERS})) / 65536 AS affinity"
-    return nearest.selectExpr("item AS product_number", "neighbour", affinity)
+    rules = lookup_join(pairs, baskets.item_counts(), "item").selectExpr("item AS product_number", "partner", affinity)
+    return rules.where(f"affinity >= {MIN_AFFINITY}")
 
 
 def _leading_places(owned: DataFrame, picks: int) -> DataFrame:

@@ -126,6 +126,12 @@ class BatchTable:
         """Take partitions out of the table."""
         self._record(None, self._current.schema, {}, partitions)
 
+    def compact(self) -> None:
+        """Rewrite each partition that has been appended to as one folder. Streamed tables need this now and then."""
+        scattered = [partition for partition, folders in self._current.folders.items() if len(folders) > 1]
+        if scattered:
+            self.replace(self.read(scattered), partitions=scattered)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded partitions and of interrupted writes, which the current table does not read."""
         used = {folder for folders in self._current.folders.values() for folder in folders}

@@ -56,6 +56,16 @@ def test_batches_replace_empty_and_extend_partitions_once(spark, tmp_path):
     assert sorted(folder[-6:] for folder in reopened.unused_folders()) == ["part=0", "part=1"]
 
 
+def test_compacting_keeps_the_rows_and_the_applied_batches(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), partition_by="n % 2")
+    for batch_no in range(3):
+        table.append(numbers(spark, 2 * batch_no), batch_no)
+    table.compact()
+    assert rows(table.read()) == [(0,), (2,), (4,)]
+    assert len(table.read().inputFiles()) == 1
+    assert table.applied_batches == [0, 1, 2]
+
+
 def test_of_two_writers_the_later_one_fails(spark, tmp_path):
     one, other = BatchTable(spark, str(tmp_path)), BatchTable(spark, str(tmp_path))
     one.append(numbers(spark, 1), batch_no=1)
