@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.operators.joins import lookup_join
-from stratamart.sources.scratch import materialize, observed
+from stratamart.sources.scratch import materialize, observed, superseding
 
 
 def smallest_connected(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -17,7 +17,7 @@ def smallest_connected(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = materialize(edges.where("high != low"))
     while True:
         shortened, changes = observed(_small_star(_large_star(edges)), moved=F.count_if("moved"))
-        edges = materialize(shortened.drop("moved"))
+        edges = superseding(edges, shortened.drop("moved"))
         if not changes.get["moved"]:
             return edges.selectExpr("high AS node", "low AS root")
 

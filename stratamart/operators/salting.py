@@ -1,11 +1,13 @@
 """Finds hot keys and spreads their rows over salts."""
 
+from contextlib import suppress
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.sources.scratch import checkpoint, observed
+from stratamart.sources.scratch import checkpoint, materialize, observed
 
 # A key with fewer rows than this is never salted, however small the rest of its table is.
 MIN_ROWS_PER_SALT = "spark.stratamart.join.minRowsPerSalt"
@@ -13,6 +15,10 @@ _DEFAULT_MIN_ROWS_PER_SALT = 10_000
 _MIN_SAMPLED_PER_SALT = 50
 _SALTS_PER_TASK = 4
 
+ORIGIN = "_origin"
+# The steps of a plan after which each row still stems from one row of the first input.
+_ROW_BY_ROW = ("Project", "Filter", "Generate", "Window", "Join", "SubqueryAlias", "ResolvedHint")
+
 
 def row_hash(rows: DataFrame) -> Column:
     """A number that scatters rows evenly, and through their input partition even identical ones.
@@ -44,13 +50,32 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     return counts.where(f"count > {per_salt}D").selectExpr("_hot_key", f"ceil(count / {per_salt}D) AS _salts")
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add ``ORIGIN``, a hash of the Parquet file and the row in it that each row stems from, if there is such a row.
+
+    It tells identical copies apart and is the same when a task runs again. Unlike a :func:`row_hash`, it reads no
+    column and lets filters pass to the scan. A join on column names hides the file, so add it before a chain of joins.
+    """
+    step = rows._jdf.queryExecution().analyzed()
+    while (kind := step.nodeName()) in _ROW_BY_ROW:
+        step = step.children().head()
+    if kind == "LogicalRelation" and ORIGIN not in rows.columns:
+        with suppress(AnalysisException):
+            file = rows.metadataColumn("_metadata")
+            return rows.withColumn(ORIGIN, F.xxhash64(file["file_path"], file["row_index"]))
+    return rows
+
+
 def dealt(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
     """Give each row of a hot key one of its salts, which count from 1, and every other row the salt 0.
 
-    The salt goes by input partition. That is as repeatable as a :func:`row_hash`, and leaves unused columns unread.
+    The salt follows from the row's origin. Rows that have none, such as aggregates, are stored first to give them one.
     """
-    one_salt = F.expr("coalesce(spark_partition_id() % _salts + 1, 0)")
-    return _with_salt_count(rows, key, hot).select(*rows.columns, one_salt.alias(salt))
+    placed = with_origin(rows)
+    if ORIGIN not in placed.columns:
+        placed = with_origin(materialize(rows))
+    one_salt = F.expr(f"coalesce(pmod({ORIGIN}, _salts) + 1, 0)")
+    return _with_salt_count(placed, key, hot).select(*rows.columns, one_salt.alias(salt))
 
 
 def repeated(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:

@@ -14,6 +14,7 @@ from stratamart.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRO
 from stratamart.functions.text import NOT_AVAILABLE, match_key
 from stratamart.operators.joins import Lookup
 from stratamart.operators.ordering import number_rows
+from stratamart.operators.salting import ORIGIN, with_origin
 from stratamart.operators.versions import current_versions
 from stratamart.session import side_by_side
 
@@ -138,7 +139,8 @@ class StarSchema:
         )
 
         def link(lines: DataFrame) -> DataFrame:
-            linked = by_customer.join(enrich(lines, "sls_prd_key", by_product), keys_like=lines)
+            placed = lines if by_customer.is_broadcast else with_origin(lines)
+            linked = by_customer.join(enrich(placed, "sls_prd_key", by_product), keys_like=lines).drop(ORIGIN)
             return linked.withColumnsRenamed({source: name for name, source in FACT_COLUMNS.items()})
 
         return link

@@ -40,23 +40,33 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Like :func:`publish_bytes`, for UTF-8 text."""
+    publish_bytes(spark, folder, name, text.encode())
+
+
+def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing file is never replaced."""
     system, target = locate(spark, f"{folder}/{name}")
     _, draft = locate(spark, f"{folder}/_{uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):

@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Iterable, Sequence
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,8 @@ from stratamart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -34,17 +37,41 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/stratamart-{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows as Parquet and read them back. The folder is made here and goes when the application ends.
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a :func:`new_folder` that goes, with all that is put into it, when the application ends."""
+    own_folder = new_folder(spark, purpose)
+    system, location = files.locate(spark, own_folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return own_folder
+
+
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
+    """Write rows as Parquet to a :func:`temporary_folder` and read them back.
 
     Unlike a :func:`checkpoint`, the copy can be read column by column and tells the optimiser its true size.
     """
     spark = rows.sparkSession
-    own_folder = new_folder(spark, "rows")
-    rows.write.parquet(own_folder)
-    system, location = files.locate(spark, own_folder)
-    system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(own_folder)
+    own_folder = temporary_folder(spark, "rows")
+    rows.write.options(**write_options).parquet(own_folder, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(own_folder)
+    _own_folders[stored] = own_folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free a result of :func:`materialize` that nothing will read again. Any other DataFrame is left alone."""
+    own_folder = _own_folders.pop(stored, None)
+    if own_folder is not None:
+        system, location = files.locate(stored.sparkSession, own_folder)
+        system.delete(location, True)
+
+
+def superseding(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, then :func:`discard` the state before it."""
+    following = materialize(rows)
+    discard(stored)
+    return following
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
