@@ -43,7 +43,7 @@ def similarity_classes(
 
 def _with_original(summaries: DataFrame) -> DataFrame:
     """Each document with the ``node`` that stands for it: the smallest id of the same set, unless that is empty."""
-    by_set = summaries.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    repeated = by_set.where("n > 1").drop("n")
+    by_set = summaries.where("size > 0").groupBy("fingerprint")
+    repeated = by_set.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     joined = lookup_join(summaries.select("doc_id", "size", "fingerprint"), repeated, "fingerprint")
     return joined.selectExpr("doc_id", "size", "coalesce(first, doc_id) AS node")

@@ -18,8 +18,8 @@ from stratamart.llm import ragged
 from stratamart.llm.tasks import ship_package
 from stratamart.llm.tokenizing import SharedTokenizer
 
-_SEQUENCES = """sequence_id long, ids binary,
-    segments array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long, loss_tokens: long>>"""
+_SEGMENT = "struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long, loss_tokens: long>"
+_SEQUENCES = f"sequence_id long, ids binary, segments array<{_SEGMENT}>"
 # Each example counts as this much more text, which bounds the examples in a pool however short they are.
 _BYTES_PER_EXAMPLE = 1024
 

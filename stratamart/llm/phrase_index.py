@@ -44,7 +44,9 @@ def indexed_documents(index: DataFrame) -> DataFrame:
     return slots.selectExpr("segment", "slot", "document.doc_ids AS doc_id", "document.n_words")
 
 
-def find_phrases(index: DataFrame, items: DataFrame, window: int, slop: int = 0, block_chars: int = 2 << 20) -> DataFrame:
+def find_phrases(
+    index: DataFrame, items: DataFrame, window: int, slop: int = 0, block_chars: int = 2 << 20
+) -> DataFrame:
     """The stretches of indexed documents in which windows of the ``text`` of ``items`` occur.
 
     A window is ``window`` consecutive words of an item, or all its words if it has fewer. It occurs where a document

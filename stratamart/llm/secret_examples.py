@@ -79,7 +79,8 @@ class _Maker(random.Random):
         return value, *self.choice([self._assignment((name,)), (f"{name} ", ""), ("", "")])
 
     def _long_word(self) -> tuple[str, str, str]:
-        joint, capital, length, value = self.choice(["", "", "", "_", "-", "/"]), self.random() < 0.3, self.randint(20, 30), ""
+        joint, capital = self.choice(["", "", "", "_", "-", "/"]), self.random() < 0.3
+        value, length = "", self.randint(20, 30)
         while len(value) < length:
             word = self.choice(self._words)[: self.randint(2, 12)]
             value += (word.capitalize() if capital else word) + joint
@@ -88,8 +89,9 @@ class _Maker(random.Random):
     def _stand_in(self) -> tuple[str, str, str]:
         name, word = self.choice(_SECRET_NAMES + _PASSWORD_NAMES).replace(" ", "_"), self.choice(sorted(STAND_IN_WORDS))
         filler = self.choice("x*0") * self.randint(8, 40)
-        forms = [f"{word}_{name}", f"<{word}-{name}>", f"${{{name.upper()}}}", f"settings.{name}", f"read_{name}", filler]
-        return self.choice([*forms, self.choice(self._words)]), *self._assignment(_SECRET_NAMES + _PASSWORD_NAMES)
+        forms = [f"{word}_{name}", f"<{word}-{name}>", f"${{{name.upper()}}}", f"settings.{name}", f"read_{name}"]
+        value = self.choice([*forms, filler, self.choice(self._words)])
+        return value, *self._assignment(_SECRET_NAMES + _PASSWORD_NAMES)
 
     def _test_key(self) -> tuple[str, str, str]:
         before, after = self._assignment(_SECRET_NAMES)

@@ -34,7 +34,7 @@ _ANNOUNCED = re.compile(
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{20,})*={0,2}")
 _CONTEXT_CHARS = 48
 _CONTEXT = ("value", "before", "after", "path")
-_CANDIDATES = "doc_id long, text_hash long, start long, end long, value string, before string, after string, path string"
+_CANDIDATES = ", ".join(["doc_id long, text_hash long, start long, end long", *(f"{name} string" for name in _CONTEXT)])
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def train_model(
     examples = materialize(_with_features(sample, shared).select("features", "label"))
     if examples.select("label").distinct().count() < 2:
         raise ValueError("Training needs findings that are secrets and findings that are not")
-    # A fresh model holds its training summary and with it the session, which cannot be sent to tasks; a loaded one not.
+    # Saving and loading drops the training summary, which holds the session and so cannot be sent to tasks.
     saved = f"{temporary_folder(labelled.sparkSession, 'model')}/forest"
     RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(examples).save(saved)
     return SecretModel(RandomForestClassificationModel.load(saved), shared)
@@ -77,7 +77,7 @@ def starter_model(documents: DataFrame) -> SecretModel:
 
 
 def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFrame:
-    """Every candidate ``value`` in each ``text``, with the text ``before`` and ``after`` it on its line and the ``path``.
+    """Every candidate ``value``, with the text ``before`` and ``after`` it on its line and its document's ``path``.
 
     It takes the code points from ``start`` up to but without ``end``, counted from 0, of the text that ``doc_id`` and
     ``text_hash`` identify. Labelled with ``is_secret``, these rows can train a model.
@@ -110,7 +110,8 @@ def redact(documents: DataFrame, findings: DataFrame, mask: str = MASK) -> DataF
     """
     ship_package(documents.sparkSession)
     secrets = materialize(findings.select(F.struct("doc_id", "text_hash").alias("owner"), "start", "end", "is_secret"))
-    spans = secrets.where("is_secret").groupBy("owner").agg(F.expr("sort_array(collect_set(array(start, end))) AS spans"))
+    by_owner = secrets.where("is_secret").groupBy("owner")
+    spans = by_owner.agg(F.expr("sort_array(collect_set(array(start, end))) AS spans"))
     owner = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     joined = lookup_join(documents.select(owner.alias("owner"), F.struct("*").alias("row")), spans, "owner")
 

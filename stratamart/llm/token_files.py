@@ -73,8 +73,8 @@ def write_token_files(
     ranks = np.zeros(id_count, np.uint32)
     ranks[ids_by_rank] = np.arange(len(ids_by_rank))
 
-    write = partial(_write_files, folder, ranks, id_type)
-    written = materialize(map_partitions(tokenized, write, "file string, n_tokens long", block_tokens * id_type.itemsize))
+    write, block_bytes = partial(_write_files, folder, ranks, id_type), block_tokens * id_type.itemsize
+    written = materialize(map_partitions(tokenized, write, "file string, n_tokens long", block_bytes))
     discard(tokenized)
     with_preceding(written, [], ["file"], {"start": running_sum("n_tokens")}).write.parquet(f"{folder}/{INDEX}")
 

@@ -87,8 +87,8 @@ def _neighbouring_groups(members: DataFrame, min_percent: int) -> DataFrame:
     Similar sets have their rarest common token so early that the tokens from there on can still make up the overlap.
     That also limits the size of a partner found through a token, which is the token's ``reach``.
     """
-    leading = f"slice(shared, 1, int(size(shared) - ({min_percent} * size + 99) div 100 + 1))"
-    entries = members.selectExpr("family", "size", "size(shared) AS n_shared", f"posexplode({leading}) AS (place, token)")
+    early = f"slice(shared, 1, int(size(shared) - ({min_percent} * size + 99) div 100 + 1))"
+    entries = members.selectExpr("family", "size", "size(shared) AS n_shared", f"posexplode({early}) AS (place, token)")
     reach = f"max((n_shared - place) * {100 + min_percent}L div {min_percent} - size) AS reach"
     cells = entries.groupBy("token", "family").agg(F.min("size").alias("min_size"), F.expr(reach))
     cells = stage(cells.selectExpr("token", "struct(family, min_size, reach) AS one"))

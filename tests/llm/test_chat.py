@@ -79,7 +79,8 @@ def test_odd_turns_and_forged_control_strings_are_read_back(spark, capsys):
     parts = [*INSTRUCT.controls, "\\", "\\0;", "\\4;", ";", "4", "[", "[/", "INST]", "</", "s>", "\n"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=6)) for _ in range(300))]
     roles = [*ROLES.values(), "assistant", None, "", "[SAYS]\\"]
-    turns = [(chance.choice([None, *range(40)]), chance.choice([None, -2000, 0, 1, 5000]), chance.choice(roles), text) for text in texts]
+    ids, numbers = [None, *range(40)], [None, -2000, 0, 1, 5000]
+    turns = [(chance.choice(ids), chance.choice(numbers), chance.choice(roles), text) for text in texts]
     turns += turns[:5]
     report = conversation_digests(turns_table(spark, turns))
     assert rows(report.select(*READ_BACK)) == list(digests(turns))

@@ -72,7 +72,8 @@ def test_a_benchmark_in_several_blocks_finds_the_same(strained, dense):
 
 
 def test_exact_and_near_occurrences_are_told_apart(spark, tmp_path):
-    index = write_index(documents(spark, [(1, "Red fox runs; a red, quick fox runs. Fox red runs")]), str(tmp_path / "i"))
+    text = "Red fox runs; a red, quick fox runs. Fox red runs"
+    index = write_index(documents(spark, [(1, text)]), str(tmp_path / "index"))
     found = find_phrases(index, items_table(spark, [(7, "red fox runs")]), window=10, slop=1)
     assert rows(found.drop("segment", "slot")) == [(1, "7", 0, 3, True), (1, "7", 4, 8, False)]
 
@@ -88,7 +89,8 @@ def test_odd_documents_and_items(spark):
 
 @pytest.mark.parametrize(("records", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
 def test_nothing_on_one_side(spark, records, items):
-    assert rows(find_contamination(documents(spark, records), items_table(spark, items))) == rows(scan(records, items, 10))
+    found = find_contamination(documents(spark, records), items_table(spark, items))
+    assert rows(found) == rows(scan(records, items, 10))
 
 
 def test_the_shared_documents(spark, corpus, shared_texts):

@@ -53,7 +53,8 @@ def test_items_that_are_heavy_in_different_dimensions_are_paired():
 
 def test_instruction_data_keeps_all_limits_however_it_is_partitioned(spark, strained, encode):
     # The prompts and answers are made up for the test.
-    examples = [(n, prose(n, n % 13), prose(-n, n % 17)) for n in range(150)] + [(200, None, None), (201, "p " * 99, "")]
+    examples = [(n, prose(n, n % 13), prose(-n, n % 17)) for n in range(150)]
+    examples += [(200, None, None), (201, "p " * 99, "")]
     limits = Limits(tokens=64, segments=3, loss_tokens=40)
 
     def pack(session, records):

@@ -28,7 +28,12 @@ def test_planted_faults_go_at_their_stages(spark, tmp_path, encode):
         kept = materialize(stage(spark, with_clashing_columns(docs), folder))
         assert kept.dtypes == docs.select(*corpus_pipeline.DOCUMENT_COLUMNS).dtypes
         gone[name], docs = [row[0] for row in rows(docs.join(kept, "doc_id", "anti").select("doc_id"))], kept
-    assert gone == {"quality_rules": [100, 101], "near_duplicates": [102, 103], "decontamination": [104], "secret_scan": []}
+    assert gone == {
+        "quality_rules": [100, 101],
+        "near_duplicates": [102, 103],
+        "decontamination": [104],
+        "secret_scan": [],
+    }
 
     expected = {n: texts[n].replace(token, MASK) for n in [*range(60), 105]}
     assert rows(docs.select("doc_id", "text", "n_chars")) == [(n, text, len(text)) for n, text in expected.items()]

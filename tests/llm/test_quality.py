@@ -71,7 +71,8 @@ def test_what_is_usual_in_one_group_is_rejected_in_another(spark):
 def test_merged_sketches_equal_the_sketch_of_all_values_and_keep_their_error(spark):
     chance = random.Random(0)
     values = [0.0] * 300 + [chance.lognormvariate(0, 3) for _ in range(1700)]
-    table = small_table(spark, [("all", n % 7, value) for n, value in enumerate([*values, None])], "k string, part int, v double")
+    records = [("all", n % 7, value) for n, value in enumerate([*values, None])]
+    table = small_table(spark, records, "k string, part int, v double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(table, ["k", "part"], "v"), ["k"])
     assert rows(merged) == rows(quantile_sketch.sketch(table, ["k"], "v"))
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99, "top": 1.0}

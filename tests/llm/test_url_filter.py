@@ -29,7 +29,8 @@ def test_trust_flows_along_links_and_distrust_against_them(strained):
     chance = random.Random(1)
     edges = [(chance.randrange(30), chance.randrange(30)) for _ in range(50)] * 2
     edges += [edge for n in range(30) for edge in ((0, n), (n, 1))]
-    links = small_table(strained, [*((f"h{a:02}", f"h{b:02}") for a, b in edges), (None, "h05")], "source string, target string")
+    named = [(f"h{source:02}", f"h{target:02}") for source, target in edges]
+    links = small_table(strained, [*named, (None, "h05")], "source string, target string")
     weights = [("h00", 1.0, None), ("h07", 0.5, 0.25), ("h07", 0.5, None), ("h01", 0.0, 2.0), (None, 1.0, 1.0)]
     seeds = small_table(strained, weights, "host string, trusted double, blocked double")
     _, trust, distrust = zip(*rows(host_scores(links, seeds, steps=7, edges_per_task=4)), strict=True)
@@ -74,7 +75,8 @@ def test_rules_decide_first_and_links_decide_the_rest(spark, capsys):
 def test_only_anchors_that_name_a_host_are_links(spark):
     html = """<A class=x HREF='//One.org'> <a href=http://two.org?q> <a href="/own"> <a data-href="http://no.org">
               <img src="http://no.org/i"> <a href="mailto:a@no.org">"""
-    assert rows(host_links(pages_table(spark, [(1, "http://a.org/", html)]))) == [("a.org", "one.org"), ("a.org", "two.org")]
+    links = host_links(pages_table(spark, [(1, "http://a.org/", html)]))
+    assert rows(links) == [("a.org", "one.org"), ("a.org", "two.org")]
 
 
 def test_no_pages(spark, tmp_path):

@@ -34,7 +34,8 @@ def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path, comp
     inner_archive = b"".join(resource(b"inner %d" % n, compressed) for n in range(12))
     # Without its own last bytes, a plain inner record ends with the outer one and so names a true successor.
     rejoining = resource(b"forged")[:-4]
-    blocks = [b"first", inner_archive, rejoining, b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\n\x1f\x8b\x08", b""] * 4
+    bare_magic = b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\n\x1f\x8b\x08"
+    blocks = [b"first", inner_archive, rejoining, bare_magic, b""] * 4
     records = [resource(block, compressed) for block in blocks]
     suffix = ".warc.gz" if compressed else ".warc"
     (tmp_path / f"nested{suffix}").write_bytes(b"".join(records))
@@ -56,7 +57,8 @@ def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
 
 def test_written_pages_come_back_and_small_copies_stay_responses(spark, tmp_path):
     pages = [(n, f"https://a.test/{n}", prose(n, 40)) for n in range(12)]
-    pages += [(20, "https://a.test/é x\r\nWARC-Type: forged", "ab"), (21, None, "ab"), (22, "", "abc"), (23, "u", "abc")]
+    pages += [(20, "https://a.test/é x\r\nWARC-Type: forged", "ab"), (21, None, "ab")]
+    pages += [(22, "", "abc"), (23, "u", "abc")]
     table = pages_table(spark, pages).coalesce(2)
     written = write_archives(table, str(tmp_path), RUN_TIME, min_revisit_bytes=3, compressed=False, file_bytes=2000)
     assert written.count() == len(list(tmp_path.glob("*.warc"))) > 2
