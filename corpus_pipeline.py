@@ -50,7 +50,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Replace each secret by a mask, and count the characters of masked texts anew. Every row stays, nulls included."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     masked = redact(docs, scan_secrets(docs, starter_model(docs)))
-    return masked.withColumn("n_chars", F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars")))
+    n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
