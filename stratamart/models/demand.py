@@ -1,12 +1,13 @@
 """Monthly demand per product category, forecast top-down.
 
 A single category sells too little for its seasons to show through the noise. So seasons and growth are learned from
-all categories together, and the expected total is shared out by each category's recent sales.
+all categories together, and applied to each category's own level. Every month of history is learned from, the less the
+older it is. All averages are of logarithms, so a freak month counts without outweighing the others.
 """
 
 from collections.abc import Mapping
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +19,10 @@ from stratamart.sources.scratch import checkpoint, observed
 from stratamart.sources.warehouse import MODELS, Warehouse
 
 MODEL_TABLE = "demand_forecast"
-HISTORY_MONTHS = 36
-# How much less a month counts toward a category's share for each month that it lies further back.
+# How much less a month counts for each month that it lies further back.
 MONTHLY_DECAY = 0.96
-# A month is learned from as at most this many of the category's usual months.
-FREAK_MONTH = 4
-# The least and the greatest growth from one year to the next that is carried forward.
-GROWTH_RANGE = (0.75, 1.33)
+# The weight, in months, of a belief in no seasons and no growth. It decides where history says nothing.
+PRIOR_MONTHS = 0.01
 
 
 def forecast_demand(warehouse: Warehouse, star: StarSchema, holdout: Holdout) -> DataFrame:
@@ -33,14 +31,17 @@ def forecast_demand(warehouse: Warehouse, star: StarSchema, holdout: Holdout) ->
     The forecasts are stored with their summed absolute error, and that of repeating last year's monthly mean.
     """
     monthly = checkpoint(_monthly_units(star, holdout))
-    totals = dict(monthly.where("evidence > 0").groupBy("months_ago").sum("evidence").collect())
-    all_weight = sum(units * MONTHLY_DECAY**ago for ago, units in sorted(totals.items())) or 1.0
-    weight = f"sum(evidence * pow({MONTHLY_DECAY}D, abs(months_ago)))"
+    history = monthly.where("months_ago > 0")
+    known_categories = history.select("category_id").distinct().count()
+    course = {ago: total / known_categories for ago, total in history.groupBy("months_ago").sum("evidence").collect()}
+    latest = min(course, default=0)
+    all_weight = sum(MONTHLY_DECAY ** (ago - latest) for ago in sorted(course)) or 1.0
+    level = f"sum(evidence * pow({MONTHLY_DECAY}D, abs(months_ago - {latest}))) / {all_weight}D"
     months = (
         f"""struct(DATE '{shift_month(holdout.start, ahead)}' AS forecast_month,
                    sum(if(months_ago = {-ahead}, units, 0)) AS actual_quantity,
-                   round({weight} * {expected / all_weight}D, 3) AS forecast_quantity)"""
-        for ahead, expected in enumerate(expected_totals(totals, holdout.months))
+                   round(greatest(expm1({level} + {swing}D), 0), 3) AS forecast_quantity)"""
+        for ahead, swing in enumerate(expected_swings(course, holdout.months))
     )
     categories = monthly.groupBy("category_id").agg(
         F.expr("max(months_ago) > 0 AS has_history"),
@@ -58,33 +59,31 @@ def forecast_demand(warehouse: Warehouse, star: StarSchema, holdout: Holdout) ->
 
 
 def _monthly_units(star: StarSchema, holdout: Holdout) -> DataFrame:
-    """The ``units`` of each category by ``months_ago``, and the part of them that is ``evidence`` to learn from."""
+    """The ``units`` of each category by ``months_ago``, and in history their logarithm as ``evidence``."""
     months_ago = f"int(months_between(DATE '{holdout.start}', trunc(order_date, 'month'))) AS months_ago"
-    usual = "median(recent) OVER (PARTITION BY category_id)"
     return (
         star.fact_with(product=["category_id"])
         .where("order_date IS NOT NULL AND category_id IS NOT NULL")
         .groupBy(match_key("category_id").alias("category_id"), F.expr(months_ago))
         .agg(F.expr("zeroifnull(sum(quantity)) AS units"))
-        .selectExpr("*", f"CASE WHEN months_ago BETWEEN 1 AND {HISTORY_MONTHS} AND units > 0 THEN units END AS recent")
-        .selectExpr("*", f"least(zeroifnull(recent), {FREAK_MONTH} * {usual}) AS evidence")
+        .selectExpr("*", "if(months_ago > 0, log1p(greatest(units, 0)), 0) AS evidence")
     )
 
 
-def expected_totals(totals: Mapping[int, float], months: int) -> list[float]:
-    """The units of all categories in each coming month, from their units by number of months ago.
+def expected_swings(course: Mapping[int, float], months: int) -> list[float]:
+    """How far each coming month will lie above the weighted mean of a ``course`` of values by number of months ago.
 
-    Every complete year is scaled to the level of the last one, and the same month of these years is carried forward
-    with the last growth. Medians keep one freak month from passing for a season or a trend. With less than a year of
-    history, the monthly mean is repeated.
+    This is a weighted least-squares fit of a straight line and one offset per calendar month.
     """
-    known_months = max(totals, default=0)
-    years = [[totals.get(12 * (year + 1) - month, 0) for month in range(12)] for year in range(known_months // 12)]
-    if not years:
-        return [sum(totals.values()) / max(known_months, 1)] * months
-    scales = [median([last / then for last, then in zip(years[0], year, strict=True) if then] or [1]) for year in years]
-    growth = min(max(scales[1], GROWTH_RANGE[0]), GROWTH_RANGE[1]) if len(years) > 1 else 1
-    return [
-        growth * median(year[ahead % 12] * scale for year, scale in zip(years, scales, strict=True))
-        for ahead in range(months)
-    ]
+    if not course:
+        return [0.0] * months
+
+    def terms(ago: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(ago)), ago / 12, np.eye(12)[ago % 12]])
+
+    ago, values = map(np.array, zip(*sorted(course.items()), strict=True))
+    weights = MONTHLY_DECAY ** (ago - ago[0])
+    weighted = terms(ago).T * weights
+    normal_equations = weighted @ terms(ago) + PRIOR_MONTHS * np.eye(len(weighted))
+    fitted = np.linalg.solve(normal_equations, weighted @ (values - np.average(values, weights=weights)))
+    return (terms(-np.arange(months)) @ fitted).tolist()

@@ -24,7 +24,7 @@ _LINES = {f"line_{code.lower()}": line for code, line in PRODUCT_LINES.items()}
 _EVERY_PRODUCT = "any"
 _CLUES = rf"""
     array_distinct(concat(
-        transform(regexp_extract_all(upper(coalesce(product_name, '')), r'\p{{L}}{{3,}}', 0), word -> 'word:' || word),
+        transform(regexp_extract_all(upper(coalesce(product_name, '')), r'\p{{L}}+', 0), word -> 'word:' || word),
         array(concat_ws(':', 'category', upper(rtrim(category_id))),
               concat_ws(':', 'cost', floor(log2(greatest(cost, 1)))),
               '{_EVERY_PRODUCT}')))"""

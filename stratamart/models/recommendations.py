@@ -1,10 +1,11 @@
 """Product recommendations from association rules between products, backed by popularity."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.models.holdout import Holdout
-from stratamart.operators.baskets import Baskets, both_ways
 from stratamart.operators.joins import lookup_join
 from stratamart.operators.ordering import number_rows
 from stratamart.session import side_by_side
@@ -12,14 +13,16 @@ from stratamart.sources.scratch import materialize, observed
 from stratamart.sources.warehouse import MODELS, Warehouse
 
 MODEL_TABLE = "recommendations"
-# Two products make a rule if they share this many orders, and this share of the first one's orders.
+# Two products make a rule if they share this many orders, and the first has this affinity to the second.
 MIN_ORDERS = 2
-MIN_AFFINITY = 0.06
+MIN_AFFINITY = 0.02
 # Imagined further orders of every product, so that a pair seen twice says less than one seen a hundred times.
 PRIOR_ORDERS = 10
 # What a product's share of all purchases counts for, beside its ties to the customer's own products.
 POPULARITY_WEIGHT = 2.0
 _PLACES_PER_ROW = 1024
+_VOTE = 1 << 30
+_LONG_ORDER = math.ceil(2 / MIN_AFFINITY)
 
 
 def recommend_products(warehouse: Warehouse, lines: DataFrame, holdout: Holdout, picks: int = 10) -> DataFrame:
@@ -36,7 +39,7 @@ def recommend_products(warehouse: Warehouse, lines: DataFrame, holdout: Holdout,
     charts, rules = side_by_side(
         warehouse.spark,
         lambda: number_rows(buyers, [F.desc("buyers"), "product_number"], "place"),
-        lambda: materialize(association_rules(Baskets(history, "order_number", "product_number"))),
+        lambda: materialize(association_rules(history)),
     )
 
     # From here on a product is its place in the charts. Owning one votes for its partners and excludes itself.
@@ -57,13 +60,43 @@ def recommend_products(warehouse: Warehouse, lines: DataFrame, holdout: Holdout,
     return warehouse.store(MODELS, MODEL_TABLE, picked.select("customer_id", "pick_rank", "product_number"))
 
 
-def association_rules(baskets: Baskets) -> DataFrame:
-    """Each product with every ``partner`` that is in enough of its orders, and that smoothed share as ``affinity``."""
-    pairs = both_ways(baskets.pair_counts(MIN_ORDERS)).withColumnRenamed("baskets", "together")
-    # Multiples of a power of two add up exactly, so the order of summing cannot change a ranking.
-    affinity = f"floor(together * 65536 / (baskets + {PRIOR_ORDERS})) / 65536 AS affinity"
-    rules = lookup_join(pairs, baskets.item_counts(), "item").selectExpr("item AS product_number", "partner", affinity)
-    return rules.where(f"affinity >= {MIN_AFFINITY}")
+def association_rules(lines: DataFrame) -> DataFrame:
+    """Each ``product_number`` with every ``partner`` to which it has enough ``affinity``.
+
+    Each order gives each of its products one vote, shared equally among the others in it. An affinity is a smoothed
+    share of a product's votes, so a product has at most ``1 / MIN_AFFINITY`` rules. Orders beyond ``_LONG_ORDER``
+    cannot give a partner half of what it needs. So pairs are listed only in shorter ones, and those that reach the
+    other half are looked up in the long ones: every vote counts, and the work is linear in the lines.
+    """
+    entries = lines.where("order_number IS NOT NULL").select("order_number", "product_number").distinct()
+    entries = materialize(entries)
+    sizes = entries.groupBy("order_number").count().where("count > 1")
+    # Whole numbers add up exactly, so the order of summing cannot change a ranking.
+    voting = lookup_join(entries, sizes, "order_number", "inner").selectExpr("*", f"{_VOTE} div (count - 1) AS votes")
+    voting = materialize(voting)
+
+    short = voting.where(f"count <= {_LONG_ORDER}").groupBy("order_number", "votes")
+    listed = (
+        short.agg(F.expr("collect_list(product_number) AS products"))
+        .selectExpr("explode(products) AS product_number", "products", "votes")
+        .selectExpr("product_number", "explode(array_remove(products, product_number)) AS partner", "votes")
+        .groupBy("product_number", "partner")
+        .agg(F.expr("sum(votes) AS votes"), F.expr("count(*) AS together"))
+    )
+    orders = entries.groupBy("product_number").agg(F.expr(f"count(*) + {PRIOR_ORDERS} AS orders"))
+    hopeful = lookup_join(listed, orders, "product_number").where(f"2 * votes / orders >= {MIN_AFFINITY * _VOTE}D")
+    hopeful = materialize(hopeful)
+
+    long = voting.where(f"count > {_LONG_ORDER}").drop("count")
+    asked = lookup_join(long, hopeful.select("product_number", "partner", "orders"), "product_number", "inner")
+    found = asked.join(long.withColumnRenamed("product_number", "partner"), ["order_number", "partner"], "semi")
+    return (
+        hopeful.unionByName(found.drop("order_number").withColumn("together", F.lit(1)))
+        .groupBy("product_number", "partner", "orders")
+        .agg(F.expr(f"(sum(votes) div orders) / {_VOTE} AS affinity"), F.expr("sum(together) AS together"))
+        .where(f"affinity >= {MIN_AFFINITY} AND together >= {MIN_ORDERS}")
+        .select("product_number", "partner", "affinity")
+    )
 
 
 def _leading_places(owned: DataFrame, picks: int) -> DataFrame:

@@ -18,11 +18,6 @@ MODEL_TABLE = "customer_segments"
 _MODEL_SCHEMA = "means array<double>, scales array<double>, centres array<array<double>>"
 _LOGS = [f"log1p(greatest({figure}, 0))" for figure in FIGURES]
 
-# Many customers are trained on as weighted cells of a grid this fine, in standard deviations. That moves a point by
-# a thousandth of the variance, and makes the cost of an iteration independent of the number of customers.
-_GRID_FROM_CUSTOMERS = 10_000
-_GRID_CELL = 1 / 10
-
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -57,7 +52,6 @@ def segment_customers(warehouse: Warehouse, figures: DataFrame, segments: int =
     """Learn and store segments from the customers' figures, keeping the best of several starts, and assign them."""
     figures, measured = observed(
         figures,
-        customers=F.count("*"),
         **{f"mean_{place}": F.expr(f"zeroifnull(avg({log}))") for place, log in enumerate(_LOGS)},
         **{
             f"scale_{place}": F.expr(f"if(min({log}) < max({log}), try_divide(1, stddev_pop({log})), 0)")
@@ -67,8 +61,8 @@ def segment_customers(warehouse: Warehouse, figures: DataFrame, segments: int =
     figures = checkpoint(figures)
     seen = measured.get
     means, scales = ([seen[f"{kind}_{place}"] for place in range(len(FIGURES))] for kind in ("mean", "scale"))
-    cells = _weighted_cells(figures, _standardised(means, scales), seen["customers"] >= _GRID_FROM_CUSTOMERS)
-    model = SegmentModel(means, scales, _best_centres(cells, segments, restarts))
+    points = _weighted_points(figures, _standardised(means, scales))
+    model = SegmentModel(means, scales, _best_centres(points, segments, restarts))
     model.save(warehouse)
     return model.assign(figures)
 
@@ -77,20 +71,20 @@ def _standardised(means: list[float], scales: list[float]) -> list[str]:
     return [f"({log} - {mean}D) * {scale}D" for log, mean, scale in zip(_LOGS, means, scales, strict=True)]
 
 
-def _weighted_cells(figures: DataFrame, point: list[str], use_grid: bool) -> DataFrame:
-    cells = figures.groupBy(*(F.expr(f"floor({value} / {_GRID_CELL}D)" if use_grid else value) for value in point))
-    middle = array_to_vector(F.array(*(F.expr(f"avg({value})") for value in point)))
-    return checkpoint(cells.agg(middle.alias("features"), F.expr("count(*) AS weight")).select("features", "weight"))
+def _weighted_points(figures: DataFrame, point: list[str]) -> DataFrame:
+    """Each distinct point once, with the number of its customers as its weight."""
+    points = figures.groupBy(F.expr(f"array({', '.join(point)}) AS point")).agg(F.expr("count(*) AS weight"))
+    return checkpoint(points.select(array_to_vector(F.col("point")).alias("features"), "weight"))
 
 
-def _best_centres(cells: DataFrame, segments: int, restarts: int) -> list[list[float]]:
-    some = cells.head(segments + 1)
+def _best_centres(points: DataFrame, segments: int, restarts: int) -> list[list[float]]:
+    some = points.head(segments + 1)
     if len(some) <= segments:
-        return sorted(cell.features.toArray().tolist() for cell in some) or [[0.0] * len(FIGURES)]
-    _, centres = min(side_by_side(cells.sparkSession, *(partial(_fit, cells, segments, n) for n in range(restarts))))
+        return sorted(point.features.toArray().tolist() for point in some) or [[0.0] * len(FIGURES)]
+    _, centres = min(side_by_side(points.sparkSession, *(partial(_fit, points, segments, n) for n in range(restarts))))
     return centres
 
 
-def _fit(cells: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
-    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.01, solver="row").fit(cells)
+def _fit(points: DataFrame, segments: int, seed: int) -> tuple[float, list[list[float]]]:
+    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
     return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())

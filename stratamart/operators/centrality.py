@@ -1,18 +1,18 @@
 """Weighted PageRank of items, where two items are linked once for every basket that they share.
 
-The links of a large basket are never listed. An item hands the same amount to each other member, so what it receives
-from such a basket is the basket's sum less its own amount.
+No pass lists a link. An item hands the same amount to each other member of a basket, so what it receives from the
+basket is the basket's sum less its own amount.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.operators.baskets import Baskets, both_ways
 from stratamart.operators.joins import prepared_for_joins
-from stratamart.sources.scratch import materialize, observed
+from stratamart.sources.scratch import materialize, observed, superseding
 
 _MAX_ITERATIONS = 500
 
@@ -22,30 +22,23 @@ Propagate = Callable[[DataFrame], DataFrame]
 
 def basket_centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``item`` that has ``neighbours``, with their number and a ``score`` within the relative ``tolerance``."""
-    links = both_ways(materialize(baskets.short_pairs()))
-    items = materialize(baskets.neighbour_counts(links))
+    items = materialize(baskets.neighbour_counts(both_ways(baskets.short_pairs())))
     if items.isEmpty():
         return items.selectExpr("*", "0D AS score")
-    with _propagation(baskets, links) as propagate:
+    with _propagation(baskets) as propagate:
         weights = propagate(items.selectExpr("item", "1D AS amount")).toDF("item", "weight")
         return items.join(_scores(weights, propagate, damping, tolerance), "item")
 
 
 @contextmanager
-def _propagation(baskets: Baskets, links: DataFrame) -> Iterator[Propagate]:
-    with ExitStack() as cached:
-        along_links = cached.enter_context(prepared_for_joins(links, "item"))
-        if baskets.has_large:
-            entries = baskets.entries("block_count > 1").drop("block_count")
-            into_baskets = cached.enter_context(prepared_for_joins(entries, "item"))
-            out_of_baskets = cached.enter_context(prepared_for_joins(entries, "basket"))
+def _propagation(baskets: Baskets) -> Iterator[Propagate]:
+    entries = baskets.entries("block_count > 1 OR size(items) > 1").drop("block_count")
+    with prepared_for_joins(entries, "item") as into_baskets, prepared_for_joins(entries, "basket") as out_of_baskets:
 
         def propagate(amounts: DataFrame) -> DataFrame:
-            flows = along_links(amounts).selectExpr("partner AS item", "amount * baskets AS flow")
-            if baskets.has_large:
-                given = into_baskets(amounts)
-                taken = out_of_baskets(given.groupBy("basket").agg(F.expr("sum(amount) AS in_basket")))
-                flows = flows.union(taken.select("item", "in_basket")).union(given.selectExpr("item", "-amount"))
+            given = into_baskets(amounts)
+            taken = out_of_baskets(given.groupBy("basket").agg(F.expr("sum(amount) AS flow")))
+            flows = taken.select("item", "flow").union(given.selectExpr("item", "-amount"))
             return flows.groupBy("item").agg(F.expr("sum(flow) AS inflow"))
 
         yield propagate
@@ -70,7 +63,7 @@ def _scores(weights: DataFrame, propagate: Propagate, damping: float, tolerance:
             floor=F.expr("min(score / weight)"),
         )
         following = f"previous + {stride}D * (received - previous) AS score"
-        state = materialize(stepped.selectExpr("item", "weight", following, "score AS previous", "received"))
+        state = superseding(state, stepped.selectExpr("item", "weight", following, "score AS previous", "received"))
         residual, seen_floor = seen.get["residual"], seen.get["floor"]
         if seen_floor > 0 and residual * (1 + (1 + tolerance) * floor / seen_floor) <= tolerance:
             return state.selectExpr("item", "received AS score")

@@ -16,9 +16,16 @@ from stratamart.sources.scratch import materialize
 
 
 def pair_affinity(layers: Layers, min_orders: int = 3) -> DataFrame:
-    """The pairs of products that share ``min_orders`` baskets, with their confidence in both directions and lift."""
-    baskets = Baskets(order_lines(layers), "order_number", "product_number")
-    counts = Lookup(baskets.item_counts().where(f"baskets >= {min_orders}"), "item")
+    """The pairs of products that share ``min_orders`` baskets, with their confidence in both directions and lift.
+
+    A product in fewer baskets than that is left out before anything is paired.
+    """
+    lines = order_lines(layers, "order_number", "product_number")
+    entries = materialize(lines.selectExpr("order_number AS basket", "product_number AS item").distinct())
+    all_baskets = entries.select("basket").distinct().count()
+    common = entries.groupBy("item").agg(F.expr("count(*) AS baskets")).where(f"baskets >= {min_orders}")
+    counts = Lookup(common, "item", store=True)
+    baskets = Baskets(counts.join(entries, "semi"), "basket", "item")
     pairs = counts.join(baskets.pair_counts(min_orders).withColumnRenamed("baskets", "pair_orders"))
     pairs = counts.join(pairs.selectExpr("item AS product_a", "baskets AS with_a", "partner AS item", "pair_orders"))
     return pairs.selectExpr(
@@ -27,7 +34,7 @@ def pair_affinity(layers: Layers, min_orders: int = 3) -> DataFrame:
         "pair_orders",
         "pair_orders / with_a AS confidence_a_to_b",
         "pair_orders / baskets AS confidence_b_to_a",
-        f"pair_orders * {baskets.count}D / (double(with_a) * baskets) AS lift",
+        f"pair_orders * {all_baskets}D / (double(with_a) * baskets) AS lift",
     )
 
 

@@ -20,11 +20,11 @@ RFM_MERITS = {"recency_score": "-recency_days", "frequency_score": "order_count"
 def lifetime_behaviour(layers: Layers) -> DataFrame:
     """Orders, products, units, sales and buying period of every customer of the dimension, buyer or not."""
     bought = (
-        layers.star.fact_with(["customer_key"], ["product_key"])
+        layers.star.fact_with(["customer_key"], ["product_row"])
         .groupBy("customer_key")
         .agg(
             F.expr("count(DISTINCT order_number) AS order_count"),
-            F.expr("count(DISTINCT product_key) AS product_count"),
+            F.expr("count(DISTINCT product_row) AS product_count"),
             F.expr("sum(quantity) AS total_quantity"),
             F.expr("sum(sales_amount) AS total_sales"),
             F.expr("min(order_date) AS first_order_date"),

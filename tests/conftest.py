@@ -5,8 +5,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stratamart.operators.salting import MIN_ROWS_PER_SALT
+from stratamart.queries.context import WAREHOUSE_SETTING
 from stratamart.session import build_session
+from stratamart.sources import files
 from stratamart.sources.warehouse import Warehouse
+from tests.support import Crash
 
 
 @pytest.fixture(scope="session")
@@ -40,9 +43,34 @@ def strained(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def in_warehouse(spark, warehouse) -> SparkSession:
+    """A session whose queries store their tables in the test's warehouse, and resume there."""
+    session = spark.newSession()
+    session.conf.set(WAREHOUSE_SETTING, warehouse.root)
+    return session
+
+
+@pytest.fixture
+def crash_at(monkeypatch):
+    """Arms a crash at the nth ledger entry from now: after a batch's rows are written, before it counts as applied."""
+    publish, remaining = files.publish_text, [0]
+
+    def publish_or_crash(*arguments):
+        remaining[0] -= 1
+        if remaining[0] == 0:
+            raise Crash
+        publish(*arguments)
+
+    monkeypatch.setattr(files, "publish_text", publish_or_crash)
+    return lambda nth: remaining.__setitem__(0, nth)

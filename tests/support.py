@@ -31,6 +31,10 @@ _ARROW_TYPES = {
 }
 
 
+class Crash(Exception):
+    """Stands for the death of the application."""
+
+
 def raw_table(spark: SparkSession, feed: Feed, *records: Mapping) -> DataFrame:
     """Raw rows of a feed, null wherever a record says nothing. Records with a batch number make a delivery."""
     columns = {**feed.columns, **DELIVERY_COLUMNS} if any("batch_no" in record for record in records) else feed.columns
@@ -55,6 +59,17 @@ def write_extracts(folder: Path, tables: Mapping[str, Sequence[Sequence]], part:
     return folder
 
 
+def as_row(feed: Feed, **values) -> tuple:
+    """A row of a feed for :func:`write_extracts`, null wherever no value is given."""
+    assert set(values) <= set(feed.columns)
+    return tuple(map(values.get, feed.columns))
+
+
+def parquet_files(folder: str) -> set[Path]:
+    """The data files below a folder of a warehouse."""
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
 def ask_duckdb(folder: Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in EXTRACT_TABLES:

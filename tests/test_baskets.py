@@ -7,13 +7,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from stratamart.feeds import SALES
 from stratamart.operators.baskets import Baskets, both_ways
 from stratamart.operators.centrality import basket_centrality
 from stratamart.operators.itemsets import frequent_sets
 from stratamart.queries import plain_sql
 from stratamart.queries.analytics import product_copurchase_rank
+from stratamart.reports import cross_selling
 from stratamart.sources.scratch import small_table
-from tests.support import ask_duckdb, rows
+from tests.support import ask_duckdb, raw_layers, rows
 
 
 def make_lines():
@@ -96,3 +98,15 @@ def test_a_basket_with_every_item_does_not_list_its_billions_of_pairs(spark):
 def test_the_rank_of_the_shared_products(spark, data_dir):
     lines = rows(ask_duckdb(data_dir / "sf0.001", plain_sql.statement("basket_entries")))
     assert_exact_rank(rows(product_copurchase_rank(spark, str(data_dir / "sf0.001"))), lines)
+
+
+def test_products_in_too_few_baskets_are_not_paired_but_their_baskets_count(spark, monkeypatch):
+    def recording(lines, *others):
+        paired.update(item for (item,) in lines.select("item").collect())
+        return Baskets(lines, *others)
+
+    paired, orders = set(), {"O1": "ABX", "O2": "ABX", "O3": "ABY", "O4": "ZZZZ"}
+    monkeypatch.setattr(cross_selling, "Baskets", recording)
+    lines = [{"sls_ord_num": order, "sls_prd_key": item} for order, items in orders.items() for item in items]
+    assert rows(cross_selling.pair_affinity(raw_layers(spark, {SALES: lines}))) == [("A", "B", 3, 1, 1, 4 / 3)]
+    assert paired == {"A", "B"}

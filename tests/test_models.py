@@ -1,5 +1,7 @@
 """The models against simple baselines on held-out data, and on input that is too thin to learn from."""
 
+import itertools
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -8,9 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stratamart.feeds import PRODUCTS, SALES
 from stratamart.models import demand, product_lines, repeat_purchase
 from stratamart.models.holdout import Holdout
-from stratamart.models.recommendations import recommend_products
+from stratamart.models.recommendations import MIN_AFFINITY, PRIOR_ORDERS, association_rules, recommend_products
 from stratamart.models.segments import FIGURES, SegmentModel, segment_customers
 from stratamart.plans.cleansing import PRODUCT_LINES
 from stratamart.queries import plain_sql
@@ -20,7 +23,7 @@ from stratamart.reports.lines import order_lines
 from stratamart.sources.scratch import small_table
 from stratamart.sources.warehouse import MODELS
 from tests.awkward import awkward_tables
-from tests.support import ask_duckdb, rows, write_extracts
+from tests.support import ask_duckdb, raw_layers, rows, write_extracts
 
 HOLDOUT = Holdout(date(2024, 7, 1))
 
@@ -133,11 +136,51 @@ def test_demand_is_forecast_for_every_category_and_beats_last_years_mean(layers_
     assert tables == "awkward" or error < 0.7 * baseline
 
 
-def test_expected_totals_carry_seasons_and_growth_forward():
-    two_years = {ago: (20 if ago % 12 == 0 else 10) * (1.1 if ago <= 12 else 1) for ago in range(1, 25)}
-    assert demand.expected_totals(two_years, 2) == pytest.approx([20 * 1.21, 10 * 1.21])
-    assert demand.expected_totals({1: 4, 3: 8}, 2) == [4, 4]
-    assert demand.expected_totals({}, 1) == [0]
+def test_expected_swings_carry_seasons_and_growth_forward():
+    def value(ago):
+        return (1 if ago % 12 == 0 else 0) - 0.01 * ago
+
+    course = {ago: value(ago) for ago in range(1, 49)}
+    mean = np.average(list(course.values()), weights=[demand.MONTHLY_DECAY**ago for ago in course])
+    assert demand.expected_swings(course, 2) == pytest.approx([value(0) - mean, value(-1) - mean], abs=0.01)
+    assert demand.expected_swings({1: 4, 30_000: 4}, 2) == pytest.approx([0, 0])
+    assert demand.expected_swings({}, 1) == [0]
+
+
+def test_a_month_of_five_years_ago_moves_the_forecast(spark, warehouse):
+    def forecast(oldest_units):
+        units = {20190601: oldest_units} | {year * 10000 + 101: 50 for year in range(2020, 2025)}
+        lines = [{"sls_prd_key": "P", "sls_order_dt": day, "sls_quantity": count} for day, count in units.items()]
+        layers = raw_layers(spark, {PRODUCTS: [{"prd_key": "AA-BB-P"}], SALES: lines})
+        return rows(demand.forecast_demand(warehouse, layers.star, HOLDOUT))
+
+    assert [row[3] for row in forecast(50)] == [50] * 6 != [row[3] for row in forecast(5)]
+
+
+def test_rules_count_the_votes_of_short_and_long_orders(spark):
+    chance = random.Random(1)
+    orders = [chance.sample(range(12), chance.randint(1, 4)) for _ in range(60)] + [list(range(150))] * 2
+    votes, together, counts = Counter(), Counter(), Counter(product for order in orders for product in order)
+    for order in orders:
+        for pair in itertools.permutations(order, 2):
+            votes[pair] += 1 / (len(order) - 1)
+            together[pair] += 1
+    affinities = {pair: vote / (counts[pair[0]] + PRIOR_ORDERS) for pair, vote in votes.items() if together[pair] >= 2}
+    lines = [(number, product) for number, order in enumerate(orders) for product in order] * 2
+    found = rows(association_rules(small_table(spark, lines, "order_number int, product_number int")))
+    expected = {pair: affinity for pair, affinity in affinities.items() if affinity >= MIN_AFFINITY}
+    assert {row[:2]: row[2] for row in found} == pytest.approx(expected) and expected
+
+
+def test_two_orders_of_twenty_thousand_shared_products_get_recommendations(spark, warehouse):
+    lines = spark.range(40_010).selectExpr(
+        "id div 20000 AS order_number",
+        "id div 20000 AS customer_id",
+        "if(id < 40000, id % 20000, id) AS product_number",
+        "DATE '2024-01-01' AS order_date",
+    )
+    picks = recommend_products(warehouse, lines, HOLDOUT)
+    assert rows(picks.groupBy("customer_id").count()) == [(0, 10), (1, 10), (2, 10)]
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sf0.01"])
@@ -187,3 +230,10 @@ def test_a_suggested_line_ignores_the_rows_own_label_and_the_spelling_of_names(s
     assert set(plain) <= set(PRODUCT_LINES.values())
     assert plain[:2] == suggested("Mountain", str)[:2]
     assert plain == suggested("Touring", lambda name: f" {name.upper()} ")
+
+
+def test_a_word_of_one_letter_is_a_clue(spark, warehouse):
+    records = [(n, f"P{n}", "Kayak R" if n % 2 else "Kayak T", "Road" if n % 2 else "Touring") for n in range(60)]
+    schema = "product_key int, product_number string, product_name string, product_line string"
+    products = small_table(spark, records, schema).selectExpr("*", "'AA' AS category_id", "1 AS cost")
+    assert all(row[2] == row[3] for row in rows(product_lines.suggest_lines(warehouse, products)))
