@@ -15,7 +15,7 @@ from stratamart.plans.bronze import MAX_BAD_LINES
 from stratamart.plans.layers import Layers
 from stratamart.plans.refresh import full_refresh
 from stratamart.plans.silver import has_silver
-from stratamart.plans.views import publish_views
+from stratamart.plans.views import publish_views, read_snapshot
 from stratamart.quality.bronze import header_drift
 from stratamart.quality.suites import run_all_checks
 from stratamart.queries.catalog import all_queries
@@ -73,8 +73,9 @@ def _headers(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _loaded_warehouse(spark, options)
-    warehouse.declare_stored()
     publish_views(warehouse)
+    read_snapshot(warehouse)
+    warehouse.declare_stored()
     return _deliver(spark.sql(options.statement), options)
 
 

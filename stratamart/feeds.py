@@ -5,6 +5,8 @@ from dataclasses import dataclass, field
 
 MAX_TEXT_LENGTH = 50
 LOAD_STAMP = "dwh_create_date"
+# The lineage column that names the file of a row, in tables that have one.
+FILE_ID = "file_id"
 
 Columns = Mapping[str, str]
 
@@ -16,17 +18,26 @@ def ddl(columns: Columns) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """One source table. ``columns`` are in the order of the CSV fields; any value may be null."""
+    """One source table. ``columns`` are in the order of the CSV fields; any value may be null.
+
+    Its silver table is divided by the month of the column ``dated_by``, if there is one.
+    """
 
     name: str
     file_stem: str
     columns: Columns
     cleansed_columns: Columns = field(default_factory=dict)
+    dated_by: str | None = None
+
+    @property
+    def business_columns(self) -> Columns:
+        """The cleansed columns, which default to the raw ones."""
+        return self.cleansed_columns or self.columns
 
     @property
     def silver_columns(self) -> Columns:
-        """The stored silver table: the cleansed columns, which default to the raw ones, and the load stamp."""
-        return {**(self.cleansed_columns or self.columns), LOAD_STAMP: "timestamp_ntz"}
+        """The stored silver table: the business columns and the load stamp."""
+        return {**self.business_columns, LOAD_STAMP: "timestamp_ntz"}
 
 
 CUSTOMERS = Feed(
@@ -92,6 +103,7 @@ SALES = Feed(
         "sls_quantity": "int",
         "sls_price": "bigint",
     },
+    dated_by="sls_order_dt",
 )
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 SALES_FIGURES = ("sls_sales", "sls_quantity", "sls_price")

@@ -4,33 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import CUSTOMERS
-from stratamart.operators.joins import Lookup, lookup_join
+from stratamart.operators.joins import lookup_join
 from stratamart.operators.ordering import number_rows
 from stratamart.operators.versions import changed_values, first_per_key
 from stratamart.plans.cleansing import clean_customers
-from stratamart.sources.batch_table import BatchTable, hash_buckets, of_batches, pending_batches
+from stratamart.sources.batch_table import BatchTable, of_batches, pending_batches
+from stratamart.sources.keyed_table import KeyedTable
 from stratamart.sources.warehouse import GOLD, SILVER, Warehouse
 
 
-def merge_customers(
-    warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame, buckets: int | None = None
-) -> BatchTable:
+def merge_customers(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame) -> KeyedTable:
     """Upsert the batches that are not applied yet into the customer table, which starts from ``raw``.
 
     The newest row of a customer in a batch replaces the stored one, unless its creation date is earlier. Only the
-    buckets of ids that a batch names are read and written.
+    rows that win are written.
     """
-    table = warehouse.batch_table(SILVER, "merged_customers", hash_buckets("cst_id", raw, buckets))
-    if not table.exists:
+    table = KeyedTable(warehouse, SILVER, "merged_customers", "cst_id")
+    if not table.batches.exists:
         table.replace(clean_customers(raw).selectExpr("*", "int(NULL) AS source_batch"))
     newest_first = [F.desc_nulls_last("cst_create_date"), F.desc_nulls_last("source_batch")]
-    for batch_no in pending_batches(table, deliveries):
-        batch = of_batches(deliveries, batch_no).where("cst_id IS NOT NULL")
+    for batch_no in pending_batches(table.batches, deliveries):
+        batch = of_batches(deliveries, batch_no)
         incoming = clean_customers(batch.selectExpr(*CUSTOMERS.columns, "batch_no AS source_batch"))
-        touched = table.partitions_of(batch)
-        named, others = Lookup(batch.select("cst_id"), "cst_id").split(table.read(touched))
+        named = lookup_join(table.read(), batch.select("cst_id"), "cst_id", "semi")
         winners = first_per_key(named.unionByName(incoming), ["cst_id"], newest_first)
-        table.replace(winners.unionByName(others), batch_no, touched)
+        table.upsert(winners.where(f"source_batch = {batch_no}"), batch_no)
     return table
 
 

@@ -7,42 +7,39 @@ from stratamart.feeds import PRODUCTS
 from stratamart.functions.text import match_key
 from stratamart.operators.joins import Lookup
 from stratamart.plans.cleansing import clean_products
-from stratamart.sources.batch_table import BatchTable, hash_buckets, of_batches, pending_batches
+from stratamart.sources.batch_table import of_batches, pending_batches
+from stratamart.sources.keyed_table import KeyedTable
 from stratamart.sources.warehouse import QUARANTINE, SILVER, Warehouse
 
 UNIDENTIFIED_VERSIONS = "product_updates_without_id"
 
 
-def merge_products(
-    warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame, buckets: int | None = None
-) -> DataFrame:
-    """Apply the batches that are not applied yet to the history that starts from ``raw``, and read it back.
+def merge_products(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame) -> KeyedTable:
+    """Apply the batches that are not applied yet to the history that starts from ``raw``.
 
     A batch's rows for a version id replace all stored rows with that id; rows without an id are set aside. Validity
-    is rebuilt only for the products that gain or lose a version. The table keeps each version's raw row beside the
-    silver columns, because the order of versions depends on values that cleansing discards.
+    is rebuilt and written only for the products that gain or lose a version. The table keeps each version's raw row
+    beside the silver columns, because the order of versions depends on values that cleansing discards.
     """
-    table = warehouse.batch_table(SILVER, "merged_products", hash_buckets("product", raw, buckets))
-    if not table.exists:
+    table = KeyedTable(warehouse, SILVER, "merged_products", "product")
+    if not table.batches.exists:
         table.replace(clean_products(_with_raw(raw)))
-    pending = pending_batches(table, deliveries)
+    pending = pending_batches(table.batches, deliveries)
     if pending:
         aside = warehouse.batch_table(QUARANTINE, UNIDENTIFIED_VERSIONS, partition_by="batch_no")
         aside.replace(of_batches(deliveries, *pending).where("prd_id IS NULL"), partitions=list(map(str, pending)))
     for batch_no in pending:
         _merge_batch(table, of_batches(deliveries, batch_no).where("prd_id IS NOT NULL"), batch_no)
-    return table.read().select(*PRODUCTS.cleansed_columns)
+    return table
 
 
-def _merge_batch(table: BatchTable, batch: DataFrame, batch_no: int) -> None:
-    incoming = batch.select(*PRODUCTS.columns)
+def _merge_batch(table: KeyedTable, batch: DataFrame, batch_no: int) -> None:
+    stored, incoming = table.read(), batch.select(*PRODUCTS.columns)
     ids = Lookup(incoming.select("prd_id"), "prd_id")
-    changing = ids.join(table.read(), "semi").select("product").union(_with_raw(incoming).select("product"))
-    products = Lookup(changing, "product", store=True)
-    touched = table.partitions_of(products.table)
-    affected, others = products.split(table.read(touched))
-    versions = ids.join(affected, "anti").select("raw.*").unionByName(incoming.distinct())
-    table.replace(clean_products(_with_raw(versions)).unionByName(others), batch_no, touched)
+    changing = ids.join(stored, "semi").select("product").union(_with_raw(incoming).select("product"))
+    products = Lookup(changing.distinct(), "product", store=True)
+    versions = ids.join(products.join(stored, "semi"), "anti").select("raw.*").unionByName(incoming.distinct())
+    table.upsert(clean_products(_with_raw(versions)), batch_no, cleared=products.table)
 
 
 def _with_raw(versions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.text import match_key
@@ -41,10 +41,14 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return groups.agg(*spellings, F.expr("sum(count) AS row_count")).select(*columns, "row_count")
 
 
+def is_among(column: str, allowed: Collection[str]) -> Column:
+    """Whether a text is one of the allowed ones, ignoring case and trailing spaces. Null never is."""
+    return F.coalesce(match_key(column).isin(sorted(value.upper() for value in allowed)), F.lit(False))
+
+
 def value_domain(rows: DataFrame, column: str, allowed: Collection[str]) -> DataFrame:
-    """The :func:`distinct_values` of a column, with ``is_allowed`` for those in the domain. Null never is."""
-    is_allowed = match_key(column).isin([value.upper() for value in allowed])
-    return distinct_values(rows, [column]).withColumn("is_allowed", F.coalesce(is_allowed, F.lit(False)))
+    """The :func:`distinct_values` of a column, with ``is_allowed`` for those in the domain."""
+    return distinct_values(rows, [column]).withColumn("is_allowed", is_among(column, allowed))
 
 
 def key_counts(**sides: KeyColumn) -> DataFrame:

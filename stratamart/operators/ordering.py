@@ -15,11 +15,13 @@ from stratamart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_NUMBERS_AT_ONCE = 1 << 16
 
-def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
-    """Put a bigint column in front that numbers the rows without gaps. The numbers are the same on every read."""
+
+def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1, **write_options: str) -> DataFrame:
+    """Put a bigint column in front that numbers the rows without gaps. They are stored, so every read agrees."""
     placed = _sliced(rows, order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
-    stored = materialize(placed)
+    stored = materialize(placed, **write_options)
     slices = sorted(stored.groupBy("_slice").agg(F.count("*"), F.min("_place")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     for index, size, first_place in slices:
@@ -32,25 +34,34 @@ def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> Dat
 def numbered_sql(source: str, columns: Sequence[str], order: Sequence[str], name: str, slice_bits: int = 12) -> str:
     """SQL that does what :func:`number_rows` does for an ascending order, for views, which cannot store anything.
 
-    The fences between the ``2 ** slice_bits`` slices are the sort keys with the smallest hashes: an even sample that
-    comes out the same however often Spark evaluates it. A row finds its slice by binary search.
+    Identical rows are counted first and numbered as one run, so that no slice gathers them. The fences between the
+    ``2 ** slice_bits`` slices are the sort keys with the smallest hashes: an even sample that comes out the same
+    however often Spark evaluates it. A run finds its slice by binary search.
     """
     steps = ", ".join(str(1 << bit) for bit in reversed(range(slice_bits)))
+    listed, ordered = ", ".join(columns), ", ".join(order)
     return f"""
-        WITH keyed AS (SELECT *, struct({", ".join(order)}) AS sort_key FROM ({source})),
-        sampled AS (SELECT sort_key FROM keyed ORDER BY xxhash64(sort_key), sort_key LIMIT {(1 << slice_bits) - 1}),
+        WITH runs AS (SELECT {listed}, count(*) AS copies FROM ({source}) GROUP BY {listed}),
+        keyed AS (SELECT *, struct({ordered}) AS sort_key FROM runs),
+        sampled AS (
+            SELECT sort_key FROM keyed ORDER BY xxhash64(sort_key, copies), sort_key LIMIT {(1 << slice_bits) - 1}),
         fenced AS (SELECT *, (SELECT sort_array(collect_list(sort_key)) FROM sampled) AS fences FROM keyed),
         sliced AS (
-            SELECT {", ".join(columns)},
+            SELECT {listed}, copies,
                    aggregate(array({steps}), 0,
                              (passed, step) -> passed + if(get(fences, passed + step - 1) < sort_key, step, 0)) AS slice
             FROM fenced),
         starts AS (
-            SELECT slice, sum(count(*)) OVER (ORDER BY slice) - count(*) AS rows_before FROM sliced GROUP BY slice)
-        SELECT /*+ BROADCAST(starts) */
-               rows_before + row_number() OVER (PARTITION BY slice ORDER BY {", ".join(order)}) AS {name},
-               {", ".join(columns)}
-        FROM sliced LEFT JOIN starts USING (slice)"""
+            SELECT slice, sum(sum(copies)) OVER (ORDER BY slice) - sum(copies) AS rows_before
+            FROM sliced GROUP BY slice),
+        ended AS (
+            SELECT /*+ BROADCAST(starts) */ {listed}, copies,
+                   rows_before + sum(copies) OVER so_far AS last
+            FROM sliced LEFT JOIN starts USING (slice)
+            WINDOW so_far AS (PARTITION BY slice ORDER BY {ordered} ROWS UNBOUNDED PRECEDING)),
+        stretches AS (SELECT *, explode(sequence(last - copies + 1, last, {_NUMBERS_AT_ONCE}L)) AS first FROM ended)
+        SELECT explode(sequence(first, least(first + {_NUMBERS_AT_ONCE - 1}, last))) AS {name}, {listed}
+        FROM stretches"""
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,15 @@
 """Loads the CSV feeds into typed bronze tables, without cleaning them."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from stratamart.feeds import FEEDS, Feed
 from stratamart.plans.audit import DataRefused, LoadAttempt
 from stratamart.session import background, side_by_side
-from stratamart.sources.csv_feeds import Landing
+from stratamart.sources.csv_feeds import Delivery, Landing
+from stratamart.sources.scratch import discard
 from stratamart.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 
 # The bad lines that one file may have before its feed is refused.
@@ -23,46 +24,41 @@ def declare_bronze(warehouse: Warehouse) -> None:
 
 def load_feed(warehouse: Warehouse, landing: Landing, feed: Feed) -> DataFrame:
     """Replace one bronze table and its quarantine table, however many lines are bad, and read the former back."""
-    delivery = landing.delivery(feed)
-    loaded, _ = side_by_side(
-        warehouse.spark,
-        partial(warehouse.store, BRONZE, feed.name, delivery.rows),
-        partial(warehouse.store, QUARANTINE, feed.name, delivery.bad_lines),
-    )
-    return loaded
+    warehouse.declare(BRONZE, feed.name, feed.columns)
+    _store(warehouse, feed, landing.delivery(feed), None, {})
+    return warehouse.read(BRONZE, feed.name)
 
 
 def load_bronze(
-    warehouse: Warehouse, landing: Landing, max_bad_lines: int | None = MAX_BAD_LINES, load_id: str | None = None
+    warehouse: Warehouse,
+    landing: Landing,
+    max_bad_lines: int | None = MAX_BAD_LINES,
+    load_id: str | None = None,
+    lineage: Mapping[str, Column] | None = None,
 ) -> None:
     """Refresh all six bronze tables under audit, stopping at the first failure. A known ``load_id`` resumes.
 
-    A table is replaced only after its files have been screened, so a refused delivery leaves the previous rows in
-    place. All feeds are screened at once, which also shows every faulty file after one attempt.
+    All feeds are screened at once, but the tables of a feed are written only in its own step. A refused delivery
+    replaces just its quarantine table, and a skipped step touches nothing. ``lineage`` gives the values of columns
+    that the tables were extended by; they may follow from a row's ``source_file``.
     """
-
-    def screen(feed: Feed) -> tuple[DataFrame, int, int]:
-        delivery = landing.delivery(feed)
-        return delivery.rows, landing.file_count(feed), _quarantine(warehouse, feed, delivery.bad_lines, max_bad_lines)
-
-    def step(feed: Feed) -> dict[str, int]:
-        rows, files, bad = screenings[feed].result()
-        good = warehouse.replace(BRONZE, feed.name, rows)["rows_loaded"]
-        return {"file_count": files, "rows_read": good + bad, "rows_loaded": good, "rows_rejected": bad}
-
     declare_bronze(warehouse)
     attempt = LoadAttempt(warehouse, BRONZE, load_id)
     with background(warehouse.spark, len(FEEDS)) as start:
-        screenings = {feed: start(screen, feed) for feed in attempt.unfinished}
-        attempt.run(step)
-
-
-def _quarantine(warehouse: Warehouse, feed: Feed, bad_lines: DataFrame, max_bad_lines: int | None) -> int:
-    """Replace the feed's quarantine table with its bad lines and count them; refuse a file that has too many."""
-    rejected = warehouse.replace(QUARANTINE, feed.name, bad_lines)["rows_loaded"]
-    if max_bad_lines is not None and rejected > max_bad_lines:
-        per_file = warehouse.read(QUARANTINE, feed.name).groupBy("source_file").count()
-        worst_file, count = per_file.orderBy(F.desc("count"), "source_file").first()
-        if count > max_bad_lines:
-            raise DataRefused(f"{worst_file} has {count} bad lines; at most {max_bad_lines} are allowed")
-    return rejected
+        screenings = {feed: start(landing.delivery, feed) for feed in attempt.unfinished}
+        attempt.run(lambda feed: _store(warehouse, feed, screenings[feed].result(), max_bad_lines, lineage or {}))
+
+
+def _store(
+    warehouse: Warehouse, feed: Feed, delivery: Delivery, max_bad_lines: int | None, lineage: Mapping[str, Column]
+) -> dict[str, int]:
+    quarantine = partial(warehouse.replace, QUARANTINE, feed.name, delivery.bad_lines)
+    if max_bad_lines is not None and delivery.most_bad_lines > max_bad_lines:
+        quarantine()
+        finding = f"{delivery.worst_file} has {delivery.most_bad_lines} bad lines"
+        raise DataRefused(f"{finding}; at most {max_bad_lines} are allowed")
+    rows = delivery.rows.withColumns(dict(lineage)).drop("source_file")
+    written = side_by_side(warehouse.spark, partial(warehouse.replace, BRONZE, feed.name, rows), quarantine)
+    discard(delivery.staged)
+    good, bad = (counts["rows_loaded"] for counts in written)
+    return {"file_count": delivery.file_count, "rows_read": good + bad, "rows_loaded": good, "rows_rejected": bad}

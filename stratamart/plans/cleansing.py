@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart import feeds
-from stratamart.feeds import LOAD_STAMP, PRODUCTS, SALES_DATES, SALES_FIGURES, Feed
+from stratamart.feeds import FILE_ID, LOAD_STAMP, PRODUCTS, SALES_DATES, SALES_FIGURES, Feed
 from stratamart.functions.amounts import repaired_amount, repaired_price
 from stratamart.functions.dates import date_from_int, null_if_after, wall_clock
 from stratamart.functions.text import decode, loose_key, match_key, remove_text, strip_prefix
@@ -94,12 +94,12 @@ def newest_customer_first(*first_ties: Column) -> Order:
 
 def latest_customers(raw: DataFrame) -> DataFrame:
     """The newest raw version of each customer that has an id."""
-    return first_per_key(drop_null_keys(raw, "cst_id"), ["cst_id"], newest_customer_first())
+    return first_per_key(drop_null_keys(raw, "cst_id"), ["cst_id"], [*newest_customer_first(), *_last_tie(raw)])
 
 
 def with_product_validity(raw: DataFrame) -> DataFrame:
     """Replace the unreliable raw end date. Versions belong together by their whole raw key, category included."""
-    ties = [name for name in PRODUCTS.columns if name != "prd_start_dt"]
+    ties = [name for name in PRODUCTS.columns if name != "prd_start_dt"] + _last_tie(raw)
     return with_validity_end(raw, match_key("prd_key"), "prd_start_dt", ties, "prd_end_dt")
 
 
@@ -140,3 +140,8 @@ def clean(feed: Feed, raw: DataFrame, run_date: date) -> DataFrame:
 def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Mark rows with the time of the run that loads them."""
     return rows.withColumn(LOAD_STAMP, wall_clock(run_time))
+
+
+def _last_tie(raw: DataFrame) -> list[str]:
+    """Of rows that are equal but for their lineage, that of the first file comes first."""
+    return [FILE_ID] if FILE_ID in raw.columns else []

@@ -7,12 +7,14 @@ from functools import cache, cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from stratamart.feeds import LOAD_STAMP, Feed
+from stratamart.feeds import Feed, ddl
 from stratamart.plans.bronze import declare_bronze
 from stratamart.plans.cleansing import clean
 from stratamart.plans.gold import StarSchema
 from stratamart.plans.silver import declare_silver
+from stratamart.plans.views import GoldTables, published_stores
 from stratamart.sources.warehouse import BRONZE, SILVER, Warehouse
 
 
@@ -23,6 +25,7 @@ class Layers:
     bronze: Callable[[Feed], DataFrame]
     silver: Callable[[Feed], DataFrame]
     run_time: datetime
+    warehouse: Warehouse | None = None
 
     @classmethod
     def from_raw(cls, bronze: Callable[[Feed], DataFrame], run_time: datetime) -> Self:
@@ -32,13 +35,14 @@ class Layers:
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, run_time: datetime) -> Self:
-        """Layers over the stored tables of a warehouse."""
+        """Layers over the stored tables of a warehouse, in the feeds' own columns and types even after a migration."""
         declare_bronze(warehouse)
         declare_silver(warehouse)
         return cls(
-            lambda feed: warehouse.read(BRONZE, feed.name),
-            lambda feed: warehouse.read(SILVER, feed.name).drop(LOAD_STAMP),
+            lambda feed: warehouse.read(BRONZE, feed.name).select(*feed.columns),
+            lambda feed: warehouse.read(SILVER, feed.name).to(StructType.fromDDL(ddl(feed.business_columns))),
             run_time,
+            warehouse,
         )
 
     @property
@@ -50,3 +54,7 @@ class Layers:
     def star(self) -> StarSchema:
         """The gold layer."""
         return StarSchema(self.silver)
+
+    def gold_stores(self) -> dict[str, GoldTables | StarSchema]:
+        """What checks of gold should read, by name: all that a warehouse publishes, or else the ``computed`` star."""
+        return published_stores(self.warehouse) if self.warehouse else {"computed": self.star}

@@ -1,7 +1,8 @@
 """Loads the cleansed silver tables from bronze."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from stratamart.sources.warehouse import SILVER, Warehouse
 def declare_silver(warehouse: Warehouse) -> None:
     """Create the silver layer and its six typed tables, unless they are there."""
     for feed in FEEDS:
-        warehouse.declare(SILVER, feed.name, feed.silver_columns)
+        warehouse.declare(SILVER, feed.name, feed.silver_columns, feed.dated_by)
 
 
 def has_silver(spark: SparkSession, root: str) -> bool:
@@ -36,9 +37,20 @@ def refuse_impossible_dates(raw_sales: DataFrame) -> None:
 
 def load_table(warehouse: Warehouse, feed: Feed, raw: DataFrame, run_time: datetime) -> dict[str, int]:
     """Replace one silver table with the cleansed and stamped raw rows; return its counts of rows and of nulls."""
-    warehouse.declare(SILVER, feed.name, feed.silver_columns)
+    return store_table(warehouse, feed, clean(feed, raw, run_time.date()), run_time)
+
+
+def store_table(warehouse: Warehouse, feed: Feed, cleansed: DataFrame, run_time: datetime) -> dict[str, int]:
+    """Like :func:`load_table`, for rows that are cleansed already."""
+    warehouse.declare(SILVER, feed.name, feed.silver_columns, feed.dated_by)
     nulls = F.expr(" + ".join(f"count_if(`{name}` IS NULL)" for name in feed.silver_columns))
-    return warehouse.replace(SILVER, feed.name, stamped(clean(feed, raw, run_time.date()), run_time), null_values=nulls)
+    return warehouse.replace(SILVER, feed.name, stamped(cleansed, run_time), null_values=nulls)
+
+
+def load_tables(warehouse: Warehouse, raw: Mapping[Feed, DataFrame], run_time: datetime) -> None:
+    """Replace some silver tables side by side, without an audit."""
+    if raw:
+        side_by_side(warehouse.spark, *(partial(load_table, warehouse, *table, run_time) for table in raw.items()))
 
 
 def load_silver(

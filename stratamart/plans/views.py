@@ -1,6 +1,8 @@
 """Publishes the star schema: as views that always show the current silver tables, or as a stored snapshot."""
 
+import json
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +12,25 @@ from stratamart.operators.ordering import numbered_sql
 from stratamart.plans import gold
 from stratamart.plans.silver import declare_silver
 from stratamart.session import side_by_side
-from stratamart.sources.warehouse import GOLD, SILVER, Warehouse
+from stratamart.sources import files
+from stratamart.sources.warehouse import GOLD, SILVER, Warehouse, write_folder
 
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 FACT_SALES = "fact_sales"
+# The three objects in the order of GoldTables, with the column by whose month a stored copy is divided.
+OBJECTS = {FACT_SALES: "order_date", DIM_CUSTOMERS: None, DIM_PRODUCTS: None}
+
+VIEW, SNAPSHOT = "view", "snapshot"
+_COLUMNS_FILE = "columns.json"
+
+
+class GoldTables(NamedTuple):
+    """A fact, and the dimensions that its keys refer to."""
+
+    fact: DataFrame
+    customers: DataFrame
+    products: DataFrame
 
 
 def publish_views(warehouse: Warehouse) -> None:
@@ -45,14 +61,42 @@ def publish_views(warehouse: Warehouse) -> None:
         warehouse.publish_view(GOLD, view, query)
 
 
-def store_snapshot(warehouse: Warehouse, star: gold.StarSchema) -> DataFrame:
-    """Replace the tables ``<view>_snapshot`` with the rows of one star schema, and read the fact back.
+def read_views(warehouse: Warehouse) -> GoldTables:
+    """The gold views as they stand. They are published first if the session's catalog lacks one."""
+    if not all(warehouse.spark.catalog.tableExists(warehouse.name(GOLD, view)) for view in OBJECTS):
+        publish_views(warehouse)
+    return GoldTables(*(warehouse.read(GOLD, view) for view in OBJECTS))
+
 
-    A view numbers its dimensions anew for every query. Dashboards on a large warehouse should read these instead.
+def store_snapshot(warehouse: Warehouse, star: gold.StarSchema | GoldTables) -> GoldTables:
+    """Store the rows of one star schema as the tables ``<view>_snapshot``, and read them back.
+
+    A view numbers its dimensions anew for every query, so dashboards on a large warehouse should read these instead.
+    All three are written to a new folder before one switch makes them current; a failure leaves the previous three.
     """
-    tables = {FACT_SALES: star.fact, DIM_CUSTOMERS: star.customers, DIM_PRODUCTS: star.products}
-    writes = (partial(warehouse.store, GOLD, f"{view}_snapshot", rows) for view, rows in tables.items())
-    return side_by_side(warehouse.spark, *writes)[0]
+    tables = dict(zip(OBJECTS, (star.fact, star.customers, star.products), strict=True))
+    with warehouse.new_version(GOLD, SNAPSHOT) as folder:
+        writes = (partial(write_folder, rows, f"{folder}/{view}", OBJECTS[view]) for view, rows in tables.items())
+        side_by_side(warehouse.spark, *writes)
+        columns = {view: dict(rows.dtypes) for view, rows in tables.items()}
+        files.publish_text(warehouse.spark, folder, _COLUMNS_FILE, json.dumps(columns))
+    return read_snapshot(warehouse)
+
+
+def read_snapshot(warehouse: Warehouse) -> GoldTables | None:
+    """Declare and read the tables of the current snapshot; ``None`` if none has been stored."""
+    folder = warehouse.path(GOLD, SNAPSHOT)
+    if not files.exists(warehouse.spark, f"{folder}/{_COLUMNS_FILE}"):
+        return None
+    for view, columns in json.loads(files.read_text(warehouse.spark, f"{folder}/{_COLUMNS_FILE}")).items():
+        warehouse.declare(GOLD, f"{view}_{SNAPSHOT}", columns, OBJECTS[view], f"{folder}/{view}")
+    return GoldTables(*(warehouse.read(GOLD, f"{view}_{SNAPSHOT}") for view in OBJECTS))
+
+
+def published_stores(warehouse: Warehouse) -> dict[str, GoldTables]:
+    """All gold that users can read: the ``view`` store, and the ``snapshot`` store if there is one."""
+    snapshot = read_snapshot(warehouse)
+    return {VIEW: read_views(warehouse)} | ({SNAPSHOT: snapshot} if snapshot else {})
 
 
 def view_counts(warehouse: Warehouse) -> DataFrame:

@@ -1,8 +1,10 @@
 """Checks of the feeds as they arrive, for faults that cleansing would hide."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES, SALES_DATES
@@ -17,12 +19,16 @@ EARLIEST_RAW_DATE = 19000101
 LATEST_RAW_DATE = 20500101
 
 
+def is_out_of_range(column: str) -> Column:
+    """Whether a raw date is there but implausible."""
+    return ~F.col(column).between(EARLIEST_RAW_DATE, LATEST_RAW_DATE)
+
+
 def implausible_raw_dates(layers: Layers, columns: Sequence[str] = SALES_DATES) -> DataFrame:
     """One row per order line and date column that is out of range. The source's 0 for "no date" is shown as null."""
-    out_of_range = f"NOT BETWEEN {EARLIEST_RAW_DATE} AND {LATEST_RAW_DATE}"
-    suspects = layers.bronze(SALES).where(" OR ".join(f"{column} {out_of_range}" for column in columns))
+    suspects = layers.bronze(SALES).where(reduce(or_, map(is_out_of_range, columns)))
     dates = suspects.unpivot("sls_ord_num", list(columns), "column_name", "raw_value")
-    return dates.where(f"raw_value {out_of_range}").withColumn("raw_value", F.nullifzero("raw_value"))
+    return dates.where(is_out_of_range("raw_value")).withColumn("raw_value", F.nullifzero("raw_value"))
 
 
 def unmapped_codes(layers: Layers) -> DataFrame:

@@ -18,7 +18,7 @@ from stratamart.feeds import (
 )
 from stratamart.functions.amounts import is_inconsistent
 from stratamart.functions.text import NOT_AVAILABLE, has_leading_space, has_outer_space
-from stratamart.operators.checks import duplicate_keys, value_domain
+from stratamart.operators.checks import duplicate_keys, is_among, value_domain
 from stratamart.operators.joins import labelled_union
 from stratamart.plans.cleansing import COUNTRIES, ERP_GENDERS, MARITAL_STATUSES, PRODUCT_LINES
 from stratamart.plans.layers import Layers
@@ -52,6 +52,31 @@ def has_bad_amount() -> Column:
     return is_inconsistent(*SALES_FIGURES)
 
 
+def has_stray_spaces(feed: Feed) -> Column:
+    """Whether an untrimmed column of a silver row starts with spaces that would spoil a match."""
+    return F.array_contains(F.array(*(has_leading_space(column) for column in UNTRIMMED_COLUMNS[feed])), True)
+
+
+def is_outside_domain(column: str) -> Column:
+    """Whether a coded column holds a value that it may not."""
+    return ~is_among(column, DOMAINS[column][1])
+
+
+def has_invalid_cost() -> Column:
+    """Whether the cost of a product version is negative or missing."""
+    return F.expr("prd_cost < 0 OR prd_cost IS NULL")
+
+
+def ends_before_start() -> Column:
+    """Whether a product version ends before it starts, because another starts on the same day."""
+    return F.expr("prd_end_dt < prd_start_dt")
+
+
+def has_implausible_birth_date(run_date: date) -> Column:
+    """Whether a birth date is too long ago or after the run date."""
+    return ~F.col("bdate").between(EARLIEST_BIRTH_DATE, run_date)
+
+
 def duplicate_customer_ids(layers: Layers) -> DataFrame:
     """Silver customer ids that are repeated or null."""
     return duplicate_keys(layers.silver(CUSTOMERS), "cst_id", flag_null=True)
@@ -76,8 +101,7 @@ def duplicate_ids(layers: Layers) -> DataFrame:
 
 def leading_spaces(layers: Layers, feed: Feed) -> DataFrame:
     """The silver rows of a feed in which an untrimmed column starts with spaces that would spoil a match."""
-    faults = F.array(*(has_leading_space(column) for column in UNTRIMMED_COLUMNS[feed]))
-    return layers.silver(feed).where(F.array_contains(faults, True))
+    return layers.silver(feed).where(has_stray_spaces(feed))
 
 
 def untrimmed_text(layers: Layers) -> DataFrame:
@@ -96,11 +120,6 @@ def domain_profile(layers: Layers, column: str) -> DataFrame:
     return value_domain(layers.silver(feed), column, sorted(allowed))
 
 
-def values_outside_domain(layers: Layers, column: str) -> DataFrame:
-    """The values of one coded column that it may not hold."""
-    return domain_profile(layers, column).where("NOT is_allowed")
-
-
 def value_domains(layers: Layers) -> DataFrame:
     """The :func:`domain_profile` of all coded columns."""
     profiles = {column: domain_profile(layers, column).withColumnRenamed(column, "found_value") for column in DOMAINS}
@@ -109,12 +128,12 @@ def value_domains(layers: Layers) -> DataFrame:
 
 def invalid_costs(layers: Layers) -> DataFrame:
     """Product versions with a negative or missing cost."""
-    return layers.silver(PRODUCTS).where("prd_cost < 0 OR prd_cost IS NULL").select("prd_id", "prd_key", "prd_cost")
+    return layers.silver(PRODUCTS).where(has_invalid_cost()).select("prd_id", "prd_key", "prd_cost")
 
 
 def reversed_validity(layers: Layers) -> DataFrame:
     """Product versions that end before they start, because another starts on the same day."""
-    return layers.silver(PRODUCTS).where("prd_end_dt < prd_start_dt")
+    return layers.silver(PRODUCTS).where(ends_before_start())
 
 
 def late_orders(layers: Layers) -> DataFrame:
@@ -129,5 +148,5 @@ def inconsistent_figures(layers: Layers) -> DataFrame:
 
 def implausible_birth_dates(layers: Layers) -> DataFrame:
     """Birth dates that are too long ago or after the run date, each with its ``row_count``."""
-    plausible = F.col("bdate").between(EARLIEST_BIRTH_DATE, layers.run_date)
-    return layers.silver(DEMOGRAPHICS).where(~plausible).groupBy("bdate").agg(F.expr("count(*) AS row_count"))
+    implausible = layers.silver(DEMOGRAPHICS).where(has_implausible_birth_date(layers.run_date))
+    return implausible.groupBy("bdate").agg(F.expr("count(*) AS row_count"))

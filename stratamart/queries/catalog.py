@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratamart.queries import analytics, checks, loads, star, steps, upkeep
+from stratamart.queries import analytics, checks, loads, maintenance, star, steps, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (loads, star, checks, upkeep, analytics, steps)
+        for module in (loads, star, checks, upkeep, maintenance, analytics, steps)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

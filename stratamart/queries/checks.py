@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratamart.feeds import CUSTOMERS, PRODUCTS, SALES, SALES_FIGURES
+from stratamart.feeds import CATEGORIES, CUSTOMERS, PRODUCTS, SALES, SALES_FIGURES
 from stratamart.operators.checks import duplicate_keys
+from stratamart.operators.joins import labelled_union
 from stratamart.operators.ordering import number_rows
 from stratamart.quality import bronze, links, sales, silver, suites
 from stratamart.queries.context import open_layers, open_warehouse
@@ -21,9 +22,9 @@ def qa_silver_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def qa_gold_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Run and record the three checks of the star schema."""
+    """Run and record the three checks of the star schema; of a warehouse, on its views and any snapshot."""
     layers = open_layers(spark, folder)
-    return suites.record_results(open_warehouse(spark), suites.gold_suite(layers.star), layers.run_time)
+    return suites.record_results(open_warehouse(spark), suites.gold_suite(layers), layers.run_time)
 
 
 def qa_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +88,11 @@ def qa_product_name_spaces(spark: SparkSession, folder: str) -> DataFrame:
     return silver.leading_spaces(open_layers(spark, folder), PRODUCTS).select("prd_nm")
 
 
+def qa_category_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    """The category rows, with their ids, in which a label starts with spaces that break grouping."""
+    return silver.leading_spaces(open_layers(spark, folder), CATEGORIES)
+
+
 def qa_value_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The values of the five coded silver columns, marked as inside or outside their domains."""
     return silver.value_domains(open_layers(spark, folder))
@@ -164,18 +170,20 @@ def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def qa_dim_customer_key_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated surrogate keys in the customer dimension."""
-    return duplicate_keys(open_layers(spark, folder).star.customers, "customer_key")
+    """Repeated surrogate keys in the customer dimension; of a warehouse, in its view and in any snapshot."""
+    stores = open_layers(spark, folder).gold_stores().items()
+    return labelled_union("store_name", {name: duplicate_keys(star.customers, "customer_key") for name, star in stores})
 
 
 def qa_dim_product_key_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated surrogate keys in the product dimension."""
-    return duplicate_keys(open_layers(spark, folder).star.products, "product_key")
+    """Repeated surrogate keys in the product dimension; of a warehouse, in its view and in any snapshot."""
+    stores = open_layers(spark, folder).gold_stores().items()
+    return labelled_union("store_name", {name: duplicate_keys(star.products, "product_key") for name, star in stores})
 
 
 def qa_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that lack a customer or a product, with whatever is known of the other."""
-    star = open_layers(spark, folder).star
+    star = next(iter(open_layers(spark, folder).gold_stores().values()))
     return links.fact_orphans(star.fact, customer_key=star.customers, product_key=star.products)
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stratamart import feeds
 from stratamart.feeds import FEEDS, Feed
 from stratamart.operators.joins import labelled_union
-from stratamart.plans import bronze, gold, silver, views
-from stratamart.plans.audit import DataRefused, load_history, new_load_id
+from stratamart.plans import bronze, gold, lineage, silver, views
+from stratamart.plans.audit import FAILED, DataRefused, load_history, new_load_id
 from stratamart.plans.layers import Layers
 from stratamart.plans.refresh import full_refresh
+from stratamart.quality.published import STORE_COMPARISONS, compare_stores
+from stratamart.quality.suites import record_results
 from stratamart.queries.context import open_warehouse, run_time
 from stratamart.session import side_by_side
-from stratamart.sources.csv_feeds import Landing, typed_rows
+from stratamart.sources.csv_feeds import Landing
 from stratamart.sources.extracts import Extracts
 from stratamart.sources.line_archive import archived_file_id, restore_files
 from stratamart.sources.scratch import checkpoint, small_table
@@ -55,14 +57,32 @@ def load_bronze_restart(spark: SparkSession, folder: str) -> DataFrame:
     return _attempts(warehouse, load_id)
 
 
+def fact_sales_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV files with lineage; return the files behind each fact row, or no rows if a file is refused."""
+    warehouse = open_warehouse(spark)
+    try:
+        lineage.load_with_lineage(warehouse, _landing(spark, folder), archived_file_id(), run_time(spark))
+    except DataRefused:
+        return lineage.fact_lineage(warehouse).where("false")
+    return warehouse.store(GOLD, "fact_sales_lineage", lineage.fact_lineage(warehouse))
+
+
 def load_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the six silver tables; return the counts of each step from the audit table."""
-    return _audited_silver(spark, folder).select("step_no", "table_name", "rows_read", "rows_loaded", "null_values")
+    warehouse, load_id = open_warehouse(spark), new_load_id()
+    silver.load_silver(warehouse, Extracts(spark, folder).feed, run_time(spark), load_id=load_id)
+    return _steps(warehouse, load_id).select("step_no", "table_name", "rows_read", "rows_loaded", "null_values")
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the six silver tables; return how each step ended, with its error if it had one."""
-    return _audited_silver(spark, folder).select("layer", "table_name", "rows_loaded", "outcome", "error")
+    """Refresh the six silver tables; return how each step ended, how long it took, and its error if it had one."""
+    warehouse, load_id = open_warehouse(spark), new_load_id()
+    try:
+        silver.load_silver(warehouse, Extracts(spark, folder).feed, run_time(spark), load_id=load_id)
+    except Exception:
+        if _steps(warehouse, load_id).where(f"outcome = '{FAILED}'").isEmpty():
+            raise
+    return _steps(warehouse, load_id).select("layer", "table_name", "rows_loaded", "outcome", "error", "seconds")
 
 
 def load_silver_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,29 +101,35 @@ def view_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_gold_views(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of the gold views before and after customers and products are reloaded with their deliveries."""
-    warehouse, extracts = _published(spark, folder), Extracts(spark, folder)
+    warehouse = _published(spark, folder)
     before = checkpoint(views.view_counts(warehouse))
-    _load_silver_tables(
-        warehouse,
-        {
-            feed: extracts.feed(feed).union(extracts.deliveries(feed).select(*feed.columns))
-            for feed in (feeds.CUSTOMERS, feeds.PRODUCTS)
-        },
-    )
+    _reload_with_deliveries(warehouse, folder)
     after = views.view_counts(warehouse)
     return before.selectExpr("1 AS stage_no", "*").union(after.selectExpr("2 AS stage_no", "*"))
 
 
+def qa_published_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Check and compare a warehouse's gold views and snapshot. From extracts, both are made and silver is reloaded."""
+    if silver.has_silver(spark, folder):
+        warehouse = Warehouse(spark, folder)
+    else:
+        warehouse = _published(spark, folder)
+        views.store_snapshot(warehouse, views.read_views(warehouse))
+        _reload_with_deliveries(warehouse, folder)
+    return record_results(warehouse, compare_stores(warehouse), run_time(spark), STORE_COMPARISONS)
+
+
 def csv_typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The good lines of the order line files as typed rows, each with the id of its file. Nothing is stored."""
-    lines = _landing(spark, folder, [feeds.SALES]).lines(feeds.SALES)
-    return typed_rows(lines, feeds.SALES.columns, keep=["source_file"]).select(*feeds.SALES.columns, archived_file_id())
+    """The good lines of the order line files as typed rows, each with the id of its file. No table is written."""
+    rows = _landing(spark, folder, [feeds.SALES]).delivery(feeds.SALES).rows
+    return rows.select(*feeds.SALES.columns, archived_file_id())
 
 
 def bronze_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the lines of all feeds that cannot be loaded, and return them with their files and reasons."""
     landing = _landing(spark, folder)
-    rejected = labelled_union("feed", {feed.name: landing.delivery(feed).bad_lines for feed in FEEDS})
+    screened = zip(FEEDS, side_by_side(spark, *(partial(landing.delivery, feed) for feed in FEEDS)), strict=True)
+    rejected = labelled_union("feed", {feed.name: delivery.bad_lines for feed, delivery in screened})
     stored = open_warehouse(spark).store(QUARANTINE, "rejected_lines", rejected.hint("rebalance"))
     return stored.select("feed", archived_file_id(), "line_text", "reason", "column_name")
 
@@ -182,22 +208,20 @@ def _silver_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return warehouse.read(SILVER, feed.name)
 
 
-def _load_silver_tables(warehouse: Warehouse, raw: dict[Feed, DataFrame]) -> None:
-    load = partial(silver.load_table, warehouse, run_time=run_time(warehouse.spark))
-    side_by_side(warehouse.spark, *(partial(load, feed, rows) for feed, rows in raw.items()))
-
-
 def _published(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = open_warehouse(spark)
-    _load_silver_tables(warehouse, {feed: Extracts(spark, folder).feed(feed) for feed in FEEDS})
+    silver.load_tables(warehouse, {feed: Extracts(spark, folder).feed(feed) for feed in FEEDS}, run_time(spark))
     views.publish_views(warehouse)
     return warehouse
 
 
-def _audited_silver(spark: SparkSession, folder: str) -> DataFrame:
-    warehouse, load_id = open_warehouse(spark), new_load_id()
-    silver.load_silver(warehouse, Extracts(spark, folder).feed, run_time(spark), load_id=load_id)
-    return _steps(warehouse, load_id)
+def _reload_with_deliveries(warehouse: Warehouse, folder: str) -> None:
+    extracts = Extracts(warehouse.spark, folder)
+    raw = {
+        feed: extracts.feed(feed).union(extracts.deliveries(feed).select(*feed.columns))
+        for feed in (feeds.CUSTOMERS, feeds.PRODUCTS)
+    }
+    silver.load_tables(warehouse, raw, run_time(warehouse.spark))
 
 
 def _steps(warehouse: Warehouse, load_id: str) -> DataFrame:

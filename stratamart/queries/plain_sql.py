@@ -10,6 +10,13 @@ import re
 from functools import cache
 from importlib import resources
 
+# Columns whose values a query is free to choose. Its SQL states all the others.
+OPEN_COLUMNS = {
+    "load_audit": ["seconds"],
+    "fact_sales_lineage": ["batch_id"],
+    "incremental_refresh_to_gold": ["product_key", "customer_key"],
+}
+
 
 @cache
 def _selects() -> dict[str, str]:

@@ -5,8 +5,7 @@ FROM (
     UNION ALL SELECT 'product_id_unique', count(*) FROM qa_product_id_unique
     UNION ALL SELECT 'customer_key_spaces', count(*) FROM qa_customer_key_spaces
     UNION ALL SELECT 'product_name_spaces', count(*) FROM qa_product_name_spaces
-    UNION ALL SELECT 'category_spaces', count(*) FROM erp_px_cat_g1v2
-              WHERE len(list_filter([cat, subcat, maintenance], lambda label: regexp_matches(label, '^ +[^ ]'))) > 0
+    UNION ALL SELECT 'category_spaces', count(*) FROM qa_category_spaces
     UNION ALL SELECT 'marital_status_domain', count(*) FROM outside WHERE column_name = 'cst_marital_status'
     UNION ALL SELECT 'product_line_domain', count(*) FROM outside WHERE column_name = 'prd_line'
     UNION ALL SELECT 'gender_domain', count(*) FROM outside WHERE column_name = 'gen'

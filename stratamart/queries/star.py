@@ -23,4 +23,4 @@ def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact and both dimensions as tables whose keys agree, and read the fact back."""
-    return store_snapshot(open_warehouse(spark), open_layers(spark, folder).star)
+    return store_snapshot(open_warehouse(spark), open_layers(spark, folder).star).fact

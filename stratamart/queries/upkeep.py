@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratamart.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
 from stratamart.incremental.customers import assign_stable_keys, merge_customers, refresh_diff
+from stratamart.incremental.history import keep_history
 from stratamart.incremental.products import merge_products
 from stratamart.incremental.retention import RollingFact
 from stratamart.incremental.sales import keep_monthly_totals, merge_sales
+from stratamart.incremental.star import IncrementalStar
+from stratamart.quality.links import with_dimension_rows
 from stratamart.queries.context import open_layers, open_warehouse
 from stratamart.sources.extracts import Extracts
-from stratamart.sources.line_archive import archived_file_id, restore_files
-from stratamart.sources.warehouse import Warehouse
+from stratamart.sources.line_archive import archived_file_id, restore_new_files
 from stratamart.streaming import customers as customer_streams
 from stratamart.streaming import sales as sales_streams
 
@@ -24,7 +26,8 @@ def merge_customer_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The silver product history after all deliveries are merged and the validity that they touch is mended."""
-    return merge_products(open_warehouse(spark), *_with_deliveries(spark, folder, PRODUCTS))
+    merged = merge_products(open_warehouse(spark), *_with_deliveries(spark, folder, PRODUCTS))
+    return merged.read().select(*PRODUCTS.cleansed_columns)
 
 
 def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +35,23 @@ def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     return merge_sales(open_warehouse(spark), *_with_deliveries(spark, folder, SALES)).read()
 
 
+def incremental_refresh_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry all deliveries through silver into a stored star schema; return its fact with labels."""
+    star = IncrementalStar(open_warehouse(spark))
+    star.refresh(open_layers(spark, folder), Extracts(spark, folder).deliveries)
+    fact, customers, products = star.read()
+    return with_dimension_rows(
+        fact,
+        customer_key=customers.select("customer_key", "customer_id", "marital_status", "country"),
+        product_key=products.select("product_key", "product_number", "category", "cost"),
+    ).drop("dim_customer_key", "dim_product_key")
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's versions with their validity ranges, after all deliveries are merged."""
+    return keep_history(open_warehouse(spark), *_with_deliveries(spark, folder, CUSTOMERS))
+
+
 def report_sales_monthly_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """The stored monthly totals as they stand after each batch of orders."""
     return keep_monthly_totals(open_warehouse(spark), *_with_deliveries(spark, folder, SALES)).read()
@@ -48,18 +68,20 @@ def customer_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales_rolling_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the fact by month and archive what is over three years old; return what each month holds, and where."""
+    """Archive the months of the stored fact that are over three years old; return what each month holds, and where."""
     layers, fact = open_layers(spark, folder), RollingFact(open_warehouse(spark))
-    fact.load(layers.star.fact)
+    if not fact.live.exists:
+        fact.load(layers.star.fact)
     fact.expire(layers.run_date)
     return fact.monthly_totals()
 
 
 def stream_sales_files_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the archived order line files through bronze into silver; return the lines with their file ids."""
-    landing = replace(restore_files(Extracts(spark, folder).line_archive(), [SALES]), streaming=True)
-    # The restored files are new on every call, so a warehouse that had seen their lines would load them again.
-    return sales_streams.ingest_files(Warehouse(spark), landing).finish().select(*SALES.columns, archived_file_id())
+    warehouse = open_warehouse(spark)
+    landing = restore_new_files(Extracts(spark, folder).line_archive(), SALES, f"{warehouse.root}/landing")
+    job = sales_streams.ingest_files(warehouse, replace(landing, streaming=True))
+    return job.finish().select(*SALES.columns, archived_file_id())
 
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:

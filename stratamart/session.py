@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which is far slower than running such a stage operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The months of a table are listed sooner than a job that would list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,7 +6,7 @@ folders that now make up the table. Until that entry exists, readers and reruns
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -15,38 +15,28 @@ from pyspark.sql import functions as F
 
 from stratamart.feeds import ddl
 from stratamart.sources import files
-from stratamart.sources.scratch import estimated_bytes, small_table
+from stratamart.sources.scratch import small_table
 
 NULL_PARTITION = "none"
-BUCKET_BYTES = 128 << 20
-CORES_PER_BUCKET = 8
-MAX_BUCKETS = 4096
+# A partition that is scattered over more folders than this has its newest, small ones merged.
+MAX_FOLDERS = 16
+# Comes before every batch number, so that a table can be read as it was before its first batch.
+BEFORE_BATCHES = -(2**63)
 
 
 @dataclass(frozen=True)
 class _Entry:
-    """The table after one change. ``batches`` has one item per change so far; null stands for an unnumbered one."""
+    """The table after one change, which has the ``batch_no`` or none. ``last_batch`` is the highest number so far."""
 
     partition_by: str | None
+    version: int = -1
     schema: str | None = None
-    batches: list[int | None] = field(default_factory=list)
+    batch_no: int | None = None
+    last_batch: int = BEFORE_BATCHES
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed: list[str] = field(default_factory=list)
 
 
-def hash_buckets(key: str, rows: DataFrame, count: int | None = None) -> str | None:
-    """A partitioning by the hash of ``key``, so that a small batch rewrites only some of a large table.
-
-    Without a ``count``, a table that starts from ``rows`` gets buckets of about ``BUCKET_BYTES``. The size of a stream
-    is unknown, so there the size of the cluster stands in for it. A single bucket means no partitioning.
-    """
-    if count is None and rows.isStreaming:
-        count = rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_BUCKET
-    elif count is None:
-        count = estimated_bytes(rows) // BUCKET_BYTES
-    return f"pmod(xxhash64({key}), {min(count, MAX_BUCKETS)})" if count > 1 else None
-
-
 def partition_label(value: str | None) -> Column:
     """The name of the partition for which the SQL expression ``value`` stands."""
     return F.expr(f"coalesce(string({value or 'NULL'}), '{NULL_PARTITION}')")
@@ -55,7 +45,8 @@ def partition_label(value: str | None) -> Column:
 class BatchTable:
     """``partition_by`` is a SQL expression with few values, such as a month. An existing table keeps its own.
 
-    One job writes a table at a time. Nothing is ever deleted; :meth:`unused_folders` lists what may be cleared.
+    One job writes a table at a time, with rising batch numbers. Nothing is ever deleted; :meth:`unused_folders` lists
+    what may be cleared.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -69,6 +60,11 @@ class BatchTable:
         """Whether anything, even no rows, has been written yet."""
         return self._current.schema is not None
 
+    @property
+    def version(self) -> int:
+        """A number that rises with every change, from 0 on."""
+        return self._current.version
+
     @property
     def partition_by(self) -> str | None:
         """The expression that the table is divided by."""
@@ -77,13 +73,17 @@ class BatchTable:
     @property
     def applied_batches(self) -> list[int]:
         """The numbers of the batches that the table holds, in the order of their application."""
-        return [batch_no for batch_no in self._current.batches if batch_no is not None]
+        return sorted(entry.batch_no for entry in self._newest_first() if entry.batch_no is not None)
 
     @property
     def partitions(self) -> list[str]:
         """The partitions that have rows, as text."""
         return sorted(self._current.folders)
 
+    def folder_count(self, partition: str) -> int:
+        """Over how many folders a partition is scattered."""
+        return len(self._current.folders.get(partition, []))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
         if self.partition_by is None:
@@ -95,10 +95,11 @@ class BatchTable:
         return self._after(batch_no).changed
 
     def read(self, partitions: Collection[str] | None = None, after_batch: int | None = None) -> DataFrame:
-        """The rows of all or some partitions, now or as they were just after a batch."""
+        """The rows of all or some partitions, now or as they were before any batch later than ``after_batch``."""
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        entry = self._current if after_batch is None else self._after(after_batch)
+        earlier = (entry for entry in self._newest_first() if after_batch is None or entry.last_batch <= after_batch)
+        entry = next(earlier, _Entry(self.partition_by, schema=self._current.schema))
         wanted = entry.folders if partitions is None else set(partitions)
         return self._load(entry.schema, [folder for part in wanted for folder in entry.folders.get(part, [])])
 
@@ -113,12 +114,15 @@ class BatchTable:
             self._record(None, ddl(dict(like.dtypes)), {}, ())
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
-        """Add rows and leave the stored ones alone."""
+        """Add rows and keep the stored ones."""
         self.replace(rows, batch_no, partitions=())
+        for partition in self.partitions:
+            if self.folder_count(partition) > MAX_FOLDERS:
+                self._merge_newest(partition)
 
     def replace(self, rows: DataFrame, batch_no: int | None = None, partitions: Collection[str] | None = None) -> None:
         """Put rows in the place of all or some partitions. A batch that is already applied is ignored."""
-        if batch_no not in self.applied_batches:
+        if batch_no is None or batch_no > self._current.last_batch:
             replaced = self.partitions if partitions is None else partitions
             self._record(batch_no, ddl(dict(rows.dtypes)), self._write(rows), replaced)
 
@@ -127,7 +131,7 @@ class BatchTable:
         self._record(None, self._current.schema, {}, partitions)
 
     def compact(self) -> None:
-        """Rewrite each partition that has been appended to as one folder. Streamed tables need this now and then."""
+        """Rewrite each partition that has been appended to as one folder."""
         scattered = [partition for partition, folders in self._current.folders.items() if len(folders) > 1]
         if scattered:
             self.replace(self.read(scattered), partitions=scattered)
@@ -139,13 +143,21 @@ class BatchTable:
         found = (folder for write in writes for folder in self._folders_in(f"data/{write}").values())
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
+    def _merge_newest(self, partition: str) -> None:
+        """Leave a folder alone while it outweighs all later ones, so that a row is rewritten only a few times."""
+        folders = self._current.folders[partition]
+        sizes = [files.size(self.spark, f"{self.path}/{folder}") for folder in folders]
+        first = next((place for place in range(len(sizes)) if sizes[place] <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        merged = self._write(self._load(self._current.schema, folders[first:]))
+        self._record(None, self._current.schema, merged, (), superseded=folders[first:])
+
     def _load(self, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{len(self._current.batches):08d}-{uuid4().hex}"
+        folder = f"data/{self.version + 1:08d}-{uuid4().hex}"
         placed = rows.withColumn("part", partition_label(self.partition_by))
         if self.partition_by:
             # Rebalancing gives a partition few files, yet splits a large one over as many tasks as it needs.
@@ -157,18 +169,32 @@ class BatchTable:
         names = files.names_in(self.spark, f"{self.path}/{folder}")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
-    def _record(self, batch_no: int | None, schema: str, written: dict[str, str], replaced: Collection[str]) -> None:
+    def _record(
+        self,
+        batch_no: int | None,
+        schema: str,
+        written: dict[str, str],
+        replaced: Collection[str],
+        superseded: Collection[str] = (),
+    ) -> None:
         before, gone = self._current, set(replaced)
         folders = {partition: kept for partition, kept in before.folders.items() if partition not in gone}
         for partition, folder in written.items():
-            folders[partition] = [*folders.get(partition, []), folder]
-        entry = _Entry(before.partition_by, schema, [*before.batches, batch_no], folders, sorted({*gone, *written}))
-        name = f"{len(before.batches):08d}.json"
-        files.publish_text(self.spark, f"{self.path}/ledger", name, json.dumps(asdict(entry)))
+            folders[partition] = [*(kept for kept in folders.get(partition, []) if kept not in superseded), folder]
+        last_batch, changed = before.last_batch if batch_no is None else batch_no, sorted({*gone, *written})
+        entry = _Entry(before.partition_by, before.version + 1, schema, batch_no, last_batch, folders, changed)
+        files.publish_text(self.spark, f"{self.path}/ledger", f"{entry.version:08d}.json", json.dumps(asdict(entry)))
         self._current = entry
 
     def _after(self, batch_no: int) -> _Entry:
-        return self._entry(self._current.batches.index(batch_no))
+        for entry in self._newest_first():
+            if entry.batch_no == batch_no:
+                return entry
+        raise ValueError(f"Batch {batch_no} has not been applied to {self.path}")
+
+    def _newest_first(self) -> Iterator[_Entry]:
+        yield self._current
+        yield from map(self._entry, reversed(range(self.version)))
 
     def _entry(self, index: int) -> _Entry:
         return _Entry(**json.loads(files.read_text(self.spark, f"{self.path}/ledger/{index:08d}.json")))

@@ -5,19 +5,23 @@ are ordinary characters; an empty field is null. Spark's own conversions are mor
 date followed by anything), so whole lines are read and then typed by the rules here.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from operator import attrgetter
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from stratamart.feeds import MAX_TEXT_LENGTH, Columns, Feed
 from stratamart.functions.text import without_carriage_return
+from stratamart.operators.joins import lookup_join
 from stratamart.sources import files
-from stratamart.sources.scratch import small_table
+from stratamart.sources.scratch import checkpoint, materialize, observed, small_table
 
+LINES = "path string, line_text string, in_first_split boolean"
+BAD_LINES = "source_file string, line_text string, reason string, column_name string"
+
+_SOURCE_FILE = "substring_index(path, '/piece=', 1) AS source_file"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 _DAY_OF_ANY_YEAR = "[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
@@ -44,10 +48,18 @@ _FORMATS = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """The typed ``rows`` and the ``bad_lines`` of one and the same set of files, even if more arrive meanwhile."""
+    """What one pass over some files found: the typed ``rows`` and the ``bad_lines``, each with its ``source_file``.
+
+    Both are read from ``staged``, which can be discarded once they are stored. ``file_count`` leaves out files of no
+    bytes. ``worst_file`` is the first of those with the ``most_bad_lines``.
+    """
 
     rows: DataFrame
     bad_lines: DataFrame
+    staged: DataFrame
+    file_count: int
+    worst_file: str | None
+    most_bad_lines: int
 
 
 @dataclass(frozen=True)
@@ -70,36 +82,35 @@ class Landing:
 
     def delivery(self, feed: Feed) -> Delivery:
         """What the files of a feed hold at present."""
-        lines = self.lines(feed)
-        bad_lines = rejected_lines(lines.unionByName(self.blank_lines(feed)), feed.columns)
-        return Delivery(typed_rows(lines, feed.columns), bad_lines)
+        return screen(self.lines(feed), feed.columns)
 
     def lines(self, feed: Feed) -> DataFrame:
-        """The ``source_file`` and ``line_text`` of each line that is neither blank nor a file's header.
-
-        Spark's CSV reader drops the header of every file, also of one that is split over many tasks. A separator and
-        a quote that cannot occur within a line make it hand the line over whole.
-        """
-        return self._load(feed, self._reader("csv").options(header=True, sep="\n\n", quote="\n"))
-
-    def blank_lines(self, feed: Feed) -> DataFrame:
-        """The lines of nothing but white space. They are bad lines, but the CSV reader passes over them."""
-        starting_blank = self._load(feed, self._reader("text"), only="value < '!'")
-        return starting_blank.where(_fits("line_text", r"[\x00-\x20]+"))
+        """Every line in the order of its file: its ``path``, ``line_text``, and whether it is ``in_first_split``."""
+        if self.streaming:
+            source = f"{self.folder}/{self.stem(feed)}"
+            files.create_folder(self.spark, source)
+            reader = files.stream_reader(self.spark).option("maxFilesPerTrigger", self.files_per_trigger)
+        elif source := self._paths(feed):
+            reader = self.spark.read
+        else:
+            return small_table(self.spark, [], LINES)
+        return reader.load(source, format="text", lineSep="\n", recursiveFileLookup=True).select(
+            F.expr("_metadata.file_path AS path"),
+            without_carriage_return("value").alias("line_text"),
+            F.expr("_metadata.file_block_start = 0 AS in_first_split"),
+        )
 
     def headers(self, feed: Feed) -> DataFrame:
         """Each ``source_file`` that is not empty, with its first line as the ``header``."""
-        lines = self._load(feed, self._reader("text"), only="_metadata.file_block_start = 0")
-        placed = lines.withColumn("place", F.monotonically_increasing_id())
-        return placed.groupBy("source_file").agg(F.expr("min_by(line_text, place) AS header"))
-
-    def file_count(self, feed: Feed) -> int:
-        """The number of delivered files, counted from their listing."""
-        paths = self._paths(feed)
-        if not paths:
-            return 0
+        placed = self.lines(feed).where("in_first_split").withColumn("place", F.monotonically_increasing_id())
+        return placed.groupBy(F.expr(_SOURCE_FILE)).agg(F.expr("min_by(line_text, place) AS header"))
+
+    def source_files(self, feed: Feed) -> DataFrame:
+        """Each delivered ``source_file``, from the listing alone."""
+        if not (paths := self._paths(feed)):
+            return small_table(self.spark, [], "source_file string")
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        return listed.selectExpr(_source_file("path")).distinct().count()
+        return listed.selectExpr(_SOURCE_FILE).distinct()
 
     def _paths(self, feed: Feed) -> list[str]:
         stem = f"{self.folder}/{self.stem(feed)}"
@@ -108,40 +119,43 @@ class Landing:
             raise FileNotFoundError(f"There is neither a file {stem}.csv nor a folder {stem}")
         return paths
 
-    def _reader(self, file_format: str) -> DataFrameReader | DataStreamReader:
-        reader = self.spark.read
-        if self.streaming:
-            reader = files.stream_reader(self.spark).option("maxFilesPerTrigger", self.files_per_trigger)
-        return reader.format(file_format).schema("value string").options(lineSep="\n", recursiveFileLookup=True)
-
-    def _load(self, feed: Feed, reader: DataFrameReader | DataStreamReader, only: str = "true") -> DataFrame:
-        if self.streaming:
-            source = f"{self.folder}/{self.stem(feed)}"
-            files.create_folder(self.spark, source)
-        elif not (source := self._paths(feed)):
-            return small_table(self.spark, [], "source_file string, line_text string")
-        line_text = without_carriage_return("value").alias("line_text")
-        return reader.load(source).where(only).select(F.expr(_source_file("_metadata.file_path")), line_text)
 
+def screen(lines: DataFrame, columns: Columns) -> Delivery:
+    """Type and judge the :meth:`Landing.lines` of some files in one pass, and stage them in the shared folder.
 
-def typed_rows(lines: DataFrame, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:
-    """The good lines as rows of ``columns``, followed by the columns to ``keep``."""
+    A bad line has the ``reason`` and the ``column_name`` of its leftmost fault. Empty lines are neither good nor bad,
+    and nor is the first line of a file, whatever it says. A scan does not tell which line that is, so every line is
+    staged with its place, and the first places are taken out afterwards.
+    """
     values = [
         f"try_cast(nullif(get(fields, {place}), '') AS {sql_type}) AS `{name}`"
         for place, (name, sql_type) in enumerate(columns.items())
     ]
-    good = lines.where(f"{_fault(columns)} IS NULL")
-    return good.withColumn("fields", F.split("line_text", ",")).selectExpr(*values, *keep)
-
-
-def rejected_lines(lines: DataFrame, columns: Columns) -> DataFrame:
-    """The bad lines, each with the ``reason`` and the ``column_name`` of its leftmost fault."""
-    fault = _fault(columns)
-    return lines.where(f"{fault} IS NOT NULL").selectExpr("*", f"inline(array({fault}))")
-
-
-def _source_file(path: str) -> str:
-    return f"substring_index({path}, '/piece=', 1) AS source_file"
+    fault = f"CASE WHEN line_text != '' THEN {_fault(columns)} END AS fault"
+    staged = materialize(
+        lines.selectExpr("*", "monotonically_increasing_id() AS place", fault)
+        .selectExpr("*", "CASE WHEN line_text != '' AND fault IS NULL THEN split(line_text, ',') END AS fields")
+        .selectExpr(
+            *("path", "place", "in_first_split", "fields IS NOT NULL AS is_good", *values),
+            *("if(fault IS NULL, NULL, line_text) AS line_text", "fault.reason", "fault.column_name"),
+        )
+    )
+    first_place = "if(in_first_split, place, NULL)"
+    per_path = staged.groupBy("path").agg(
+        F.expr(f"min({first_place}) AS header"),
+        F.expr(f"count(reason) - int(min_by(reason IS NOT NULL, {first_place})) AS bad"),
+    )
+    by_file = per_path.groupBy(F.expr(_SOURCE_FILE))
+    per_file, found = observed(
+        by_file.agg(F.expr("collect_list(header) AS headers"), F.expr("sum(bad) AS bad")),
+        file_count=F.count("*"),
+        worst_file=F.expr("min_by(source_file, struct(-bad, source_file))"),
+        most_bad_lines=F.expr("zeroifnull(max(bad))"),
+    )
+    data = lookup_join(staged, checkpoint(per_file).selectExpr("explode(headers) AS place"), "place", "anti")
+    rows = data.where("is_good").selectExpr(*columns, _SOURCE_FILE)
+    bad_lines = data.where("reason IS NOT NULL").selectExpr(_SOURCE_FILE, "line_text", "reason", "column_name")
+    return Delivery(rows, bad_lines, staged, **found.get)
 
 
 def _fault(columns: Columns) -> str:

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they work on every file system that Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     system, location = locate(spark, path)
@@ -62,14 +70,22 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 
 def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing file is never replaced."""
+    with publishing(spark, folder, name) as draft:
+        system, location = locate(spark, draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Yield a hidden path to write a file or folder to, and then give that its name in one step."""
+    draft = f"{folder}/_{uuid4().hex}"
+    yield draft
     system, target = locate(spark, f"{folder}/{name}")
-    _, draft = locate(spark, f"{folder}/_{uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    if system.exists(target) or not system.rename(locate(spark, draft)[1], target):
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 

@@ -1,40 +1,38 @@
 """Deliveries that were archived as one row per CSV line, restored to files so that they can be loaded again."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.feeds import FEEDS, Feed
 from stratamart.functions.text import without_carriage_return
+from stratamart.operators.joins import lookup_join
+from stratamart.sources import files
 from stratamart.sources.csv_feeds import Landing
-from stratamart.sources.scratch import new_folder
+from stratamart.sources.scratch import temporary_folder
 
 LINES_PER_PIECE = 250_000
 
 
 def restore_files(archive: DataFrame, feeds: Sequence[Feed] = FEEDS, lines_per_piece: int = LINES_PER_PIECE) -> Landing:
-    """Write the archived files of some feeds to a new landing folder.
+    """Write the archived files of some feeds to a landing folder that lasts as long as the application."""
+    folder = temporary_folder(archive.sparkSession, "landing")
+    _write_pieces(archive, feeds, lines_per_piece, folder)
+    return _landing(archive.sparkSession, folder)
 
-    A long file is cut into pieces, so that no task writes it alone. A piece that does not start with the file's own
-    header gets the feed's column names as one, since a loader would otherwise take a data line for it.
-    """
-    headers = ", ".join(f"'{feed.name}', '{','.join(feed.columns)}'" for feed in feeds)
-    names = f"map({headers})[feed]"
-    place = "row_number() OVER (PARTITION BY feed, file_id, piece ORDER BY line_no != 1, line_no)"
-    text = rf"""
-        CASE WHEN line_no = 1 AND line_text NOT RLIKE r'[^\x00-\x20\x{{FEFF}}]' THEN {names}
-             WHEN line_no != 1 AND {place} = 1 THEN concat({names}, '\n', line_text)
-             ELSE line_text END AS value"""
-    folder = new_folder(archive.sparkSession, "landing")
-    (
-        archive.where(F.col("feed").isin([feed.name for feed in feeds]))
-        .selectExpr("*", f"line_no div {lines_per_piece} AS piece")
-        .selectExpr("feed", "file_id", "piece", text)
-        .write.partitionBy("feed", "file_id", "piece")
-        .text(folder)
-    )
-    return Landing(archive.sparkSession, folder, stem=lambda feed: f"feed={feed.name}", may_lack_feeds=True)
+
+def restore_new_files(archive: DataFrame, feed: Feed, folder: str) -> Landing:
+    """Add to a lasting landing folder the archived files of a feed that it lacks. They appear together and whole."""
+    spark = archive.sparkSession
+    landing = _landing(spark, folder)
+    landed = landing.source_files(feed).select(archived_file_id())
+    new_lines = lookup_join(archive.where(F.col("feed") == feed.name), landed, "file_id", "anti")
+    if not new_lines.isEmpty():
+        with files.publishing(spark, f"{folder}/{landing.stem(feed)}", uuid4().hex) as draft:
+            _write_pieces(new_lines, [feed], LINES_PER_PIECE, draft)
+    return landing
 
 
 def archived_headers(archive: DataFrame) -> DataFrame:
@@ -48,3 +46,26 @@ def archived_headers(archive: DataFrame) -> DataFrame:
 def archived_file_id(source_file: str = "source_file") -> Column:
     """The archive's id of a restored file."""
     return F.expr(f"bigint(substring_index(`{source_file}`, '/file_id=', -1)) AS file_id")
+
+
+def _landing(spark: SparkSession, folder: str) -> Landing:
+    return Landing(spark, folder, stem=lambda feed: f"feed={feed.name}", may_lack_feeds=True)
+
+
+def _write_pieces(archive: DataFrame, feeds: Sequence[Feed], lines_per_piece: int, folder: str) -> None:
+    """A long file is cut into pieces, so that no task writes it alone.
+
+    A piece that does not start with the file's own header gets the feed's column names as one, since a loader would
+    otherwise take a data line for it.
+    """
+    headers = ", ".join(f"'{feed.name}', '{','.join(feed.columns)}'" for feed in feeds)
+    place = "row_number() OVER (PARTITION BY feed, file_id, piece ORDER BY line_no != 1, line_no)"
+    text = rf"if(line_no != 1 AND {place} = 1, concat(map({headers})[feed], '\n', line_text), line_text) AS value"
+    (
+        archive.where(F.col("feed").isin([feed.name for feed in feeds]))
+        .selectExpr("*", f"line_no div {lines_per_piece} AS piece")
+        .selectExpr("feed", "file_id", "piece", text)
+        .write.partitionBy("feed", "file_id", "piece")
+        .mode("append")
+        .text(folder)
+    )

@@ -1,13 +1,20 @@
 """The warehouse: Parquet tables under one root folder, registered in the session's catalog by layer."""
 
 import hashlib
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
 from typing import Any
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.feeds import Columns, ddl
+from stratamart.functions.dates import month_of
 from stratamart.sources import files
 from stratamart.sources.batch_table import BatchTable
 from stratamart.sources.scratch import new_folder, observed
@@ -19,13 +26,26 @@ QUARANTINE = "quarantine"
 AUDIT = "audit"
 MODELS = "models"
 
+# The partition column of a table that is divided by month. Filter on it in SQL to read only some months.
+MONTH = "order_month"
+
+_VERSIONS = "versions"
+
+
+@dataclass(frozen=True)
+class _Definition:
+    columns: Columns
+    path: str
+    dated_by: str | None
+
 
 class Warehouse:
     """Tables live in ``<root>/<layer>/<table>`` and are named ``<prefix><layer>.<table>`` in SQL.
 
     Without a root, a new folder is taken in the shared checkpoint folder. Without a prefix, one is derived from the
     root, so that several warehouses can share a catalog; pass ``""`` for plain names such as ``gold.fact_sales``.
-    The files are the state: a new session finds the rows again as soon as it declares the table.
+    The files are the state: a new session finds the rows again as soon as it declares the table. A table that has
+    been rewritten from its own rows lives below ``<root>/versions`` instead; :meth:`path` tells where.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str | None = None):
@@ -33,7 +53,7 @@ class Warehouse:
         self.root = files.absolute(spark, root or new_folder(spark, "warehouse"))
         self._prefix = f"mart_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}_" if prefix is None else prefix
         self._layers: set[str] = set()
-        self._columns: dict[str, list[str]] = {}
+        self._declared: dict[str, _Definition] = {}
 
     def name(self, layer: str, table: str) -> str:
         """The name of a table or view in SQL."""
@@ -41,49 +61,88 @@ class Warehouse:
 
     def path(self, layer: str, table: str) -> str:
         """The folder of a table."""
-        return f"{self.root}/{layer}/{table}"
+        return f"{self.root}/{self._version(layer, table).get('folder', f'{layer}/{table}')}"
+
+    def is_written(self, layer: str, table: str) -> bool:
+        """Whether the last write to a table, perhaps of no rows, has been completed."""
+        return files.exists(self.spark, f"{self.path(layer, table)}/_SUCCESS")
 
-    def declare(self, layer: str, table: str, columns: Columns) -> None:
-        """Create the layer and the typed table, unless they are there. Stored rows stay."""
-        name, path = self.name(layer, table), self.path(layer, table)
-        if name not in self._columns:
+    def declare(
+        self, layer: str, table: str, columns: Columns, dated_by: str | None = None, path: str | None = None
+    ) -> None:
+        """Create the layer and the typed table. A table that was defined otherwise is re-created; its files stay.
+
+        The table is divided by the ``MONTH`` of the date column ``dated_by``. The columns that :meth:`extend` or
+        :meth:`rewrite` gave a table are stored with it, and take the place of ``columns``.
+        """
+        name, columns = self.name(layer, table), self._version(layer, table).get("columns") or dict(columns)
+        definition = _Definition(columns, path or self.path(layer, table), dated_by)
+        if self._declared.get(name) != definition:
             self._create_layer(layer)
-            files.create_folder(self.spark, path)
-            create = f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet LOCATION :path"
-            self.spark.sql(create, {"path": path})
-            self._columns[name] = self.spark.table(name).columns
+            self._create_table(name, definition)
+            self._declared[name] = definition
 
     def declare_stored(self) -> None:
-        """Declare every table that an earlier session has replaced or appended to, with the columns of its files."""
+        """Declare every other table that an earlier session has written, with the columns of its files."""
         for layer in files.names_in(self.spark, self.root):
             for table in files.names_in(self.spark, f"{self.root}/{layer}"):
-                if files.exists(self.spark, f"{self.path(layer, table)}/_SUCCESS"):
-                    self.declare(layer, table, dict(self.spark.read.parquet(self.path(layer, table)).dtypes))
+                self._declare_as_stored(layer, table)
+
+    def read(self, layer: str, table: str, days: tuple[date, date] | None = None) -> DataFrame:
+        """The rows of a declared table or a published view.
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """The rows of a declared table or a published view."""
-        return self.spark.table(self.name(layer, table))
+        Of a table that is divided by month, ``days`` picks a first and a last date, and only their months are read.
+        """
+        name = self.name(layer, table)
+        rows, dated_by = self.spark.table(name), name in self._declared and self._declared[name].dated_by
+        if days:
+            if not dated_by:
+                raise ValueError(f"{name} is not divided by month")
+            rows = rows.where(F.col(MONTH).between(days[0].replace(day=1), days[1]) & F.col(dated_by).between(*days))
+        return rows.drop(MONTH) if dated_by else rows
 
     def replace(self, layer: str, table: str, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Replace all rows of a table, matching columns by name and converting them to its declared types.
 
-        A table that is not declared yet takes its columns from ``rows``.
+        A table that is not declared yet takes its columns from ``rows``. A column that the table lacks is an error.
         Returns ``rows_loaded`` and any further aggregates over the written rows, taken during the write.
         """
-        rows, measured = observed(rows, rows_loaded=F.count("*"), **measures)
+        rows, measured = observed(self._conformed(layer, table, rows), rows_loaded=F.count("*"), **measures)
         self._insert(layer, table, rows, overwrite=True)
         return measured.get
 
     def store(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`replace`, but read the table back."""
-        self._insert(layer, table, rows, overwrite=True)
+        self._insert(layer, table, self._conformed(layer, table, rows), overwrite=True)
         return self.read(layer, table)
 
     def append(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`store`, but keep the rows that are there."""
-        self._insert(layer, table, rows, overwrite=False)
+        self._declare_as_stored(layer, table)
+        self._insert(layer, table, self._conformed(layer, table, rows), overwrite=False)
         return self.read(layer, table)
 
+    def extend(self, layer: str, table: str, columns: Columns) -> None:
+        """Add columns to a declared table for good. They are null in stored rows, and in new rows that lack them."""
+        definition = self._declared[self.name(layer, table)]
+        if (extended := {**definition.columns, **columns}) != definition.columns:
+            self._switch(layer, table, definition.path, extended)
+            self.declare(layer, table, extended, definition.dated_by)
+
+    def rewrite(self, layer: str, table: str, rows: DataFrame) -> None:
+        """Give a declared table the rows and columns of ``rows``, which may be read from it, wholly or not at all."""
+        dated_by = self._declared[self.name(layer, table)].dated_by
+        with self.new_version(layer, table, dict(rows.dtypes)) as folder:
+            write_folder(rows, folder, dated_by)
+        self.declare(layer, table, dict(rows.dtypes), dated_by)
+
+    @contextmanager
+    def new_version(self, layer: str, table: str, columns: Columns | None = None) -> Iterator[str]:
+        """Yield a new folder, which becomes the table's :meth:`path` if no error is raised. The old one stays."""
+        folder = f"{self._versions(layer, table)}/{uuid4().hex}"
+        yield folder
+        self._switch(layer, table, folder, columns)
+
     def publish_view(self, layer: str, view: str, query: str) -> None:
         """Create or replace a named view."""
         self._create_layer(layer)
@@ -93,13 +152,60 @@ class Warehouse:
         """Open a table that is kept up batch by batch instead of being replaced."""
         return BatchTable(self.spark, self.path(layer, table), partition_by)
 
-    def _insert(self, layer: str, table: str, rows: DataFrame, overwrite: bool) -> None:
-        self.declare(layer, table, dict(rows.dtypes))
+    def _declare_as_stored(self, layer: str, table: str) -> None:
+        if self.name(layer, table) not in self._declared and self.is_written(layer, table):
+            self.declare(layer, table, dict(self.spark.read.parquet(self.path(layer, table)).dtypes))
+
+    def _conformed(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
+        """The rows in the columns and the layout of the table."""
         name = self.name(layer, table)
-        rows.select(*self._columns[name]).write.insertInto(name, overwrite)
+        if name not in self._declared:
+            self.declare(layer, table, dict(rows.dtypes))
+        definition = self._declared[name]
+        if unknown := [column for column in rows.columns if column not in definition.columns]:
+            raise ValueError(f"{name} has no column {unknown[0]}; declare the table anew to add it")
+        if self._version(layer, table):
+            rows = rows.withColumns({added: F.lit(None) for added in definition.columns if added not in rows.columns})
+        return _by_month(rows.select(*definition.columns), definition.dated_by)
+
+    def _insert(self, layer: str, table: str, conformed: DataFrame, overwrite: bool) -> None:
+        name = self.name(layer, table)
+        conformed.write.insertInto(name, overwrite)
         # The rows may belong to another session, as in a stream, whose write this one would not notice.
         self.spark.catalog.refreshTable(name)
 
+    def _create_table(self, name: str, definition: _Definition) -> None:
+        catalog, signature = self.spark.catalog, hashlib.sha256(repr(definition).encode()).hexdigest()
+        if catalog.tableExists(name):
+            found = catalog.getTable(name)
+            if found.description == signature:
+                return
+            # Dropping any but an external table would delete its files.
+            if found.tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and does not belong to this warehouse")
+            self.spark.sql(f"DROP TABLE {name}")
+        files.create_folder(self.spark, definition.path)
+        create = f"CREATE TABLE IF NOT EXISTS {name} ({ddl(definition.columns)}) USING parquet"
+        if definition.dated_by:
+            create += f" OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({MONTH} date)"
+        self.spark.sql(f"{create} COMMENT '{signature}' LOCATION :path", {"path": definition.path})
+        if definition.dated_by and files.names_in(self.spark, definition.path):
+            catalog.recoverPartitions(name)
+
+    def _versions(self, layer: str, table: str) -> str:
+        return f"{self.root}/{_VERSIONS}/{layer}.{table}"
+
+    def _version(self, layer: str, table: str) -> dict[str, Any]:
+        """The ``folder`` and ``columns`` that the table was last switched to; empty if it never was."""
+        switches = f"{self._versions(layer, table)}/switches"
+        names = files.names_in(self.spark, switches)
+        return json.loads(files.read_text(self.spark, f"{switches}/{names[-1]}")) if names else {}
+
+    def _switch(self, layer: str, table: str, folder: str, columns: Columns | None) -> None:
+        switches = f"{self._versions(layer, table)}/switches"
+        version = json.dumps({"folder": folder.removeprefix(f"{self.root}/"), "columns": columns})
+        files.publish_text(self.spark, switches, f"{len(files.names_in(self.spark, switches)):08d}.json", version)
+
     def _create_layer(self, layer: str) -> None:
         if layer in self._layers:
             return
@@ -109,3 +215,13 @@ class Warehouse:
         if files.absolute(self.spark, found) != path:
             raise ValueError(f"The schema {schema} belongs to {found}, not to {path}; choose another prefix")
         self._layers.add(layer)
+
+
+def write_folder(rows: DataFrame, folder: str, dated_by: str | None = None) -> None:
+    """Write rows to a new folder in the layout of a table that is declared with this ``dated_by``."""
+    _by_month(rows, dated_by).write.parquet(folder, partitionBy=MONTH if dated_by else None)
+
+
+def _by_month(rows: DataFrame, dated_by: str | None) -> DataFrame:
+    # Rebalancing gives a month few files, yet splits a large one over as many tasks as it needs.
+    return rows.withColumn(MONTH, month_of(dated_by)).hint("rebalance", MONTH) if dated_by else rows

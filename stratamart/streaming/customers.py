@@ -1,14 +1,15 @@
-"""Streams of customer records. The stored tables are the only state, divided into buckets of customer ids."""
+"""Streams of customer records. The stored tables are the only state, and only changed customers are written."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.feeds import CUSTOMERS
-from stratamart.operators.joins import Lookup
+from stratamart.operators.joins import Lookup, lookup_join
 from stratamart.operators.ordering import running_min, with_preceding
 from stratamart.operators.versions import drop_null_keys, first_per_key
 from stratamart.plans.cleansing import customer_rules, newest_customer_first
-from stratamart.sources.batch_table import BatchTable, hash_buckets
+from stratamart.sources.batch_table import BatchTable
+from stratamart.sources.keyed_table import KeyedTable
 from stratamart.sources.scratch import checkpoint
 from stratamart.sources.warehouse import SILVER, Warehouse
 from stratamart.streaming.runner import StreamJob, keep_current
@@ -16,9 +17,7 @@ from stratamart.streaming.runner import StreamJob, keep_current
 MATCH_HOURS = 168
 
 
-def keep_latest(
-    warehouse: Warehouse, deliveries: DataFrame, buckets: int | None = None, interval: str | None = None
-) -> StreamJob:
+def keep_latest(warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None) -> StreamJob:
     """Keep one cleansed row per customer id: the newest by creation date, then by arrival, with its ``rows_seen``.
 
     The table also holds the winner's raw row, because ties are decided on raw values. Which row wins therefore does
@@ -31,15 +30,14 @@ def keep_latest(
         newest = first_per_key(contenders.select(*columns), ["cst_id"], newest_customer_first(F.desc("received_at")))
         return newest.join(seen, "cst_id").withColumns({"raw": F.struct(*columns), **customer_rules()})
 
-    def upsert(stored: BatchTable, arrived: DataFrame, number: int) -> None:
-        touched = stored.partitions_of(arrived)
-        stored.replace(winners(stored.read(touched).select("raw.*", "rows_seen").union(arrived)), number, touched)
+    def upsert(_: BatchTable, arrived: DataFrame, number: int) -> None:
+        stored = lookup_join(table.read(), arrived.select("cst_id").distinct(), "cst_id", "semi")
+        table.upsert(winners(stored.select("raw.*", "rows_seen").union(arrived)), number)
 
     stream = drop_null_keys(deliveries, "cst_id").selectExpr(*columns, "1L AS rows_seen")
-    table = warehouse.batch_table(SILVER, "latest_customers", hash_buckets("cst_id", stream, buckets))
+    table = KeyedTable(warehouse, SILVER, "latest_customers", "cst_id")
     table.declare(like=winners(stream))
-    job = keep_current(stream, table, upsert, interval)
-    return StreamJob(job.query, lambda: table.read().drop("raw"))
+    return StreamJob(keep_current(stream, table.batches, upsert, interval).query, lambda: table.read().drop("raw"))
 
 
 def match_orders(
@@ -48,13 +46,12 @@ def match_orders(
     customer_deliveries: DataFrame,
     known_customers: DataFrame,
     hours: int = MATCH_HOURS,
-    buckets: int | None = None,
     interval: str | None = None,
 ) -> StreamJob:
     """Store each order of an unknown customer with the first arrival of that customer within ``hours`` either way.
 
     An order is stored at once, with a null ``customer_received_at`` while it waits, and is matched again whenever its
-    bucket gets new rows. A join of two streams would need a watermark, and would drop what arrives behind it.
+    customer gets new rows. A join of two streams would need a watermark, and would drop what arrives behind it.
     """
     known = Lookup(known_customers.selectExpr("cst_id AS customer_id").distinct(), "customer_id")
     orders = sales_deliveries.where("sls_ord_num IS NOT NULL").selectExpr(
@@ -62,19 +59,19 @@ def match_orders(
     )
     records = customer_deliveries.selectExpr("cst_id AS customer_id", "received_at AS customer_received_at")
     stream = drop_null_keys(orders.unionByName(records, allowMissingColumns=True), "customer_id")
-    table = warehouse.batch_table(SILVER, "awaiting_orders", hash_buckets("customer_id", stream, buckets))
+    table = KeyedTable(warehouse, SILVER, "awaiting_orders", "customer_id")
     table.declare(like=stream)
-    arrivals = warehouse.batch_table(SILVER, "customer_arrivals", table.partition_by)
+    arrivals = warehouse.batch_table(SILVER, "customer_arrivals")
 
-    def rematch(stored: BatchTable, events: DataFrame, number: int) -> None:
+    def rematch(_: BatchTable, events: DataFrame, number: int) -> None:
         events = checkpoint(known.join(events, "anti").distinct())
-        touched = stored.partitions_of(events)
+        touched = Lookup(events.select("customer_id").distinct(), "customer_id")
         arrivals.append(events.where("order_number IS NULL").select(*records.columns), number)
-        waiting = stored.read(touched).unionByName(events.where("order_number IS NOT NULL"))
-        matched = _with_first_arrival(waiting.select(*orders.columns).distinct(), arrivals.read(touched), hours)
-        stored.replace(matched, number, touched)
+        waiting = touched.join(table.read(), "semi").unionByName(events.where("order_number IS NOT NULL"))
+        waiting = waiting.select(*orders.columns).distinct()
+        table.upsert(_with_first_arrival(waiting, touched.join(arrivals.read(), "semi"), hours), number)
 
-    return keep_current(stream, table, rematch, interval)
+    return StreamJob(keep_current(stream, table.batches, rematch, interval).query, table.read)
 
 
 def _with_first_arrival(orders: DataFrame, arrivals: DataFrame, hours: int) -> DataFrame:

@@ -1,11 +1,10 @@
 """Starts the streaming queries of the warehouse and waits for them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from threading import Lock
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stratamart.sources.batch_table import BatchTable
@@ -13,7 +12,6 @@ from stratamart.sources.batch_table import BatchTable
 Apply = Callable[[BatchTable, DataFrame, int], None]
 
 _TOTALS_STATE_STORES = 4
-_SETTINGS_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -51,10 +49,10 @@ def keep_totals(totals: DataFrame, table: BatchTable, interval: str | None) -> S
     A repeated micro-batch is written again, which changes nothing, because Spark saves state only by computing it.
     """
     table.declare(like=totals)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
     # A query fixes its number of state stores when it first starts, and each store writes a file per micro-batch.
-    with _temporary_setting(totals.sparkSession, "spark.sql.shuffle.partitions", _TOTALS_STATE_STORES):
-        return _start(writer, table, interval)
+    totals = _in_own_session(totals, {"spark.sql.shuffle.partitions": str(_TOTALS_STATE_STORES)})
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
+    return _start(writer, table, interval)
 
 
 def _start(writer: DataStreamWriter, table: BatchTable, interval: str | None) -> StreamJob:
@@ -63,12 +61,15 @@ def _start(writer: DataStreamWriter, table: BatchTable, interval: str | None) ->
     return StreamJob(writer.start(), table.read)
 
 
-@contextmanager
-def _temporary_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, before)
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a session that differs from its own by ``settings``, so that no other query is affected."""
+    spark, view = stream.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

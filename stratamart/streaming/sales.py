@@ -7,15 +7,15 @@ that the calendar bounds, or no state besides the table that they write.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.feeds import SALES
+from stratamart.feeds import SALES, ddl
 from stratamart.functions.amounts import total
 from stratamart.plans.cleansing import clean_sales
 from stratamart.plans.gold import FACT_COLUMNS, StarSchema
 from stratamart.quality.silver import has_bad_amount, is_ordered_late
 from stratamart.session import side_by_side
 from stratamart.sources.batch_table import BatchTable
-from stratamart.sources.csv_feeds import Landing, rejected_lines, typed_rows
-from stratamart.sources.scratch import small_table
+from stratamart.sources.csv_feeds import BAD_LINES, Landing, screen
+from stratamart.sources.scratch import discard, small_table
 from stratamart.sources.warehouse import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, Warehouse
 from stratamart.streaming.runner import StreamJob, keep_current, keep_totals
 
@@ -28,21 +28,22 @@ def ingest_files(warehouse: Warehouse, landing: Landing, interval: str | None =
     Rows keep their ``source_file``. The job's table is the silver one.
     """
     bronze, rejected, silver = (warehouse.batch_table(layer, STREAMED_SALES) for layer in (BRONZE, QUARANTINE, SILVER))
-    stream = landing.lines(SALES).unionByName(landing.blank_lines(SALES))
-    typed = typed_rows(stream, SALES.columns, keep=["source_file"])
-    bronze.declare(like=typed)
-    rejected.declare(like=rejected_lines(stream, SALES.columns))
-    silver.declare(like=clean_sales(typed))
+    no_rows = small_table(warehouse.spark, [], ddl({**SALES.columns, "source_file": "string"}))
+    bronze.declare(like=no_rows)
+    rejected.declare(like=small_table(warehouse.spark, [], BAD_LINES))
+    silver.declare(like=clean_sales(no_rows))
 
     def load(table: BatchTable, lines: DataFrame, number: int) -> None:
+        delivery = screen(lines, SALES.columns)
         side_by_side(
             warehouse.spark,
-            lambda: bronze.append(typed_rows(lines, SALES.columns, keep=["source_file"]), number),
-            lambda: rejected.append(rejected_lines(lines, SALES.columns), number),
+            lambda: bronze.append(delivery.rows, number),
+            lambda: rejected.append(delivery.bad_lines, number),
         )
+        discard(delivery.staged)
         table.append(clean_sales(bronze.written_by(number)), number)
 
-    return keep_current(stream, silver, load, interval)
+    return keep_current(landing.lines(SALES), silver, load, interval)
 
 
 def append_facts(

@@ -13,17 +13,16 @@ from stratamart.feeds import CUSTOMERS, FEEDS, LOCATIONS, PRODUCTS, SALES, ddl
 from stratamart.plans import views
 from stratamart.plans.audit import DataRefused, LoadAttempt, load_history
 from stratamart.plans.bronze import load_bronze
-from stratamart.plans.layers import Layers
+from stratamart.plans.lineage import LOADED_FILES
 from stratamart.plans.refresh import full_refresh
-from stratamart.plans.silver import load_silver
 from stratamart.quality.suites import CHECK_RESULTS
-from stratamart.sources.csv_feeds import Landing, typed_rows
-from stratamart.sources.extracts import LINE_ARCHIVE_COLUMNS, Extracts
+from stratamart.queries.loads import fact_sales_lineage, load_audit
+from stratamart.sources.csv_feeds import Landing
+from stratamart.sources.extracts import LINE_ARCHIVE, LINE_ARCHIVE_COLUMNS
 from stratamart.sources.line_archive import restore_files
 from stratamart.sources.scratch import small_table
 from stratamart.sources.warehouse import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, Warehouse
-from tests.awkward import awkward_tables
-from tests.support import RUN_TIME, rows, write_extracts
+from tests.support import RUN_TIME, rows, write_extracts, write_parquet
 
 FILES = {
     "source_crm/cust_info.csv": "header\r\n7,CN7, Ana ,Berg,S,,2020-01-01\r\n",
@@ -116,17 +115,54 @@ def test_any_error_is_audited_and_a_table_is_not_kept_after_another_load_wrote_i
 def test_a_file_that_is_split_over_tasks_loses_only_its_header(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
-    lines = deliver(session, tmp_path, {"source_erp/LOC_A101.csv": "CID,COUNTRY\r\n" * 301}).lines(LOCATIONS)
-    assert lines.rdd.getNumPartitions() > 5
-    assert rows(typed_rows(lines, LOCATIONS.columns)) == [("CID", "COUNTRY")] * 300
+    landing = deliver(session, tmp_path, {"source_erp/LOC_A101.csv": "CID,COUNTRY\r\n" * 301})
+    assert landing.lines(LOCATIONS).rdd.getNumPartitions() > 5
+    assert rows(landing.delivery(LOCATIONS).rows.drop("source_file")) == [("CID", "COUNTRY")] * 300
+
+
+def test_a_blank_first_line_is_the_header_and_the_files_are_read_only_once(spark, tmp_path):
+    blanks = {f"source_erp/LOC_A101/{n}.csv": f"{blank}\nA,US\nB,DE\n \n" for n, blank in enumerate(["", " ", "\r"])}
+    delivery = deliver(spark, tmp_path, blanks).delivery(LOCATIONS)
+    deliver(spark, tmp_path, dict.fromkeys(blanks, ""))
+    assert rows(delivery.rows.drop("source_file")) == [("A", "US")] * 3 + [("B", "DE")] * 3
+    assert rows(delivery.bad_lines.select("line_text")) == [(" ",)] * 3
+    assert (delivery.file_count, delivery.most_bad_lines) == (3, 1)
+
+
+def test_a_skipped_step_leaves_both_of_its_tables_alone(spark, warehouse, tmp_path):
+    locations = "source_erp/LOC_A101.csv"
+    load_bronze(warehouse, deliver(spark, tmp_path, FILES | {locations: "header\nOLD,US\nold bad line\n"}))
+    with pytest.raises(DataRefused):
+        load_bronze(warehouse, deliver(spark, tmp_path, ELEVEN_BAD_LINES | {locations: "header\nNEW,US\nnew bad\n"}))
+    assert rows(warehouse.read(BRONZE, LOCATIONS.name)) == [("OLD", "US")]
+    assert rows(warehouse.read(QUARANTINE, LOCATIONS.name).select("line_text")) == [("old bad line",)]
 
 
 def test_an_archived_file_counts_as_one_when_it_is_restored_in_pieces(spark):
     lines = [(5, LOCATIONS.name, n, f"K{n},US" if n % 10 else "bad") for n in range(1, 51)]
     landing = restore_files(small_table(spark, lines, ddl(LINE_ARCHIVE_COLUMNS)), lines_per_piece=7)
-    assert landing.file_count(LOCATIONS) == 1
-    assert typed_rows(landing.lines(LOCATIONS), LOCATIONS.columns).count() == 44
-    assert [count for _, count in rows(landing.delivery(LOCATIONS).bad_lines.groupBy("source_file").count())] == [5]
+    delivery = landing.delivery(LOCATIONS)
+    assert delivery.file_count == 1
+    assert delivery.rows.count() == 44
+    assert [count for _, count in rows(delivery.bad_lines.groupBy("source_file").count())] == [5]
+
+
+def test_the_audit_query_returns_failed_and_skipped_steps(spark, tmp_path):
+    write_parquet(tmp_path / f"{CUSTOMERS.name}.parquet", CUSTOMERS.columns, [])
+    steps = {step.table_name: step for step in load_audit(spark, str(tmp_path)).collect()}
+    assert [steps[feed.name].outcome for feed in FEEDS] == ["loaded", "failed", *["skipped"] * 4]
+    assert PRODUCTS.name in steps[PRODUCTS.name].error
+    assert steps[CUSTOMERS.name].seconds > 0 and steps[PRODUCTS.name].seconds > 0
+
+
+def test_each_load_with_lineage_gets_the_next_id_and_lists_its_files(in_warehouse, warehouse, tmp_path):
+    lines = {1: (SALES, "O1,P1,7,,,,,,"), 3: (CUSTOMERS, "7,K,,,,,"), 2: (CUSTOMERS, "7,K,,,,,")}
+    folder = write_extracts(tmp_path, {LINE_ARCHIVE: [(n, feed.name, 2, text) for n, (feed, text) in lines.items()]})
+    for batch_id in (1, 2):
+        traced = fact_sales_lineage(in_warehouse, str(folder))
+        assert rows(traced) == [("O1", None, None, 7, None, 1, 2, None, None, None, None, batch_id)]
+    listed = warehouse.batch_table(AUDIT, LOADED_FILES).read().select("batch_id", "file_id", "run_time")
+    assert rows(listed) == [(batch_id, file_id, RUN_TIME) for batch_id in (1, 2) for file_id in (1, 2, 3)]
 
 
 def test_the_command_line_refreshes_checks_and_reports(spark, tmp_path, capsys):
@@ -149,11 +185,3 @@ def test_the_command_line_refreshes_checks_and_reports(spark, tmp_path, capsys):
     assert command("run", "gold_fact_sales", root, "--output", tmp_path / "fact")[0] == cli.OK
     assert rows(spark.read.parquet(str(tmp_path / "fact"))) == FACT
     assert cli.main(["list"]) == cli.OK and "sales_cube" in capsys.readouterr().out
-
-
-def test_views_and_snapshot_tables_hold_the_same_dimensions(spark, warehouse, tmp_path):
-    load_silver(warehouse, Extracts(spark, str(write_extracts(tmp_path, awkward_tables()))).feed, RUN_TIME)
-    views.publish_views(warehouse)
-    views.store_snapshot(warehouse, Layers.from_warehouse(warehouse, RUN_TIME).star)
-    for view in (views.DIM_CUSTOMERS, views.DIM_PRODUCTS):
-        assert rows(warehouse.read(GOLD, view)) == rows(warehouse.read(GOLD, f"{view}_snapshot")) != []

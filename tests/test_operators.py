@@ -23,7 +23,7 @@ from stratamart.operators.ordering import (
 from stratamart.operators.quantiles import column_quantiles, histogram_quantiles
 from stratamart.operators.similarity import one_edit_apart
 from stratamart.operators.versions import with_validity_end
-from stratamart.sources.scratch import small_table
+from stratamart.sources.scratch import materialize, small_table
 from tests.support import rows
 
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -56,6 +56,14 @@ def test_a_salted_join_spreads_one_key_over_the_tasks(strained):
     assert largest_share(salted_join(left, right, "key")) < 0.6
 
 
+@pytest.mark.parametrize("source", [materialize, lambda rows: rows], ids=["stored", "computed"])
+def test_a_salted_join_spreads_identical_rows_of_a_single_input_partition(strained, source):
+    copies = source(strained.range(900, numPartitions=1).selectExpr("id % 1 AS key"))
+    right = strained.range(5).selectExpr("id AS key", "id AS label")
+    assert copies.rdd.getNumPartitions() == 1
+    assert largest_share(salted_join(copies, right, "key")) < 0.6
+
+
 def test_a_salted_join_refuses_types_that_it_would_get_wrong(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), "id", "full")

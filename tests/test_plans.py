@@ -1,11 +1,12 @@
 """The shapes of query plans that the library relies on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from stratamart.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
-from stratamart.quality import bronze, silver
+from stratamart.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, SALES
+from stratamart.quality import bronze, silver, suites
 from stratamart.queries.context import WAREHOUSE_SETTING, open_layers
 from stratamart.queries.loads import view_publish
 from stratamart.reports import customers, products, sales
@@ -100,4 +101,17 @@ def test_the_fact_view_lets_spark_split_the_walk_in_account(spark, data_dir, tmp
 def test_a_salted_fact_still_reads_only_the_columns_that_are_used(strained, data_dir, plan):
     text = plan(open_layers(strained, str(data_dir / "sf0.001")).star.fact.select("quantity"), "formatted")
     assert "_left" in text
-    assert "ReadSchema: struct<sls_prd_key:string,sls_cust_id:bigint,sls_quantity:int>" in text
+    # The row index is counted by the reader, not read from the file.
+    assert re.search(r"struct<sls_prd_key:string,sls_cust_id:bigint,sls_quantity:int,\w+row_index:bigint>", text)
+
+
+def test_a_filter_on_a_salted_fact_reaches_the_scan(strained, data_dir, plan):
+    text = plan(open_layers(strained, str(data_dir / "sf0.001")).star.fact.where("quantity = 7"), "formatted")
+    assert "_left" in text
+    assert re.search(r"PushedFilters: .*EqualTo\(sls_quantity,7\)", text)
+
+
+def test_the_silver_suite_scans_no_table_more_than_twice(layers, plan):
+    scans = Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plan(suites.silver_suite(layers))))
+    assert set(scans) == {feed.name for feed in FEEDS}
+    assert max(scans.values()) <= 2

@@ -4,44 +4,39 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stratamart.feeds import CUSTOMERS, PRODUCTS, SALES
 from stratamart.incremental.customers import assign_stable_keys, merge_customers
+from stratamart.incremental.history import keep_history
 from stratamart.incremental.products import UNIDENTIFIED_VERSIONS, merge_products
 from stratamart.incremental.retention import RollingFact
 from stratamart.incremental.sales import keep_monthly_totals, merge_sales
+from stratamart.incremental.star import IncrementalStar
 from stratamart.plans.layers import Layers
-from stratamart.queries import plain_sql
+from stratamart.queries import plain_sql, upkeep
 from stratamart.sources import files
 from stratamart.sources.csv_feeds import Landing
-from stratamart.sources.extracts import DELIVERY_TABLES, Extracts
+from stratamart.sources.extracts import DELIVERY_TABLES, LINE_ARCHIVE, Extracts
 from stratamart.sources.scratch import small_table
 from stratamart.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 from stratamart.streaming import customers as customer_streams
 from stratamart.streaming import sales as sales_streams
 from tests.awkward import awkward_tables
-from tests.support import RUN_TIME, ask_duckdb, assert_same_table, raw_table, rows, write_extracts
-
-
-class Crash(Exception):
-    """Stands for the death of the application."""
-
-
-@pytest.fixture
-def crash_at(monkeypatch):
-    """Arms a crash at the nth ledger entry from now: after a batch's rows are written, before it counts as applied."""
-    publish, remaining = files.publish_text, [0]
-
-    def publish_or_crash(*arguments):
-        remaining[0] -= 1
-        if remaining[0] == 0:
-            raise Crash
-        publish(*arguments)
-
-    monkeypatch.setattr(files, "publish_text", publish_or_crash)
-    return lambda nth: remaining.__setitem__(0, nth)
+from tests.support import (
+    RUN_TIME,
+    Crash,
+    as_row,
+    ask_duckdb,
+    assert_same_table,
+    parquet_files,
+    raw_layers,
+    raw_table,
+    rows,
+    write_extracts,
+)
 
 
 def both(extracts, feed):
@@ -49,8 +44,11 @@ def both(extracts, feed):
 
 
 MERGES = {
-    "merge_customer_updates": lambda mart, at_rest: merge_customers(mart, *both(at_rest, CUSTOMERS), buckets=16).read(),
-    "merge_product_versions": lambda mart, at_rest: merge_products(mart, *both(at_rest, PRODUCTS), buckets=16),
+    "merge_customer_updates": lambda mart, at_rest: merge_customers(mart, *both(at_rest, CUSTOMERS)).read(),
+    "merge_product_versions": lambda mart, at_rest: (
+        merge_products(mart, *both(at_rest, PRODUCTS)).read().select(*PRODUCTS.cleansed_columns)
+    ),
+    "customer_history": lambda mart, at_rest: keep_history(mart, *both(at_rest, CUSTOMERS)),
     "merge_sales_orders": lambda mart, at_rest: merge_sales(mart, *both(at_rest, SALES)).read(),
     "report_sales_monthly_upkeep": lambda mart, at_rest: keep_monthly_totals(mart, *both(at_rest, SALES)).read(),
     "customer_stable_keys": lambda mart, at_rest: assign_stable_keys(mart, *both(at_rest, CUSTOMERS)).read(),
@@ -64,10 +62,10 @@ STREAMS = {
         mart, arriving.deliveries(SALES), Layers.from_raw(at_rest.feed, RUN_TIME).star
     ),
     "stream_latest_customer": lambda mart, arriving, _: customer_streams.keep_latest(
-        mart, arriving.deliveries(CUSTOMERS), buckets=8
+        mart, arriving.deliveries(CUSTOMERS)
     ),
     "stream_orders_awaiting_customer": lambda mart, arriving, at_rest: customer_streams.match_orders(
-        mart, arriving.deliveries(SALES), arriving.deliveries(CUSTOMERS), at_rest.feed(CUSTOMERS), buckets=4
+        mart, arriving.deliveries(SALES), arriving.deliveries(CUSTOMERS), at_rest.feed(CUSTOMERS)
     ),
 }
 
@@ -177,7 +175,7 @@ def test_a_sales_batch_rewrites_only_the_months_that_it_touches(spark, warehouse
 
 def test_product_updates_without_an_id_are_set_aside(spark, warehouse):
     deliveries = raw_table(spark, PRODUCTS, {"prd_nm": "nameless", "batch_no": 1}, {"prd_id": 1, "batch_no": 1})
-    assert merge_products(warehouse, raw_table(spark, PRODUCTS), deliveries).count() == 1
+    assert merge_products(warehouse, raw_table(spark, PRODUCTS), deliveries).read().count() == 1
     assert rows(warehouse.batch_table(QUARANTINE, UNIDENTIFIED_VERSIONS).read().select("prd_nm")) == [("nameless",)]
 
 
@@ -194,3 +192,97 @@ def test_expiring_months_survives_a_crash_and_leaves_kept_months_unwritten(spark
     assert fact.expire(RUN_TIME.date()) == []
     assert rows(fact.archive.read()) == rows(zip(days[:2]))
     assert sorted(fact.live.read().inputFiles()) == sorted(kept)
+
+
+def test_a_second_upkeep_of_the_rolling_window_writes_nothing_and_keeps_the_archive(in_warehouse, warehouse, tmp_path):
+    old, recent = (as_row(SALES, sls_order_dt=day, sls_quantity=1, sls_price=5) for day in (20200105, 20240105))
+    expected = [(date(2020, 1, 1), "archive", 1, 1, 5), (date(2024, 1, 1), "live", 1, 1, 5)]
+    written = []
+    for name, lines in {"whole": [old, recent], "without old orders": [recent]}.items():
+        folder = write_extracts(tmp_path / name, {SALES.name: lines})
+        assert rows(upkeep.fact_sales_rolling_window(in_warehouse, str(folder))) == expected
+        written.append(parquet_files(warehouse.root))
+    assert written[0] == written[1]
+
+
+def test_the_file_stream_query_resumes_in_its_warehouse(in_warehouse, warehouse, tmp_path):
+    def run(*file_ids):
+        lines = [(n, SALES.name, 1 + place, text) for n in file_ids for place, text in enumerate(["", f"O{n},,,,,,,,"])]
+        folder = write_extracts(tmp_path / f"files {file_ids}", {LINE_ARCHIVE: lines})
+        return rows(upkeep.stream_sales_files_to_silver(in_warehouse, str(folder)).select("sls_ord_num", "file_id"))
+
+    assert run(1, 2) == [("O1", 1), ("O2", 2)]
+    assert run(2, 3) == run(3) == [("O1", 1), ("O2", 2), ("O3", 3)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        upkeep.merge_customer_updates,
+        upkeep.merge_product_versions,
+        upkeep.stream_latest_customer,
+        upkeep.stream_orders_awaiting_customer,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_batch_of_one_percent_of_the_ids_writes_one_percent_of_the_rows(in_warehouse, warehouse, tmp_path, query):
+    def deliver_and_count_written(batch_no, ids):
+        def of(feed, **values):
+            return *as_row(feed, **values), batch_no, RUN_TIME
+
+        tables = {
+            DELIVERY_TABLES[CUSTOMERS]: [of(CUSTOMERS, cst_id=n) for n in ids],
+            DELIVERY_TABLES[PRODUCTS]: [of(PRODUCTS, prd_id=n, prd_key=f"AA-BB-{n}") for n in ids],
+            DELIVERY_TABLES[SALES]: [of(SALES, sls_ord_num=f"O{n}", sls_cust_id=n) for n in ids],
+        }
+        before = parquet_files(warehouse.root)
+        assert query(in_warehouse, str(write_extracts(tmp_path, tables, part=str(batch_no)))).count() == 2000
+        return sum(pq.read_metadata(file).num_rows for file in parquet_files(warehouse.root) - before)
+
+    at_first = deliver_and_count_written(1, range(2000))
+    assert 0 < deliver_and_count_written(2, range(0, 2000, 100)) <= at_first / 100
+
+
+def test_the_stored_star_relinks_old_lines_keeps_keys_and_never_shows_half_a_batch(spark, warehouse, monkeypatch):
+    def refresh(last_batch):
+        def deliveries(feed):
+            return raw_table(spark, feed, *delivered[feed]).where(f"batch_no <= {last_batch}")
+
+        IncrementalStar(warehouse).refresh(raw_layers(spark, extracts), deliveries)
+
+    def stored():
+        fact, customers, products = IncrementalStar(warehouse).read()
+        ids = dict(rows(customers.select("customer_key", "customer_id")))
+        numbers = dict(rows(products.select("product_key", "product_number")))
+        links = rows(fact.select("order_number", "customer_key", "product_key"))
+        return [(order, ids[who] if who else None, numbers[what] if what else None) for order, who, what in links], ids
+
+    def publish_but_not_the_batch(spark, folder, *others):
+        if "incremental_batches" in folder:
+            raise Crash
+        publish(spark, folder, *others)
+
+    extracts = {
+        CUSTOMERS: [{"cst_id": 5}],
+        PRODUCTS: [{"prd_id": 1, "prd_key": "AA-BB-OLD"}],
+        SALES: [
+            {"sls_ord_num": "known", "sls_cust_id": 5, "sls_prd_key": "OLD"},
+            {"sls_ord_num": None, "sls_cust_id": 2, "sls_prd_key": "new"},
+        ],
+    }
+    delivered = {
+        CUSTOMERS: [{"cst_id": 2, "batch_no": 1}, {"cst_id": 5, "batch_no": 1}],
+        PRODUCTS: [{"prd_id": 1, "prd_key": "AA-BB-NEW", "batch_no": 1}],
+        SALES: [{"sls_ord_num": "later", "batch_no": 9}],
+    }
+    refresh(last_batch=0)
+    before, publish = stored(), files.publish_text
+    assert before[0] == [(None, None, None), ("known", 5, "OLD")]
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(files, "publish_text", publish_but_not_the_batch)
+        refresh(last_batch=1)
+    assert stored() == before
+    refresh(last_batch=1)
+    links, ids = stored()
+    assert links == [(None, 2, "NEW"), ("known", 5, None)]
+    assert before[1].items() < ids.items()

@@ -4,9 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from stratamart.sources import files
-from stratamart.sources.batch_table import BatchTable, hash_buckets, pending_batches
-from stratamart.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, small_table
+from stratamart.sources import batch_table, files, keyed_table
+from stratamart.sources.batch_table import BatchTable, pending_batches
+from stratamart.sources.keyed_table import KeyedTable
+from stratamart.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, small_table, superseding
 from stratamart.sources.warehouse import BRONZE, Warehouse
 from tests.support import rows
 
@@ -83,7 +84,40 @@ def test_a_batch_that_arrives_after_a_later_one_is_refused(spark, tmp_path):
         pending_batches(table, numbers(spark, 1).toDF("batch_no"))
 
 
-def test_the_number_of_buckets_follows_the_size_of_the_table(spark):
-    assert hash_buckets("id", spark.range(1000)) is None
-    assert hash_buckets("id", spark.range(2**30)) == "pmod(xxhash64(id), 64)"
-    assert hash_buckets("id", spark.range(2**50)) == "pmod(xxhash64(id), 4096)"
+def test_a_long_stream_of_changes_compacts_itself(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batch_table, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 3)
+    appended, keyed = warehouse.batch_table(BRONZE, "appended"), KeyedTable(warehouse, BRONZE, "keyed", "key")
+    appended.replace(spark.range(100, 50_000).selectExpr("int(id) AS n"))
+    large_files = appended.read().inputFiles()
+    keyed.replace(small_table(spark, [(0, -1), (0, -2), (7, -1), (8, -1)], "key int, n int"))
+    for batch_no in range(8):
+        appended.append(numbers(spark, batch_no), batch_no)
+        change = numbers(spark, batch_no).selectExpr("n % 2 AS key", "n")
+        keyed.upsert(change, batch_no, cleared=numbers(spark, 7).toDF("key") if batch_no == 6 else None)
+
+    assert rows(appended.read().where("n < 100")) == [(n,) for n in range(8)]
+    assert appended.folder_count(batch_table.NULL_PARTITION) <= 3
+    assert set(large_files) < set(appended.read().inputFiles())
+    assert rows(keyed.read()) == [(0, 6), (1, 7), (8, -1)]
+    assert rows(keyed.read(after_batch=0)) == [(0, 0), (7, -1), (8, -1)]
+    assert keyed.batches.read().count() < 8
+
+
+def test_a_changed_definition_takes_effect_and_an_unknown_column_is_refused(spark, warehouse):
+    wider = small_table(spark, [(2, "new")], "n int, label string")
+    warehouse.store(BRONZE, "things", numbers(spark, 1))
+    for write in (warehouse.store, Warehouse(spark, warehouse.root).append):
+        with pytest.raises(ValueError, match="no column label"):
+            write(BRONZE, "things", wider)
+    reopened = Warehouse(spark, warehouse.root)
+    reopened.declare(BRONZE, "things", dict(wider.dtypes))
+    assert rows(reopened.append(BRONZE, "things", wider)) == [(1, None), (2, "new")]
+
+
+def test_a_loop_frees_its_earlier_states_but_never_its_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    first = superseding(given := spark.read.parquet(str(tmp_path / "input")), given)
+    outgrown = first.inputFiles()
+    assert rows(superseding(first, first.where("id > 0"))) == rows(given)[1:] == [(1,), (2,)]
+    assert not any(files.exists(spark, file) for file in outgrown)
