@@ -2,8 +2,10 @@
 
 import hashlib
 import os
+import re
+import string
+from array import array
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +17,21 @@ from stratamart.llm import ragged
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_BYTES = 32
-_PIECES_PER_CALL = 4096
-# Bytes that belong to a visible ASCII character, and the first bytes of all white space characters beyond ASCII.
-_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
+
+_BYTES = np.arange(256)
+_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+# The first bytes of all white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_BEGINS_NO_SPACE = _VISIBLE | ((np.arange(256) > 0x7F) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS))
+_BEGINS_NO_SPACE = _VISIBLE | ((_BYTES > 0x7F) & ~np.isin(_BYTES, _WIDE_SPACE_LEADS))
+
+# A byte-level model reads each byte as its Latin-1 character, and the invisible ones as the characters from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_BYTE_ALPHABET = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
+# Latin, Greek and Cyrillic letters after at most one space, which such a model is always given as one word.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
 
 
 class SharedTokenizer:
@@ -64,6 +74,7 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        self._model = tokenizer.model
         self._known: dict[bytes, bytes] = {}
         splitter = tokenizer.pre_tokenizer
         self._splits_at_spaces = (
@@ -86,25 +97,38 @@ class _Encoder:
         return ids, piece_offsets[np.searchsorted(cuts, text_offsets)]
 
     def _ids_of(self, distinct_pieces: pa.Array) -> pa.Array:
-        pieces = distinct_pieces.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, pieces))
-        for missing in batched([index for index, ids in enumerate(found) if ids is None], _PIECES_PER_CALL):
-            texts = [pieces[index].decode(errors="replace") for index in missing]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(missing, encodings, strict=True):
-                found[index] = np.array(encoding.ids, np.uint32).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(pieces[index]) <= _LONGEST_REMEMBERED_BYTES:
-                    self._known[pieces[index]] = found[index]
-        return pa.array(found, pa.large_binary())
+        pieces, known = distinct_pieces.to_numpy(zero_copy_only=False), self._known
+        return pa.array([known.get(piece) or self._learn(piece) for piece in pieces], pa.large_binary())
+
+    def _learn(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self._splits_at_spaces and _PLAIN_WORD.fullmatch(text):
+            # Asking the model itself is three times quicker than having the tokenizer find nothing to split.
+            ids = [token.id for token in self._model.tokenize(piece.decode("latin-1").translate(_BYTE_ALPHABET))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        packed = array("I", ids).tobytes()
+        if len(self._known) < _REMEMBERED_WORDS and len(piece) <= _LONGEST_REMEMBERED_BYTES:
+            self._known[piece] = packed
+        return packed
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Offsets at which a byte-level tokenizer begins a new word, whatever stands further left or right.
 
-    These are white space after a visible character, and a space before anything but white space.
+    These are white space after a visible character, a space before anything but white space, and a full stop or a comma
+    after a letter.
     """
-    blanks = np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n"))) + 1
-    return blanks[_VISIBLE[data[blanks - 1]] | ((data[blanks] == ord(" ")) & _BEGINS_NO_SPACE[data[blanks + 1]])]
+    inner = data[1:-1]
+    spaces, breaks = np.flatnonzero(inner == ord(" ")) + 1, np.flatnonzero(inner == ord("\n")) + 1
+    marks = np.flatnonzero((inner == ord(".")) | (inner == ord(","))) + 1
+    return np.concatenate(
+        [
+            spaces[_VISIBLE[data[spaces - 1]] | _BEGINS_NO_SPACE[data[spaces + 1]]],
+            breaks[_VISIBLE[data[breaks - 1]]],
+            marks[_IS_LETTER[data[marks - 1]]],
+        ]
+    )
 
 
 @lru_cache(maxsize=1)

@@ -13,7 +13,7 @@ from stratamart.sources.scratch import small_table
 from tests.llm.support import fold
 from tests.support import rows
 
-TEXTS = st.lists(st.none() | st.text("aAb1's ,\n\t\r\x00\x1c\x85\xa0é 　語", max_size=30), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAb1's ,.×ß\n\t\r\x00\x1c\x85\xa0é 　語", max_size=30), min_size=1, max_size=6)
 PATTERNS = {WHITESPACE: r"[^\x20\x09-\x0D]+", NOT_ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
 
 
@@ -48,6 +48,11 @@ def test_tokenizing_word_by_word_gives_the_ids_of_whole_texts(spark, encode):
     agrees()
 
 
+def test_every_character_up_to_the_symbols_is_tokenized_as_in_a_whole_text(spark, encode):
+    texts = [f"a {chr(code)}x{chr(code)}. x.{chr(code)}" for code in range(0x3100)]
+    assert lists(*SharedTokenizer(spark).encode(pa.array(texts))) == list(map(encode, texts))
+
+
 def test_a_tokenizer_that_splits_differently_is_given_whole_texts(spark, tokenizer_dir):
     tokenizer = SharedTokenizer(spark, str(tokenizer_dir / "word_bpe_49k.json"))
     text = "Some  Words,\nin two lines"
