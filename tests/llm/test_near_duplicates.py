@@ -3,12 +3,12 @@
 import itertools
 import random
 import re
-
-import pytest
+from functools import partial
 
 from stratamart.llm import token_groups
 from stratamart.llm.near_duplicates import similarity_classes
 from stratamart.llm.queries import near_duplicate_classes
+from stratamart.session import side_by_side
 from tests.llm.support import ODD_TEXTS, documents, fold, prose
 from tests.support import rows
 
@@ -42,15 +42,15 @@ def drifting_texts(seed, count):
     return list(zip(chance.sample(range(-count, count), count), map(" ".join, texts), strict=True))
 
 
-@pytest.mark.parametrize(
-    ("session", "width", "percent", "group_size"), [("strained", 4, 85, 3), ("spark", 2, 80, 128), ("spark", 5, 55, 2)]
-)
-def test_no_link_is_lost_or_invented(request, session, width, percent, group_size):
-    records = drifting_texts(percent, 400)
-    expected = classes_by_all_pairs(records, width, percent)
-    found = similarity_classes(documents(request.getfixturevalue(session), records), width, percent, group_size)
-    assert rows(found) == expected
-    assert 10 < len({row[2] for row in expected}) < 300
+def test_no_link_is_lost_or_invented(spark, strained):
+    def check(session, width, percent, group_size):
+        records = drifting_texts(percent, 400)
+        expected = classes_by_all_pairs(records, width, percent)
+        assert rows(similarity_classes(documents(session, records), width, percent, group_size)) == expected
+        assert 10 < len({row[2] for row in expected}) < 300
+
+    cases = [(strained, 4, 85, 3), (spark, 2, 80, 128), (spark, 5, 55, 2)]
+    side_by_side(spark, *(partial(check, *case) for case in cases))
 
 
 def test_odd_documents_and_the_exact_threshold(spark):

@@ -1,9 +1,11 @@
 """Each stage of the corpus pipeline takes out what was planted for it, and nothing else."""
 
 import hashlib
+from functools import partial
 
 import corpus_pipeline
 from stratamart.llm.secret_scan import MASK
+from stratamart.session import side_by_side
 from stratamart.sources.scratch import materialize, small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows
@@ -44,7 +46,9 @@ def test_planted_faults_go_at_their_stages(spark, tmp_path, encode):
 def test_each_stage_has_a_result_for_odd_documents(spark, tmp_path):
     records = [(1, None), (2, ""), (3, ODD_TEXTS[-1]), (4, prose(4, 50)), (4, prose(4, 50)), (None, PASSAGE)]
     folder, docs = with_benchmark(spark, tmp_path), documents(spark, [(*record, None, None) for record in records])
-    kept = {name: [row[0] for row in rows(stage(spark, docs, folder))] for name, stage in corpus_pipeline.STAGES}
+    names, stages = zip(*corpus_pipeline.STAGES, strict=True)
+    results = side_by_side(spark, *(partial(stage, spark, docs, folder) for stage in stages))
+    kept = {name: [row[0] for row in rows(result)] for name, result in zip(names, results, strict=True)}
     assert set(kept.pop("packing")) == {None, 1, 2, 3, 4}
     assert kept == {
         "quality_rules": [None, 3, 4, 4],
