@@ -68,7 +68,9 @@ def pack_examples(
     pool = F.pmod(F.xxhash64(*examples.columns), F.lit(math.ceil((size or 1) / pool_bytes)))
 
     def pack(rows: pa.Table) -> pa.Table:
-        return _pack_pool(rows, tokenizer, end_id, limits)
+        sequences = _pack_pool(rows, tokenizer, end_id, limits)
+        pa.default_memory_pool().release_unused()
+        return sequences
 
     return examples.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _SEQUENCES)
 

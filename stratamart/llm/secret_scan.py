@@ -99,7 +99,8 @@ def scan_secrets(
     A null or empty text has no candidates, and a text of any length is scanned whole. A null path is empty. Each row
     is scanned, also one with a null or repeated id. Other columns are ignored. No rows give no rows.
     """
-    scored = model.score(find_candidates(documents, path_column))
+    # Storing the few candidates spares each task a second Python worker for their features.
+    scored = model.score(materialize(find_candidates(documents, path_column)))
     return scored.withColumn("is_secret", F.col("probability") >= min_probability)
 
 

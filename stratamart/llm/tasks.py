@@ -76,6 +76,8 @@ def _run(
 ) -> Iterator[pa.RecordBatch]:
     for columns in transform(part for batch in batches for part in _slices(batch, slice_bytes)):
         yield pa.RecordBatch.from_pydict(columns, schema)
+    # The worker lives on, and Arrow's allocator would hold on to the most that any task has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,7 @@ def write_token_files(
     spark = documents.sparkSession
     folder = claim_folder(spark, folder)
     tokenizer = SharedTokenizer(spark, tokenizer_file)
-    id_count = max(tokenizer.id_count, end_id + 1)
+    id_count = max(end_id, *tokenizer.load().get_vocab().values()) + 1
     id_type = np.min_scalar_type(id_count - 1)
 
     ordered = (

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -43,7 +44,6 @@ class SharedTokenizer:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         definition = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        self.id_count = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
         self._digest = hashlib.sha256(definition.encode()).digest()
         self._definition = spark.sparkContext.broadcast(definition)
 
@@ -75,7 +75,8 @@ class _Encoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._model = tokenizer.model
-        self._known: dict[bytes, bytes] = {}
+        # Arrow arrays hold these in a quarter of the memory of a dict, and they stay in the worker between tasks.
+        self._words = self._ids = pa.array([], pa.large_binary())
         splitter = tokenizer.pre_tokenizer
         self._splits_at_spaces = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -96,21 +97,27 @@ class _Encoder:
         ids, piece_offsets = ragged.from_binary(self._ids_of(pieces.dictionary).take(pieces.indices), np.uint32)
         return ids, piece_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _ids_of(self, distinct_pieces: pa.Array) -> pa.Array:
-        pieces, known = distinct_pieces.to_numpy(zero_copy_only=False), self._known
-        return pa.array([known.get(piece) or self._learn(piece) for piece in pieces], pa.large_binary())
-
-    def _learn(self, piece: bytes) -> bytes:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, each as one binary value."""
+        places = pc.index_in(self._words, pieces)
+        known_places, known_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        new_places = np.delete(np.arange(len(pieces)), known_places)
+        new_pieces = pieces.take(new_places)
+        new_ids = pa.array(map(self._tokenize, new_pieces.to_numpy(zero_copy_only=False)), pa.large_binary())
+        if len(self._words) < _REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new_pieces), _LONGEST_REMEMBERED_BYTES)
+            self._words = pa.concat_arrays([self._words, new_pieces.filter(is_short)])
+            self._ids = pa.concat_arrays([self._ids, new_ids.filter(is_short)])
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known_places, new_places])))
+
+    def _tokenize(self, piece: bytes) -> bytes:
         text = piece.decode(errors="replace")
         if self._splits_at_spaces and _PLAIN_WORD.fullmatch(text):
             # Asking the model itself is three times quicker than having the tokenizer find nothing to split.
             ids = [token.id for token in self._model.tokenize(piece.decode("latin-1").translate(_BYTE_ALPHABET))]
         else:
             ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        packed = array("I", ids).tobytes()
-        if len(self._known) < _REMEMBERED_WORDS and len(piece) <= _LONGEST_REMEMBERED_BYTES:
-            self._known[piece] = packed
-        return packed
+        return array("I", ids).tobytes()
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
