@@ -33,8 +33,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "ONE",
-    "Ünï ünï İ ß 語 😀 a b c \x00 \x1c d\u0085 e",
-    "it's  two   spaces \n\n line 　 wide <|endoftext|> don't\n",
+    "Ünï ünï İ ß 語 😀 a\u00a0b\u2003c \x00 \x1c d\u0085 e",
+    "it's  two   spaces \n\n line \u3000 wide <|endoftext|> don't\n",
     "same line\nsame line\n \n \nsame line\r\n",
     "la " * 40,
     "x" * 5000,

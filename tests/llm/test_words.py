@@ -13,7 +13,8 @@ from stratamart.sources.scratch import small_table
 from tests.llm.support import fold
 from tests.support import rows
 
-TEXTS = st.lists(st.none() | st.text("aAb1's ,.×ß\n\t\r\x00\x1c\x85\xa0é 　語", max_size=30), min_size=1, max_size=6)
+CHARACTERS = "aAb1's ,.×ßé語\n\t\r\x00\x1c\x85\xa0\u2003\u3000"
+TEXTS = st.lists(st.none() | st.text(CHARACTERS, max_size=30), min_size=1, max_size=6)
 PATTERNS = {WHITESPACE: r"[^\x20\x09-\x0D]+", NOT_ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
 
 
