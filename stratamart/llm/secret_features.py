@@ -12,8 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.llm.storage import stage
 from stratamart.llm.tasks import Columns, map_slices
 from stratamart.llm.words import NOT_ALPHANUMERIC, Words
+from stratamart.sources.scratch import discard
 
 MIN_WORD_LETTERS = 4
 MAX_WORD_LETTERS = 12
@@ -67,8 +69,13 @@ class Lexicon:
 def learn_lexicon(documents: DataFrame, size: int = 20_000) -> Lexicon:
     """The ``size`` words of four to twelve ASCII letters that are most frequent over all texts; ties by alphabet."""
     counts = map_slices(documents.select("text"), _count_words, "word string, uses long")
-    totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return Lexicon(row.word for row in totals.orderBy(F.desc("uses"), "word").limit(size).collect())
+    totals = stage(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+    # Every partition would send its own leading words. The few distinct counts tell beforehand which can be among them.
+    ranks = totals.groupBy("uses").count().selectExpr("uses", "sum(count) OVER (ORDER BY uses DESC) AS words")
+    least_uses = ranks.where(F.col("words") >= size).agg(F.max("uses")).first()[0] or 0
+    leading = totals.where(F.col("uses") >= least_uses).orderBy(F.desc("uses"), "word").limit(size).collect()
+    discard(totals)
+    return Lexicon(row.word for row in leading)
 
 
 def describe(lexicon: Lexicon, value: str, before: str, after: str, path: str) -> dict[str, float]:
