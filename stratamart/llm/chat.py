@@ -16,23 +16,22 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT, stretch_tu
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A segment is a ``text`` with a ``loss`` flag.
     ``n_turns`` counts the turns of the stretch, ``n_accepted`` those that the machine took before it rejected one, and
-    ``state`` is where it stands afterwards. Turns that it rejects are formatted all the same.
+    ``state`` is where it stands afterwards. Turns that it rejects are formatted all the same. ``is_whole`` says that
+    the conversation has no other stretch.
 
     A null text or role is empty. A role that the template lacks is spelt out, and rejected unless a transition names
     it. Turns without a number come last. Turns that tie are ordered by role and text, and repeated rows are repeated
     turns. Rows without a ``conv_id`` are one conversation. No text is shortened. Other columns are ignored. No rows
     give no rows.
     """
-    place = ["conv_id", "stretch"]
-    numbered = turns.selectExpr(
-        "conv_id",
-        f"coalesce(bigint(turn) div {stretch_turns}, {2**63 - 1}) AS stretch",
+    placed = turns.selectExpr(
+        f"struct(conv_id, coalesce(bigint(turn) div {stretch_turns}, {2**63 - 1}) AS stretch) AS place",
         "turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    stretches = numbered.groupBy(*place).agg(F.expr("sort_array(collect_list(struct(turn, role, text))) AS turns"))
-    entered = stretches.join(_entry_states(numbered, template), _same_place(), "left")
+    stretches = placed.groupBy("place").agg(F.expr("sort_array(collect_list(struct(turn, role, text))) AS turns"))
+    entered = stretches.join(_entries(placed, template), "place", "left")
 
     def advance(run: Column, role: Column) -> Column:
         state = template.step(run["state"], role)
@@ -42,12 +41,13 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT, stretch_tu
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
     begun = F.concat(F.array(_segment(F.lit(template.begin), False)), segments)
     formatted = entered.select(
-        *place,
+        "place.*",
+        F.isnull("entry").alias("is_whole"),
         F.size("turns").alias("n_turns"),
         F.aggregate("turns.role", start, advance).alias("run"),
-        F.when(F.isnull("entry"), begun).otherwise(segments).alias("segments"),
+        F.when(F.col("stretches_before") > 0, segments).otherwise(begun).alias("segments"),
     )
-    return formatted.select(*place, "n_turns", "run.n_accepted", "run.state", "segments")
+    return formatted.select("conv_id", "stretch", "is_whole", "n_turns", "run.n_accepted", "run.state", "segments")
 
 
 def render(turns: DataFrame, template: ChatTemplate = INSTRUCT, stretch_turns: int = 1024) -> DataFrame:
@@ -57,22 +57,25 @@ def render(turns: DataFrame, template: ChatTemplate = INSTRUCT, stretch_turns: i
     none. ``complete`` says that there is none and that the conversation ends in a final state. See
     :func:`format_turns` for the input and its odd cases.
     """
-    stretch = F.struct("stretch", "state", "segments")
-    gathered = (
-        format_turns(turns, template, stretch_turns)
+    stretches = format_turns(turns, template, stretch_turns)
+    # Only the few conversations of several stretches are shuffled a second time.
+    joined_up = (
+        stretches.where("NOT is_whole")
         .groupBy("conv_id")
         .agg(
-            F.sort_array(F.collect_list(stretch)).alias("stretches"),
-            F.nullif(F.sum("n_accepted"), F.sum("n_turns")).alias("first_bad_turn"),
+            F.sum("n_turns").alias("n_turns"),
+            F.sum("n_accepted").alias("n_accepted"),
+            F.max_by("state", "stretch").alias("state"),
+            F.expr("flatten(sort_array(collect_list(struct(stretch, segments))).segments) AS segments"),
         )
     )
-    segments = F.flatten("stretches.segments")
-    return gathered.select(
+    conversations = joined_up.union(stretches.where("is_whole").select(*joined_up.columns))
+    return conversations.select(
         "conv_id",
-        F.array_join(segments["text"], "").alias("text"),
-        segments.alias("segments"),
-        "first_bad_turn",
-        F.element_at("stretches.state", -1).isin(*template.final).alias("complete"),
+        F.array_join("segments.text", "").alias("text"),
+        "segments",
+        F.nullif("n_accepted", "n_turns").alias("first_bad_turn"),
+        F.col("state").isin(*template.final).alias("complete"),
     )
 
 
@@ -102,24 +105,20 @@ def loss_text(segments: Column, template: ChatTemplate = INSTRUCT) -> Column:
     return template.unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
 
 
-def _entry_states(numbered: DataFrame, template: ChatTemplate) -> DataFrame:
-    """The ``entry`` state of each stretch but the first of its conversation. Only the roles are shuffled for this."""
+def _entries(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For conversations of several stretches, the ``entry`` state of each. Only the roles are shuffled for this."""
     roles = F.expr("sort_array(collect_list(struct(turn, role))).role AS roles")
     ends = (F.aggregate("roles", F.lit(state), lambda now, role: template.step(now, role)) for state in template.states)
-    moves = numbered.groupBy("conv_id", "stretch").agg(roles).withColumn("ends", F.array(*ends))
-    chains = moves.groupBy("conv_id").agg(F.expr("sort_array(collect_list(struct(stretch, ends))) AS chain"))
+    moves = placed.groupBy("place").agg(roles).select("place", F.array(*ends).alias("ends"))
+    chains = moves.groupBy("place.conv_id").agg(F.expr("sort_array(collect_list(struct(place, ends))) AS chain"))
 
     def extend(entries: Column, ends: Column) -> Column:
         return F.array_append(entries, F.map_from_arrays(F.lit(template.states), ends)[F.element_at(entries, -1)])
 
-    entries = F.aggregate("chain.ends", F.array(F.lit(START)), extend)
-    long_ones = chains.where("size(chain) > 1").select("conv_id", "chain.stretch", entries.alias("entry"))
-    later = "inline(slice(arrays_zip(stretch, entry), 2, size(stretch) - 1)) AS (entered_stretch, entry)"
-    return long_ones.selectExpr("conv_id AS entered_id", later)
-
-
-def _same_place() -> Column:
-    return F.expr("conv_id <=> entered_id AND stretch = entered_stretch")
+    entries = F.slice(F.aggregate("chain.ends", F.array(F.lit(START)), extend), 1, F.size("chain"))
+    long_ones = chains.where("size(chain) > 1").select("chain.place", entries.alias("entry"))
+    listed = long_ones.selectExpr("posexplode(arrays_zip(place, entry)) AS (stretches_before, entered)")
+    return listed.select("entered.*", "stretches_before")
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:
