@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratamart.llm.link_trust import host_scores
 from stratamart.operators.joins import lookup_join
+from stratamart.sources.scratch import materialize
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -36,7 +37,10 @@ class UrlRule:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], links: DataFrame | None = None, max_distrust_share: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[UrlRule] | DataFrame,
+    links: DataFrame | None = None,
+    max_distrust_share: float = 0.5,
 ) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and its host's ``trust`` and ``distrust``.
 
@@ -45,11 +49,16 @@ def judge_urls(
     blocked with the share that they block. A page without a rule is blocked when distrust makes up more than
     ``max_distrust_share`` of its host's two scores. ``links`` defaults to the :func:`host_links` of the pages.
 
+    A list of rules becomes one expression, which suits up to some hundreds. Give more as a table with the fields of
+    :class:`UrlRule`, which may have any size. There, a null path is ``/``, a row without a host or a known verdict is
+    ignored, and A to Z in hosts may have either case.
+
     A null url, or one without ``://``, has an empty host and path. A host that no seed reaches has scores of 0 and is
     allowed. Each row is judged, whatever its length and also with a null or repeated id. Other columns are ignored.
     No rows give no rows.
     """
-    ruled = _with_rule(pages, rules)
+    parsed = pages.select("page_id", host_of("url").alias("host"), _part_of("url", 2).alias("path"))
+    ruled = _ruled_by_table(parsed, rules) if isinstance(rules, DataFrame) else _ruled_by_list(parsed, rules)
     seeds = ruled.groupBy("host").agg(
         (F.count_if(F.col("ruling.verdict") == ALLOW) / F.count("*")).alias("trusted"),
         (F.count_if(F.col("ruling.verdict") == BLOCK) / F.count("*")).alias("blocked"),
@@ -85,12 +94,36 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _with_rule(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """``page_id``, ``host``, ``path`` and the ``ruling``: the name and verdict of the deciding rule, or null."""
+def _ruled_by_list(parsed: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add to each ``host`` and ``path`` the ``ruling``: the name and verdict of the deciding rule, or null."""
     ruling = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
     host, path = F.col("host"), F.col("path")
     for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         ruling = ruling.when(fits, F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")))
-    parsed = pages.select("page_id", host_of("url").alias("host"), _part_of("url", 2).alias("path"))
     return parsed.withColumn("ruling", ruling)
+
+
+def _ruled_by_table(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Like :func:`_ruled_by_list`, by equality joins.
+
+    A url is not tried against the rules of its domains, of which there may be millions. It looks up its own path, cut
+    to each length that the paths of those rules have.
+    """
+    target = F.struct(_lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("/")).alias("path"))
+    usable = rules.where(F.isnotnull("host") & F.col("verdict").isin(ALLOW, BLOCK))
+    usable = materialize(usable.select(target.alias("target"), "verdict").distinct())
+    lengths = usable.groupBy(F.expr("target.host AS domain")).agg(F.expr("collect_set(length(target.path)) AS lengths"))
+    most_labels = usable.selectExpr("max(regexp_count(target.host, '[.]') + 1)").first()[0] or 1
+
+    keyed = parsed.withColumn("url", F.struct("host", "path"))
+    labels = f"sequence(1, least(regexp_count(url.host, '[.]') + 1, {most_labels}))"
+    domains = f"explode(transform({labels}, n -> substring_index(url.host, '.', -n))) AS domain"
+    listed = lookup_join(keyed.select("url").distinct().selectExpr("url", domains), lengths, "domain", "inner")
+    cuts = "filter(lengths, n -> n <= length(url.path))"
+    targets = f"explode(transform({cuts}, n -> struct(domain AS host, left(url.path, n) AS path))) AS target"
+    fitting = lookup_join(listed.selectExpr("url", targets), usable, "target", "inner")
+
+    named = fitting.selectExpr("url", "target.host || target.path AS rule", "verdict")
+    ruling = f"min_by(struct(rule, verdict), struct(-length(rule), verdict != '{BLOCK}', rule)) AS ruling"
+    return materialize(lookup_join(keyed, named.groupBy("url").agg(F.expr(ruling)), "url").drop("url"))

@@ -72,6 +72,34 @@ def test_rules_decide_first_and_links_decide_the_rest(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_a_table_of_rules_gives_what_trying_every_rule_gives(spark):
+    chance = random.Random(2)
+
+    def made_up_url():
+        host = ".".join(chance.choices(["a", "b", "ab", ""], k=chance.randint(1, 4)))
+        return host, "/" + "".join(chance.choices("x/é", k=chance.randint(0, 4)))
+
+    rules = [(chance.choice(["allow", "block"]), *made_up_url()) for _ in range(60)]
+    rules += [("allow", "tie", "/"), ("block", "tie", "/")]
+    urls = [made_up_url() for _ in range(150)] * 2 + [("tie", "/"), ("loud", "/x"), ("a." * 50_000 + "tie", "/x")]
+    odd_rules = [("block", "LOUD", None), ("block", None, "/"), (None, "a", "/"), ("maybe", "b", "/"), *rules[:5]]
+    table = with_clashing_columns(small_table(spark, rules + odd_rules, "verdict string, host string, path string"))
+    pages = [(n, f"http://{host}{path}", None) for n, (host, path) in enumerate(urls)]
+    judged = judge_urls(pages_table(spark, [*pages, (None, None, None)]), table)
+
+    def deciding(host, path):
+        fitting = [
+            (-len(domain + start), verdict != "block", domain + start, verdict)
+            for verdict, domain, start in [*rules, ("block", "loud", "/")]
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        return min(fitting)[2:] if fitting else (None, None)
+
+    expected = [(None, None, None), *((n, *deciding(*url)) for n, url in enumerate(urls))]
+    assert {verdict for _, _, verdict in expected[1:]} == {"allow", "block", None}
+    assert rows(judged.selectExpr("page_id", "rule", "if(rule IS NULL, NULL, verdict)")) == rows(expected)
+
+
 def test_only_anchors_that_name_a_host_are_links(spark):
     html = """<A class=x HREF='//One.org'> <a href=http://two.org?q> <a href="/own"> <a data-href="http://no.org">
               <img src="http://no.org/i"> <a href="mailto:a@no.org">"""
