@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.operators.joins import Lookup
+
 
 def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without an id. Of the rows that share one, keep the greatest, compared column by column.
 
-    Only the ids are read to learn whether any repeats, so a table with sound ids is not shuffled.
+    Only the ids are read to learn which repeat. While those are few enough to be broadcast, only their rows are
+    shuffled.
     """
     rows = rows.where(F.isnotnull(key))
-    if rows.groupBy(key).count().where("count > 1").count() == 0:
+    repeated_ids = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated_ids.count() == 0:
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("greatest")).select("greatest.*")
+    rivals, sole = Lookup(repeated_ids, key, store=True).split(rows)
+    return sole.union(rivals.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("greatest")).select("greatest.*"))
