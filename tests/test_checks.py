@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from stratamart.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, ddl
 from stratamart.plans.layers import Layers
 from stratamart.quality.links import fact_orphans, join_fanout
@@ -43,6 +45,16 @@ def test_the_gold_checks_find_repeated_and_dangling_keys(spark):
     assert rows(orphans) == [(None, 1, None, 1), (1, 9, 1, None), (1, 9, 1, None), (8, None, None, None)]
 
 
+@pytest.mark.parametrize(
+    ("links", "orphans"),
+    [([], 0), ([(None, None)], 1), ([(1, 2), (2, None), (None, 1)], 2), ([(1, 1), (0, 1)], 1), ([(1, 1), (2, 3)], 1)],
+)
+def test_with_gapless_dimensions_the_orphans_have_a_key_that_is_null_or_out_of_range(spark, links, orphans):
+    fact = small_table(spark, links, "customer_key int, product_key int")
+    dimensions = (small_table(spark, [(1,), (2,)], f"{key} int") for key in fact.columns)
+    assert rows(star_checks(fact, *dimensions))[-1] == ("fact_orphans", len(links), orphans, orphans == 0)
+
+
 def test_repeated_lookup_keys_multiply_the_fact_and_are_reported(spark):
     layers = raw_layers(
         spark,
