@@ -12,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.llm.side_column import side_column, with_address
 from stratamart.llm.storage import BULKY, freeing_shuffles
 from stratamart.llm.tasks import ship_package
 from stratamart.operators.ordering import number_rows
+from stratamart.sources.scratch import discard, materialize
 
 # The shifts and multipliers of the SplitMix64 finaliser.
 _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -65,7 +67,8 @@ def assign_shards(rows: DataFrame, order: Sequence[Column | str], shards: int, s
     """The rows with their ``shard`` and their ``slot`` in it, both from 0. Shard sizes are at most one row apart.
 
     Rows are numbered from 0 in ascending ``order``, in range slices rather than in one task. The permuted number,
-    divided by ``shards``, gives the slot and leaves the shard.
+    divided by ``shards``, gives the slot and leaves the shard. Only the sort keys are shuffled, and the result does
+    not depend on how the rows are laid out in files or partitions.
 
     Every row gets a slot of its own, whatever nulls or long values it holds. Nulls sort first. Rows that tie in the
     order take their numbers in any sequence, so it should tell all different rows apart. Columns named ``shard`` or
@@ -75,16 +78,18 @@ def assign_shards(rows: DataFrame, order: Sequence[Column | str], shards: int, s
         raise ValueError("There must be at least one shard")
     ship_package(rows.sparkSession)
     keys = {f"key_{index}": F.col(key) if isinstance(key, str) else key for index, key in enumerate(order)}
-    wrapped = rows.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
-    with freeing_shuffles(rows.sparkSession):
-        numbered = number_rows(wrapped, list(keys), "number", first=0)
+    wrapped = with_address(rows.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items())))
+    # Stored first, or sampling the bounds of the slices would compute the keys from the rows a second time.
+    sort_keys = materialize(wrapped.drop("row"))
+    numbered = number_rows(sort_keys, list(keys), "number", first=0)
+    discard(sort_keys)
     permutation = Permutation(numbered.count(), seed)
 
     @F.arrow_udf("long")
     def shuffled(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.forward(numbers.to_numpy()))
 
-    placed = numbered.select("row", shuffled("number").alias("position"))
+    placed = wrapped.select("row", shuffled(side_column(numbered, "number")).alias("position"))
     return placed.select(
         *(F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns),
         F.expr(f"int(position % {shards}) AS shard"),
@@ -92,12 +97,18 @@ def assign_shards(rows: DataFrame, order: Sequence[Column | str], shards: int, s
     )
 
 
-def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
+def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 1 << 16) -> DataFrame:
     """Write the result of :func:`assign_shards` to a new folder as ``shard=<n>`` folders of Parquet, and read it back.
 
-    Many tasks write one shard. Its files, sorted by name, hold its rows in the order of their slots.
+    The rows are shuffled once, and each file is written by a task of its own. Counting the files of a shard in the
+    order of their numbers, a slot is row ``slot % rows_per_file`` of file ``slot // rows_per_file``.
     """
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row")
+    last_shard, last_slot = assigned.selectExpr("zeroifnull(max(shard))", "zeroifnull(max(slot))").first()
+    files_per_shard = last_slot // rows_per_file + 1
+    file = F.expr(f"int(shard * {files_per_shard} + slot div {rows_per_file})")
+    ordered = assigned.repartitionById((last_shard + 1) * files_per_shard, file).sortWithinPartitions("shard", "slot")
     with freeing_shuffles(assigned.sparkSession):
         ordered.write.options(**BULKY).partitionBy("shard").parquet(folder)
     return assigned.sparkSession.read.schema(assigned.schema).parquet(folder)

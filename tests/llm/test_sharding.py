@@ -2,13 +2,16 @@
 
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stratamart.llm.queries import document_shards
 from stratamart.llm.sharding import Permutation, assign_shards, write_shards
+from stratamart.session import side_by_side
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import rows
 
@@ -43,6 +46,42 @@ def test_the_place_of_a_row_follows_from_its_number_alone(strained, tmp_path):
     assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(6))
 
 
+def test_the_layout_and_the_origin_of_the_rows_do_not_matter(spark, tmp_path):
+    table = documents(spark, [(number // 2, f"text {number // 4}") for number in range(40)])
+    table.coalesce(1).write.parquet(str(tmp_path / "one"))
+    table.repartition(5).write.parquet(str(tmp_path / "five"))
+    table.distinct().write.parquet(str(tmp_path / "half"))
+    table.write.json(str(tmp_path / "json"))
+    half = str(tmp_path / "half")
+    sources = [
+        spark.read.parquet(str(tmp_path / "one")),
+        spark.read.parquet(str(tmp_path / "five")),
+        spark.read.parquet(half, half),
+        spark.read.parquet(half).withColumn("count", F.expr("explode(array(1, 2))")),
+        spark.read.json(str(tmp_path / "json")),
+    ]
+
+    def places(source):
+        return rows(assign_shards(source.where("doc_id != 3"), ["doc_id"], 4).select("doc_id", "text", "shard", "slot"))
+
+    expected, *found = side_by_side(spark, *(partial(places, source) for source in (table, *sources)))
+    assert len(set(expected)) == 38
+    assert found == [expected] * len(sources)
+
+
+def test_stored_rows_are_placed_without_a_shuffle_and_found_by_their_slot(spark, tmp_path):
+    size = 70_000
+    spark.range(size, numPartitions=1).selectExpr(f"{size - 1} - id AS n").write.parquet(str(tmp_path / "rows"))
+    assigned = assign_shards(spark.read.parquet(str(tmp_path / "rows")), ["n"], shards=2)
+    assert "Exchange" not in assigned._jdf.queryExecution().executedPlan().toString()
+
+    write_shards(assigned, str(tmp_path / "shards"), rows_per_file=10_000)
+    files = [pq.ParquetFile(file).read() for file in sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))]
+    assert [len(file) for file in files] == [10_000, 10_000, 10_000, 5_000]
+    numbers = Permutation(size).backward(np.arange(1, size, 2))
+    assert [n for file in files for n in file["n"].to_pylist()] == numbers.tolist()
+
+
 def test_no_rows(spark, tmp_path):
     assert rows(write_shards(assign_shards(documents(spark, []), ["doc_id"], 4), str(tmp_path / "shards"))) == []
 
