@@ -1,4 +1,4 @@
-"""The command line of the corpus operators. Each command reads a Parquet table and writes its result to a new folder."""
+"""The command line of the corpus operators. Each command reads a Parquet table and writes to a new folder."""
 
 import argparse
 from collections.abc import Sequence
