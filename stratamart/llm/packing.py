@@ -22,6 +22,7 @@ _SEGMENT = "struct<doc_id: long, start: long, length: long, doc_tokens: long, of
 _SEQUENCES = f"sequence_id long, ids binary, segments array<{_SEGMENT}>"
 # Each example counts as this much more text, which bounds the examples in a pool however short they are.
 _BYTES_PER_EXAMPLE = 1024
+_BYTES_PER_TASK = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,17 @@ def pack_examples(
     text = F.coalesce("text", F.lit(""))
     examples = examples.select(F.col("doc_id").cast("long"), prompt.alias("prompt"), text.alias("text"))
     size = examples.select(F.sum(F.octet_length("prompt") + F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0]
-    pool = F.pmod(F.xxhash64(*examples.columns), F.lit(math.ceil((size or 1) / pool_bytes)))
+    pools, least_tasks = (math.ceil((size or 1) / portion) for portion in (pool_bytes, _BYTES_PER_TASK))
+    tasks = min(pools, max(least_tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    pooled = examples.withColumn("pool", F.pmod(F.xxhash64(*examples.columns), F.lit(pools)).cast("int"))
 
     def pack(rows: pa.Table) -> pa.Table:
         sequences = _pack_pool(rows, tokenizer, end_id, limits)
         pa.default_memory_pool().release_unused()
         return sequences
 
-    return examples.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _SEQUENCES)
+    # Pools go to the tasks in turn. Hashing so few keys would give some tasks several times their share.
+    return pooled.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack, _SEQUENCES)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:

@@ -68,6 +68,14 @@ def test_instruction_data_keeps_all_limits_however_it_is_partitioned(spark, stra
     assert all(pieces[n] == 1 for n, prompt, text in examples if len(encode(prompt)) <= 24 and len(encode(text)) < 40)
 
 
+def test_every_task_packs_the_same_number_of_pools_after_one_shuffle(strained):
+    table = documents(strained, [(n, None) for n in range(480)])
+    sequences = pack_examples(table, end_id=0, pool_bytes=40 * 1024)
+    assert sequences._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    pools = set(sequences.selectExpr("spark_partition_id()", "shiftright(sequence_id, 32)").collect())
+    assert Counter(task for task, _ in pools) == {0: 4, 1: 4, 2: 4}
+
+
 def test_odd_documents_and_none(spark, encode):
     records = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice")]
     sequences = pack_examples(documents(spark, records), end_id=0).collect()
