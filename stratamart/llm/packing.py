@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stratamart.llm import ragged
 from stratamart.llm.tasks import ship_package
 from stratamart.llm.tokenizing import SharedTokenizer
+from stratamart.llm.worker_memory import end_task
 
 _SEGMENT = "struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long, loss_tokens: long>"
 _SEQUENCES = f"sequence_id long, ids binary, segments array<{_SEGMENT}>"
@@ -72,7 +73,7 @@ def pack_examples(
 
     def pack(rows: pa.Table) -> pa.Table:
         sequences = _pack_pool(rows, tokenizer, end_id, limits)
-        pa.default_memory_pool().release_unused()
+        end_task()
         return sequences
 
     # Pools go to the tasks in turn. Hashing so few keys would give some tasks several times their share.

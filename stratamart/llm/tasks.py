@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stratamart.llm.worker_memory import end_task
 from stratamart.sources import files
 from stratamart.sources.scratch import temporary_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 Columns = Mapping[str, Any]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
 
@@ -33,9 +35,14 @@ def map_partitions(
 ) -> DataFrame:
     """Give ``transform`` the slices of each partition. It yields columns by name, as anything Arrow can convert.
 
-    A slice holds ``slice_bytes`` of text and binary values, plus at most one more row.
+    A slice holds ``slice_bytes`` of text and binary values, plus at most one more row, and never more than one of
+    Spark's Arrow batches. Where the session sets no size for those, it is given ``SLICE_BYTES``: a task holds several
+    copies of a batch outside the heap, and by default each may have 64 MB.
     """
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return rows.mapInArrow(partial(_run, transform, to_arrow_schema(struct), slice_bytes), struct)
 
@@ -76,8 +83,7 @@ def _run(
 ) -> Iterator[pa.RecordBatch]:
     for columns in transform(part for batch in batches for part in _slices(batch, slice_bytes)):
         yield pa.RecordBatch.from_pydict(columns, schema)
-    # The worker lives on, and Arrow's allocator would hold on to the most that any task has needed.
-    pa.default_memory_pool().release_unused()
+    end_task()
 
 
 def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ import os
 import re
 import string
 from array import array
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from stratamart.llm import ragged
+from stratamart.llm.worker_memory import reused
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -63,7 +64,7 @@ class SharedTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, each followed by ``end_id``, and their offsets. A null is empty."""
-        ids, offsets = _encoder_of(self).encode(texts)
+        ids, offsets = reused(self, partial(_encoder_of, self)).encode(texts)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -138,7 +139,6 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     )
 
 
-@lru_cache(maxsize=1)
 def _encoder_of(shared: SharedTokenizer) -> _Encoder:
     # Spark gives each task one core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
