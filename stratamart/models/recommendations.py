@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.models.holdout import Holdout
-from stratamart.operators.joins import lookup_join
+from stratamart.operators.joins import Lookup, lookup_join
 from stratamart.operators.ordering import number_rows
+from stratamart.operators.spreading import spread
 from stratamart.session import side_by_side
 from stratamart.sources.scratch import materialize, observed
 from stratamart.sources.warehouse import MODELS, Warehouse
@@ -21,6 +22,8 @@ PRIOR_ORDERS = 10
 # What a product's share of all purchases counts for, beside its ties to the customer's own products.
 POPULARITY_WEIGHT = 2.0
 _PLACES_PER_ROW = 1024
+# A customer's candidates within such a stretch of the charts meet in one task, which passes on only the best.
+_PLACES_PER_GROUP = 1 << 16
 _VOTE = 1 << 30
 _LONG_ORDER = math.ceil(2 / MIN_AFFINITY)
 
@@ -33,8 +36,10 @@ def recommend_products(warehouse: Warehouse, lines: DataFrame, holdout: Holdout,
     first n + ``picks``; so the ranking is exact without scoring every product for everyone.
     """
     history = lines.where(f"order_date < DATE '{holdout.start}'").dropna(subset=["customer_id", "product_number"])
-    owned, measured = observed(history.select("customer_id", "product_number").distinct(), purchases=F.count("*"))
+    bought = _distinct(history.select("customer_id", "product_number"))
+    owned, measured = observed(bought, purchases=F.count("*"))
     owned = materialize(owned)
+    purchases = measured.get["purchases"]
     buyers = owned.groupBy("product_number").agg(F.expr("count(*) AS buyers"))
     charts, rules = side_by_side(
         warehouse.spark,
@@ -46,16 +51,25 @@ def recommend_products(warehouse: Warehouse, lines: DataFrame, holdout: Holdout,
     places = charts.selectExpr("product_number AS partner", "place")
     votes = lookup_join(rules, places, "partner").selectExpr("product_number", "place", "affinity", "false")
     votes = charts.selectExpr("product_number", "place", "0D AS affinity", "true AS owns").union(votes)
-    offers = lookup_join(owned, votes, "product_number", "inner").drop("product_number")
+    by_product, by_place = Lookup(votes, "product_number"), Lookup(charts, "place")
+    # A rule makes one offer to every buyer of its product.
+    by_rules = rules.join(charts, "product_number").agg(F.expr("zeroifnull(sum(buyers))")).first()[0]
+    voters = spread(owned, purchases + by_rules, *owned.columns) if by_product.is_broadcast else owned
+    leading, leading_count = _leading_places(owned, picks)
+    offers = by_product.join(voters, "inner").drop("product_number").union(leading.selectExpr("*", "0D", "false"))
+    offers = offers.selectExpr("*", f"place div {_PLACES_PER_GROUP} AS stretch")
     candidates = (
-        offers.union(_leading_places(owned, picks).selectExpr("customer_id", "place", "0D", "false"))
-        .groupBy("customer_id", "place")
+        spread(offers, purchases + by_rules + leading_count, "customer_id", "stretch")
+        .groupBy("customer_id", "stretch", "place")
         .agg(F.expr("sum(affinity) AS affinity"), F.expr("bool_or(owns) AS owns"))
         .where("NOT owns")
+        .select("customer_id", "place", "affinity")
     )
-    score = F.expr(f"affinity + buyers * {POPULARITY_WEIGHT / max(measured.get['purchases'], 1)}D")
+    if not by_place.is_broadcast:
+        candidates = materialize(candidates)
+    score = F.expr(f"affinity + buyers * {POPULARITY_WEIGHT / max(purchases, 1)}D")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
-    scored = lookup_join(candidates, charts, "place", "inner").withColumn("score", score)
+    scored = by_place.join(candidates, "inner").withColumn("score", score)
     picked = scored.withColumn("pick_rank", F.row_number().over(best_first)).where(f"pick_rank <= {picks}")
     return warehouse.store(MODELS, MODEL_TABLE, picked.select("customer_id", "pick_rank", "product_number"))
 
@@ -68,18 +82,23 @@ def association_rules(lines: DataFrame) -> DataFrame:
     cannot give a partner half of what it needs. So pairs are listed only in shorter ones, and those that reach the
     other half are looked up in the long ones: every vote counts, and the work is linear in the lines.
     """
-    entries = lines.where("order_number IS NOT NULL").select("order_number", "product_number").distinct()
-    entries = materialize(entries)
+    entries = materialize(_distinct(lines.where("order_number IS NOT NULL").select("order_number", "product_number")))
     sizes = entries.groupBy("order_number").count().where("count > 1")
     # Whole numbers add up exactly, so the order of summing cannot change a ranking.
     voting = lookup_join(entries, sizes, "order_number", "inner").selectExpr("*", f"{_VOTE} div (count - 1) AS votes")
+    voting, measured = observed(voting, pairs=F.expr(f"zeroifnull(sum(if(count <= {_LONG_ORDER}, count - 1, 0)))"))
     voting = materialize(voting)
 
-    short = voting.where(f"count <= {_LONG_ORDER}").groupBy("order_number", "votes")
-    listed = (
-        short.agg(F.expr("collect_list(product_number) AS products"))
+    pair_count = measured.get["pairs"]
+    pairs = (
+        spread(voting.where(f"count <= {_LONG_ORDER}"), pair_count, "order_number")
+        .groupBy("order_number", "votes")
+        .agg(F.expr("collect_list(product_number) AS products"))
         .selectExpr("explode(products) AS product_number", "products", "votes")
         .selectExpr("product_number", "explode(array_remove(products, product_number)) AS partner", "votes")
+    )
+    listed = (
+        spread(pairs, pair_count, "product_number", "partner")
         .groupBy("product_number", "partner")
         .agg(F.expr("sum(votes) AS votes"), F.expr("count(*) AS together"))
     )
@@ -90,8 +109,9 @@ def association_rules(lines: DataFrame) -> DataFrame:
     long = voting.where(f"count > {_LONG_ORDER}").drop("count")
     asked = lookup_join(long, hopeful.select("product_number", "partner", "orders"), "product_number", "inner")
     found = asked.join(long.withColumnRenamed("product_number", "partner"), ["order_number", "partner"], "semi")
+    votes = hopeful.unionByName(found.drop("order_number").withColumn("together", F.lit(1)))
     return (
-        hopeful.unionByName(found.drop("order_number").withColumn("together", F.lit(1)))
+        spread(votes, hopeful.count(), "product_number", "partner")
         .groupBy("product_number", "partner", "orders")
         .agg(F.expr(f"(sum(votes) div orders) / {_VOTE} AS affinity"), F.expr("sum(together) AS together"))
         .where(f"affinity >= {MIN_AFFINITY} AND together >= {MIN_ORDERS}")
@@ -99,9 +119,18 @@ def association_rules(lines: DataFrame) -> DataFrame:
     )
 
 
-def _leading_places(owned: DataFrame, picks: int) -> DataFrame:
-    """For a customer with n products, the places 1 to n + ``picks``. A long run is written out by several tasks."""
+def _distinct(rows: DataFrame) -> DataFrame:
+    return spread(rows, rows.count(), *rows.columns).distinct()
+
+
+def _leading_places(owned: DataFrame, picks: int) -> tuple[DataFrame, int]:
+    """For a customer with n products, the places 1 to n + ``picks``; and how many rows that makes in all.
+
+    A long run is written out by several tasks.
+    """
     depths = owned.groupBy("customer_id").agg(F.expr(f"count(*) + {picks} AS depth"))
-    runs = depths.selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_ROW}L)) AS first")
+    depths, measured = observed(depths, places=F.expr("zeroifnull(sum(depth))"))
+    runs = materialize(depths).selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_ROW}L)) AS first")
     places = f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, depth))) AS place"
-    return runs.repartition("customer_id", "first").selectExpr("customer_id", places)
+    count = measured.get["places"]
+    return spread(runs, count, "customer_id", "first").selectExpr("customer_id", places), count
