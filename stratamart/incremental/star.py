@@ -18,14 +18,14 @@ from stratamart.plans import gold
 from stratamart.plans.layers import Layers
 from stratamart.plans.views import GoldTables
 from stratamart.session import side_by_side
-from stratamart.sources.batch_table import BEFORE_BATCHES, pending_batches
+from stratamart.sources.batch_table import BEFORE_BATCHES, BatchTable, pending_batches
 from stratamart.sources.keyed_table import KeyedTable
-from stratamart.sources.scratch import materialize, small_table
+from stratamart.sources.scratch import discard, materialize, small_table
 from stratamart.sources.warehouse import GOLD, Warehouse
 
 _MERGES = {CUSTOMERS: merge_customers, PRODUCTS: merge_products, SALES: merge_sales}
-# Fact rows are replaced order by order. A line without an order number stands with the lines that equal it.
-_ORDER = f"coalesce('order:' || sls_ord_num, 'line:' || xxhash64({', '.join(SALES.columns)})) AS order_key"
+# Lines that agree in these columns come, go and are relinked together, so their fact rows are replaced together.
+_LINE_KEY = "struct(sls_ord_num, sls_cust_id, sls_prd_key, source_batch) AS line_key"
 
 
 class IncrementalStar:
@@ -38,7 +38,7 @@ class IncrementalStar:
         self._warehouse = warehouse
         self._customers = KeyedTable(warehouse, GOLD, "incremental_dim_customers", "customer_id")
         self._products = KeyedTable(warehouse, GOLD, "incremental_dim_products", "product")
-        self._fact = KeyedTable(warehouse, GOLD, "incremental_fact_sales", "order_key")
+        self._fact = KeyedTable(warehouse, GOLD, "incremental_fact_sales", "line_key")
         self._published = warehouse.batch_table(GOLD, "incremental_batches")
 
     def read(self) -> GoldTables:
@@ -47,14 +47,14 @@ class IncrementalStar:
             raise FileNotFoundError(f"No refresh has been completed in {self._warehouse.root}")
         batch_no = max(self._published.applied_batches, default=BEFORE_BATCHES)
         fact, customers, products = (table.read(batch_no) for table in (self._fact, self._customers, self._products))
-        return GoldTables(fact.drop("order_key"), customers.drop("copy_no"), products.drop("copy_no", "product"))
+        return GoldTables(fact.drop("line_key"), customers.drop("copy_no"), products.drop("copy_no", "product"))
 
     def refresh(self, layers: Layers, deliveries: Callable[[Feed], DataFrame]) -> None:
         """Start from ``layers`` if nothing is stored yet, then apply the waiting batches of all three CRM feeds.
 
         Every table takes a batch at most once, so after a stop the batch is just begun again.
         """
-        erp = {feed: layers.star.erp_lookup(feed) for feed in (DEMOGRAPHICS, LOCATIONS, CATEGORIES)}
+        erp = {feed: layers.star.erp_lookup(feed).recurring() for feed in (DEMOGRAPHICS, LOCATIONS, CATEGORIES)}
         numbers = [deliveries(feed).select("batch_no") for feed in _MERGES]
         waiting = pending_batches(self._published, numbers[0].union(numbers[1]).union(numbers[2]))
         for batch_no in waiting if self._published.exists else [BEFORE_BATCHES, *waiting]:
@@ -69,31 +69,36 @@ class IncrementalStar:
                 partial(update, self._customers, "customer_key", customers, partial(_customer_rows, erp)),
                 partial(update, self._products, "product_key", products, partial(_product_rows, erp)),
             )
-            self._relink(lines.read(after_batch=batch_no), changed_customers, changed_products, batch_no)
+            self._relink(lines, changed_customers, changed_products, batch_no)
             applied = small_table(self._warehouse.spark, [(batch_no,)], "batch_no bigint")
             if batch_no == BEFORE_BATCHES:
                 self._published.declare(like=applied)
             else:
                 self._published.append(applied, batch_no)
 
-    def _relink(self, lines: DataFrame, customers: DataFrame, products: DataFrame, batch_no: int) -> None:
-        """Link anew the orders that a batch names, or that have a line of one of the changed dimension rows."""
-        lines = with_origin(lines).selectExpr("*", _ORDER)
+    def _relink(self, sales: BatchTable, customers: DataFrame, products: DataFrame, batch_no: int) -> None:
+        """Replace the orders that a batch names, and link anew the lines of the changed dimension rows."""
+        lines = sales.read(after_batch=batch_no)
         if batch_no == BEFORE_BATCHES:
             self._fact.replace(self._linked(lines, batch_no))
             return
         ids = customers.selectExpr("customer_id AS sls_cust_id", "true AS by_customer").distinct()
         numbers = products.select(match_key("product_number").alias("number"), F.expr("true AS by_product")).distinct()
-        marked = lookup_join(lines, ids, "sls_cust_id").withColumn("number", match_key("sls_prd_key"))
+        marked = lookup_join(with_origin(lines), ids, "sls_cust_id").withColumn("number", match_key("sls_prd_key"))
         marked = lookup_join(marked, numbers, "number")
-        orders = marked.where(f"source_batch = {batch_no} OR by_customer OR by_product").select("order_key").distinct()
-        self._fact.upsert(self._linked(lookup_join(lines, orders, "order_key", "semi"), batch_no), batch_no)
+        is_delivered = f"source_batch = {batch_no}"
+        affected = materialize(marked.where(f"{is_delivered} OR by_customer OR by_product").select(*lines.columns))
+        orders = lines.where(is_delivered).select("sls_ord_num").distinct()
+        restated = lookup_join(sales.read(after_batch=batch_no - 1), orders, "sls_ord_num", "semi")
+        self._fact.upsert(self._linked(affected, batch_no), batch_no, cleared=restated.selectExpr(_LINE_KEY))
+        discard(affected)
 
     def _linked(self, lines: DataFrame, batch_no: int) -> DataFrame:
-        by_product = gold.text_lookup(self._products.read(batch_no), "product_number", ["product_key"])
-        by_customer = self._customers.read(batch_no).selectExpr("customer_id AS sls_cust_id", "customer_key")
-        linked = lookup_join(gold.enrich(lines, "sls_prd_key", by_product), by_customer, "sls_cust_id")
-        return linked.selectExpr(*gold.select_list(gold.FACT_COLUMNS), "source_batch", "order_key")
+        by_product = gold.text_lookup(self._products.read(batch_no), "product_number", ["product_key"]).recurring()
+        customers = self._customers.read(batch_no).selectExpr("customer_id AS sls_cust_id", "customer_key")
+        by_customer = Lookup(customers, "sls_cust_id").recurring()
+        linked = by_customer.join(gold.enrich(with_origin(lines), "sls_prd_key", by_product), keys_like=lines)
+        return linked.selectExpr(*gold.select_list(gold.FACT_COLUMNS), "source_batch", _LINE_KEY)
 
 
 def _update_dimension(

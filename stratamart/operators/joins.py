@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import copy
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: str, store: bool = False):
         threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        self._threshold = max(threshold, 0)
         self.key = key
         self.table = table.where(F.isnotnull(key))
         self.measured_bytes: int | None = None
@@ -37,7 +40,16 @@ class Lookup:
             keyed, measured = observed(self.table, size=F.sum(_row_bytes(table)))
             self.table = checkpoint(keyed)
             self.measured_bytes = measured.get["size"] or 0
-            self.is_broadcast = self.measured_bytes <= max(threshold, 0) * MEMORY_PER_FILE_BYTE
+            self.is_broadcast = self.measured_bytes <= self._threshold * MEMORY_PER_FILE_BYTE
+
+    def recurring(self) -> Self:
+        """The lookup for a join that is made again for every batch, and would each time pass through the driver.
+
+        It is always measured, and broadcast only if its rows in memory are within the threshold itself.
+        """
+        lookup = type(self)(self.table, self.key, store=True) if self.measured_bytes is None else copy(self)
+        lookup.is_broadcast = lookup.measured_bytes <= self._threshold
+        return lookup
 
     def join(self, rows: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join ``rows``, on the left, with the table. ``keys_like`` is passed on to :func:`salted_join`."""

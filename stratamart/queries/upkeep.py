@@ -14,6 +14,7 @@ from stratamart.incremental.star import IncrementalStar
 from stratamart.quality.links import with_dimension_rows
 from stratamart.queries.context import open_layers, open_warehouse
 from stratamart.sources.extracts import Extracts
+from stratamart.sources.scratch import materialize
 from stratamart.sources.line_archive import archived_file_id, restore_new_files
 from stratamart.streaming import customers as customer_streams
 from stratamart.streaming import sales as sales_streams
@@ -41,7 +42,7 @@ def incremental_refresh_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     star.refresh(open_layers(spark, folder), Extracts(spark, folder).deliveries)
     fact, customers, products = star.read()
     return with_dimension_rows(
-        fact,
+        materialize(fact),
         customer_key=customers.select("customer_key", "customer_id", "marital_status", "country"),
         product_key=products.select("product_key", "product_number", "category", "cost"),
     ).drop("dim_customer_key", "dim_product_key")

@@ -120,11 +120,20 @@ class BatchTable:
             if self.folder_count(partition) > MAX_FOLDERS:
                 self._merge_newest(partition)
 
-    def replace(self, rows: DataFrame, batch_no: int | None = None, partitions: Collection[str] | None = None) -> None:
-        """Put rows in the place of all or some partitions. A batch that is already applied is ignored."""
+    def replace(
+        self,
+        rows: DataFrame,
+        batch_no: int | None = None,
+        partitions: Collection[str] | None = None,
+        rebalance: bool = True,
+    ) -> None:
+        """Put rows in the place of all or some partitions. A batch that is already applied is ignored.
+
+        Rows that all belong in one partition need not be shuffled to ``rebalance`` them.
+        """
         if batch_no is None or batch_no > self._current.last_batch:
             replaced = self.partitions if partitions is None else partitions
-            self._record(batch_no, ddl(dict(rows.dtypes)), self._write(rows), replaced)
+            self._record(batch_no, ddl(dict(rows.dtypes)), self._write(rows, rebalance), replaced)
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table."""
@@ -156,10 +165,10 @@ class BatchTable:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, str]:
         folder = f"data/{self.version + 1:08d}-{uuid4().hex}"
         placed = rows.withColumn("part", partition_label(self.partition_by))
-        if self.partition_by:
+        if self.partition_by and rebalance:
             # Rebalancing gives a partition few files, yet splits a large one over as many tasks as it needs.
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")

@@ -31,7 +31,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Put rows in the place of all others."""
-        self.batches.replace(_as_change(rows, 0))
+        self.batches.replace(_as_change(rows, 0), rebalance=False)
 
     def upsert(self, rows: DataFrame, batch_no: int, cleared: DataFrame | None = None) -> None:
         """Put rows in the place of those with their keys, or with a ``cleared`` key. An applied batch is ignored."""
@@ -51,8 +51,8 @@ class KeyedTable:
         base, changes = (self.batches.read([part], after_batch) for part in (_BASE, _CHANGES))
         columns = base.drop("_change", "_is_row").columns
         latest = Lookup(changes.groupBy(self.key).agg(F.max("_change").alias("_latest")), self.key)
-        changed = latest.join(changes, "inner").where("_change = _latest AND _is_row")
-        return latest.join(base, "anti").select(*columns).union(changed.select(*columns))
+        # One join for both parts, so that the changed keys are broadcast only once.
+        return latest.join(base.union(changes)).where("_is_row AND _change = zeroifnull(_latest)").select(*columns)
 
     def written_by(self, batch_no: int) -> DataFrame:
         """The rows that an applied batch wrote."""
