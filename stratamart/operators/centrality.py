@@ -1,11 +1,13 @@
 """Weighted PageRank of items, where two items are linked once for every basket that they share.
 
-No pass lists a link. An item hands the same amount to each other member of a basket, so what it receives from the
-basket is the basket's sum less its own amount.
+An item hands the same amount to each other member of a basket. In a small basket it does so directly, and each task
+adds up what it hands to an item before anything is shuffled. The links of a large basket are never listed: what an
+item receives from it is the basket's sum less its own amount.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,12 @@ from stratamart.operators.joins import prepared_for_joins
 from stratamart.sources.scratch import materialize, observed, superseding
 
 _MAX_ITERATIONS = 500
+_IS_SMALL = "block_count = 1 AND size(items) <= 16"
 
 # Takes the ``amount`` that each ``item`` sends along each of its links, and gives the ``inflow`` of each.
 Propagate = Callable[[DataFrame], DataFrame]
+# Takes the same, and gives each ``flow`` that reaches an ``item`` through some of the baskets.
+Route = Callable[[DataFrame], DataFrame]
 
 
 def basket_centrality(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -32,18 +37,38 @@ def basket_centrality(baskets: Baskets, damping: float = 0.85, tolerance: float
 
 @contextmanager
 def _propagation(baskets: Baskets) -> Iterator[Propagate]:
-    entries = baskets.entries("block_count > 1 OR size(items) > 1").drop("block_count")
-    with prepared_for_joins(entries, "item") as into_baskets, prepared_for_joins(entries, "basket") as out_of_baskets:
+    small = baskets.blocks.where(f"{_IS_SMALL} AND size(items) > 1").selectExpr("items", "explode(items) AS item")
+    large = baskets.entries(f"NOT ({_IS_SMALL})").drop("block_count")
+    with ExitStack() as prepared:
+        routes = [prepared.enter_context(_direct_flows(small))]
+        if not large.isEmpty():
+            routes.append(prepared.enter_context(_pooled_flows(large)))
 
         def propagate(amounts: DataFrame) -> DataFrame:
-            given = into_baskets(amounts)
-            taken = out_of_baskets(given.groupBy("basket").agg(F.expr("sum(amount) AS flow")))
-            flows = taken.select("item", "flow").union(given.selectExpr("item", "-amount"))
+            flows = reduce(lambda some, more: some.union(more), (route(amounts) for route in routes))
             return flows.groupBy("item").agg(F.expr("sum(flow) AS inflow"))
 
         yield propagate
 
 
+@contextmanager
+def _direct_flows(members: DataFrame) -> Iterator[Route]:
+    with prepared_for_joins(members.selectExpr("item", "array_remove(items, item) AS others"), "item") as to_others:
+        yield lambda amounts: to_others(amounts).selectExpr("explode(others) AS item", "amount AS flow")
+
+
+@contextmanager
+def _pooled_flows(entries: DataFrame) -> Iterator[Route]:
+    with prepared_for_joins(entries, "item") as into_baskets, prepared_for_joins(entries, "basket") as out_of_baskets:
+
+        def flows(amounts: DataFrame) -> DataFrame:
+            given = into_baskets(amounts)
+            taken = out_of_baskets(given.groupBy("basket").agg(F.expr("sum(amount) AS flow")))
+            return taken.select("item", "flow").union(given.selectExpr("item", "-amount"))
+
+        yield flows
+
+
 def _scores(weights: DataFrame, propagate: Propagate, damping: float, tolerance: float) -> DataFrame:
     """Iterate until the residual proves every score to be within the tolerance.
 

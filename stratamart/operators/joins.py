@@ -15,7 +15,6 @@ from stratamart.sources.scratch import checkpoint, estimated_bytes, observed
 
 # Spark holds its broadcast threshold against compressed files. Rows in memory may take this many times as much.
 MEMORY_PER_FILE_BYTE = 12
-_FILE_BYTES_PER_TASK = 16 << 20
 
 
 class Lookup:
@@ -107,13 +106,20 @@ def prepared_for_joins(rows: DataFrame, key: str) -> Iterator[Callable[[DataFram
     """
     hot = hot_keys(rows, key)
     keys = [key] if hot is None else [key, "_salt"]
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _FILE_BYTES_PER_TASK)
+    bytes_per_task = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
     salted = rows if hot is None else dealt(rows, key, hot, "_salt")
     cached = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        # If the table came in more partitions, as an aggregate does, Spark would shuffle the rows to match it.
+        placed = (table if hot is None else repeated(table, key, hot, "_salt")).repartition(tasks, *keys)
+        return cached.join(placed.hint("merge"), keys)
+
     try:
         # The optimiser learns how a cached table is partitioned only once it is filled.
         cached.count()
-        yield lambda table: cached.join(table if hot is None else repeated(table, key, hot, "_salt"), keys)
+        yield join
     finally:
         cached.unpersist()
 

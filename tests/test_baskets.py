@@ -14,7 +14,7 @@ from stratamart.operators.itemsets import frequent_sets
 from stratamart.queries import plain_sql
 from stratamart.queries.analytics import product_copurchase_rank
 from stratamart.reports import cross_selling
-from stratamart.sources.scratch import small_table
+from stratamart.sources.scratch import small_table, superseding
 from tests.support import ask_duckdb, raw_layers, rows
 
 
@@ -110,3 +110,22 @@ def test_products_in_too_few_baskets_are_not_paired_but_their_baskets_count(spar
     lines = [{"sls_ord_num": order, "sls_prd_key": item} for order, items in orders.items() for item in items]
     assert rows(cross_selling.pair_affinity(raw_layers(spark, {SALES: lines}))) == [("A", "B", 3, 1, 1, 4 / 3)]
     assert paired == {"A", "B"}
+
+
+def test_centrality_of_small_and_large_baskets_together(spark):
+    lines = [(f"b{size}", (7 * size + place) % 60) for size in (1, 2, 3, 16, 17, 40) for place in range(size)]
+    baskets = Baskets(small_table(spark, lines, "basket string, item int"), "basket", "item", block_size=32)
+    assert_exact_rank(rows(basket_centrality(baskets)), lines)
+
+
+def test_a_pass_of_the_rank_shuffles_nothing_by_small_basket(spark, monkeypatch, capsys):
+    def explaining(stored, following):
+        following.explain()
+        return superseding(stored, following)
+
+    monkeypatch.setattr("stratamart.operators.centrality.superseding", explaining)
+    ring = spark.range(40).selectExpr("id div 2 AS basket", "(id + 1) div 2 % 5 AS item")
+    scores = basket_centrality(Baskets(ring, "basket", "item")).select("score")
+    assert [score for (score,) in rows(scores)] == pytest.approx([0.2] * 5)
+    passes = capsys.readouterr().out
+    assert "hashpartitioning(item" in passes and "hashpartitioning(basket" not in passes
