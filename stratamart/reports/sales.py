@@ -10,6 +10,7 @@ from stratamart.functions.dates import completed_years, month_of
 from stratamart.functions.text import loose_key
 from stratamart.operators.ordering import calendar_so_far
 from stratamart.operators.quantiles import MEDIAN, histogram_quantiles
+from stratamart.operators.spreading import spread
 from stratamart.plans.layers import Layers
 from stratamart.reports.lines import order_lines
 
@@ -75,9 +76,11 @@ def cube(layers: Layers) -> DataFrame:
     A distinct count inside the cube would shuffle every row sixteen times. Instead, one row of each customer is marked
     for each combination that they occur in; the marks add up like any sum, so only the finest totals are cubed.
     """
+    line_count = layers.star.lines.count()
+    fact = layers.star.fact_with(["customer_row", "country"], ["category", "product_line"])
+    fact = fact.withColumns({"order_year": F.year("order_date"), "category": loose_key("category")})
     per_customer = (
-        layers.star.fact_with(["customer_row", "country"], ["category", "product_line"])
-        .withColumns({"order_year": F.year("order_date"), "category": loose_key("category")})
+        spread(fact, line_count, "customer_row", *CUBE_BITS)
         .groupBy("customer_row", *CUBE_BITS)
         .agg(
             F.expr("count(*) AS line_count"),
@@ -88,7 +91,8 @@ def cube(layers: Layers) -> DataFrame:
     marks = _first_row_marks()
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("line_count", "total_quantity", "total_sales")]
     finest = (
-        per_customer.selectExpr("*", *(f"{is_first} AS mark_{mask}" for mask, is_first in marks.items()))
+        spread(per_customer, line_count, "customer_row")
+        .selectExpr("*", *(f"{is_first} AS mark_{mask}" for mask, is_first in marks.items()))
         .groupBy(*CUBE_BITS)
         .agg(*sums, *(F.expr(f"count(customer_row) FILTER (WHERE mark_{mask}) AS marked_{mask}") for mask in marks))
     )

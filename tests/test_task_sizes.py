@@ -32,6 +32,7 @@ def folder(tmp_path_factory) -> str:
     "query",
     [
         analytics.product_recommendations,
+        analytics.sales_cube,
     ],
     ids=lambda query: query.__name__,
 )
