@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratamart.functions.amounts import total
 from stratamart.functions.dates import days_until, month_of
+from stratamart.operators.distinct_counts import distinct_counts
 from stratamart.operators.ordering import calendar_so_far, running_max, running_sum, with_preceding
 from stratamart.operators.quantiles import column_quantiles
 from stratamart.plans.layers import Layers
@@ -19,17 +20,17 @@ RFM_MERITS = {"recency_score": "-recency_days", "frequency_score": "order_count"
 
 def lifetime_behaviour(layers: Layers) -> DataFrame:
     """Orders, products, units, sales and buying period of every customer of the dimension, buyer or not."""
-    bought = (
-        layers.star.fact_with(["customer_key"], ["product_row"])
-        .groupBy("customer_key")
-        .agg(
-            F.expr("count(DISTINCT order_number) AS order_count"),
-            F.expr("count(DISTINCT product_row) AS product_count"),
-            F.expr("sum(quantity) AS total_quantity"),
-            F.expr("sum(sales_amount) AS total_sales"),
-            F.expr("min(order_date) AS first_order_date"),
-            F.expr("max(order_date) AS last_order_date"),
-        )
+    bought = distinct_counts(
+        layers.star.fact_with(["customer_key"], ["product_row"]),
+        layers.star.lines.count(),
+        "customer_key",
+        counts={"order_count": "order_number", "product_count": "product_row"},
+        figures={
+            "total_quantity": (F.sum, "quantity"),
+            "total_sales": (F.sum, "sales_amount"),
+            "first_order_date": (F.min, "order_date"),
+            "last_order_date": (F.max, "order_date"),
+        },
     )
     customers = layers.star.customers.select("customer_key", "customer_id", "first_name", "last_name", "country")
     return (

@@ -33,6 +33,7 @@ def folder(tmp_path_factory) -> str:
     [
         analytics.product_recommendations,
         analytics.sales_cube,
+        analytics.report_customers,
     ],
     ids=lambda query: query.__name__,
 )
