@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from stratamart.feeds import PRODUCTS
 from stratamart.functions.amounts import exact, total
 from stratamart.functions.text import loose_key, match_key
+from stratamart.operators.distinct_counts import distinct_counts
 from stratamart.operators.joins import lookup_join
 from stratamart.operators.ordering import running_sum, with_preceding
 from stratamart.operators.quantiles import MEDIAN, histogram_quantiles
 from stratamart.plans.layers import Layers
 from stratamart.reports.lines import order_lines
-from stratamart.reports.sales import GROSS_PROFIT
+from stratamart.reports.sales import LINE_PROFIT
 from stratamart.sources.scratch import checkpoint, observed
 
 # A product is in the first class whose percentage of all sales the products ranked before it have not reached.
@@ -20,18 +21,18 @@ ABC_PERCENTAGES = {"A": 80, "B": 95, "C": 100}
 
 def lifetime_performance(layers: Layers) -> DataFrame:
     """Orders, buyers, units, sales, profit and selling period of every current product, sold or not."""
-    sold = (
-        layers.star.fact_with(["customer_row"], ["product_key", "cost"])
-        .groupBy("product_key")
-        .agg(
-            F.expr("count(DISTINCT order_number) AS order_count"),
-            F.expr("count(DISTINCT customer_row) AS customer_count"),
-            F.expr("sum(quantity) AS total_quantity"),
-            F.expr("sum(sales_amount) AS total_sales"),
-            F.expr(GROSS_PROFIT),
-            F.expr("min(order_date) AS first_order_date"),
-            F.expr("max(order_date) AS last_order_date"),
-        )
+    sold = distinct_counts(
+        layers.star.fact_with(["customer_row"], ["product_key", "cost"]),
+        layers.star.lines.count(),
+        "product_key",
+        counts={"order_count": "order_number", "customer_count": "customer_row"},
+        figures={
+            "total_quantity": (F.sum, "quantity"),
+            "total_sales": (F.sum, "sales_amount"),
+            "gross_profit": (F.sum, LINE_PROFIT),
+            "first_order_date": (F.min, "order_date"),
+            "last_order_date": (F.max, "order_date"),
+        },
     )
     products = layers.star.products.select("product_key", "product_number", "product_name", "category", "subcategory")
     return (

@@ -14,7 +14,8 @@ from stratamart.operators.spreading import spread
 from stratamart.plans.layers import Layers
 from stratamart.reports.lines import order_lines
 
-GROSS_PROFIT = "zeroifnull(sum(sales_amount - bigint(quantity) * cost)) AS gross_profit"
+LINE_PROFIT = "sales_amount - bigint(quantity) * cost"
+GROSS_PROFIT = f"zeroifnull(sum({LINE_PROFIT})) AS gross_profit"
 
 # The cube's attributes, with what each adds to the rollup mask when it is summed over.
 CUBE_BITS = {"order_year": 8, "country": 4, "category": 2, "product_line": 1}

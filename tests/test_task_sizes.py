@@ -34,6 +34,7 @@ def folder(tmp_path_factory) -> str:
         analytics.product_recommendations,
         analytics.sales_cube,
         analytics.report_customers,
+        analytics.report_products,
     ],
     ids=lambda query: query.__name__,
 )
