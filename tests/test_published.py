@@ -10,6 +10,7 @@ from stratamart.feeds import FEEDS, SALES
 from stratamart.plans import views
 from stratamart.plans.layers import Layers
 from stratamart.plans.silver import declare_silver, load_tables
+from stratamart.quality.published import _referring
 from stratamart.queries import checks, loads
 from stratamart.sources.extracts import Extracts
 from stratamart.sources.warehouse import GOLD, MONTH, SILVER, Warehouse
@@ -64,3 +65,14 @@ def test_a_range_of_days_reads_only_its_months_also_in_a_new_catalog(spark, load
         assert rows(some) == rows(loaded.read(layer, table).where(F.col(column).between(*days))) != []
         some.explain("formatted")
         assert re.search(rf"PartitionFilters: .*{MONTH}#\d+ >= 2023-01-01", capsys.readouterr().out)
+
+
+def test_facts_are_not_shuffled_to_meet_thousands_of_moved_keys(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1000)
+    fact = session.range(-3000, 3000).selectExpr("nullif(id, 0) AS customer_key")
+    moved = fact.selectExpr("if(customer_key % 3 = 0, 'view', 'snapshot') AS store_name", "customer_key")
+    referring = _referring({views.VIEW: fact.union(fact), views.SNAPSHOT: fact}, customer_key=moved)
+    assert rows(referring.groupBy("store_name").count()) == [("snapshot", 4000), ("view", 2 * 1999)]
+    referring.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
